@@ -1,0 +1,21 @@
+"""Run independent Spark actions side by side, so that small ones do not leave the cluster idle."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+T = TypeVar("T")
+
+MAX_CONCURRENT_ACTIONS = 8
+
+
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Run the actions in threads that inherit the job group, and return the results in order."""
+    inherit = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+        futures = [pool.submit(copy_context().run, inherit(action)) for action in actions]
+        return [future.result() for future in futures]

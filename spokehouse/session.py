@@ -1,0 +1,44 @@
+"""A Spark session with the settings that suit the warehouse.
+
+Results do not depend on these settings, nor on the session's time zone or ANSI mode.
+"""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sketch aggregates have a few hundred groups, more than the default allows before it sorts.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # Stream state that no watermark bounds must be able to outgrow the executors' memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Recording a call site for every Column expression dominates the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.sql.shuffle.partitions": "8",
+    # Listing local folders is faster than starting a job to list them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+}
+
+
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start a session. Without ``master``, the one given to ``spark-submit`` applies."""
+    builder = SparkSession.builder.appName("spokehouse").config(map=SETTINGS)
+    if master:
+        builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config(map=LOCAL_SETTINGS)
+    return builder.config(map=dict(settings or {})).getOrCreate()

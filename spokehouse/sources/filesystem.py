@@ -1,0 +1,70 @@
+"""The few folder operations the jobs need, on any file system that Spark can reach."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def unique_name() -> str:
+    """A folder name that no other run will choose."""
+    return uuid.uuid4().hex[:16]
+
+
+class Folder:
+    """A folder on a Hadoop file system. Names given to the methods are relative to it."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path
+        root = self._path(location)
+        self._fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.location: str = self._fs.makeQualified(root).toString()
+
+    def __truediv__(self, name: str) -> str:
+        return f"{self.location}/{name}"
+
+    def exists(self, name: str) -> bool:
+        return self._fs.exists(self._path(self / name))
+
+    def glob(self, pattern: str) -> list[str]:
+        """The sorted relative names that match ``pattern``."""
+        matches = self._fs.globStatus(self._path(self / pattern)) or []
+        prefix = len(self.location) + 1
+        return sorted(match.getPath().toString()[prefix:] for match in matches)
+
+    def read_text(self, name: str) -> str:
+        stream = self._fs.open(self._path(self / name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Create a small file that readers see whole or not at all. The name must be free."""
+        unfinished = f"{name}.{unique_name()}.tmp"
+        stream = self._fs.create(self._path(self / unfinished), False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        self.move(unfinished, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder, never over an existing one."""
+        target = self._path(self / new_name)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._path(self / name), target):
+            raise FileExistsError(self / new_name)
+
+
+class TemporaryFolder(Folder):
+    """A new folder under ``parent`` that is removed on request or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/spokehouse-{unique_name()}")
+        self._fs.mkdirs(self._path(self.location))
+        self._fs.deleteOnExit(self._path(self.location))
+
+    def remove(self) -> None:
+        self._fs.delete(self._path(self.location), True)
+        self._fs.cancelDeleteOnExit(self._path(self.location))

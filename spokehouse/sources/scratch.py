@@ -1,0 +1,57 @@
+"""Intermediate results in the shared folder named by ``spark.checkpoint.dir``.
+
+Nothing is kept on executors, so losing one never loses an intermediate result.
+"""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from spokehouse.sources.filesystem import TemporaryFolder, unique_name
+
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="spokehouse-"))
+    return context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused shared path that lasts as long as the enclosing scope, or else the application."""
+    folder = _scope.get() or TemporaryFolder(spark, checkpoint_root(spark))
+    return folder / unique_name()
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space taken inside the block when it ends."""
+    folder = TemporaryFolder(spark, checkpoint_root(spark))
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
+
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and read it back, in ``spark`` if given.
+
+    Besides cutting lineage, this tells Spark the true size of the rows, so it broadcasts them in
+    later joins only if they are small, and can split skewed joins with them if they are not.
+    """
+    spark = spark or rows.sparkSession
+    path = scratch_path(spark)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
