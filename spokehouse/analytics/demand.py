@@ -26,8 +26,8 @@ SEASON_HARMONICS = 3
 # No forecast exceeds this multiple of the busiest day seen, which a few trips could otherwise cause.
 MAX_GROWTH = 10
 
-# How far from normal a day must be to be flagged, in standard deviations.
-UNUSUAL_SCORE = 4.0
+# The mean absolute value of a standard normal variable.
+NORMAL_MEAN_SIZE = math.sqrt(2 / math.pi)
 
 # A station's share of one year's weekdays or weekends leans on its overall share by this many trips.
 SHARE_PRIOR_TRIPS = 10
@@ -76,58 +76,68 @@ def _deviation(actual: Column, expected: Column) -> Column:
     return F.signum(actual - expected) * F.sqrt(deviance)
 
 
-def _expected_departures(trips: DataFrame, special_days: DataFrame) -> DataFrame:
-    """Actual and expected departures for each day from a station's first departure to its last."""
-    departures = materialize(
-        daily_totals(trips, "start_station_id").select(
-            F.col("start_station_id").alias("station_id"), "trip_date", F.col("total_trip").alias("actual_trips")
-        )
-    )
+def _network_normal(departures: DataFrame, special_days: DataFrame) -> DataFrame:
+    """Each date's kinds and its learnt number of trips as ``normal``, scaled to its year's total."""
     network = departures.groupBy("trip_date").agg(F.sum("actual_trips").alias("trip_count"))
     days = materialize(with_day_kinds(fill_date_gaps(network), special_days))
-    days = days.withColumn("normal", fit_daily_demand(days))
+    year = Window.partitionBy(F.year("trip_date"))
+    level = F.sum("trip_count").over(year) / F.sum("normal").over(year)
+    return days.withColumn("normal", fit_daily_demand(days)).withColumn("normal", F.col("normal") * level)
 
+
+def _expected_departures(departures: DataFrame, days: DataFrame) -> DataFrame:
+    """Actual and expected departures for each day from a station's first departure to its last."""
     in_service = departures.groupBy("station_id").agg(
         F.min("trip_date").alias("first"), F.max("trip_date").alias("last")
     )
-    station_days = (
-        in_service.select("station_id", each_date("first", "last"))
-        .join(departures, ["station_id", "trip_date"], "left")
-        .fillna(0, ["actual_trips"])
-        .join(days, "trip_date")
-    )
     station = Window.partitionBy("station_id")
     like_days = Window.partitionBy("station_id", F.year("trip_date"), is_weekend("trip_date"))
-    normal_per_trip = F.sum("normal").over(station) / F.sum("actual_trips").over(station)
     share = F.try_divide(
         F.sum("actual_trips").over(like_days) + SHARE_PRIOR_TRIPS,
         F.sum("normal").over(like_days) + SHARE_PRIOR_TRIPS * F.col("normal_per_trip"),
     )
-    return station_days.withColumn("normal_per_trip", normal_per_trip).withColumn(
-        "expected_trips", share * F.col("normal")
+    return (
+        in_service.select("station_id", each_date("first", "last"))
+        .join(departures, ["station_id", "trip_date"], "left")
+        .fillna(0, ["actual_trips"])
+        .join(days, "trip_date")
+        .withColumn("normal_per_trip", F.sum("normal").over(station) / F.sum("actual_trips").over(station))
+        .withColumn("expected_trips", share * F.col("normal"))
     )
 
 
-def unusual_demand(trips: DataFrame, special_days: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFrame:
-    """Station days with far fewer departures than normal (``outage``) or far more (``unlisted_event``).
-
-    Normal is the network's learnt demand for that kind of day times the station's share of it. Days
-    without departures are scored together with the silent spell they belong to, so that an outage
-    shows at a quiet station too. What the calendar already explains is not reported.
-    """
+def _with_score(station_days: DataFrame) -> DataFrame:
+    """Add ``score``. The windows hold one station's dates, so the calendar bounds them."""
     actual, expected = F.col("actual_trips"), F.col("expected_trips")
     station = Window.partitionBy("station_id")
     spell = Window.partitionBy("station_id", "busy_days", actual > 0)
-    # Busy stations vary more than a Poisson count would; a standard normal has a mean size of 0.8.
-    spread = F.greatest(F.avg(F.abs(_deviation(actual, expected))).over(station) / 0.8, F.lit(1))
-    score = F.col("score")
-    finding = F.when((score >= threshold) & ~F.col("is_listed"), "unlisted_event").when(
-        (score <= -threshold) & (F.col("is_event") | ~F.col("is_listed")), "outage"
-    )
+    # Busy stations vary more than a Poisson count would.
+    spread = F.avg(F.abs(_deviation(actual, expected))).over(station) / NORMAL_MEAN_SIZE
     return (
-        _expected_departures(trips, special_days)
-        .withColumns({"busy_days": F.count_if(actual > 0).over(station.orderBy("trip_date")), "spread": spread})
+        station_days.withColumn("spread", F.greatest(spread, F.lit(1)))
+        .withColumn("busy_days", F.count_if(actual > 0).over(station.orderBy("trip_date")))
         .withColumn("score", _deviation(actual, F.sum(expected).over(spell)) / F.col("spread"))
-        .select("station_id", "trip_date", actual, expected, score, finding.alias("finding"))
-        .where(F.isnotnull("finding"))
     )
+
+
+def unusual_demand(trips: DataFrame, special_days: DataFrame, false_alarms: float = 1.0) -> DataFrame:
+    """Station days with far fewer departures than normal (``outage``) or far more (``unlisted_event``).
+
+    Normal is the network's learnt demand for that kind of day times the station's share of it, and
+    ``score`` is the distance from it in standard deviations. Days without departures share the score
+    of their whole silent spell, so that an outage shows at a quiet station too. The threshold rises
+    with the data, so that chance alone should raise about ``false_alarms`` findings in all. Dates in
+    the calendar are reported only if a station stayed silent on a holiday or event.
+    """
+    departures = materialize(
+        daily_totals(trips, "start_station_id").selectExpr(
+            "start_station_id AS station_id", "trip_date", "total_trip AS actual_trips"
+        )
+    )
+    threshold = math.sqrt(2 * math.log1p(departures.count() / false_alarms))
+    scored = _with_score(_expected_departures(departures, _network_normal(departures, special_days)))
+
+    silent_on_open_day = (F.col("actual_trips") == 0) & (F.col("is_holiday") | F.col("is_event"))
+    unusual = scored.where((F.abs("score") >= threshold) & (~F.col("is_listed") | silent_on_open_day))
+    finding = F.when(F.col("score") > 0, "unlisted_event").otherwise("outage").alias("finding")
+    return unusual.select("station_id", "trip_date", "actual_trips", "expected_trips", "score", finding)

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 BIGINT = T.LongType()
@@ -41,4 +42,13 @@ class Table:
 
     @property
     def schema(self) -> T.StructType:
-        return T.StructType([T.StructField(column.name, column.data_type) for column in self.fields])
+        return T.StructType([T.StructField(name, data_type) for name, data_type, _ in self.fields])
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """Just the table's columns of the rows, in its order and types."""
+        casts = (f"CAST({name} AS {kind.simpleString()}) AS {name}" for name, kind, _ in self.fields)
+        return rows.selectExpr(*casts)
+
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """The table without rows, in a form that the optimizer knows to be empty."""
+        return self.conform(spark.range(1).selectExpr(*(f"NULL AS {c}" for c in self.columns))).limit(0)

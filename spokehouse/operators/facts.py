@@ -53,12 +53,16 @@ def assign_fact_ids(new: DataFrame, last_id: int, first_by: Sequence[str] = ())
     return with_row_number(new, order, "fact_trip_id", after=last_id)
 
 
+def _not_yet_stored(trips: DataFrame, stored: DataFrame) -> DataFrame:
+    _, new = split_known(trips, stored.select("trip_id").distinct(), ["trip_id"])
+    return new
+
+
 def first_arrivals(batches: DataFrame, stored: DataFrame) -> DataFrame:
     """The trips not yet stored, each with the first ``batch_no`` that brings it and its start there."""
     first = F.min(F.struct("batch_no", time_key("start_time").alias("start_time_id")))
     arrivals = batches.groupBy("trip_id").agg(first.alias("first")).select("trip_id", "first.*")
-    _, new = split_known(arrivals, stored, ["trip_id"])
-    return new
+    return _not_yet_stored(arrivals, stored)
 
 
 def fact_changes(
@@ -71,6 +75,5 @@ def fact_changes(
     """
     incoming = incoming.select("trip_id", *TRIP_VALUES, "user_type_id")
     stored = stored.select("fact_trip_id", *incoming.columns)
-    _, new = split_known(incoming, stored, ["trip_id"])
-    inserts = assign_fact_ids(new, last_id).withColumn(SIGN, F.lit(1))
+    inserts = assign_fact_ids(_not_yet_stored(incoming, stored), last_id).withColumn(SIGN, F.lit(1))
     return update_changes(stored, incoming, ["trip_id"], replace).unionByName(inserts)

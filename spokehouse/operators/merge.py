@@ -61,6 +61,10 @@ def upsert_changes(
 
     Columns that the source lacks keep their stored values, and are null in inserted rows.
     """
+    if replace is never:
+        _, unseen = split_known(source, target, keys)
+        inserts = target.limit(0).unionByName(unseen, allowMissingColumns=True)
+        return inserts.select(*target.columns, F.lit(1).alias(SIGN))
     return _signed(_paired(target, source, keys, "left"), replace)
 
 
@@ -80,12 +84,12 @@ def diff_tables(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> Dat
 
 def gained(changes: DataFrame) -> DataFrame:
     """The rows that the changes put into the table."""
-    return changes.where(F.col(SIGN) > 0).drop(SIGN)
+    return changes.where(f"{SIGN} > 0").drop(SIGN)
 
 
 def lost(changes: DataFrame) -> DataFrame:
     """The rows that the changes take out of the table."""
-    return changes.where(F.col(SIGN) < 0).drop(SIGN)
+    return changes.where(f"{SIGN} < 0").drop(SIGN)
 
 
 def apply_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -105,8 +109,11 @@ def upsert(
 def split_known(
     source: DataFrame, target: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """The source rows whose key the target has, and those whose key it lacks."""
-    known = target.select(*keys).distinct()
+    """The source rows whose key the target has, and those whose key it lacks.
+
+    If keys can repeat in the target, pass its distinct keys.
+    """
+    known = target.select(*keys)
     return source.join(known, list(keys), "left_semi"), source.join(known, list(keys), "left_anti")
 
 

@@ -87,18 +87,25 @@ def load_history(store: TableStore) -> DataFrame:
 
 def _stored_files(store: TableStore, table: Table) -> DataFrame:
     label = {0: "all", 1: "%04d", 2: "%04d-%02d"}[len(table.partition_by)]
-    files = store.read(table).groupBy(*table.partition_by, "_metadata.file_path", "_metadata.file_size")
-    return files.count().select(
-        F.lit(table.name).alias("table_name"),
-        F.format_string(label, *table.partition_by).alias("partition_name"),
-        "count",
-        "file_size",
+    file = ("_metadata.file_path", "_metadata.file_size")
+    if not store.folders(table):
+        file = (F.lit(0).alias("file_size"),)
+    return (
+        store.read(table)
+        .groupBy(*table.partition_by, *file)
+        .count()
+        .select(
+            F.lit(table.name).alias("table_name"),
+            F.format_string(label, *table.partition_by).alias("partition_name"),
+            "count",
+            "file_size",
+        )
     )
 
 
 def storage_usage(store: TableStore, tables: Iterable[Table]) -> DataFrame:
     """Rows, files and megabytes per table and non-empty partition, from the files themselves."""
-    files = union_all(_stored_files(store, table) for table in tables if store.folders(table))
+    files = union_all(_stored_files(store, table) for table in tables)
     return files.groupBy("table_name", "partition_name").agg(
         F.sum("count").alias("row_count"),
         F.count("*").alias("file_count"),

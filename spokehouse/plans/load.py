@@ -6,7 +6,7 @@ its change log. Wherever it stops, readers see a consistent star and the load ca
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from spokehouse.model.star import (
     DIMENSIONS,
     FACT_CHANGE,
     FACT_TRIP,
+    KEYED_FIELDS,
     LAST_FACT_ID,
     LAST_LOAD_NO,
     LAST_USER_TYPE_ID,
@@ -38,19 +39,19 @@ from spokehouse.operators.star import fact_rows, keyed_trips
 from spokehouse.parallel import concurrently
 from spokehouse.plans.audit import LoadStamp, utc_now, write_audit, write_dictionary
 from spokehouse.plans.profiles import REPAIR, Profile
-from spokehouse.plans.staging import distinct_numbers
 from spokehouse.plans.upsert import Changes, stored_matches, write_changes
-from spokehouse.sources.scratch import scratch_scope
+from spokehouse.sources.scratch import scratch_scope, split_by
 from spokehouse.sources.store import Draft, TableStore
 
 
 @dataclass(frozen=True)
 class Load:
-    """Everything that one batch changes, not yet written."""
+    """Everything that one batch changes, none of it published yet."""
 
     stamp: LoadStamp
     dimensions: dict[Table, Changes]
     fact: Changes
+    fact_log: Draft
 
 
 def dimension_changes(
@@ -86,18 +87,32 @@ def load_dimension(
     return store.read(table)
 
 
-def _check(store: TableStore, trips: DataFrame, load: Load) -> None:
-    """Check the rows that the fact would gain. The stored ones are not read again."""
-    new_rows = keyed_trips(gained(load.fact.rows))
-    members = {table: _members_after(store, changes) for table, changes in load.dimensions.items()}
-    rules = constraints.not_null_rules(new_rows.columns) | constraints.time_key_rules()
+@cache
+def _row_rules() -> constraints.RowRules:
+    columns = (column.name for column in KEYED_FIELDS)
+    return constraints.not_null_rules(columns) | constraints.time_key_rules()
+
+
+def _plan_dimensions(
+    store: TableStore, trips: DataFrame, profile: Profile, dimensions: Sequence[Table]
+) -> tuple[dict[Table, Changes], DataFrame]:
+    """The changes to the dimensions, and the trips as fact rows that meet every constraint."""
+    jobs = (partial(dimension_changes, store, table, trips, profile) for table in dimensions)
+    changed = dict(zip(dimensions, concurrently(store.spark, jobs)))
+    members = {table: _members_after(store, changes) for table, changes in changed.items()}
+    incoming = resolve_keys(trips, members[DIM_USER_TYPE])
     checks = (
-        constraints.check_rows(new_rows, rules),
-        constraints.check_key(new_rows, "fact_trip_id"),
+        constraints.check_rows(incoming, _row_rules()),
         constraints.check_key(trips, "trip_id"),
-        constraints.check_references(new_rows, members),
+        constraints.check_references(incoming, members),
     )
     constraints.enforce(constraints.union_all(checks))
+    return changed, incoming
+
+
+def _write_log(store: TableStore, log: Table, stamp: LoadStamp, signed_rows: DataFrame) -> Draft:
+    numbers = {"batch_no": F.lit(stamp.batch_no), "load_no": F.lit(stamp.load_no)}
+    return store.write(log, signed_rows.withColumns(numbers), supersedes=(), laid_out=True)
 
 
 def plan_load(
@@ -107,55 +122,47 @@ def plan_load(
     profile: Profile = REPAIR,
     dimensions: Sequence[Table] = DIMENSIONS,
 ) -> Load:
-    """Work out and check a load without writing to the warehouse.
+    """Check a batch and work out its changes.
 
-    ``dimensions`` are those to maintain, and include the user types. Raises
-    :class:`~spokehouse.operators.constraints.ConstraintViolation` if the batch must not be loaded.
+    ``dimensions`` are those to maintain, and include the user types. Only the batch's own rows are
+    checked; a violation raises ``ConstraintViolation`` before anything is written to the warehouse.
     """
     stamp = LoadStamp(store.marks.get(LAST_LOAD_NO, 0) + 1, batch_no, utc_now())
     source_ids = trips.select(F.col("trip_id").alias("fact_trip_source_id"))
-    stored, *members = concurrently(
+    stored, (changed, incoming) = concurrently(
         store.spark,
         [
             partial(stored_matches, store, FACT_TRIP, source_ids),
-            *(partial(dimension_changes, store, table, trips, profile) for table in dimensions),
+            partial(_plan_dimensions, store, trips, profile, dimensions),
         ],
     )
-    changed = dict(zip(dimensions, members))
-    incoming = resolve_keys(trips, _members_after(store, changed[DIM_USER_TYPE]))
     last_id = store.marks.get(LAST_FACT_ID, 0)
     signed = fact_changes(keyed_trips(stored), incoming, last_id, profile.replace_trips)
-    load = Load(stamp, changed, Changes.of(FACT_TRIP, fact_rows(signed)))
-    _check(store, trips, load)
-    return load
+    log = _write_log(store, FACT_CHANGE, stamp, signed)
+    return Load(stamp, changed, Changes.of_written(FACT_TRIP, fact_rows(store.read_added(log))), log)
 
 
-def _write_log(store: TableStore, log: Table, stamp: LoadStamp, signed_rows: DataFrame) -> Draft:
-    entries = signed_rows.withColumns({"batch_no": F.lit(stamp.batch_no), "load_no": F.lit(stamp.load_no)})
-    return store.write(log, entries, supersedes=(), laid_out=True)
-
-
-def _write_with_records(store: TableStore, stamp: LoadStamp, changes: Sequence[Changes]) -> list[Draft]:
-    """Draft the changed tables together with their logs, audit rows and dictionary entries."""
-    logs = {DIM_STATION: STATION_CHANGE, FACT_TRIP: FACT_CHANGE}
-    jobs = [partial(write_changes, store, entry) for entry in changes]
-    jobs += [partial(write, store, stamp, changes) for write in (write_audit, write_dictionary)]
-    jobs += [
-        partial(_write_log, store, logs[entry.table], stamp, keyed_trips(entry.rows))
-        for entry in changes
-        if entry.table in logs and not entry.is_empty
+def _writes(store: TableStore, stamp: LoadStamp, changes: Sequence[Changes]) -> list[Callable]:
+    """The writes of the changed tables, their audit rows and their dictionary entries."""
+    return [
+        *(partial(write_changes, store, entry) for entry in changes),
+        partial(write_audit, store, stamp, changes),
+        partial(write_dictionary, store, stamp, changes),
     ]
-    return concurrently(store.spark, jobs)
 
 
 def publish_dimensions(store: TableStore, load: Load) -> None:
-    drafts = _write_with_records(store, load.stamp, list(load.dimensions.values()))
+    """Write the changed dimensions and the station log, and publish them together."""
+    writes = _writes(store, load.stamp, list(load.dimensions.values()))
+    if (stations := load.dimensions.get(DIM_STATION)) and not stations.is_empty:
+        writes.append(partial(_write_log, store, STATION_CHANGE, load.stamp, stations.rows))
+    drafts = concurrently(store.spark, writes)
     store.publish(*drafts, marks=_used_ids(store, load.dimensions[DIM_USER_TYPE]))
 
 
 def write_fact(store: TableStore, load: Load) -> list[Draft]:
-    """Write the changed months and their log, without publishing them."""
-    return _write_with_records(store, load.stamp, [load.fact])
+    """Write the changed months, without publishing them or their log."""
+    return [load.fact_log, *concurrently(store.spark, _writes(store, load.stamp, [load.fact]))]
 
 
 def load_batch(
@@ -181,7 +188,8 @@ def load_batches(
     after_each: Callable[[TableStore], None] | None = None,
 ) -> None:
     """Load typed trips in ascending ``batch_no``."""
-    for batch_no in distinct_numbers(batches, "batch_no"):
-        load_batch(store, batches.where(F.col("batch_no") == batch_no), batch_no, profile, dimensions)
-        if after_each:
-            after_each(store)
+    with scratch_scope(store.spark):
+        for batch_no, trips in split_by(batches, "batch_no").items():
+            load_batch(store, trips, batch_no, profile, dimensions)
+            if after_each:
+                after_each(store)

@@ -68,6 +68,7 @@ USER_SUMMARY = Summary(tables.MV_USER_SUMMARY, summaries.user_summary)
 
 CORE_SUMMARIES = (TIME_TRIP, STATION_TRIP, STATION_ROUTE, BIKE_TRIP_DURATION, USER_SEGMENTATION)
 TOTALS_SUMMARIES = (TEMPORAL_SUMMARY, STATION_SUMMARY, USER_SUMMARY)
+INCREMENTAL_SUMMARIES = (TIME_TRIP, STATION_ROUTE)
 ALL_SUMMARIES = (*CORE_SUMMARIES, TIME_DURATION, *TOTALS_SUMMARIES)
 
 
@@ -124,7 +125,7 @@ def _write_from_log(store: TableStore, summary: Summary) -> list[Draft]:
 def refresh_summaries(
     store: TableStore,
     chosen: Iterable[Summary] = CORE_SUMMARIES,
-    incremental: Iterable[Summary] = (TIME_TRIP, STATION_ROUTE),
+    incremental: Iterable[Summary] = INCREMENTAL_SUMMARIES,
 ) -> None:
     """Bring summaries of the warehouse up to date, and publish them together.
 

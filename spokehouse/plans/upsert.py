@@ -24,7 +24,12 @@ class Changes:
 
     @classmethod
     def of(cls, table: Table, signed_rows: DataFrame) -> "Changes":
-        rows = materialize(signed_rows.select(*table.columns, SIGN))
+        return cls.of_written(table, materialize(signed_rows))
+
+    @classmethod
+    def of_written(cls, table: Table, signed_rows: DataFrame) -> "Changes":
+        """For signed rows that are read from files already."""
+        rows = signed_rows.select(*table.columns, SIGN)
         counts = rows.groupBy(*table.partition_by, SIGN).count()
         per_partition = counts.select(partition_name(table), SIGN, "count").collect()
         return cls(

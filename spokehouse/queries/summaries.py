@@ -8,9 +8,9 @@ from spokehouse.operators.reports import in_calendar_order, user_segments
 from spokehouse.operators.star import ROUTE
 from spokehouse.plans import refresh
 from spokehouse.plans.load import load_batches
-from spokehouse.plans.staging import distinct_numbers
 from spokehouse.queries.common import imported_store, stored_summary
 from spokehouse.sources.inputs import FACT_TRIP_LOG, TYPED_TRIP, input_star, read_input
+from spokehouse.sources.scratch import split_by
 from spokehouse.sources.store import TableStore
 
 
@@ -62,9 +62,8 @@ def mv_user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def _refreshed_from_log(spark: SparkSession, data_dir: str, summary: refresh.Summary) -> DataFrame:
     store, star = TableStore.temporary(spark), input_star(spark, data_dir)
     refresh.start_tally(store, summary, star)
-    log = read_input(spark, data_dir, FACT_TRIP_LOG)
-    for batch_no in distinct_numbers(log, "batch_no"):
-        refresh.apply_batch(store, summary, log.where(F.col("batch_no") == batch_no), batch_no, star)
+    for batch_no, changes in split_by(read_input(spark, data_dir, FACT_TRIP_LOG), "batch_no").items():
+        refresh.apply_batch(store, summary, changes, batch_no, star)
     return store.read(summary.table)
 
 

@@ -20,6 +20,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One load runs more distinct stages than the default cache holds, and the next one repeats them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every Column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

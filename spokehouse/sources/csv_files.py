@@ -38,6 +38,8 @@ def read_years(
     Lines that cannot be loaded are included, with a ``reason``.
     """
     root = Folder(spark, source)
+    if not root.exists():
+        raise FileNotFoundError(f"no source folder {root.location}")
     folders = [root / str(year) for year in years if root.exists(str(year))]
     lines = read_lines(spark, folders, layout.file_pattern)
     year = F.substring_index("file_path", "/", 1).cast("int")

@@ -23,9 +23,12 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.location}/{name}"
 
-    def exists(self, name: str) -> bool:
+    def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._path(self / name))
 
+    def create(self) -> None:
+        self._fs.mkdirs(self._path(self.location))
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted relative names that match ``pattern``."""
         matches = self._fs.globStatus(self._path(self / pattern)) or []
@@ -62,7 +65,7 @@ class TemporaryFolder(Folder):
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/spokehouse-{unique_name()}")
-        self._fs.mkdirs(self._path(self.location))
+        self.create()
         self._fs.deleteOnExit(self._path(self.location))
 
     def remove(self) -> None:

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.arithmetic import quotient
@@ -12,12 +12,18 @@ from spokehouse.sources.filesystem import Folder
 LINES_PER_FILE = 500_000
 
 
+def _created(spark: SparkSession, location: str) -> str:
+    folder = Folder(spark, location)
+    folder.create()
+    return folder.location
+
+
 def land_lines(lines: DataFrame, folder: str, lines_per_file: int = LINES_PER_FILE) -> int:
     """Write a table of ``file_path``, ``line_no`` and ``line_text`` as files; returns their number.
 
     A longer file is shared among tasks: ``a.csv`` goes on in ``a+00001.csv``, under a blank header.
     """
-    root = Folder(lines.sparkSession, folder).location
+    root = _created(lines.sparkSession, folder)
     return (
         lines.withColumn("piece", quotient(F.col("line_no") - 1, lines_per_file))
         .repartition("file_path", "piece")
@@ -29,7 +35,7 @@ def land_lines(lines: DataFrame, folder: str, lines_per_file: int = LINES_PER_FI
 
 def land_archives(archives: DataFrame, folder: str) -> int:
     """Write a table of ``archive_name`` and ``zip_bytes`` as files; returns their number."""
-    root = Folder(archives.sparkSession, folder).location
+    root = _created(archives.sparkSession, folder)
     contents = archives.select("archive_name", "zip_bytes")
     return contents.mapInPandas(partial(file_tasks.write_archives, root), "name string").count()
 

@@ -10,7 +10,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.sources.filesystem import TemporaryFolder, unique_name
+from spokehouse.sources.filesystem import Folder, TemporaryFolder, unique_name
 
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
@@ -55,3 +55,16 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def split_by(rows: DataFrame, column: str) -> dict[int, DataFrame]:
+    """A scratch table for each value of a non-null integer column, in ascending order.
+
+    This takes one pass, where filtering for each value in turn would scan all rows every time.
+    """
+    spark = rows.sparkSession
+    folder = Folder(spark, scratch_path(spark))
+    rows.write.partitionBy(column).parquet(folder.location)
+    values = sorted(int(name.removeprefix(f"{column}=")) for name in folder.glob(f"{column}=*"))
+    reader = spark.read.schema(rows.drop(column).schema)
+    return {value: reader.parquet(folder / f"{column}={value}") for value in values}

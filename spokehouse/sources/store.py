@@ -36,8 +36,8 @@ class Draft:
 
 def partition_name(table: Table) -> Column:
     """The partition to which a row belongs, such as ``start_year=2021/start_month=3``."""
-    levels = (F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in table.partition_by)
-    return F.concat_ws("/", *levels)
+    levels = [f"'{name}=' || {name}" for name in table.partition_by]
+    return F.expr(" || '/' || ".join(levels)) if levels else F.lit(WHOLE_TABLE)
 
 
 def lay_out(table: Table, rows: DataFrame) -> DataFrame:
@@ -95,12 +95,21 @@ class TableStore:
         folders = self.folders(table, partitions)
         table = table.table if isinstance(table, Draft) else table
         if not folders:
-            return self.spark.createDataFrame([], table.schema).limit(0)
+            return table.empty(self.spark)
         reader = self.spark.read.schema(table.schema).options(**table.file_options)
         if table.partition_by:
             reader = reader.option("basePath", self.root / table.name)
         return reader.load(folders, table.file_format).select(*table.columns)
 
+    def read_added(self, draft: Draft) -> DataFrame:
+        """Scan only what an unpublished draft adds to the current table."""
+        current = self.current(draft.table).writes
+        added = {
+            partition: [write for write in writes if write not in current.get(partition, ())]
+            for partition, writes in draft.writes.items()
+        }
+        return self.read(Draft(draft.table, added))
+
     def new_write(self, table: Table) -> tuple[str, str]:
         """The name and the location of an unused folder for the table."""
         write = f"write=v{self._index['version'] + 1}-{unique_name()}"
@@ -118,7 +127,7 @@ class TableStore:
         They take the place of the whole table, or only of the partitions in ``supersedes``, and are
         appended to any other. ``laid_out`` rows are written in the tasks and order they come in.
         """
-        rows = rows.select(*(F.col(name).cast(data_type) for name, data_type, _ in table.fields))
+        rows = table.conform(rows)
         write, location = self.new_write(table)
         writer = (rows if laid_out else lay_out(table, rows)).write.options(**table.file_options)
         writer.save(location, table.file_format, partitionBy=list(table.partition_by))
