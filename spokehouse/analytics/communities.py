@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.analytics.network import is_loop, loops, route_graph, stations_of
-from spokehouse.sources.scratch import materialize
+from spokehouse.runtime.scratch import materialize
 
 MIN_MODULARITY_GAIN = 2e-3
 
@@ -82,7 +82,8 @@ def _find_zones(graph: DataFrame, resolution: float) -> DataFrame:
     members = stations.select(F.col("station_id").alias("node"), F.col("station_id").alias("zone"))
     while total_weight and (zones := _settle(links, total_weight, resolution)) is not None:
         links = _summed(_between_zones(links, zones), "source_zone", "target_zone")
-        members = _zone_of(members, zones, "zone").select("node", F.col("zone_zone").alias("zone"))
+        regrouped = _zone_of(members.toDF("node", "group"), zones, "group")
+        members = regrouped.select("node", F.col("group_zone").alias("zone"))
     return materialize(members)
 
 
@@ -96,11 +97,11 @@ def service_zones(trips: DataFrame, resolution: float = 1.0) -> DataFrame:
     names = members.groupBy("zone").agg(
         F.min("node").alias("community_id"), F.count("*").alias("community_size")
     )
-    stays = F.col("source_zone") == F.col("target_zone")
+    staying = F.when(F.col("source_zone") == F.col("target_zone"), F.col("weight"))
     traffic = (
         _between_zones(graph, members)
         .groupBy(F.col("source").alias("node"))
-        .agg(F.sum("weight").alias("departures"), F.sum(F.when(stays, F.col("weight"))).alias("staying_trips"))
+        .agg(F.sum("weight").alias("departures"), F.sum(staying).alias("staying_trips"))
     )
     described = members.join(names, "zone").join(traffic, "node", "left").fillna(0)
     return described.select(

@@ -1,24 +1,18 @@
-"""Normal demand: a forecast for the network, and days on which a station departs from its norm."""
+"""The network's normal daily demand, and a forecast from it."""
 
 import math
 from datetime import date
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.clock import DAY, is_weekend, midnight_key
-from spokehouse.operators.daily import (
-    counts_on,
-    daily_counts,
-    daily_totals,
-    each_date,
-    fill_date_gaps,
-    with_day_kinds,
-)
+from spokehouse.functions.arithmetic import weighted_sum
+from spokehouse.functions.clock import DAY, midnight_key
+from spokehouse.operators.daily import counts_on, daily_counts, each_date, with_day_kinds
 from spokehouse.operators.star import starting_in
-from spokehouse.sources.scratch import materialize
+from spokehouse.runtime.scratch import materialize
 
 DAYS_PER_YEAR = 365.25
 SEASON_HARMONICS = 3
@@ -26,12 +20,6 @@ SEASON_HARMONICS = 3
 # No forecast exceeds this multiple of the busiest day seen, which a few trips could otherwise cause.
 MAX_GROWTH = 10
 
-# The mean absolute value of a standard normal variable.
-NORMAL_MEAN_SIZE = math.sqrt(2 / math.pi)
-
-# A station's share of one year's weekdays or weekends leans on its overall share by this many trips.
-SHARE_PRIOR_TRIPS = 10
-
 
 def _day_features() -> list[Column]:
     """Growth, the yearly cycle, the day of the week, holidays and events."""
@@ -51,7 +39,7 @@ def fit_daily_demand(days: DataFrame) -> Column:
         return F.lit(float(most or 0))
     regression = GeneralizedLinearRegression(family="poisson", labelCol="trip_count", regParam=1e-4, tol=1e-4)
     model = regression.fit(training)
-    log_rate = model.intercept + sum(feature * float(weight) for feature, weight in zip(features, model.coefficients))
+    log_rate = model.intercept + weighted_sum(features, model.coefficients)
     return F.least(F.exp(log_rate), F.lit(float(MAX_GROWTH * most)))
 
 
@@ -67,77 +55,3 @@ def forecast_daily_trips(
     return days.where(~is_past).select(
         "trip_date", F.col("trip_count").alias("actual_trips"), predicted.alias("predicted_trips")
     )
-
-
-def _deviation(actual: Column, expected: Column) -> Column:
-    """The signed root of the Poisson deviance: a z-score that also holds for small counts."""
-    log_ratio = F.when(actual > 0, actual * F.log(F.try_divide(actual, expected))).otherwise(0)
-    deviance = F.greatest(2 * (log_ratio - actual + expected), F.lit(0))
-    return F.signum(actual - expected) * F.sqrt(deviance)
-
-
-def _network_normal(departures: DataFrame, special_days: DataFrame) -> DataFrame:
-    """Each date's kinds and its learnt number of trips as ``normal``, scaled to its year's total."""
-    network = departures.groupBy("trip_date").agg(F.sum("actual_trips").alias("trip_count"))
-    days = materialize(with_day_kinds(fill_date_gaps(network), special_days))
-    year = Window.partitionBy(F.year("trip_date"))
-    level = F.sum("trip_count").over(year) / F.sum("normal").over(year)
-    return days.withColumn("normal", fit_daily_demand(days)).withColumn("normal", F.col("normal") * level)
-
-
-def _expected_departures(departures: DataFrame, days: DataFrame) -> DataFrame:
-    """Actual and expected departures for each day from a station's first departure to its last."""
-    in_service = departures.groupBy("station_id").agg(
-        F.min("trip_date").alias("first"), F.max("trip_date").alias("last")
-    )
-    station = Window.partitionBy("station_id")
-    like_days = Window.partitionBy("station_id", F.year("trip_date"), is_weekend("trip_date"))
-    share = F.try_divide(
-        F.sum("actual_trips").over(like_days) + SHARE_PRIOR_TRIPS,
-        F.sum("normal").over(like_days) + SHARE_PRIOR_TRIPS * F.col("normal_per_trip"),
-    )
-    return (
-        in_service.select("station_id", each_date("first", "last"))
-        .join(departures, ["station_id", "trip_date"], "left")
-        .fillna(0, ["actual_trips"])
-        .join(days, "trip_date")
-        .withColumn("normal_per_trip", F.sum("normal").over(station) / F.sum("actual_trips").over(station))
-        .withColumn("expected_trips", share * F.col("normal"))
-    )
-
-
-def _with_score(station_days: DataFrame) -> DataFrame:
-    """Add ``score``. The windows hold one station's dates, so the calendar bounds them."""
-    actual, expected = F.col("actual_trips"), F.col("expected_trips")
-    station = Window.partitionBy("station_id")
-    spell = Window.partitionBy("station_id", "busy_days", actual > 0)
-    # Busy stations vary more than a Poisson count would.
-    spread = F.avg(F.abs(_deviation(actual, expected))).over(station) / NORMAL_MEAN_SIZE
-    return (
-        station_days.withColumn("spread", F.greatest(spread, F.lit(1)))
-        .withColumn("busy_days", F.count_if(actual > 0).over(station.orderBy("trip_date")))
-        .withColumn("score", _deviation(actual, F.sum(expected).over(spell)) / F.col("spread"))
-    )
-
-
-def unusual_demand(trips: DataFrame, special_days: DataFrame, false_alarms: float = 1.0) -> DataFrame:
-    """Station days with far fewer departures than normal (``outage``) or far more (``unlisted_event``).
-
-    Normal is the network's learnt demand for that kind of day times the station's share of it, and
-    ``score`` is the distance from it in standard deviations. Days without departures share the score
-    of their whole silent spell, so that an outage shows at a quiet station too. The threshold rises
-    with the data, so that chance alone should raise about ``false_alarms`` findings in all. Dates in
-    the calendar are reported only if a station stayed silent on a holiday or event.
-    """
-    departures = materialize(
-        daily_totals(trips, "start_station_id").selectExpr(
-            "start_station_id AS station_id", "trip_date", "total_trip AS actual_trips"
-        )
-    )
-    threshold = math.sqrt(2 * math.log1p(departures.count() / false_alarms))
-    scored = _with_score(_expected_departures(departures, _network_normal(departures, special_days)))
-
-    silent_on_open_day = (F.col("actual_trips") == 0) & (F.col("is_holiday") | F.col("is_event"))
-    unusual = scored.where((F.abs("score") >= threshold) & (~F.col("is_listed") | silent_on_open_day))
-    finding = F.when(F.col("score") > 0, "unlisted_event").otherwise("outage").alias("finding")
-    return unusual.select("station_id", "trip_date", "actual_trips", "expected_trips", "score", finding)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.operators.star import ROUTE
-from spokehouse.sources.scratch import materialize
+from spokehouse.runtime.scratch import materialize
 
 
 def route_medians(trips: DataFrame) -> DataFrame:

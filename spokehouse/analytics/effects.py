@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.sources.scratch import materialize
+from spokehouse.runtime.scratch import materialize
 
 
 @dataclass(frozen=True)

@@ -8,10 +8,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.clock import MONTH, YEAR, calendar_parts, period_label, truncate_key
+from spokehouse.functions.clock import ALL_PERIODS, MONTH, YEAR, calendar_parts, period_label, truncate_key
 from spokehouse.model.star import UNKNOWN_BIKE
 from spokehouse.model.table import BIGINT, BINARY, Field, Table
-from spokehouse.operators.kpis import ALL_PERIODS
 from spokehouse.operators.star import ROUTE
 
 # The rank of a percentile is off by at most the reciprocal of this.
@@ -21,6 +20,9 @@ PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # 2^14 HyperLogLog registers give a standard error of 0.8% in 16 KB.
 SKETCH_BITS = 14
 
+# A task gathers this many rows per route counter before it folds them into the counters.
+ROWS_PER_COUNTER = 25
+
 MONTHLY_FLEET = Table(
     "monthly_fleet",
     "Per start month, the trips and mergeable sketches of the bikes and routes in use",
@@ -74,15 +76,21 @@ def frequent_routes(trips: DataFrame, share: float = 0.0002, error: float = 0.00
     """
     capacity, keys = math.ceil(1 / error), list(ROUTE)
 
+    def compacted(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        groups = pa.Table.from_batches(batches).group_by(keys, use_threads=False)
+        counts = groups.aggregate([("trips", "sum")]).sort_by([("trips_sum", "descending")])
+        excess = counts["trips_sum"][capacity] if len(counts) > capacity else 0
+        reduced = counts.select(keys).append_column("trips", pc.subtract(counts["trips_sum"], excess))
+        return reduced.filter(pc.greater(reduced["trips"], 0)).cast(batches[0].schema).to_batches()
+
     def count_heavy_routes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters: list[pa.RecordBatch] = []
+        held: list[pa.RecordBatch] = []
         for batch in batches:
-            seen = pa.Table.from_batches([*counters, batch]).group_by(keys, use_threads=False)
-            counts = seen.aggregate([("trips", "sum")]).sort_by([("trips_sum", "descending")])
-            excess = counts["trips_sum"][capacity] if len(counts) > capacity else 0
-            reduced = counts.select(keys).append_column("trips", pc.subtract(counts["trips_sum"], excess))
-            counters = reduced.filter(pc.greater(reduced["trips"], 0)).cast(batch.schema).to_batches()
-        yield from counters
+            held.append(batch)
+            if sum(map(len, held)) > ROWS_PER_COUNTER * capacity:
+                held = compacted(held)
+        if held:
+            yield from compacted(held)
 
     routes = trips.select(*ROUTE, F.lit(1).cast("long").alias("trips"))
     return (

@@ -20,12 +20,11 @@ from spokehouse.model.star import UNKNOWN_BIKE
 from spokehouse.operators.daily import each_date
 from spokehouse.operators.ordered import with_previous, with_total_before
 from spokehouse.operators.star import ROUTE, trip_ends
-from spokehouse.sources.scratch import materialize
+from spokehouse.runtime.scratch import materialize
 
-# Overlaps are sought on grids with cells of these many minutes. A trip is laid on the finest grid
-# where it is at most GRID_STEP cells long; the coarsest holds a trip of ten thousand years.
+# Overlaps are sought on grids whose cells last GRID_STEP minutes, GRID_STEP times that, and so on.
+# A trip is laid on the finest grid where it is at most GRID_STEP cells long.
 GRID_STEP = 32
-GRID_MINUTES = tuple(GRID_STEP**level for level in range(1, 7))
 
 
 def on_known_bikes(trips: DataFrame) -> DataFrame:
@@ -102,11 +101,12 @@ def overlapping_trips(trips: DataFrame) -> DataFrame:
     found once, and the work grows with the overlaps rather than with the square of a bike's trips.
     """
     start, end = F.col("start"), F.col("end")
-    grid = F.coalesce(*(F.when(end - start <= size * GRID_STEP, size) for size in GRID_MINUTES))
+    level = F.greatest(F.ceil(F.log(float(GRID_STEP), end - start)) - 1, F.lit(1))
+    grid = F.pow(GRID_STEP, level).cast("long")
     spans = _with_positive_length(on_known_bikes(trips)).withColumns(
         {"start": quotient(key_seconds("start_time_id"), 60), "end": quotient(key_seconds("end_time_id"), 60)}
     )
-    grids_in_use = {GRID_MINUTES[0], *(size for (size,) in spans.select(grid).distinct().collect())}
+    grids_in_use = {GRID_STEP, *(size for (size,) in spans.select(grid).distinct().collect())}
 
     trip = F.struct("start", "fact_trip_id", "end", "trip_id")
     first_cell, last_cell = quotient(start, F.col("grid")), quotient(end - 1, F.col("grid"))

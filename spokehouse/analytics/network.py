@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.analytics.durations import route_medians
-from spokehouse.operators.star import ROUTE, Star, trip_ends
+from spokehouse.functions.arithmetic import weighted_sum
+from spokehouse.operators.stacking import stack
+from spokehouse.operators.star import ROUTE, Star
 from spokehouse.operators.summaries import tally_routes, tally_stations
-from spokehouse.sources.scratch import materialize
+from spokehouse.runtime.scratch import materialize
 
 DAMPING = 0.85
 RANK_STEPS_PER_PASS = 12
@@ -104,7 +106,7 @@ def flow_rank(trips: DataFrame, damping: float = DAMPING, tolerance: float = 1e-
         sizes, residual = np.ones(len(corrections)), products[-1, -1]
         if residual > tolerance**2 and pass_no < EXTRAPOLATED_PASSES:
             sizes, residual = _best_step_sizes(products)
-        moved = F.col("score") + sum(F.col(name) * float(size) for name, size in zip(corrections, sizes))
+        moved = F.col("score") + weighted_sum(corrections, sizes)
         scores = state.select("station_id", moved.alias("score"))
         if residual <= tolerance**2:
             total = scores.agg(F.sum("score")).first()[0]
@@ -117,7 +119,7 @@ def _to_least_neighbour(links: DataFrame) -> DataFrame:
     return links.join(least, "node")
 
 
-def _contract(links: DataFrame) -> DataFrame:
+def _rewire(links: DataFrame) -> DataFrame:
     """One large-star and one small-star step on links that point from larger ids to smaller ones."""
     both_ways = links.union(links.select("other", "node"))
     large = _to_least_neighbour(both_ways).where(F.col("other") > F.col("node"))
@@ -128,9 +130,9 @@ def _contract(links: DataFrame) -> DataFrame:
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that points somewhere has no other link."""
-    ends = trip_ends(links.toDF(*ROUTE), "station_id")
-    degrees = ends.groupBy("station_id").agg(F.bool_or("is_start").alias("points"), F.count("*").alias("links"))
-    return degrees.where(F.col("points") & (F.col("links") > 1)).isEmpty()
+    ends = links.select(stack(station_id=[F.col("node"), F.col("other")], points=[True, False]))
+    is_unsettled = F.bool_or("points") & (F.count("*") > 1)
+    return ends.groupBy("station_id").agg(is_unsettled.alias("unsettled")).where("unsettled").isEmpty()
 
 
 def components(star: Star) -> DataFrame:
@@ -142,9 +144,9 @@ def components(star: Star) -> DataFrame:
     graph = route_graph(star.trips)
     ends = ("source", "target")
     links = graph.where(~is_loop()).select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other"))
-    links = _contract(links)
+    links = _rewire(links)
     while not _are_stars(links):
-        links = _contract(links)
+        links = _rewire(links)
 
     stations = stations_of(graph).union(star.stations.select("dim_station_id")).distinct()
     members = materialize(

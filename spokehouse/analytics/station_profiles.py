@@ -1,13 +1,15 @@
 """Stations grouped by the hours of the day at which their trips start."""
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.clock import key_hour
-from spokehouse.parallel import concurrently
-from spokehouse.sources.scratch import materialize
+from spokehouse.runtime.parallel import concurrently
+from spokehouse.runtime.scratch import materialize
 
 HOURS = range(24)
 KMEANS_SEEDS = (1, 2, 3, 4)
@@ -30,8 +32,11 @@ def _with_cluster(profiles: DataFrame, clusters: int) -> DataFrame:
     if profiles.select("profile").distinct().count() <= clusters:
         return profiles.withColumn("cluster", F.col("profile"))
     points = profiles.withColumn("features", array_to_vector("profile"))
-    runs = (KMeans(k=clusters, seed=seed, maxIter=100, tol=0.0, predictionCol="cluster") for seed in KMEANS_SEEDS)
-    models = concurrently(profiles.sparkSession, (lambda run=run: run.fit(points) for run in runs))
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=clusters, seed=seed, maxIter=100, tol=0.0, predictionCol="cluster").fit(points)
+
+    models = concurrently(profiles.sparkSession, (partial(fit, seed) for seed in KMEANS_SEEDS))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")
 

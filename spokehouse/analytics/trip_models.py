@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.analytics.effects import Term, add_effects, fit_effects
+from spokehouse.functions.arithmetic import weighted_sum
 from spokehouse.functions.clock import calendar_parts, is_weekend, key_date, midnight_key
 from spokehouse.model.star import UNKNOWN
 from spokehouse.operators.star import ROUTE, Star, with_user_type
-from spokehouse.sources.scratch import materialize
+from spokehouse.runtime.scratch import materialize
 
 CASUAL, ANNUAL = "Casual Member", "Annual Member"
 
@@ -97,7 +98,7 @@ def _fit_casual_probability(labelled: DataFrame) -> Column:
     cells = materialize(labelled.groupBy(*inputs, F.col("is_casual").cast("double").alias("label")).count())
     training = cells.select("label", "count", array_to_vector(F.array(*features)).alias("features"))
     model = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4).fit(training)
-    log_odds = model.intercept + sum(feature * float(weight) for feature, weight in zip(features, model.coefficients))
+    log_odds = model.intercept + weighted_sum(features, model.coefficients)
     return 1 / (1 + F.exp(-log_odds))
 
 

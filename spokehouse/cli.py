@@ -3,6 +3,7 @@
 import argparse
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from spokehouse.operators.star import Star
 from spokehouse.plans import audit, elt, export, refresh, setup
 from spokehouse.plans.profiles import PROFILES
 from spokehouse.plans.verify import check_star
-from spokehouse.session import build_session
+from spokehouse.runtime.session import build_session
 from spokehouse.sources.inputs import input_star
 from spokehouse.sources.store import TableStore
 
@@ -27,7 +28,9 @@ TABLES = {table.name: table for table in setup.ALL_TABLES}
 # Each report with the stored summary that answers it.
 REPORTS: dict[str, tuple[refresh.Summary, Callable[[DataFrame], DataFrame]]] = {
     "trips_per_year": (refresh.TIME_TRIP, reports.trips_per_year),
-    "temporal_analysis": (refresh.TEMPORAL_SUMMARY, reports.temporal_analysis),
+    "yearly_analysis": (refresh.TEMPORAL_SUMMARY, partial(reports.period_analysis, grain="year")),
+    "monthly_analysis": (refresh.TEMPORAL_SUMMARY, partial(reports.period_analysis, grain="month")),
+    "hourly_analysis": (refresh.TEMPORAL_SUMMARY, partial(reports.period_analysis, grain="hour")),
     "station_analysis": (refresh.STATION_SUMMARY, reports.station_analysis),
     "top_routes": (refresh.STATION_ROUTE, reports.top_route_lists),
     "top_bikes": (refresh.BIKE_TRIP_DURATION, reports.top_bikes),

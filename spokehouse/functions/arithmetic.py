@@ -1,4 +1,6 @@
-"""Exact integer arithmetic for keys and means."""
+"""Arithmetic on columns; keys and means stay exact."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,3 +30,7 @@ def mean_whole(total: Column | str, count: Column | str) -> Column:
 def mean_two_places(total: Column | str, count: Column | str) -> Column:
     """``total / count`` rounded exactly to two places, so that 201 / 200 gives 1.01."""
     return _rounded_quotient(total, count, 100) / 100.0
+
+
+def weighted_sum(terms: Iterable[Column | str], weights: Iterable[float]) -> Column:
+    return sum(as_column(term) * float(weight) for term, weight in zip(terms, weights, strict=True))

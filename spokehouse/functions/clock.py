@@ -127,6 +127,9 @@ def key_text(key: Column | str) -> Column:
     return F.format_string("%02d/%02d/%04d %02d:%02d", *(part(key) for part in parts))
 
 
+# The label of the period that spans all others.
+ALL_PERIODS = "all"
+
 _PERIOD_FORMATS = {
     YEAR: "%04d",
     MONTH: "%04d-%02d",

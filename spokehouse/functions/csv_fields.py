@@ -12,7 +12,7 @@ from spokehouse.functions.arithmetic import as_column
 from spokehouse.functions.parsing import empty_as_null, matches
 
 # Possessive throughout: matching takes linear time and constant stack on lines of any length.
-_FIELD = r'(?>"(?:[^"]++|"")*+"|[^",]*+)'
+_FIELD = r'(?>"((?:[^"]++|"")*+)"|([^",]*+))'
 
 
 def without_carriage_return(line: Column | str) -> Column:
@@ -22,16 +22,15 @@ def without_carriage_return(line: Column | str) -> Column:
 
 
 def split_fields(line: Column | str) -> Column:
-    """The line's fields with their quoting, or null if the line breaks the rule."""
+    """The line's values without their quoting, or null if the line breaks the rule."""
     line = as_column(line)
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        matches(line, f"{_FIELD}(?:,{_FIELD})*+"), quoted
-    )
+    # A line holds no line feed, so that can separate the values while their quotes are removed.
+    separated = F.regexp_replace(F.concat(F.lit(","), line), f",{_FIELD}", "\n$1$2")
+    unquoted = F.split(F.replace(F.substr(separated, F.lit(2)), F.lit('""'), F.lit('"')), "\n")
+    is_well_formed = matches(line, f"{_FIELD}(?:,{_FIELD})*+")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_formed, unquoted)
 
 
 def field_value(fields: Column | str, index: int) -> Column:
-    """The unquoted value of one field, counted from 0. Missing and empty values are null."""
-    field = F.get(fields, index)
-    enclosed = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return empty_as_null(F.when(field.startswith('"'), enclosed).otherwise(field))
+    """One of a line's values, counted from 0. Missing and empty values are null."""
+    return empty_as_null(F.get(fields, index))

@@ -61,9 +61,12 @@ def parse_duration(text: Column | str, digits: int) -> Column:
     The first decimal alone decides the rounding, so fractions of any length are exact.
     """
     text = as_column(text)
-    whole = F.substring_index(text, ".", 1).try_cast("long")
-    rounded = F.try_add(whole, text.rlike(r"\.[5-9]").cast("long"))
-    return F.when(matches(text, DECIMAL) & (rounded < 10**digits), rounded.try_cast("int"))
+    number = rf"0*[0-9]{{1,{digits}}}"
+    rounded = F.substring_index(text, ".", 1).try_cast("int") + text.rlike(r"\.[5-9]").cast("int")
+    rounds_past_limit = rf"0*9{{{digits}}}\.[5-9]"
+    return F.when(matches(text, number), text.try_cast("int")).when(
+        matches(text, rf"(?!{rounds_past_limit}){number}\.[0-9]+"), rounded
+    )
 
 
 def is_above_zero(decimal_text: Column | str) -> Column:

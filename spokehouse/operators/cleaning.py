@@ -1,7 +1,7 @@
 """From all-text records to typed trips.
 
 A *screen* casts each record and gives it an ``outcome``: ``kept``, or the first rule that it fails.
-No row disappears, and the text as it arrived stays in the struct ``raw`` for the quarantine. There
+No row disappears, and the text as it arrived stays in ``raw_<column>`` for the quarantine. There
 are two screens: one repairs whatever is not a key, the other accepts complete records only.
 """
 
@@ -34,6 +34,8 @@ Screen = Callable[[DataFrame], DataFrame]
 
 KEPT, DUPLICATE = "kept", "duplicate"
 
+RAW_NAMES = {name: f"raw_{name}" for name in TRIP_COLUMNS}
+
 # A trip is of no use without these fields; all others can be repaired.
 KEY_COLUMNS = ("trip_id", "trip_duration", "start_time", "start_station_id", "end_station_id")
 STATION_NAMES = ("start_station_name", "end_station_name")
@@ -47,6 +49,7 @@ PRECEDENCE = (
 
 # A trip id with more records than this is compared in many tasks rather than one.
 HOT_TRIP_ROWS = 20_000
+LANES_PER_SPLIT = 16
 
 _TRIP, _LANE = "_trip", "_lane"
 
@@ -56,11 +59,11 @@ def is_kept() -> Column:
 
 
 def _text(name: str) -> Column:
-    return empty_as_null(f"raw.{name}")
+    return empty_as_null(f"raw_{name}")
 
 
 def _id(name: str) -> Column:
-    return parse_id(f"raw.{name}", DIGIT_LIMITS[name])
+    return parse_id(f"raw_{name}", DIGIT_LIMITS[name])
 
 
 def _any(conditions: Iterable[Column]) -> Column:
@@ -72,17 +75,14 @@ def _first_failed(rules: Mapping[str, Column]) -> Column:
 
 
 def _cast_keys(raw: DataFrame, formats: Sequence[TimeFormat]) -> DataFrame:
-    """Move the text into ``raw`` and add the typed key columns, null where a cast fails."""
-    others = [name for name in raw.columns if name not in TRIP_COLUMNS]
+    """Move the text to ``raw_<column>`` and add the typed key columns, null where a cast fails."""
     keys = F.struct(
         *(_id(name).alias(name) for name in ("trip_id", *ROUTE, "bike_id")),
-        parse_duration("raw.trip_duration", DIGIT_LIMITS["trip_duration"]).alias("trip_duration"),
-        parse_minute("raw.start_time", formats).alias("start_time"),
+        parse_duration("raw_trip_duration", DIGIT_LIMITS["trip_duration"]).alias("trip_duration"),
+        parse_minute("raw_start_time", formats).alias("start_time"),
     )
     # Behind a generator each cast runs once, however many later filters depend on it.
-    return raw.select(*others, F.struct(*TRIP_COLUMNS).alias("raw")).select(
-        "*", F.inline(F.array(keys))
-    )
+    return raw.withColumnsRenamed(RAW_NAMES).select("*", F.inline(F.array(keys)))
 
 
 def _drop_rules() -> dict[str, Column]:
@@ -91,8 +91,8 @@ def _drop_rules() -> dict[str, Column]:
         "null_key": _any(_text(name).isNull() for name in KEY_COLUMNS),
         "null_station": _any(_text(name) == NULL_TEXT for name in ROUTE),
         "invalid_type": _any(F.isnull(name) for name in KEY_COLUMNS),
-        "invalid_duration": ~is_above_zero("raw.trip_duration"),
-        "invalid_bike": F.isnull("bike_id") & matches("raw.bike_id", DIGITS),
+        "invalid_duration": ~is_above_zero("raw_trip_duration"),
+        "invalid_bike": F.isnull("bike_id") & matches("raw_bike_id", DIGITS),
     }
 
 
@@ -101,7 +101,7 @@ def _repairs(formats: Sequence[TimeFormat]) -> dict[str, tuple[Column, Column]]:
     whole_minutes = quotient("trip_duration", 60) * 60
     both_named = ~_any(_text(name).isNull() for name in STATION_NAMES)
     return {
-        "end_time": (parse_minute("raw.end_time", formats), add_seconds("start_time", whole_minutes)),
+        "end_time": (parse_minute("raw_end_time", formats), add_seconds("start_time", whole_minutes)),
         **{name: (F.when(both_named, _text(name)), F.lit(UNKNOWN)) for name in STATION_NAMES},
         "bike_id": (F.col("bike_id"), F.lit(UNKNOWN_BIKE)),
         "user_type": (_text("user_type"), F.lit(UNKNOWN)),
@@ -116,17 +116,17 @@ def screen_with_repairs(raw: DataFrame, formats: Sequence[TimeFormat] = (PADDED,
     start. One missing station name makes both unknown. Nothing is trimmed.
     """
     repaired = {name: F.coalesce(*choices) for name, choices in _repairs(formats).items()}
-    judged = _cast_keys(raw, formats).withColumn("outcome", _first_failed(_drop_rules()))
-    return judged.withColumns(repaired)
+    labelled = _cast_keys(raw, formats).withColumn("outcome", _first_failed(_drop_rules()))
+    return labelled.withColumns(repaired)
 
 
 def screen_strictly(raw: DataFrame, formats: Sequence[TimeFormat] = (UNPADDED,)) -> DataFrame:
     """Keep only records whose ten fields are all present and valid. User types are trimmed."""
     typed = _cast_keys(raw, formats).withColumns(
         {
-            "end_time": parse_minute("raw.end_time", formats),
+            "end_time": parse_minute("raw_end_time", formats),
             **{name: _text(name) for name in STATION_NAMES},
-            "user_type": empty_as_null(F.trim("raw.user_type")),
+            "user_type": empty_as_null(F.trim("raw_user_type")),
             "model": F.lit(UNKNOWN),
         }
     )
@@ -135,7 +135,7 @@ def screen_strictly(raw: DataFrame, formats: Sequence[TimeFormat] = (UNPADDED,))
     rules = {
         "incomplete": _any(text.isNull() | (text == NULL_TEXT) for text in texts),
         "invalid_type": _any(F.isnull(name) for name in cast_columns),
-        "invalid_duration": ~is_above_zero("raw.trip_duration"),
+        "invalid_duration": ~is_above_zero("raw_trip_duration"),
     }
     return typed.withColumn("outcome", _first_failed(rules))
 
@@ -165,15 +165,16 @@ def clean(
     """Screen the records, and mark all but the best version of each trip as ``duplicate``.
 
     Versions compete within their ``load_year``, or across all years unless ``per_load``. This takes
-    one shuffle of the text. If some trip id is hot, its records first compete within their input
-    split, and a second shuffle brings together only the winners.
+    one shuffle of the text. If some trip id is hot, its records first compete within parts of their
+    input split, and a second shuffle brings together only the winners.
     """
     group = [_TRIP, "load_year"] if per_load else [_TRIP]
     raw = raw.withColumn(_TRIP, parse_id("trip_id", DIGIT_LIMITS["trip_id"]))
     sizes = raw.where(F.isnotnull(_TRIP)).groupBy(*group).count()
     has_hot_trip = not sizes.where(F.col("count") > hot_trip_rows).isEmpty()
 
-    lane = F.when(F.isnull(_TRIP) | has_hot_trip, F.spark_partition_id())
+    part_of_split = F.spark_partition_id() * LANES_PER_SPLIT + F.pmod(F.hash(*TRIP_COLUMNS), LANES_PER_SPLIT)
+    lane = F.when(F.isnull(_TRIP) | has_hot_trip, part_of_split)
     gathered = raw.withColumn(_LANE, lane).repartition(*group, _LANE)
     marked = _mark_duplicates(screen(gathered), [*group, _LANE])
     if has_hot_trip:

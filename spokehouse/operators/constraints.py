@@ -1,7 +1,6 @@
 """The constraints that Parquet cannot enforce, as queries that count their violations."""
 
 from collections.abc import Iterable, Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +8,8 @@ from pyspark.sql import functions as F
 from spokehouse.functions.clock import YEAR, key_day, key_hour, key_minute, key_month
 from spokehouse.model.star import CALENDAR_RANGES, DIGIT_LIMITS, FOREIGN_KEYS
 from spokehouse.model.table import Table
-from spokehouse.sources.scratch import materialize
+from spokehouse.operators.stacking import stack, union_all
+from spokehouse.runtime.scratch import materialize
 
 # For each column name and rule name, the condition under which a row breaks the rule.
 RowRules = dict[tuple[str, str], Column]
@@ -21,10 +21,6 @@ class ConstraintViolation(Exception):
     """Rows break a constraint of the warehouse."""
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
-
-
 def not_null_rules(columns: Iterable[str]) -> RowRules:
     return {(name, "not_null"): F.isnull(name) for name in columns}
 
@@ -51,15 +47,10 @@ def time_key_rules(keys: Iterable[str] = ("start_time_id", "end_time_id")) -> Ro
 
 def check_rows(rows: DataFrame, rules: RowRules) -> DataFrame:
     """``column_name``, ``rule`` and ``violations`` for every rule, from a single scan."""
-    counts = (
-        F.struct(
-            F.lit(column).alias("column_name"),
-            F.lit(rule).alias("rule"),
-            F.count_if(broken).alias("violations"),
-        )
-        for (column, rule), broken in rules.items()
-    )
-    return rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+    totals = rows.agg(F.array(*map(F.count_if, rules.values())).alias("counts"))
+    columns, names = zip(*rules)
+    violations = [F.col("counts")[index] for index in range(len(rules))]
+    return totals.select(stack(column_name=columns, rule=names, violations=violations))
 
 
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:
@@ -100,15 +91,12 @@ def check_foreign_keys(keyed: DataFrame, dimensions: Mapping[Table, DataFrame])
     All keys are counted in one scan, so only their distinct values meet the dimensions.
     """
     checked = {column: table for column, table in FOREIGN_KEYS.items() if table in dimensions}
-    mentions = (
-        F.struct(
-            F.lit(column).alias("column_name"),
-            F.lit(table.name).alias("dimension"),
-            F.col(column).alias("value"),
-        )
-        for column, table in checked.items()
+    mentions = stack(
+        column_name=list(checked),
+        dimension=[table.name for table in checked.values()],
+        value=[F.col(column) for column in checked],
     )
-    used = keyed.select(F.inline(F.array(*mentions))).where(F.isnotnull("value"))
+    used = keyed.select(mentions).where(F.isnotnull("value"))
     present = union_all(
         rows.select(F.lit(table.name).alias("dimension"), F.col(table.key[0]).alias("value"))
         for table, rows in dimensions.items()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.clock import DAY, key_date, truncate_key
 from spokehouse.operators.summaries import trip_totals
-from spokehouse.sources.scratch import materialize
+from spokehouse.runtime.scratch import materialize
 
 HOLIDAY, EVENT = "holiday", "event"
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.arithmetic import mean_two_places
 from spokehouse.functions.clock import (
+    ALL_PERIODS,
     DAY,
     HOUR,
     MONTH,
@@ -19,33 +20,23 @@ from spokehouse.functions.clock import (
     is_weekend,
     key_date,
     key_hour,
-    key_year,
     period_label,
     season_start,
     truncate_key,
 )
 from spokehouse.operators.daily import daily_counts, daily_totals, gapless_daily_counts, with_day_kinds
 from spokehouse.operators.ordered import with_rank
+from spokehouse.operators.stacking import stack
 from spokehouse.operators.star import Star, trip_ends, with_station_name, with_user_type
 from spokehouse.operators.summaries import mean_duration, roll_up, tally_hours, trip_count, trip_totals
-from spokehouse.sources.scratch import materialize
+from spokehouse.runtime.scratch import materialize
 
 RUSH_HOURS = (7, 8, 9, 16, 17, 18)
-ALL_PERIODS = "all"
 
 # 52 weeks back is the same weekday a year earlier.
 YEAR_OF_WEEKS = 364
 
 
-def _stack(**columns: Sequence[Column | str | int]) -> Column:
-    """Generator of one row per position in the equally long ``columns``."""
-    rows = (
-        F.struct(*(F.lit(value).alias(name) for name, value in zip(columns, values)))
-        for values in zip(*columns.values())
-    )
-    return F.inline(F.array(*rows))
-
-
 def _of_previous_period(value: str, start: str, months: Column | int, within: str) -> Column:
     """``value`` of the period that ends where this one starts; null if that period has no row."""
     in_time_order = Window.partitionBy(within).orderBy(start)
@@ -55,7 +46,7 @@ def _of_previous_period(value: str, start: str, months: Column | int, within: st
 
 def trip_volume(trips: DataFrame) -> DataFrame:
     """Trips per hour, day, month and year, and their grand total."""
-    periods = _stack(
+    periods = stack(
         grain=["hour", "day", "month", "year"],
         period=[period_label("hour_id", place) for place in (HOUR, DAY, MONTH, YEAR)],
     )
@@ -71,7 +62,7 @@ def trip_volume(trips: DataFrame) -> DataFrame:
 def ridership_trend(trips: DataFrame) -> DataFrame:
     """Trips per year, month and season, against the calendar period just before."""
     day = "trip_date"
-    periods = _stack(
+    periods = stack(
         grain=["year", "month", "season"],
         months=[12, 1, 3],
         period_start=[F.trunc(day, "year"), F.trunc(day, "month"), season_start(day)],

@@ -4,20 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.clock import calendar_parts
-from spokehouse.functions.parsing import (
-    DECIMAL,
-    DIGITS,
-    empty_as_null,
-    matches,
-    parse_id,
-    parse_minute,
-)
+from spokehouse.functions.parsing import DECIMAL, DIGITS, empty_as_null, matches, parse_id, parse_minute
 from spokehouse.model.staging import TRIP_COLUMNS
 from spokehouse.model.star import DIGIT_LIMITS, NULL_TEXT
 from spokehouse.operators.facts import TRIP_VALUES, with_time_keys
 from spokehouse.operators.ordered import with_rank
 from spokehouse.operators.star import ROUTE, Star, trip_ends, with_user_type
-from spokehouse.sources.scratch import materialize
+from spokehouse.runtime.scratch import materialize
 
 PREVIEW_ROWS = 9
 

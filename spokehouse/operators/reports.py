@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.clock import MONTH, YEAR, key_text, key_timestamp
-from spokehouse.operators.constraints import union_all
 from spokehouse.operators.ordered import with_row_number
+from spokehouse.operators.stacking import union_all
 from spokehouse.operators.star import ROUTE, Star, starting_in, with_all_names
 from spokehouse.operators.summaries import HOUR_PARTS, mean_seconds, roll_up
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions.parsing import MIXED_FORMATS, TimeFormat, parse_minute
 from spokehouse.operators.dimensions import latest_station_names
 from spokehouse.operators.star import with_route_names
-from spokehouse.sources.scratch import materialize
+from spokehouse.runtime.scratch import materialize
 
 # The day from which the feed records bike models, how it marks a missing one, and our filler.
 MODELS_RECORDED_FROM = date(2024, 2, 1)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions.clock import MONTH, key_month, key_year
 from spokehouse.model.star import DIM_BIKE, DIM_STATION, DIM_USER_TYPE, FACT_TRIP
 from spokehouse.model.table import Table
+from spokehouse.operators.stacking import stack
 
 ROUTE = ("start_station_id", "end_station_id")
 
@@ -69,7 +70,7 @@ class Star:
         return self.read(DIM_USER_TYPE)
 
 
-def with_station_name(rows: DataFrame, stations: DataFrame, role: str = "", how: str = "inner"):
+def with_station_name(rows: DataFrame, stations: DataFrame, role: str = "", how: str = "inner") -> DataFrame:
     """Add ``<role>station_name`` for ``<role>station_id``."""
     key, name = f"{role}station_id", f"{role}station_name"
     names = stations.select(F.col("dim_station_id").alias(key), F.col("dim_station_name").alias(name))
@@ -108,14 +109,8 @@ def with_all_names(trips: DataFrame, star: Star, how: str = "inner") -> DataFram
 
 def trip_ends(trips: DataFrame, *fields: str, keep: tuple[Column | str, ...] = ()) -> DataFrame:
     """Two rows per trip from one scan: ``is_start``, and each field of that end without its prefix."""
-    ends = (
-        F.struct(
-            F.lit(end == "start").alias("is_start"),
-            *(F.col(f"{end}_{name}").alias(name) for name in fields),
-        )
-        for end in ("start", "end")
-    )
-    return trips.select(*keep, F.inline(F.array(*ends)))
+    values = {name: [F.col(f"start_{name}"), F.col(f"end_{name}")] for name in fields}
+    return trips.select(*keep, stack(is_start=[True, False], **values))
 
 
 def join_either_endpoint(trips: DataFrame, stations: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.model.star import LOAD_AUDIT, STAR_TABLES, TABLE_DICTIONARY
 from spokehouse.model.table import Table
-from spokehouse.operators.constraints import union_all
+from spokehouse.operators.stacking import union_all
 from spokehouse.plans.upsert import Changes
 from spokehouse.sources.store import Draft, TableStore
 

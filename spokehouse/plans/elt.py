@@ -1,6 +1,8 @@
 """The whole load: yearly CSV folders, through staging and cleaning, into the star."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Sequence
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import SparkSession
 
@@ -8,42 +10,60 @@ from spokehouse.model.staging import STAGING_TRIP, STAGING_TYPED
 from spokehouse.plans.load import load_batch
 from spokehouse.plans.profiles import REPAIR, STRICT, Profile
 from spokehouse.plans.refresh import TOTALS_SUMMARIES, Summary, refresh_summaries
-from spokehouse.plans.staging import extract_years, transform
-from spokehouse.sources.store import TableStore
+from spokehouse.plans.staging import write_cleaned, write_extract
+from spokehouse.runtime.parallel import concurrently
+from spokehouse.sources.store import Draft, TableStore
 
 
-def load_year(store: TableStore, source: str, year: int, profile: Profile = REPAIR) -> None:
-    """Extract, clean and load ``source/<year>/``. A year without records leaves the star alone."""
-    raw = extract_years(store, source, [year], profile.layout)
-    if store.folders(STAGING_TRIP):
-        load_batch(store, transform(store, raw, profile.screen), year, profile)
+def _write_staging(store: TableStore, source: str, year: int, profile: Profile) -> list[Draft]:
+    """Extract and clean one year folder, without publishing anything."""
+    staging, bad = write_extract(store, source, [year], profile.layout)
+    return [staging, bad, *write_cleaned(store, store.read(staging), profile.screen)]
 
 
 def run_elt(
-    spark: SparkSession, source: str, years: Iterable[int], location: str, profile: Profile = REPAIR
+    spark: SparkSession,
+    source: str,
+    years: Sequence[int],
+    location: str,
+    profile: Profile = REPAIR,
+    after_each: Callable[[TableStore], None] | None = None,
 ) -> TableStore:
-    """Load the year folders, in the order given, into the warehouse at ``location``.
+    """Load the folders ``source/<year>/``, in the order given, into the warehouse at ``location``.
 
-    The warehouse may be new. After a stop, run the unfinished years again.
+    The warehouse may be new, and a year without records leaves the star alone. While one year loads,
+    the next is already extracted and cleaned. After a stop, run the unfinished years again.
     """
     store = TableStore(spark, location)
-    for year in years:
-        load_year(store, source, year, profile)
+
+    def load(year: int) -> None:
+        if store.folders(STAGING_TRIP):
+            load_batch(store, store.read(STAGING_TYPED), year, profile)
+        if after_each:
+            after_each(store)
+
+    if years:
+        stage = partial(_write_staging, store, source, profile=profile)
+        store.publish(*stage(years[0]))
+        for year, next_year in pairwise(years):
+            _, next_staging = concurrently(spark, [partial(load, year), partial(stage, next_year)])
+            store.publish(*next_staging)
+        load(years[-1])
     return store
 
 
 def backfill(
     spark: SparkSession,
     source: str,
-    years: Iterable[int],
+    years: Sequence[int],
     location: str,
     profile: Profile = STRICT,
-    summaries: Iterable[Summary] = TOTALS_SUMMARIES,
+    summaries: Sequence[Summary] = TOTALS_SUMMARIES,
 ) -> TableStore:
     """As :func:`run_elt`, but after each year clear staging and rebuild the summaries."""
-    store, summaries = TableStore(spark, location), tuple(summaries)
-    for year in years:
-        load_year(store, source, year, profile)
+
+    def tidy_up(store: TableStore) -> None:
         store.clear(STAGING_TRIP, STAGING_TYPED)
         refresh_summaries(store, summaries, incremental=())
-    return store
+
+    return run_elt(spark, source, years, location, profile, after_each=tidy_up)

@@ -6,27 +6,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.clock import (
-    DAY,
-    MONTH,
-    YEAR,
-    calendar_parts,
-    key_date,
-    key_timestamp,
-    key_year,
-)
-from spokehouse.model.exports import (
-    BIKE_EXPORT,
-    FACT_EXPORT,
-    STATION_EXPORT,
-    TIME_EXPORT,
-    USER_TYPE_EXPORT,
-)
+from spokehouse.functions.clock import DAY, MONTH, YEAR, calendar_parts, key_date, key_timestamp, key_year
+from spokehouse.model.exports import BIKE_EXPORT, FACT_EXPORT, STATION_EXPORT, TIME_EXPORT, USER_TYPE_EXPORT
 from spokehouse.model.star import START_MONTH
 from spokehouse.model.table import Table
 from spokehouse.operators.ordered import with_row_number
 from spokehouse.operators.star import Star, starting_in, user_type_lookup, with_start_month
-from spokehouse.parallel import concurrently
+from spokehouse.runtime.parallel import concurrently
 from spokehouse.sources.store import Draft, TableStore, partition_name
 
 # One task writes one file, so a month or dimension with more rows is written as ordered parts.

@@ -6,7 +6,7 @@ its change log. Wherever it stops, readers see a consistent star and the load ca
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,20 +27,16 @@ from spokehouse.model.star import (
 )
 from spokehouse.model.table import Table
 from spokehouse.operators import constraints
-from spokehouse.operators.dimensions import (
-    bike_changes,
-    station_changes,
-    time_changes,
-    user_type_changes,
-)
+from spokehouse.operators.dimensions import bike_changes, station_changes, time_changes, user_type_changes
 from spokehouse.operators.facts import fact_changes, resolve_keys
 from spokehouse.operators.merge import gained
+from spokehouse.operators.stacking import union_all
 from spokehouse.operators.star import fact_rows, keyed_trips
-from spokehouse.parallel import concurrently
 from spokehouse.plans.audit import LoadStamp, utc_now, write_audit, write_dictionary
 from spokehouse.plans.profiles import REPAIR, Profile
 from spokehouse.plans.upsert import Changes, stored_matches, write_changes
-from spokehouse.sources.scratch import scratch_scope, split_by
+from spokehouse.runtime.parallel import concurrently
+from spokehouse.runtime.scratch import scratch_scope, split_by
 from spokehouse.sources.store import Draft, TableStore
 
 
@@ -87,7 +83,6 @@ def load_dimension(
     return store.read(table)
 
 
-@cache
 def _row_rules() -> constraints.RowRules:
     columns = (column.name for column in KEYED_FIELDS)
     return constraints.not_null_rules(columns) | constraints.time_key_rules()
@@ -106,7 +101,7 @@ def _plan_dimensions(
         constraints.check_key(trips, "trip_id"),
         constraints.check_references(incoming, members),
     )
-    constraints.enforce(constraints.union_all(checks))
+    constraints.enforce(union_all(checks))
     return changed, incoming
 
 

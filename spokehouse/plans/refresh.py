@@ -12,7 +12,7 @@ from spokehouse.model.star import FACT_CHANGE, LAST_LOAD_NO, SIGN
 from spokehouse.model.table import Table
 from spokehouse.operators import summaries
 from spokehouse.operators.star import Star
-from spokehouse.parallel import concurrently
+from spokehouse.runtime.parallel import concurrently
 from spokehouse.sources.store import Draft, TableStore
 
 

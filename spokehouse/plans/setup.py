@@ -20,12 +20,11 @@ from spokehouse.model.star import (
     TABLE_DICTIONARY,
 )
 from spokehouse.model.table import Table
-from spokehouse.operators.constraints import union_all
 from spokehouse.operators.dimensions import time_dimension
-from spokehouse.operators.star import Star, fact_rows, user_type_lookup
-from spokehouse.parallel import concurrently
+from spokehouse.operators.star import Star, fact_rows
 from spokehouse.plans.audit import new_dictionary, utc_now
 from spokehouse.plans.refresh import ALL_SUMMARIES, CORE_SUMMARIES, refresh_summaries
+from spokehouse.runtime.parallel import concurrently
 from spokehouse.sources import catalog
 from spokehouse.sources.store import TableStore
 
@@ -56,14 +55,13 @@ def greatest_id(rows: DataFrame, column: str) -> int:
 
 def _last_ids(star: Star, tables: Sequence[Table]) -> dict[str, int]:
     """The greatest ids in use. A user type id that only trips carry is not given to a new name."""
-    marks, user_types = {}, []
+    fact_id, user_type_ids = None, []
     if FACT_TRIP in tables:
-        marks[LAST_FACT_ID] = greatest_id(star.trips, "fact_trip_id")
-        user_types.append(star.trips.select("user_type_id"))
+        fact_id, *user_type_ids = star.trips.agg(F.max("fact_trip_id"), F.max("user_type_id")).first()
     if DIM_USER_TYPE in tables:
-        user_types.append(user_type_lookup(star.user_types).select("user_type_id"))
-        marks[LAST_USER_TYPE_ID] = greatest_id(union_all(user_types), "user_type_id")
-    return marks
+        user_type_ids += star.user_types.agg(F.max("dim_user_type_id")).first()
+    last_user_type = max((number for number in user_type_ids if number is not None), default=0)
+    return {LAST_FACT_ID: fact_id or 0, LAST_USER_TYPE_ID: last_user_type}
 
 
 def _rows_to_import(star: Star, table: Table) -> DataFrame:
@@ -73,7 +71,7 @@ def _rows_to_import(star: Star, table: Table) -> DataFrame:
 
 
 def import_star(store: TableStore, star: Star, tables: Sequence[Table] = STAR_TABLES) -> None:
-    """Copy an existing star, or some of its tables, into a store. ``dim_time`` follows from the fact."""
+    """Copy an existing star, or some of its tables, into a new store. ``dim_time`` follows from the fact."""
     writes = (partial(store.write, table, _rows_to_import(star, table)) for table in tables)
     marks, *drafts = concurrently(store.spark, [partial(_last_ids, star, tables), *writes])
     store.publish(*drafts, marks=marks)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from spokehouse.model.star import SIGN
 from spokehouse.model.table import Table
 from spokehouse.operators.merge import ReplaceRule, apply_changes, if_changed, upsert_changes
-from spokehouse.sources.scratch import materialize
-from spokehouse.sources.store import Draft, TableStore, partition_name
+from spokehouse.runtime.scratch import materialize
+from spokehouse.sources.store import Draft, TableStore, partition_name, partitions_of
 
 
 @dataclass(frozen=True)
@@ -62,19 +62,18 @@ def stored_matches(store: TableStore, table: Table, ids: DataFrame) -> DataFrame
     """The stored rows that have one of ``ids``, a single column named as in the table.
 
     A corrected trip may be stored in any month, so all are searched, but by that column alone and
-    only in row groups within the range of the ids. Whole rows are read where the search found some.
+    only in row groups within the range of the ids. Whole rows are then read from the months with
+    matches, and joined to the ids found, which are usually few enough for Spark to broadcast.
     """
     (column,) = ids.columns
     stored = store.read(table)
     if not store.folders(table):
         return stored
     in_range = F.col(column).between(*ids.agg(F.min(column), F.max(column)).first())
-
-    def matching(rows: DataFrame) -> DataFrame:
-        return rows.where(in_range).join(ids, column, "left_semi").select(*table.columns)
-
-    holders = matching(stored).select(partition_name(table)).distinct().collect()
-    return materialize(matching(store.read(table, [name for (name,) in holders])))
+    search = stored.where(in_range).select(column, *table.partition_by)
+    found = materialize(search.join(ids, column, "left_semi").distinct())
+    holders = store.read(table, partitions_of(table, found)).where(in_range)
+    return materialize(holders.join(found.select(column), column, "left_semi").select(*table.columns))
 
 
 def write_upsert(

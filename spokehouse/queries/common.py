@@ -8,9 +8,9 @@ from spokehouse.model.star import STAR_TABLES
 from spokehouse.model.table import Table
 from spokehouse.plans.refresh import Summary, rebuild
 from spokehouse.plans.setup import import_star
+from spokehouse.runtime.scratch import scratch_path
 from spokehouse.sources.inputs import TRIP_CSV_LINE, input_star, read_input
 from spokehouse.sources.landing import land_lines
-from spokehouse.sources.scratch import scratch_path
 from spokehouse.sources.store import TableStore
 
 # The years for which there are source files, and those covered by the older jobs and the exports.

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from spokehouse.model.exports import DIMENSION_EXPORTS, FILE_MONTH
 from spokehouse.model.table import Table
-from spokehouse.operators.constraints import union_all
 from spokehouse.operators.dimensions import observed_minutes
+from spokehouse.operators.stacking import union_all
 from spokehouse.plans import export
 from spokehouse.queries.common import LEGACY_YEARS
 from spokehouse.sources.inputs import KEYED_TRIP, input_star, input_trips

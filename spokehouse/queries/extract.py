@@ -7,9 +7,9 @@ from spokehouse.model.staging import BAD_RECORD, CURRENT_LAYOUT, LEGACY_LAYOUT
 from spokehouse.operators.records import data_lines, parse_lines
 from spokehouse.plans.staging import extract_archives, extract_years
 from spokehouse.queries.common import LEGACY_YEARS, SOURCE_YEARS, landed_csv_files
+from spokehouse.runtime.scratch import scratch_path
 from spokehouse.sources.inputs import TRIP_ARCHIVE, TRIP_CSV_LINE, read_input
 from spokehouse.sources.landing import delivered_name, land_archives
-from spokehouse.sources.scratch import scratch_path
 from spokehouse.sources.store import TableStore
 
 

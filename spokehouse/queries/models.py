@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.analytics import demand, trip_models
 from spokehouse.analytics.station_profiles import cluster_stations
+from spokehouse.analytics.unusual_demand import unusual_demand
 from spokehouse.sources.inputs import SPECIAL_DAY, input_star, input_trips, read_input
 
 # The feed's first and last day. Models learn from the days before HELD_OUT_FROM.
@@ -37,4 +38,4 @@ def cluster_station_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_unusual_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station days whose departures suggest an outage or an event that the calendar does not list."""
-    return demand.unusual_demand(input_trips(spark, data_dir), read_input(spark, data_dir, SPECIAL_DAY))
+    return unusual_demand(input_trips(spark, data_dir), read_input(spark, data_dir, SPECIAL_DAY))

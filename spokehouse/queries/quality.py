@@ -11,9 +11,10 @@ from spokehouse.model.table import Table
 from spokehouse.operators import constraints, profiling
 from spokehouse.operators.cleaning import latest_versions, screen_with_repairs
 from spokehouse.operators.dimensions import time_dimension
-from spokehouse.parallel import concurrently
+from spokehouse.operators.stacking import union_all
 from spokehouse.plans.verify import check_star
 from spokehouse.queries.common import imported_store
+from spokehouse.runtime.parallel import concurrently
 from spokehouse.sources.inputs import KEYED_TRIP, input_star, read_input
 
 _CHECKED_KEYS = (
@@ -67,7 +68,7 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
         repeats = constraints.describe_repeats(read_input(spark, data_dir, table), column)
         return repeats.select(F.lit(table.name).alias("table_name"), F.lit(column).alias("column_name"), "*")
 
-    return constraints.union_all(concurrently(spark, (partial(check, *key) for key in _CHECKED_KEYS)))
+    return union_all(concurrently(spark, (partial(check, *key) for key in _CHECKED_KEYS)))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:

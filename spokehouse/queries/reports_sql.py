@@ -10,11 +10,7 @@ from spokehouse.queries.common_sql import (
     mean,
     repaired,
 )
-from spokehouse.queries.summaries_sql import (
-    MV_BIKE_TRIP_DURATION,
-    MV_STATION_ROUTE,
-    MV_USER_SEGMENTATION,
-)
+from spokehouse.queries.summaries_sql import MV_BIKE_TRIP_DURATION, MV_STATION_ROUTE, MV_USER_SEGMENTATION
 
 TRIPS_PER_YEAR = f"""
 WITH {repaired("staging_trip")}, {YEAR_BATCHES}

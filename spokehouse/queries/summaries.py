@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.operators.constraints import union_all
 from spokehouse.operators.reports import in_calendar_order, user_segments
+from spokehouse.operators.stacking import union_all
 from spokehouse.operators.star import ROUTE
 from spokehouse.plans import refresh
 from spokehouse.plans.load import load_batches
 from spokehouse.queries.common import imported_store, stored_summary
+from spokehouse.runtime.scratch import split_by
 from spokehouse.sources.inputs import FACT_TRIP_LOG, TYPED_TRIP, input_star, read_input
-from spokehouse.sources.scratch import split_by
 from spokehouse.sources.store import TableStore
 
 

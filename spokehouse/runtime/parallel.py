@@ -15,7 +15,8 @@ MAX_CONCURRENT_ACTIONS = 8
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run the actions in threads that inherit the job group, and return the results in order."""
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(copy_context().run, inherit(action)) for action in actions]
+        # One decorator per action: threads that share one would overwrite each other's job properties.
+        targets = (inheritable_thread_target(spark)(action) for action in actions)
+        futures = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in futures]

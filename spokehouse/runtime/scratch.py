@@ -10,7 +10,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.sources.filesystem import Folder, TemporaryFolder, unique_name
+from spokehouse.runtime.filesystem import Folder, TemporaryFolder, unique_name
 
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 

@@ -15,11 +15,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketch aggregates have a few hundred groups, more than the default allows before it sorts.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
-    # Stream state that no watermark bounds must be able to outgrow the executors' memory.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One load runs more distinct stages than the default cache holds, and the next one repeats them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every Column expression dominates the time to build a plan.

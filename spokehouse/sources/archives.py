@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from spokehouse.model.staging import CURRENT_LAYOUT, TRIP_COLUMNS
 from spokehouse.operators.records import MALFORMED, parse_lines
+from spokehouse.runtime.scratch import materialize
 from spokehouse.sources import file_tasks
-from spokehouse.sources.scratch import materialize
 
 _MEMBER = "location string, member_no int, member_name string, error string"
 _MEMBER_LINE = "location string, member_name string, line_text string"

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from spokehouse.model.staging import CURRENT_LAYOUT, CsvLayout
 from spokehouse.operators.records import parse_lines
+from spokehouse.runtime.filesystem import Folder
 from spokehouse.sources import file_tasks
-from spokehouse.sources.filesystem import Folder
 
 _NUMBERED_LINE = "file_path string, block_start long, line_text string, line_no long"
 

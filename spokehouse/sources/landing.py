@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.arithmetic import quotient
+from spokehouse.runtime.filesystem import Folder
 from spokehouse.sources import file_tasks
-from spokehouse.sources.filesystem import Folder
 
 LINES_PER_FILE = 500_000
 

@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.model.table import Table
-from spokehouse.sources.filesystem import Folder, unique_name
-from spokehouse.sources.scratch import scratch_path
+from spokehouse.runtime.filesystem import Folder, unique_name
+from spokehouse.runtime.scratch import scratch_path
 
 # A table that is not partitioned has one partition, of this name.
 WHOLE_TABLE = ""
@@ -40,6 +40,12 @@ def partition_name(table: Table) -> Column:
     return F.expr(" || '/' || ".join(levels)) if levels else F.lit(WHOLE_TABLE)
 
 
+def partitions_of(table: Table, rows: DataFrame) -> list[str]:
+    """The partitions in which the rows belong: a name per month or year, however many rows there are."""
+    distinct = rows.select(*table.partition_by).distinct()
+    return [name for (name,) in distinct.select(partition_name(table)).collect()]
+
+
 def lay_out(table: Table, rows: DataFrame) -> DataFrame:
     """Gather the rows by partition and sort them; a large partition is shared by many tasks."""
     if table.partition_by:
@@ -135,7 +141,7 @@ class TableStore:
         writes = {}
         if supersedes is not None:
             writes = {p: w for p, w in self.current(table).writes.items() if p not in supersedes}
-        for partition in self._partitions_of(table, write):
+        for partition in self._partitions_written(table, write):
             writes[partition] = [*writes.get(partition, ()), write]
         return Draft(table, writes)
 
@@ -174,7 +180,7 @@ class TableStore:
         in_use = {*current, *(folder.removesuffix("/kept=true") for folder in current)}
         return [self.root / name for name in self.root.glob(pattern) if self.root / name not in in_use]
 
-    def _partitions_of(self, table: Table, write: str) -> list[str]:
+    def _partitions_written(self, table: Table, write: str) -> list[str]:
         if not table.partition_by:
             return [WHOLE_TABLE]
         prefix = f"{table.name}/{write}/"

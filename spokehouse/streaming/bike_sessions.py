@@ -9,7 +9,7 @@ from spokehouse.functions.clock import add_seconds
 from spokehouse.model.table import BIGINT, INT, TIMESTAMP, Field, Table
 from spokehouse.operators.merge import diff_tables
 from spokehouse.plans.upsert import Changes, write_changes
-from spokehouse.sources.scratch import materialize
+from spokehouse.runtime.scratch import materialize
 from spokehouse.sources.store import Draft, TableStore
 from spokehouse.streaming.runner import publish_each_batch
 
@@ -50,7 +50,9 @@ def _within_reach(stored: DataFrame, new: DataFrame, gap_seconds: int) -> DataFr
     )
 
 
-def track_sessions(trips: DataFrame, store: TableStore, gap_seconds: int = SESSION_GAP_SECONDS) -> DataStreamWriter:
+def track_sessions(
+    trips: DataFrame, store: TableStore, gap_seconds: int = SESSION_GAP_SECONDS
+) -> DataStreamWriter:
     """Merge streamed keyed trips into ``bike_session``.
 
     Spark's session windows need a watermark, which would drop late trips and hold back each bike's

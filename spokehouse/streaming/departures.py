@@ -1,5 +1,7 @@
 """Count departures per station and hour from raw records that repeat and come late."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,7 +12,9 @@ from spokehouse.model.star import DIGIT_LIMITS, START_MONTH, START_MONTH_FIELDS
 from spokehouse.model.table import BIGINT, TIMESTAMP, Field, Table
 from spokehouse.operators.star import with_start_month
 from spokehouse.operators.summaries import add_tallies
-from spokehouse.sources.store import Draft, TableStore, partition_name
+from spokehouse.runtime.parallel import concurrently
+from spokehouse.runtime.scratch import materialize
+from spokehouse.sources.store import Draft, TableStore, partitions_of
 from spokehouse.streaming.runner import publish_each_batch
 
 HOURLY_DEPARTURE = Table(
@@ -27,37 +31,59 @@ HOURLY_DEPARTURE = Table(
     sort_by=("hour_start",),
 )
 
+COUNTED_DEPARTURE = Table(
+    "counted_departure",
+    "Every departure that hourly_departure includes",
+    (
+        Field("trip_id", BIGINT, "The trip's id in the source"),
+        Field("station_id", BIGINT, "The station"),
+        Field("start_time_id", BIGINT, "Time key of the hour's first minute"),
+        *START_MONTH_FIELDS,
+    ),
+    key=("trip_id", "station_id", "start_time_id"),
+    partition_by=START_MONTH,
+    sort_by=("trip_id",),
+)
+
 
-def _departures(raw: DataFrame) -> DataFrame:
+def _distinct_departures(raw: DataFrame) -> DataFrame:
     departure = F.struct(
         parse_id("trip_id", DIGIT_LIMITS["trip_id"]).alias("trip_id"),
         parse_id("start_station_id", DIGIT_LIMITS["start_station_id"]).alias("station_id"),
         parse_minute("start_time").alias("start_time"),
     )
     hour = truncate_key(time_key("start_time"), HOUR).alias("start_time_id")
-    return raw.select(F.inline(F.array(departure))).dropna().select("trip_id", "station_id", hour)
+    valid = raw.select(F.inline(F.array(departure))).dropna()
+    return with_start_month(valid.select("trip_id", "station_id", hour).distinct())
+
+
+def _not_yet_counted(store: TableStore, departures: DataFrame) -> DataFrame:
+    if not store.folders(COUNTED_DEPARTURE):
+        return departures
+    in_id_range = F.col("trip_id").between(*departures.agg(F.min("trip_id"), F.max("trip_id")).first())
+    counted = store.read(COUNTED_DEPARTURE, partitions_of(COUNTED_DEPARTURE, departures))
+    return materialize(departures.join(counted.where(in_id_range), list(COUNTED_DEPARTURE.key), "left_anti"))
 
 
-def _count(departures: DataFrame) -> DataFrame:
-    counts = departures.groupBy("station_id", "start_time_id").agg(F.count("*").alias("trip_count"))
-    dated = with_start_month(counts).withColumn("hour_start", key_timestamp("start_time_id"))
-    return dated.select(*HOURLY_DEPARTURE.columns)
+def _write_counts(store: TableStore, new: DataFrame) -> Draft:
+    months = partitions_of(HOURLY_DEPARTURE, new)
+    counts = new.groupBy("station_id", "start_time_id", *START_MONTH).agg(F.count("*").alias("trip_count"))
+    delta = HOURLY_DEPARTURE.conform(counts.withColumn("hour_start", key_timestamp("start_time_id")))
+    totals = add_tallies(store.read(HOURLY_DEPARTURE, months), delta, [*HOURLY_DEPARTURE.key, *START_MONTH])
+    return store.write(HOURLY_DEPARTURE, totals, supersedes=months)
 
 
 def count_departures(raw: DataFrame, store: TableStore) -> DataStreamWriter:
     """Keep ``hourly_departure`` current, counting a trip once per station and hour.
 
-    No record is too late, so there is no watermark and the stream's state holds three numbers for
-    every departure. It is spread evenly, since the trip id is part of its key; keep it in RocksDB, as
-    :func:`spokehouse.session.build_session` does. Only months with new departures are rewritten.
+    No record is too late, so what has been counted can never be forgotten. That memory is a monthly
+    table rather than stream state, which would grow on the executors without end. A micro-batch reads
+    only its own months and id range of it, and rewrites only the counts of months that gain a trip.
     """
 
-    def write(new_counts: DataFrame) -> list[Draft]:
-        touched = new_counts.select(partition_name(HOURLY_DEPARTURE)).distinct().collect()
-        months = [name for (name,) in touched]
-        stored = store.read(HOURLY_DEPARTURE, months)
-        counts = add_tallies(stored, new_counts, [*HOURLY_DEPARTURE.key, *START_MONTH])
-        return [store.write(HOURLY_DEPARTURE, counts, supersedes=months)]
+    def write(departures: DataFrame) -> list[Draft]:
+        new = _not_yet_counted(store, departures)
+        remember = partial(store.write, COUNTED_DEPARTURE, new, supersedes=())
+        return concurrently(store.spark, [remember, partial(_write_counts, store, new)])
 
-    first_sightings = _departures(raw).dropDuplicates()
-    return publish_each_batch(first_sightings, store, HOURLY_DEPARTURE.name, _count, write)
+    return publish_each_batch(raw, store, HOURLY_DEPARTURE.name, _distinct_departures, write)

@@ -33,7 +33,7 @@ def sort_lines(lines: DataFrame, years: Iterable[int]) -> DataFrame:
     """Rows of ``ingested_line``, by the rules of the batch extract and the repairing screen."""
     screened = screen_with_repairs(parse_lines(data_lines(lines, CURRENT_LAYOUT, years), CURRENT_LAYOUT))
     is_bad = F.isnotnull("reason")
-    judged = screened.withColumns(
+    labelled = screened.withColumns(
         {
             "outcome": F.when(is_bad, BAD_RECORD).when(is_kept(), KEPT).otherwise(REJECTED),
             "reason": F.coalesce("reason", F.when(~is_kept(), F.col("outcome"))),
@@ -41,7 +41,7 @@ def sort_lines(lines: DataFrame, years: Iterable[int]) -> DataFrame:
     )
     values = {name: F.when(is_kept(), F.col(name)) for name in TRIP_COLUMNS}
     values["line_text"] = F.when(~is_kept(), F.col("line_text"))
-    return judged.withColumns(values).select(*INGESTED_LINE.columns)
+    return labelled.withColumns(values).select(*INGESTED_LINE.columns)
 
 
 def ingest_lines(lines: DataFrame, store: TableStore, years: Iterable[int]) -> DataStreamWriter:

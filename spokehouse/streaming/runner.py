@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from spokehouse.sources.filesystem import Folder
-from spokehouse.sources.scratch import materialize, scratch_path, scratch_scope
+from spokehouse.runtime.filesystem import Folder
+from spokehouse.runtime.scratch import materialize, scratch_path, scratch_scope
 from spokehouse.sources.store import Draft, TableStore
 
 StreamJob = Callable[[DataFrame, TableStore], DataStreamWriter]
@@ -40,7 +40,7 @@ def publish_each_batch(
     reduce_batch: Callable[[DataFrame], DataFrame],
     write_batch: Callable[[DataFrame], Iterable[Draft]],
 ) -> DataStreamWriter:
-    """Reduce each micro-batch, draft the changed tables from the result, and publish them.
+    """Reduce each micro-batch of a stateless stream, draft the changed tables from it, and publish them.
 
     The batch id is published with the tables. If the job stops before its checkpoint records the
     batch, Spark delivers the batch again and it is skipped.
@@ -48,10 +48,9 @@ def publish_each_batch(
     mark = f"{job_name}.last_micro_batch"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(store.spark):
-            # Even a repeated batch is computed, because that is what commits the stream's state.
-            reduced = materialize(reduce_batch(batch), store.spark)
-            if batch_id > store.marks.get(mark, -1):
+        if batch_id > store.marks.get(mark, -1):
+            with scratch_scope(store.spark):
+                reduced = materialize(reduce_batch(batch), store.spark)
                 store.publish(*write_batch(reduced), marks={mark: batch_id})
 
     return checkpointed(stream, store, job_name).foreachBatch(handle)

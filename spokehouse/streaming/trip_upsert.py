@@ -30,7 +30,8 @@ CURRENT_TRIP = Table(
 
 def _latest_versions(trips: DataFrame) -> DataFrame:
     latest = F.max(F.struct("batch_no", *TRIP_VALUES, "user_type")).alias("latest")
-    return with_start_month(with_time_keys(trips).groupBy("trip_id").agg(latest).select("trip_id", "latest.*"))
+    versions = with_time_keys(trips).groupBy("trip_id").agg(latest)
+    return with_start_month(versions.select("trip_id", "latest.*"))
 
 
 def upsert_trips(trips: DataFrame, store: TableStore) -> DataStreamWriter:

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from spokehouse.session import build_session
+from spokehouse.runtime.session import build_session
 from spokehouse.sources.store import TableStore
 from tests.odd_tables import odd_tables
 from tests.support import write_tables

@@ -144,9 +144,9 @@ def _typed(rng):
         for trip_id in (151, *rng.sample(range(100, 151), 25), *rng.sample(range(152, 200), 25)):
             start = _moment(rng)
             end = start + timedelta(minutes=rng.choice([-5, 0, 10]))
-            origin, destination = ((rng.randint(1, 30), rng.choice(NAMES)) for _ in range(2))
+            origin, destination = ((rng.randint(1, 30), time, rng.choice(NAMES)) for time in (start, end))
             ride = (rng.choice([-1, *range(1, 30)]), rng.choice(USER_TYPES), rng.choice(MODELS), batch_no)
-            rows.append((trip_id, 60, origin[0], start, origin[1], destination[0], end, destination[1], *ride))
+            rows.append((trip_id, 60, *origin, *destination, *ride))
     in_last_batch = {row[0] for row in rows if row[-1] == 7}
     return rows + [(*row[:-1], 7) for row in rows if row[-1] == 0 and row[0] not in in_last_batch]
 
@@ -154,8 +154,9 @@ def _typed(rng):
 def _keyed(rng):
     keys = [None, 201901010000, 202102301000, 202113011000, 202100002460, -201901010000, 10**12, -(2**63)]
     ids = [None, -1, 1, 2, 9, 999, 1000, 999_999, -(10**6), 10**10]
+    durations = [None, -5, 10**8, -(2**31)]
     rows = [
-        (rng.choice(ids), rng.choice([None, -5, 10**8, -(2**31)]), *rng.choices(keys, k=2), *rng.choices(ids, k=4))
+        (rng.choice(ids), rng.choice(durations), *rng.choices(keys, k=2), *rng.choices(ids, k=4))
         for _ in range(60)
     ]
     return [*rows, *rows[:5], *[(77, *[None] * 7)] * 2]
@@ -163,17 +164,19 @@ def _keyed(rng):
 
 def _log(rng):
     """Retractions come at random, so counts pass through and below zero."""
-    return [
-        (number, rng.randint(0, 2), number, rng.choice([1, -1]), key_of(_moment(rng) + timedelta(hours=rng.randint(0, 2))))
-        + (rng.randint(1, 10), rng.randint(1, 10))
-        for number in range(300)
-    ]
+    rows = []
+    for number in range(300):
+        batch_no, sign = rng.randint(0, 2), rng.choice([1, -1])
+        start = key_of(_moment(rng) + timedelta(hours=rng.randint(0, 2)))
+        rows.append((number, batch_no, number, sign, start, rng.randint(1, 10), rng.randint(1, 10)))
+    return rows
 
 
 def odd_tables():
     rng = random.Random(7)
     records = _raw_records(rng)
     station_names = ["Union", "Union", *NAMES[2:7], "", "two\nlines", "cr\rand\r\nlf", "#hash", "🚲", '"']
+    user_types = ["Annual Member", "Casual Member ", "UNKNOWN", "Casual Member", ""]
     return {
         STAGING_TRIP: [*records, ("8\n", *records[0][1:])],
         TRIP_CSV_LINE: _source_lines(rng, records),
@@ -184,7 +187,7 @@ def odd_tables():
         FACT_TRIP_LOG: _log(rng),
         DIM_STATION: list(zip([1, 2, 3, 4, 5, 6, 7, 8, 40, 41, 42, 43, 44], station_names)),
         DIM_BIKE: [(-1, "ICONIC"), (1, "UNKNOWN"), (2, "EBIKE"), (3, "NULL"), (100, "EBIKE")],
-        DIM_USER_TYPE: [(1, "Annual Member"), (2, "Casual Member "), (3, "UNKNOWN"), (4, "Casual Member"), (8, "")],
+        DIM_USER_TYPE: list(zip([1, 2, 3, 4, 8], user_types)),
         SPECIAL_DAY: [
             *[(date(2019, 1, 1), "holiday", "New year")] * 2,
             (date(2019, 1, 1), "event", None),

@@ -24,6 +24,7 @@ def test_a_warehouse_is_loaded_reported_on_and_exported(run, tmp_path):
     assert "|fact_trip|1|0|" in run("load", tmp_path / "source", 2021)
     run("refresh")
     assert "|2021|1|" in run("report", "trips_per_year")
+    assert "|10|1|600|" in run("report", "hourly_analysis")
     assert "|7000|Alpha|" in run("show", "dim_station")
     folders = run("export", tmp_path / "export", 2021).split()
     assert [len(list(local_path(folder).glob("*.csv"))) for folder in folders] == [1] * 5

@@ -25,7 +25,8 @@ def zipped(*members, method=zipfile.ZIP_DEFLATED):
 
 
 def test_only_the_first_line_is_skipped_when_a_file_is_read_in_blocks(store, tmp_path, configure):
-    configure({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    configure({"spark.sql.files.maxPartitionBytes": "500"})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     for name, numbers in (("a", range(400)), ("b", range(400, 410))):
         write_csv(tmp_path / "2021" / f"Ridership-{name}.csv", *(f"{number},60" for number in numbers))
     staged = extract_years(store, str(tmp_path), [2020, 2021])

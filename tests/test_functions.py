@@ -38,7 +38,8 @@ def test_calendar_values_follow_from_the_key_in_any_century(spark):
     )
     for at, result in zip(moments, results, strict=True):
         quarter, week, weekday = (at.month + 2) // 3, at.isocalendar().week, at.isoweekday() % 7 + 1
-        assert result == (at, key_of(at), at.year, quarter, at.month, at.day, week, weekday, at.hour, at.minute)
+        assert result[:2] == (at, key_of(at))
+        assert result[2:] == (at.year, quarter, at.month, at.day, week, weekday, at.hour, at.minute)
 
 
 def test_ids_are_ascii_digits_within_the_limit(spark, either_mode):
@@ -70,8 +71,8 @@ def test_means_round_like_decimals(spark, either_mode):
     cases = [(201, 200), (-201, 200), (5, 2), (-5, 2), (1, 3), (0, 7), (2**62, 10**9)]
     totals = frame(spark, "total long, count long", [*cases, (0, 0)])
     expected = [
-        tuple(float((Decimal(total) / count).quantize(Decimal(unit), ROUND_HALF_UP)) for unit in ("1", "0.01"))
-        for total, count in cases
+        tuple(float(mean.quantize(Decimal(unit), ROUND_HALF_UP)) for unit in ("1", "0.01"))
+        for mean in (Decimal(total) / count for total, count in cases)
     ]
     means = in_order(totals, mean_whole("total", "count"), mean_two_places("total", "count"))
     assert means == [*expected, (None, None)]

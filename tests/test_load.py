@@ -77,7 +77,8 @@ def after_first(spark, source, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def after_second(spark, source, after_first, tmp_path_factory):
-    return run_elt(spark, source, [2024], copy_of(after_first, tmp_path_factory.mktemp("second")).root.location)
+    store = copy_of(after_first, tmp_path_factory.mktemp("second"))
+    return run_elt(spark, source, [2024], store.root.location)
 
 
 def test_the_first_load_fills_the_star(after_first):
@@ -118,7 +119,8 @@ def test_an_emptied_month_goes_and_untouched_months_are_not_rewritten(after_firs
 
 def test_loading_a_year_again_changes_nothing(spark, source, after_second, tmp_path):
     again = run_elt(spark, source, [2024], copy_of(after_second, tmp_path).root.location)
-    assert all(again.current(t) == after_second.current(t) for t in (*STAR_TABLES, FACT_CHANGE, TABLE_DICTIONARY))
+    for table in (*STAR_TABLES, FACT_CHANGE, TABLE_DICTIONARY):
+        assert again.current(table) == after_second.current(table)
     assert contents(again, [REJECTED_TRIP]) == contents(after_second, [REJECTED_TRIP])
     assert {row[2:] for row in audited_counts(again) if row[0] == 3} == {(0, 0, 2024)}
 
@@ -174,7 +176,8 @@ def test_summaries_are_stale_until_refreshed_from_the_log_alone(after_first, aft
 def test_the_strict_backfill_overwrites_clears_staging_and_can_be_repeated(spark, source, store):
     first = backfill(spark, source, [2023], store.root.location)
     again = backfill(spark, source, [2023], store.root.location)
-    assert rows_of(again.read(MV_USER_SUMMARY)) == [("Annual Member", 1, 600, 600), ("Casual Member", 1, 300, 300)]
+    per_user_type = rows_of(again.read(MV_USER_SUMMARY))
+    assert per_user_type == [("Annual Member", 1, 600, 600), ("Casual Member", 1, 300, 300)]
     assert contents(again, STAR_TABLES) == contents(first, STAR_TABLES)
     assert (2, "fact_trip", 0, 2, 2023) in audited_counts(again)
     assert not again.folders(STAGING_TRIP) and not again.folders(STAGING_TYPED)

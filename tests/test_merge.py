@@ -12,7 +12,12 @@ INCOMING = [(1, 1, "same"), (2, 2, "filled"), (3, 4, "older"), (5, 1, None)]
 
 @pytest.mark.parametrize(
     "rule, replaced",
-    [(merge.never, []), (merge.always, [1, 2, 3]), (merge.if_changed, [2, 3]), (merge.if_newer("version"), [2])],
+    [
+        (merge.never, []),
+        (merge.always, [1, 2, 3]),
+        (merge.if_changed, [2, 3]),
+        (merge.if_newer("version"), [2]),
+    ],
 )
 def test_the_rule_decides_which_matches_are_overwritten(spark, rule, replaced):
     table, changes = merge.upsert(frame(spark, SCHEMA, STORED), frame(spark, SCHEMA, INCOMING), ["id"], rule)

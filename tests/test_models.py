@@ -1,4 +1,4 @@
-"""Models are judged on held-out trips, and must not have seen what they predict."""
+"""Models are measured on held-out trips, and must not have seen what they predict."""
 
 import math
 import random
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.analytics import demand, trip_models
 from spokehouse.analytics.station_profiles import cluster_stations
+from spokehouse.analytics.unusual_demand import unusual_demand
 from spokehouse.model.star import DIM_USER_TYPE, FACT_TRIP
 from spokehouse.operators.star import Star, fact_rows
 from spokehouse.queries import models
@@ -28,7 +29,8 @@ def test_the_forecast_beats_last_years_daily_mean(spark, medium_dir):
     held_out = "SELECT count(*) FROM trips WHERE start_time >= '2024-01-01' AND start_time < '2024-10-01'"
     assert len(days) == 274 and days.actual_trips.sum() == scalar(medium_dir, held_out)
     assert days.predicted_trips.min() >= 0
-    assert (days.predicted_trips - days.actual_trips).abs().mean() <= 0.7 * (naive - days.actual_trips).abs().mean()
+    errors = (days.predicted_trips - days.actual_trips).abs()
+    assert errors.mean() <= 0.7 * (naive - days.actual_trips).abs().mean()
 
 
 def test_predicted_durations_beat_the_median(spark, medium_dir):
@@ -45,7 +47,8 @@ def test_casual_riders_are_told_from_members(spark, medium_dir):
     assert scored.is_casual.isna().sum() == unknown and scored.casual_probability.between(0, 1).all()
     labelled = scored.dropna()
     casual_ranks = labelled.casual_probability.rank()[labelled.is_casual.astype(bool)]
-    area_under_curve = (casual_ranks.mean() - (len(casual_ranks) + 1) / 2) / (len(labelled) - len(casual_ranks))
+    members = len(labelled) - len(casual_ranks)
+    area_under_curve = (casual_ranks.mean() - (len(casual_ranks) + 1) / 2) / members
     assert area_under_curve >= 0.75
 
 
@@ -82,14 +85,16 @@ def test_no_model_depends_on_what_it_predicts(spark, odd_dir):
 def test_clusters_are_tight_and_each_station_is_nearest_to_its_own(spark, medium_dir):
     stations = rows_of(models.cluster_station_profiles(spark, medium_dir))
     counts = {station: np.zeros(24) for station, *_ in stations}
-    for station, hour in sql_rows(medium_dir, f"WITH {TRIPS} SELECT start_station_id, hour(start_time) FROM trips"):
+    starts = sql_rows(medium_dir, f"WITH {TRIPS} SELECT start_station_id, hour(start_time) FROM trips")
+    for station, hour in starts:
         counts.setdefault(station, np.zeros(24))[hour] += 1
     ids, departures, clusters, distances = (np.array(column) for column in zip(*stations))
     assert dict(zip(ids, departures)) == {s: hours.sum() for s, hours in counts.items() if hours.sum() >= 20}
 
     profiles = np.array([counts[station] / counts[station].sum() for station in ids])
     names = np.unique(clusters)
-    to_centres = np.array([np.linalg.norm(profiles - profiles[clusters == n].mean(axis=0), axis=1) for n in names])
+    centres = [profiles[clusters == name].mean(axis=0) for name in names]
+    to_centres = np.array([np.linalg.norm(profiles - centre, axis=1) for centre in centres])
     assert list(names) == [ids[clusters == name].min() for name in names] and len(names) == 3
     assert list(names[to_centres.argmin(axis=0)]) == list(clusters)
     assert distances == pytest.approx(to_centres.min(axis=0))
@@ -111,8 +116,9 @@ def test_planted_outages_and_surges_are_flagged_and_listed_days_are_not(spark):
     rows = []
     for day in (date(2021, 1, 1) + timedelta(number) for number in range(365)):
         for station, mean in usual.items():
-            normal = 150 if (station, day) == (2, festival) else rng.randint(mean - mean // 6 - 1, mean + mean // 6 + 1)
+            noise = mean // 6 + 1
+            normal = 150 if (station, day) == (2, festival) else rng.randint(mean - noise, mean + noise)
             rows += [fact_row(0, f"{day} 08:00", route=(station, 1))] * planted.get((station, day), normal)
     calendar = frame(spark, SPECIAL_DAY, [(festival, "event", "Festival")] * 2)
-    flagged = rows_of(demand.unusual_demand(trip_frame(spark, rows), calendar), "station_id", "trip_date", "finding")
+    flagged = rows_of(unusual_demand(trip_frame(spark, rows), calendar), "station_id", "trip_date", "finding")
     assert flagged == [(*place, "unlisted_event" if trips else "outage") for place, trips in planted.items()]

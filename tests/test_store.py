@@ -7,8 +7,8 @@ import pytest
 from spokehouse.model.star import DIM_BIKE, DIM_STATION, FACT_TRIP, TABLE_DICTIONARY
 from spokehouse.operators.star import fact_rows
 from spokehouse.plans.setup import CORE_TABLES, create_warehouse, drop_warehouse, register_warehouse
+from spokehouse.runtime.scratch import checkpoint_root, materialize, scratch_scope
 from spokehouse.sources.inputs import input_star
-from spokehouse.sources.scratch import checkpoint_root, materialize, scratch_scope
 from tests.support import fact_row, frame, local_path, rows_of, trip_frame
 
 JANUARY, FEBRUARY = "start_year=2021/start_month=1", "start_year=2021/start_month=2"
@@ -69,7 +69,8 @@ def test_the_catalog_shows_descriptions_and_layouts_and_survives_a_second_setup(
     star = input_star(spark, odd_dir)
     create_warehouse(store, star, "trips")
     assert rows_of(spark.table("trips.fact_trip")) == rows_of(fact_rows(star.trips))
-    assert rows_of(spark.table("trips.dim_station")) == rows_of(store.read(DIM_STATION)) == rows_of(star.stations)
+    assert rows_of(spark.table("trips.dim_station")) == rows_of(star.stations)
+    assert rows_of(store.read(DIM_STATION)) == rows_of(star.stations)
     assert store.read(TABLE_DICTIONARY).where("created_at IS NOT NULL AND updated_at IS NULL").count() == 5
 
     assert spark.catalog.getTable("trips.fact_trip").description == FACT_TRIP.description
@@ -88,4 +89,5 @@ def test_registering_gathers_a_month_that_was_appended_to(spark, store):
     store.publish(store.write(FACT_TRIP, facts(spark, (3, 1)), supersedes=()))
     register_warehouse(store, "appended")
     assert len(store.folders(FACT_TRIP, [JANUARY])) == 1
-    assert rows_of(spark.table("appended.fact_trip"), "fact_trip_id", "start_month") == [(1, 1), (2, 2), (3, 1)]
+    registered = spark.table("appended.fact_trip")
+    assert rows_of(registered, "fact_trip_id", "start_month") == [(1, 1), (2, 2), (3, 1)]

@@ -73,7 +73,8 @@ def test_a_correction_moves_a_trip_and_an_old_version_cannot_undo_one(spark, del
 
 def test_a_departure_counts_once_however_late_it_is_repeated(spark, deliver):
     first = [raw_row(), raw_row(trip_id="2", start_time="09/30/2024 23:59")]
-    second = [raw_row(trip_id="001", start_time="05/01/2021 10:59"), raw_row(trip_id="3"), raw_row(trip_id="x")]
+    repeat = raw_row(trip_id="001", start_time="05/01/2021 10:59")
+    second = [repeat, raw_row(trip_id="3"), raw_row(trip_id="x")]
     store = deliver(count_departures, raw_frame(spark, first), raw_frame(spark, second))
     assert rows_of(store.read(HOURLY_DEPARTURE), "hour_start", "trip_count") == [
         (datetime(2021, 5, 1, 10), 2),
@@ -92,9 +93,11 @@ def test_a_retraction_may_arrive_before_the_entry_it_cancels(spark, store, deliv
 
 
 def test_a_late_trip_bridges_two_sessions_across_a_month_end(spark, deliver):
-    first = [fact_row(1, "2021-01-31 23:00"), fact_row(2, "2021-02-01 00:20"), fact_row(3, "2021-02-01 01:01")]
-    store = deliver(track_sessions, trip_frame(spark, first), trip_frame(spark, [fact_row(4, "2021-01-31 23:40")]))
-    assert rows_of(store.read(BIKE_SESSION), "session_start", "session_end", "trip_count", "total_duration") == [
+    starts = ["2021-01-31 23:00", "2021-02-01 00:20", "2021-02-01 01:01", "2021-01-31 23:40"]
+    *on_time, late = (fact_row(number, start) for number, start in enumerate(starts))
+    store = deliver(track_sessions, trip_frame(spark, on_time), trip_frame(spark, [late]))
+    sessions = store.read(BIKE_SESSION)
+    assert rows_of(sessions, "session_start", "session_end", "trip_count", "total_duration") == [
         (datetime(2021, 1, 31, 23), datetime(2021, 2, 1, 0, 30), 3, 1800),
         (datetime(2021, 2, 1, 1, 1), datetime(2021, 2, 1, 1, 11), 1, 600),
     ]
