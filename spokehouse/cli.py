@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.model.exports import EXPORTS
-from spokehouse.model.star import DIM_TIME, LAST_LOAD_NO
+from spokehouse.model.staging import UNREADABLE_ARCHIVE
+from spokehouse.model.star import DIM_TIME, FACT_TRIP, LAST_LOAD_NO
 from spokehouse.model.table import Table
 from spokehouse.operators import kpis, reports
 from spokehouse.operators.constraints import ConstraintViolation, enforce
@@ -17,6 +18,7 @@ from spokehouse.operators.star import Star
 from spokehouse.plans import audit, elt, export, refresh, setup
 from spokehouse.plans.profiles import PROFILES
 from spokehouse.plans.verify import check_star
+from spokehouse.runtime.filesystem import Folder
 from spokehouse.runtime.session import build_session
 from spokehouse.sources.inputs import input_star
 from spokehouse.sources.store import TableStore
@@ -57,15 +59,21 @@ def _setup(store: TableStore, arguments: Arguments) -> None:
     """Create a warehouse, empty or from a folder of delivered star tables."""
     if not arguments.replace and any(store.has(table) for table in setup.ALL_TABLES):
         raise UsageError(f"{store.root.location} holds a warehouse; pass --replace to drop it")
+    if arguments.star and not Folder(store.spark, arguments.star).exists():
+        raise UsageError(f"no folder {arguments.star}")
     star = input_star(store.spark, arguments.star) if arguments.star else None
     setup.create_warehouse(store, star, arguments.database)
 
 
+def _show_loads_after(load_no: int, store: TableStore, arguments: Arguments) -> None:
+    loads = audit.load_history(store).where(F.col("load_no") > load_no)
+    _show(loads.orderBy("load_no", "table_name"), arguments)
+
+
 def _run_years(job: Callable[..., TableStore], store: TableStore, arguments: Arguments) -> None:
     profile = PROFILES[arguments.profile]
     loaded = job(store.spark, arguments.source, arguments.years, store.root.location, profile)
-    new_loads = audit.load_history(loaded).where(F.col("load_no") > store.marks.get(LAST_LOAD_NO, 0))
-    _show(new_loads.orderBy("load_no", "table_name"), arguments)
+    _show_loads_after(store.marks.get(LAST_LOAD_NO, 0), loaded, arguments)
 
 
 def _load(store: TableStore, arguments: Arguments) -> None:
@@ -78,8 +86,17 @@ def _backfill(store: TableStore, arguments: Arguments) -> None:
     _run_years(elt.backfill, store, arguments)
 
 
+def _load_archives(store: TableStore, arguments: Arguments) -> None:
+    """Load one year from a folder of ZIP archives, and list those that cannot be read."""
+    last_load = store.marks.get(LAST_LOAD_NO, 0)
+    elt.load_archives(store, arguments.source, arguments.year, PROFILES[arguments.profile])
+    _show_loads_after(last_load, store, arguments)
+    _show(store.read(UNREADABLE_ARCHIVE), arguments)
+
+
 def _refresh(store: TableStore, arguments: Arguments) -> None:
     """Bring all summaries up to date."""
+    _stored(store, FACT_TRIP)
     incremental = () if arguments.complete else refresh.INCREMENTAL_SUMMARIES
     refresh.refresh_summaries(store, refresh.ALL_SUMMARIES, incremental)
 
@@ -107,7 +124,7 @@ def _export(store: TableStore, arguments: Arguments) -> None:
 
 def _check(store: TableStore, arguments: Arguments) -> None:
     """Check every constraint of the star, and fail if one is broken."""
-    _stored(store, DIM_TIME)
+    _stored(store, FACT_TRIP)
     enforce(check_star(store))
     print("all constraints hold")
 
@@ -152,6 +169,11 @@ def _parser() -> argparse.ArgumentParser:
         loading.add_argument("years", type=int, nargs="+")
         loading.add_argument("--profile", choices=PROFILES, default=profile)
 
+    unzipping = command("load-archives", _load_archives)
+    unzipping.add_argument("source", help="folder with the year's ZIP archives")
+    unzipping.add_argument("year", type=int)
+    unzipping.add_argument("--profile", choices=PROFILES, default="repair")
+
     exporting = command("export", _export)
     exporting.add_argument("target", help="folder for the exported files")
     exporting.add_argument("years", type=int, nargs="+")

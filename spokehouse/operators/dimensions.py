@@ -4,13 +4,14 @@ The trips may span several batches if they have a ``batch_no``; the result is th
 the batches one by one.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.clock import calendar_parts, key_timestamp
 from spokehouse.model.star import NULL_TEXT, SIGN, UNKNOWN, UNKNOWN_BIKE
 from spokehouse.operators.facts import with_time_keys
 from spokehouse.operators.merge import ReplaceRule, if_changed, never, split_known, upsert_changes
+from spokehouse.operators.ordered import with_row_number
 from spokehouse.operators.star import Star, trip_ends
 
 PLACEHOLDERS = (UNKNOWN, NULL_TEXT)
@@ -89,13 +90,8 @@ def user_type_changes(dim_user_type: DataFrame, trips: DataFrame, last_id: int)
         F.min(_batch_no(trips)).alias("first_batch")
     )
     _, unseen = split_known(names, dim_user_type, ["dim_user_type_name"])
-    # There are a handful of user types however many trips there are, so one task numbers them.
-    place = F.row_number().over(Window.orderBy("first_batch", "dim_user_type_name"))
-    return unseen.select(
-        (place.cast("long") + last_id).alias("dim_user_type_id"),
-        "dim_user_type_name",
-        F.lit(1).alias(SIGN),
-    )
+    numbered = with_row_number(unseen, ["first_batch", "dim_user_type_name"], "dim_user_type_id", last_id)
+    return numbered.select("dim_user_type_id", "dim_user_type_name", F.lit(1).alias(SIGN))
 
 
 def incoming_members(trips: DataFrame, star: Star) -> DataFrame:

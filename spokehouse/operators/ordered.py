@@ -2,12 +2,13 @@
 
 A plain window hands each group to one task, which fails when one group holds much of the table or
 there is no group at all. Here the rows are range-partitioned into evenly sized slices of their sort
-order, whatever the groups. Each slice is worked on alone, and a table with a row or two per slice
-carries the result across slices. That table is bounded by the number of shuffle partitions, so it
-is safe to broadcast. Group columns must not be null.
+order, whatever the groups. Each slice is worked on alone, and one row per slice carries the result
+across slices, so what is collected or broadcast is bounded by the number of shuffle partitions.
+Group columns must not be null.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,41 +20,53 @@ Order = Sequence[Column | str]
 _SLICE, _PLACE, _CARRY = "_slice", "_place", "_carry"
 _BEFORE = (Window.unboundedPreceding, -1)
 
+# The low 33 bits of a monotonically increasing id count the rows of its partition.
+_IDS_PER_PARTITION = 1 << 33
+
 
 def _sliced(rows: DataFrame, order: Order) -> DataFrame:
     """Add each row's slice and its place in it. Both are written down, so retries cannot move them."""
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(
-        in_order.withColumns({_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()})
-    )
+    place = F.monotonically_increasing_id() % _IDS_PER_PARTITION
+    return materialize(in_order.withColumns({_SLICE: F.spark_partition_id(), _PLACE: place}))
+
+
+def _total_of_earlier_slices(sliced: DataFrame, total: Column) -> Column:
+    """For each row, the aggregate ``total`` summed over all slices before its own."""
+    totals = dict(sliced.groupBy(_SLICE).agg(F.zeroifnull(total)).collect())
+    sums = accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=0)
+    return F.expr(f"array({', '.join(f'{value}L' for value in sums)})[{_SLICE}]")
+
+
+def _with_carry(sliced: DataFrame, carry: Column, within: Sequence[str]) -> DataFrame:
+    """Add ``carry``, an aggregate per slice and group that is null unless the group began earlier.
+
+    Only a slice's first group can have, so at most one row per slice is broadcast.
+    """
+    carries = sliced.groupBy(_SLICE, *within).agg(carry.alias(_CARRY)).where(F.isnotnull(_CARRY))
+    return sliced.join(F.broadcast(carries), [_SLICE, *within], "left")
 
 
 def with_row_number(rows: DataFrame, order: Order, name: str, after: int = 0) -> DataFrame:
     """Number all rows without gaps, from ``after + 1``. ``order`` should leave no ties."""
     sliced = _sliced(rows, order)
-    earlier_rows = F.sum(F.count("*")).over(Window.orderBy(_SLICE).rowsBetween(*_BEFORE))
-    offset = F.coalesce(earlier_rows, F.lit(0)) - F.min(_PLACE) + (after + 1)
-    offsets = sliced.groupBy(_SLICE).agg(offset.alias(_CARRY))
-    numbered = sliced.join(F.broadcast(offsets), _SLICE)
-    return numbered.select(*rows.columns, (F.col(_PLACE) + F.col(_CARRY)).alias(name))
+    number = _total_of_earlier_slices(sliced, F.count("*")) + F.col(_PLACE) + (after + 1)
+    return sliced.select(*rows.columns, number.alias(name))
 
 
 def with_total_before(
     rows: DataFrame, value: str, order: Order, name: str, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the sum of ``value`` over the earlier rows of each row's group."""
+    """Add the sum of the integer column ``value`` over the earlier rows of each row's group."""
     sliced = _sliced(rows, [*within, *order])
-    earlier_slices = Window.partitionBy(*within).orderBy(_SLICE).rowsBetween(*_BEFORE)
-    # Only the first group of a slice can have begun in an earlier one.
-    carries = (
-        sliced.groupBy(_SLICE, *within)
-        .agg(F.sum(F.sum(value)).over(earlier_slices).alias(_CARRY))
-        .where(F.col(_CARRY).isNotNull())
-    )
+    if within:
+        earlier_slices = Window.partitionBy(*within).orderBy(_SLICE).rowsBetween(*_BEFORE)
+        sliced = _with_carry(sliced, F.sum(F.sum(value)).over(earlier_slices), within)
+    else:
+        sliced = sliced.withColumn(_CARRY, _total_of_earlier_slices(sliced, F.sum(value)))
     earlier_rows = Window.partitionBy(_SLICE, *within).orderBy(_PLACE).rowsBetween(*_BEFORE)
     total = F.zeroifnull(F.sum(value).over(earlier_rows)) + F.zeroifnull(_CARRY)
-    carried = sliced.join(F.broadcast(carries), [_SLICE, *within], "left")
-    return carried.select(*rows.columns, total.alias(name))
+    return sliced.select(*rows.columns, total.alias(name))
 
 
 def with_rank(
@@ -78,12 +91,7 @@ def with_previous(
     ``value`` must not be null; wrap it in a struct if it can be.
     """
     sliced = _sliced(rows, [*within, *order])
-    last_rows = sliced.groupBy(_SLICE).agg(
-        F.max_by(F.struct(*within, value.alias(_CARRY)), _PLACE).alias("_last")
-    )
-    carries = last_rows.select(
-        _SLICE, F.lag("_last").over(Window.orderBy(_SLICE)).alias("_last")
-    ).select(_SLICE, "_last.*")
+    last_of_earlier_slice = F.lag(F.max_by(value, _PLACE)).over(Window.partitionBy(*within).orderBy(_SLICE))
     in_slice = F.lag(value).over(Window.partitionBy(_SLICE, *within).orderBy(_PLACE))
-    carried = sliced.join(F.broadcast(carries), [_SLICE, *within], "left")
+    carried = _with_carry(sliced, last_of_earlier_slice, within)
     return carried.select(*rows.columns, F.coalesce(in_slice, F.col(_CARRY)).alias(name))

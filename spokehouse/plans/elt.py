@@ -5,12 +5,13 @@ from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from spokehouse.model.staging import STAGING_TRIP, STAGING_TYPED
 from spokehouse.plans.load import load_batch
 from spokehouse.plans.profiles import REPAIR, STRICT, Profile
 from spokehouse.plans.refresh import TOTALS_SUMMARIES, Summary, refresh_summaries
-from spokehouse.plans.staging import write_cleaned, write_extract
+from spokehouse.plans.staging import extract_archives, transform, write_cleaned, write_extract
 from spokehouse.runtime.parallel import concurrently
 from spokehouse.sources.store import Draft, TableStore
 
@@ -67,3 +68,9 @@ def backfill(
         refresh_summaries(store, summaries, incremental=())
 
     return run_elt(spark, source, years, location, profile, after_each=tidy_up)
+
+
+def load_archives(store: TableStore, source: str, year: int, profile: Profile = REPAIR) -> None:
+    """Load one year straight from a folder of ZIP archives, without unpacking them first."""
+    raw = store.replace(STAGING_TRIP, extract_archives(store, source).withColumn("load_year", F.lit(year)))
+    load_batch(store, transform(store, raw, profile.screen), year, profile)

@@ -23,6 +23,7 @@ from spokehouse.model.star import (
     LAST_FACT_ID,
     LAST_LOAD_NO,
     LAST_USER_TYPE_ID,
+    LOAD_AUDIT,
     STATION_CHANGE,
 )
 from spokehouse.model.table import Table
@@ -173,6 +174,8 @@ def load_batch(
         publish_dimensions(store, load)
         marks = {LAST_LOAD_NO: load.stamp.load_no, **_used_ids(store, load.fact)}
         store.publish(*write_fact(store, load), marks=marks)
+    for table in (*dimensions, FACT_TRIP, LOAD_AUDIT):
+        store.compact(table)
 
 
 def load_batches(

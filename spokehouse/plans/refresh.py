@@ -100,7 +100,8 @@ def apply_batch(
     """Add one batch of signed changes to a summary; ``star`` is read for names only.
 
     The batch number is published with the counts, so a batch that comes again is skipped. Returns
-    whether the batch was applied.
+    whether the batch was applied. This is for a log kept elsewhere; a summary of the warehouse's own
+    fact is kept current by :func:`refresh_summaries` instead.
     """
     last_batch = store.marks.get(summary.tally.mark)
     if last_batch is not None and batch_no <= last_batch:

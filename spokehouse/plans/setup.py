@@ -13,6 +13,7 @@ from spokehouse.model.star import (
     FACT_CHANGE,
     FACT_TRIP,
     LAST_FACT_ID,
+    LAST_LOAD_NO,
     LAST_USER_TYPE_ID,
     LOAD_AUDIT,
     STAR_TABLES,
@@ -26,7 +27,7 @@ from spokehouse.plans.audit import new_dictionary, utc_now
 from spokehouse.plans.refresh import ALL_SUMMARIES, CORE_SUMMARIES, refresh_summaries
 from spokehouse.runtime.parallel import concurrently
 from spokehouse.sources import catalog
-from spokehouse.sources.store import TableStore
+from spokehouse.sources.store import Draft, TableStore
 
 # The tables that every warehouse has from the start.
 CORE_TABLES = (*STAR_TABLES, staging.STAGING_TRIP, *(summary.table for summary in CORE_SUMMARIES))
@@ -70,10 +71,15 @@ def _rows_to_import(star: Star, table: Table) -> DataFrame:
     return fact_rows(star.trips) if table is FACT_TRIP else star.read(table)
 
 
-def import_star(store: TableStore, star: Star, tables: Sequence[Table] = STAR_TABLES) -> None:
-    """Copy an existing star, or some of its tables, into a new store. ``dim_time`` follows from the fact."""
+def _write_import(store: TableStore, star: Star, tables: Sequence[Table]) -> tuple[list[Draft], dict]:
     writes = (partial(store.write, table, _rows_to_import(star, table)) for table in tables)
     marks, *drafts = concurrently(store.spark, [partial(_last_ids, star, tables), *writes])
+    return drafts, marks
+
+
+def import_star(store: TableStore, star: Star, tables: Sequence[Table] = STAR_TABLES) -> None:
+    """Copy an existing star, or some of its tables, into a new store. ``dim_time`` follows from the fact."""
+    drafts, marks = _write_import(store, star, tables)
     store.publish(*drafts, marks=marks)
 
 
@@ -91,16 +97,21 @@ def drop_warehouse(store: TableStore, database: str | None = None) -> None:
     """Drop all tables, whether or not they exist. Their files remain, as superseded folders."""
     if database:
         catalog.drop_tables(store.spark, database, ALL_TABLES)
-    store.forget_all()
+    tally_marks = (summary.tally.mark for summary in ALL_SUMMARIES if summary.tally)
+    store.forget(ALL_TABLES, marks=[LAST_LOAD_NO, LAST_FACT_ID, LAST_USER_TYPE_ID, *tally_marks])
 
 
 def create_warehouse(store: TableStore, star: Star | None = None, database: str | None = None) -> None:
-    """Replace any earlier warehouse by a new one: empty, or holding the rows of ``star``."""
+    """Replace any earlier warehouse by a new one: empty, or holding the rows of ``star``.
+
+    The earlier one is dropped only after those rows have been copied, so a failure leaves it intact.
+    """
+    imported, marks = _write_import(store, star, STAR_TABLES) if star else ([], {})
+    dictionary = store.write(TABLE_DICTIONARY, new_dictionary(store.spark, utc_now()))
     drop_warehouse(store, database)
     store.clear(*CORE_TABLES)
-    store.replace(TABLE_DICTIONARY, new_dictionary(store.spark, utc_now()))
+    store.publish(dictionary, *imported, marks=marks)
     if star:
-        import_star(store, star)
         refresh_summaries(store)
     if database:
         register_warehouse(store, database)

@@ -71,9 +71,10 @@ def stored_matches(store: TableStore, table: Table, ids: DataFrame) -> DataFrame
         return stored
     in_range = F.col(column).between(*ids.agg(F.min(column), F.max(column)).first())
     search = stored.where(in_range).select(column, *table.partition_by)
-    found = materialize(search.join(ids, column, "left_semi").distinct())
+    found = materialize(search.join(ids, column, "left_semi"))
     holders = store.read(table, partitions_of(table, found)).where(in_range)
-    return materialize(holders.join(found.select(column), column, "left_semi").select(*table.columns))
+    matches = holders.join(found.select(column).distinct(), column, "left_semi")
+    return materialize(matches.select(*table.columns))
 
 
 def write_upsert(

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from spokehouse.model.staging import CURRENT_LAYOUT, TRIP_COLUMNS
 from spokehouse.operators.records import MALFORMED, parse_lines
+from spokehouse.runtime.filesystem import Folder
 from spokehouse.runtime.scratch import materialize
 from spokehouse.sources import file_tasks
 
-_MEMBER = "location string, member_no int, member_name string, error string"
+ARCHIVES_PER_TASK = 16
+
+_MEMBER = "location string, member_no int, member_name string"
 _MEMBER_LINE = "location string, member_name string, line_text string"
 
 
@@ -19,19 +22,10 @@ def _base_name(path: str) -> Column:
     return F.substring_index(path, "/", -1)
 
 
-def _spread(names: DataFrame, *key: str) -> DataFrame:
-    """Each small row stands for a file to read, so its size must not decide the number of tasks."""
-    return names.repartition(names.sparkSession.sparkContext.defaultParallelism, *key)
-
-
-def _verified_members(spark: SparkSession, folder: str, file_pattern: str) -> DataFrame:
+def _archive_locations(spark: SparkSession, folder: str, file_pattern: str) -> list[str]:
+    """Unlike a scan, Spark's listing includes empty files, which are failed downloads worth reporting."""
     listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=file_pattern)
-    # Unlike a scan, the listing includes empty files, which are failed downloads worth reporting.
-    locations = pa.array([unquote(uri) for uri in listing.inputFiles()], pa.string())
-    archives = spark.createDataFrame(pa.table({"location": locations}))
-    members = _spread(archives, "location").mapInPandas(file_tasks.list_members, _MEMBER)
-    verified = _spread(members, "location", "member_no").mapInPandas(file_tasks.verify_members, _MEMBER)
-    return materialize(verified)
+    return [unquote(uri) for uri in listing.inputFiles()]
 
 
 def read_archives(
@@ -42,10 +36,22 @@ def read_archives(
     Members are the unit of work, so a large archive is shared among tasks. All are verified first,
     because a damaged archive must yield no records at all. Malformed lines are left out.
     """
-    members = _verified_members(spark, folder, file_pattern)
+    if not Folder(spark, folder).exists():
+        raise FileNotFoundError(f"no source folder {folder}")
+    locations = _archive_locations(spark, folder, file_pattern)
+    # Each small row stands for a file to read, so the size of the rows must not decide the tasks.
+    tasks = max(spark.sparkContext.defaultParallelism, len(locations) // ARCHIVES_PER_TASK)
+    members = materialize(
+        spark.createDataFrame(pa.table({"location": pa.array(locations, pa.string())}))
+        .repartition(tasks, "location")
+        .mapInPandas(file_tasks.list_members, _MEMBER)
+        .repartition(tasks, "location", "member_no")
+        .mapInPandas(file_tasks.verify_members, f"{_MEMBER}, error string")
+    )
     damaged = members.where(F.isnotnull("error")).groupBy("location").agg(F.min("error").alias("error"))
     wanted = members.where(F.col("member_name").endswith(".csv")).join(damaged, "location", "left_anti")
-    lines = _spread(wanted, "location", "member_no").mapInPandas(file_tasks.read_members, _MEMBER_LINE)
+    spread = wanted.repartition(tasks, "location", "member_no")
+    lines = spread.mapInPandas(file_tasks.read_members, _MEMBER_LINE)
 
     archive_name = _base_name("location").alias("archive_name")
     records = (

@@ -4,11 +4,13 @@ The catalog entries are external tables that point at the folders current when t
 so dropping one removes no data.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 from spokehouse.model.table import Table
+from spokehouse.runtime.filesystem import Folder, unique_name
 from spokehouse.sources.store import WHOLE_TABLE, Draft, TableStore
 
 
@@ -25,10 +27,21 @@ def qualified_name(database: str, table: Table) -> str:
 
 
 def create_database(store: TableStore, database: str) -> None:
-    location = _literal(store.root / "_database")
+    location = _literal(store.root / f"_databases/{unique_name()}")
     store.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION {location}")
 
 
+@contextmanager
+def temporary_database(store: TableStore) -> Iterator[str]:
+    """The name of a new catalog database that lasts until the end of the block."""
+    database = f"spokehouse_{unique_name()}"
+    create_database(store, database)
+    try:
+        yield database
+    finally:
+        store.spark.sql(f"DROP DATABASE {database} CASCADE")
+
+
 def drop_tables(spark: SparkSession, database: str, tables: Iterable[Table]) -> None:
     """Take the tables out of the catalog. They, or the whole database, may be missing."""
     for table in tables:
@@ -50,13 +63,6 @@ def _create_statement(name: str, table: Table, location: str) -> str:
     return " ".join(clauses)
 
 
-def compact(store: TableStore, table: Table) -> None:
-    """Rewrite the partitions that loads have appended to, so that each is one sorted folder again."""
-    scattered = [name for name, writes in store.current(table).writes.items() if len(writes) > 1]
-    if scattered:
-        store.publish(store.write(table, store.read(table, scattered), supersedes=scattered))
-
-
 def _register_partitioned(store: TableStore, name: str, table: Table) -> None:
     store.spark.sql(_create_statement(name, table, store.root / table.name))
     partitions = [
@@ -70,6 +76,7 @@ def _register_partitioned(store: TableStore, name: str, table: Table) -> None:
 def _register_rewritten(store: TableStore, name: str, table: Table) -> None:
     """Write the table through the catalog, which alone can lay out buckets."""
     write, location = store.new_write(table)
+    Folder(store.spark, location).create()
     store.spark.sql(_create_statement(name, table, location))
     rows = store.read(table)
     (rows.repartition(table.buckets, *table.key) if table.buckets else rows).write.insertInto(name)
@@ -79,7 +86,7 @@ def _register_rewritten(store: TableStore, name: str, table: Table) -> None:
 def register_table(store: TableStore, database: str, table: Table) -> None:
     """Point ``database.<table>`` at the table's current rows."""
     name = qualified_name(database, table)
-    compact(store, table)
+    store.compact(table, max_writes=1)
     drop_tables(store.spark, database, [table])
     if table.partition_by:
         _register_partitioned(store, name, table)

@@ -10,11 +10,12 @@ import sys
 import uuid
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from itertools import groupby, islice
 from lzma import LZMAError
 from operator import itemgetter
+from typing import IO
 from urllib.parse import quote
 
 import numpy as np
@@ -140,44 +141,48 @@ def _archive_file(location: str) -> Iterator[_ArchiveFile]:
 
 
 def list_members(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For each archive ``location``, a row per member, or one with the ``error`` that hides them."""
-    for frame in frames:
-        for location in frame["location"]:
-            with _archive_file(location) as file:
-                try:
-                    names, error = zipfile.ZipFile(file).namelist(), None
-                except _ZIP_ERRORS as damage:
-                    names, error = [None], repr(damage)
-            members = [(location, number, name, error) for number, name in enumerate(names)]
-            yield pd.DataFrame(members, columns=["location", "member_no", "member_name", "error"])
-
-
-def _read_error(location: str, member_no: int) -> str | None:
+    """A row per member of each archive ``location``. One that cannot be opened gets a nameless row."""
+    for location in (location for frame in frames for location in frame["location"]):
+        with _archive_file(location) as file:
+            try:
+                names = zipfile.ZipFile(file).namelist()
+            except _ZIP_ERRORS:
+                names = [None]
+        members = [(location, number, name) for number, name in enumerate(names)]
+        yield pd.DataFrame(members, columns=["location", "member_no", "member_name"])
+
+
+def _first_error(location: str, member_numbers: Iterable[int]) -> str | None:
     with _archive_file(location) as file:
         try:
             archive = zipfile.ZipFile(file)
-            with archive.open(archive.infolist()[member_no]) as member:
-                while member.read(READ_BYTES):
-                    pass
+            for number in member_numbers:
+                with archive.open(archive.infolist()[number]) as member:
+                    while member.read(READ_BYTES):
+                        pass
         except _ZIP_ERRORS as damage:
             return repr(damage)
     return None
 
 
 def verify_members(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Read each listed member to its end, and fill in ``error`` if that or its checksum fails."""
+    """Read the listed members to their ends, and fill in ``error`` where that or a checksum fails."""
     for frame in frames:
-        members = zip(frame["error"], frame["location"], frame["member_no"])
-        yield frame.assign(error=[error or _read_error(*member) for error, *member in members])
+        for location, members in frame.groupby("location"):
+            yield members.assign(error=_first_error(location, members["member_no"]))
+
+
+def _line_batches(member: IO[bytes]) -> Iterator[list[str]]:
+    lines = io.TextIOWrapper(member, "utf-8", errors="replace", newline="\n")
+    next(lines, None)
+    while batch := [line.removesuffix("\n") for line in islice(lines, LINES_PER_BATCH)]:
+        yield batch
 
 
 def read_members(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The lines below the header of each listed member. Undecodable bytes become U+FFFD."""
-    for frame in frames:
-        for location, number, name in zip(frame["location"], frame["member_no"], frame["member_name"]):
-            with _archive_file(location) as file, zipfile.ZipFile(file) as archive:
-                member = archive.open(archive.infolist()[number])
-                lines = io.TextIOWrapper(member, "utf-8", errors="replace", newline="\n")
-                next(lines, None)
-                while texts := [line.removesuffix("\n") for line in islice(lines, LINES_PER_BATCH)]:
-                    yield pd.DataFrame({"location": location, "member_name": name, "line_text": texts})
+    for location, members in (group for frame in frames for group in frame.groupby("location")):
+        with _archive_file(location) as file, zipfile.ZipFile(file) as archive:
+            for number, name in zip(members["member_no"], members["member_name"]):
+                for lines in _line_batches(archive.open(archive.infolist()[number])):
+                    yield pd.DataFrame({"location": location, "member_name": name, "line_text": lines})

@@ -25,6 +25,8 @@ from spokehouse.runtime.scratch import scratch_path
 # A table that is not partitioned has one partition, of this name.
 WHOLE_TABLE = ""
 
+MAX_WRITES_PER_PARTITION = 16
+
 
 @dataclass(frozen=True)
 class Draft:
@@ -169,12 +171,23 @@ class TableStore:
         """Publish the tables as empty."""
         self.publish(*(Draft(table, {}) for table in tables))
 
-    def forget_all(self) -> None:
-        """Publish a store without tables or marks."""
-        self._add_index({}, {})
+    def compact(self, table: Table, max_writes: int = MAX_WRITES_PER_PARTITION) -> None:
+        """Rewrite as one sorted folder each partition that appends have spread over too many."""
+        scattered = [name for name, writes in self.current(table).writes.items() if len(writes) > max_writes]
+        if scattered:
+            rows = self.read(table, scattered)
+            self.publish(self.write(table, rows if table.partition_by else rows.hint("rebalance"), scattered))
+
+    def forget(self, tables: Iterable[Table], marks: Collection[str] = ()) -> None:
+        """Publish the store without these tables and marks, whether or not it has them."""
+        names = {table.name for table in tables}
+        self._add_index(
+            {name: writes for name, writes in self._index["tables"].items() if name not in names},
+            {name: value for name, value in self.marks.items() if name not in marks},
+        )
 
     def superseded(self, table: Table) -> list[str]:
-        """The table's folders that are no longer current, or never became so."""
+        """The table's folders that are not current. That includes any that a running job is writing."""
         current = self.folders(table)
         pattern = "/".join([table.name, "write=*", *(f"{name}=*" for name in table.partition_by)])
         in_use = {*current, *(folder.removesuffix("/kept=true") for folder in current)}

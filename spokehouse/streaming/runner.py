@@ -4,7 +4,7 @@ A job returns an unstarted ``DataStreamWriter``. Start it with any trigger, or c
 :func:`run_available` to work off what has arrived. Its checkpoint lies inside the store it writes.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +38,7 @@ def publish_each_batch(
     store: TableStore,
     job_name: str,
     reduce_batch: Callable[[DataFrame], DataFrame],
-    write_batch: Callable[[DataFrame], Iterable[Draft]],
+    write_batch: Callable[[DataFrame], Sequence[Draft]],
 ) -> DataStreamWriter:
     """Reduce each micro-batch of a stateless stream, draft the changed tables from it, and publish them.
 
@@ -48,10 +48,13 @@ def publish_each_batch(
     mark = f"{job_name}.last_micro_batch"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > store.marks.get(mark, -1):
-            with scratch_scope(store.spark):
-                reduced = materialize(reduce_batch(batch), store.spark)
-                store.publish(*write_batch(reduced), marks={mark: batch_id})
+        if batch_id <= store.marks.get(mark, -1):
+            return
+        with scratch_scope(store.spark):
+            drafts = write_batch(materialize(reduce_batch(batch), store.spark))
+        store.publish(*drafts, marks={mark: batch_id})
+        for draft in drafts:
+            store.compact(draft.table)
 
     return checkpointed(stream, store, job_name).foreachBatch(handle)
 

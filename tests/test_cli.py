@@ -1,5 +1,7 @@
 """The command line, from an empty folder to exported files."""
 
+import shutil
+
 import pytest
 
 from spokehouse import cli
@@ -31,9 +33,19 @@ def test_a_warehouse_is_loaded_reported_on_and_exported(run, tmp_path):
     assert "table_dictionary/write=" in run("superseded")
 
 
+def test_a_year_is_loaded_from_archives_and_a_failed_download_is_named(run, tmp_path):
+    write_csv(tmp_path / "content" / "nested" / "trips.csv", ",".join(raw_row()[:-1]))
+    shutil.make_archive(str(tmp_path / "downloads" / "whole"), "zip", tmp_path / "content")
+    (tmp_path / "downloads" / "failed.zip").touch()
+    output = run("load-archives", tmp_path / "downloads", 2021)
+    assert "|2021|fact_trip|1|0|" in output and "|failed.zip|" in output
+
+
 def test_mistakes_are_refused_with_a_message(run, tmp_path):
     assert "has no table mv_time_trip" in run("report", "trips_per_year", status=1)
     assert "no source folder" in run("load", tmp_path / "misspelt", 2021, status=1)
+    assert "has no table fact_trip" in run("refresh", status=1)
     run("setup")
+    assert "no folder" in run("setup", "--replace", "--star", tmp_path / "misspelt", status=1)
     assert "--replace" in run("setup", status=1)
     run("setup", "--replace")

@@ -3,6 +3,7 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from spokehouse.model.star import DIM_BIKE, DIM_STATION, FACT_TRIP, TABLE_DICTIONARY
 from spokehouse.operators.star import fact_rows
@@ -39,6 +40,16 @@ def test_partitions_are_appended_to_or_superseded_and_no_file_is_removed(spark,
     assert rows_of(earlier, "fact_trip_id") == [(1,), (2,)]
 
 
+def test_only_partitions_with_too_many_appends_are_compacted(spark, store):
+    store.replace(FACT_TRIP, facts(spark, (1, 1), (2, 2)))
+    for number in (3, 4):
+        store.publish(store.write(FACT_TRIP, facts(spark, (number, 1)), supersedes=()))
+    rows, february = rows_of(store.read(FACT_TRIP)), store.folders(FACT_TRIP, [FEBRUARY])
+    store.compact(FACT_TRIP, max_writes=2)
+    assert len(store.folders(FACT_TRIP, [JANUARY])) == 1
+    assert (rows_of(store.read(FACT_TRIP)), store.folders(FACT_TRIP, [FEBRUARY])) == (rows, february)
+
+
 def test_a_second_writer_cannot_publish_over_the_first(store):
     rival = store.reopen()
     store.publish(marks={"writer": 1})
@@ -84,6 +95,13 @@ def test_the_catalog_shows_descriptions_and_layouts_and_survives_a_second_setup(
     assert not spark.catalog.tableExists("trips.fact_trip") and not store.reopen().has(FACT_TRIP)
 
 
+def test_a_setup_that_cannot_read_its_star_leaves_the_old_warehouse(spark, store, tmp_path):
+    store.replace(FACT_TRIP, facts(spark, (1, 1)))
+    with pytest.raises(AnalysisException):
+        create_warehouse(store, input_star(spark, str(tmp_path / "misspelt")))
+    assert rows_of(store.reopen().read(FACT_TRIP), "fact_trip_id") == [(1,)]
+
+
 def test_registering_gathers_a_month_that_was_appended_to(spark, store):
     store.replace(FACT_TRIP, facts(spark, (1, 1), (2, 2)))
     store.publish(store.write(FACT_TRIP, facts(spark, (3, 1)), supersedes=()))
