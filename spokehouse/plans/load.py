@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.model.staging import TRIP_COLUMNS
 from spokehouse.model.star import (
     DIM_BIKE,
     DIM_STATION,
@@ -19,7 +20,6 @@ from spokehouse.model.star import (
     DIMENSIONS,
     FACT_CHANGE,
     FACT_TRIP,
-    KEYED_FIELDS,
     LAST_FACT_ID,
     LAST_LOAD_NO,
     LAST_USER_TYPE_ID,
@@ -29,7 +29,7 @@ from spokehouse.model.star import (
 from spokehouse.model.table import Table
 from spokehouse.operators import constraints
 from spokehouse.operators.dimensions import bike_changes, station_changes, time_changes, user_type_changes
-from spokehouse.operators.facts import fact_changes, resolve_keys
+from spokehouse.operators.facts import fact_changes, resolve_keys, with_time_keys
 from spokehouse.operators.merge import gained
 from spokehouse.operators.stacking import union_all
 from spokehouse.operators.star import fact_rows, keyed_trips
@@ -84,25 +84,22 @@ def load_dimension(
     return store.read(table)
 
 
-def _row_rules() -> constraints.RowRules:
-    columns = (column.name for column in KEYED_FIELDS)
-    return constraints.not_null_rules(columns) | constraints.time_key_rules()
+def _check_batch(trips: DataFrame) -> None:
+    """Enforce the constraints that do not depend on the warehouse."""
+    rules = constraints.not_null_rules(TRIP_COLUMNS) | constraints.time_key_rules()
+    checks = (constraints.check_rows(with_time_keys(trips), rules), constraints.check_key(trips, "trip_id"))
+    constraints.enforce(union_all(checks))
 
 
 def _plan_dimensions(
     store: TableStore, trips: DataFrame, profile: Profile, dimensions: Sequence[Table]
 ) -> tuple[dict[Table, Changes], DataFrame]:
-    """The changes to the dimensions, and the trips as fact rows that meet every constraint."""
+    """The changes to the dimensions, and the keyed trips, checked against the dimensions to be."""
     jobs = (partial(dimension_changes, store, table, trips, profile) for table in dimensions)
     changed = dict(zip(dimensions, concurrently(store.spark, jobs)))
     members = {table: _members_after(store, changes) for table, changes in changed.items()}
     incoming = resolve_keys(trips, members[DIM_USER_TYPE])
-    checks = (
-        constraints.check_rows(incoming, _row_rules()),
-        constraints.check_key(trips, "trip_id"),
-        constraints.check_references(incoming, members),
-    )
-    constraints.enforce(union_all(checks))
+    constraints.enforce(constraints.check_references(incoming, members))
     return changed, incoming
 
 
@@ -125,9 +122,10 @@ def plan_load(
     """
     stamp = LoadStamp(store.marks.get(LAST_LOAD_NO, 0) + 1, batch_no, utc_now())
     source_ids = trips.select(F.col("trip_id").alias("fact_trip_source_id"))
-    stored, (changed, incoming) = concurrently(
+    _, stored, (changed, incoming) = concurrently(
         store.spark,
         [
+            partial(_check_batch, trips),
             partial(stored_matches, store, FACT_TRIP, source_ids),
             partial(_plan_dimensions, store, trips, profile, dimensions),
         ],

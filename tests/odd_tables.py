@@ -172,8 +172,8 @@ def _log(rng):
     return rows
 
 
-def odd_tables():
-    rng = random.Random(7)
+def odd_tables(seed=7):
+    rng = random.Random(seed)
     records = _raw_records(rng)
     station_names = ["Union", "Union", *NAMES[2:7], "", "two\nlines", "cr\rand\r\nlf", "#hash", "🚲", '"']
     user_types = ["Annual Member", "Casual Member ", "UNKNOWN", "Casual Member", ""]
