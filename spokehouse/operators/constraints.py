@@ -71,12 +71,15 @@ def check_key(rows: DataFrame, column: str) -> DataFrame:
 def describe_repeats(rows: DataFrame, column: str) -> DataFrame:
     """How many values of a key repeat, in how many surplus rows, and how many with differing rows.
 
-    Only the key column is shuffled in full; whole rows are compared for the repeated values alone.
+    While few values repeat, Spark moves the semi-join down to the scan, so only the key column is
+    shuffled in full. Otherwise the aggregates run first, and no value can overload a task.
     """
-    repeated = materialize(repeated_values(rows, column))
-    versions = rows.join(repeated, column, "left_semi").groupBy(*rows.columns).count()
-    per_value = versions.groupBy(column).agg(
-        F.sum("count").alias("rows"), F.count("*").alias("versions")
+    per_value = (
+        rows.groupBy(*rows.columns)
+        .count()
+        .groupBy(column)
+        .agg(F.sum("count").alias("rows"), F.count("*").alias("versions"))
+        .join(materialize(repeated_values(rows, column)), column, "left_semi")
     )
     return per_value.agg(
         F.count("*").alias("repeated_keys"),

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from spokehouse.analytics.durations import duration_outliers
 from spokehouse.model.staging import STAGING_TRIP
 from spokehouse.model.star import DIM_STATION, FACT_TRIP
-from spokehouse.operators.cleaning import clean, screen_with_repairs
+from spokehouse.operators.cleaning import clean, latest_versions, screen_with_repairs
+from spokehouse.operators.constraints import describe_repeats
 from spokehouse.operators.star import fact_rows, join_either_endpoint
 from spokehouse.operators.summaries import station_route
 from spokehouse.queries import fleet, kpis, quality, reports
@@ -78,6 +79,18 @@ def test_routes_are_counted_from_two_columns_before_names_are_joined(spark, odd_
     assert plan.rindex("Join") < plan.index("HashAggregate")
 
 
+def test_whole_rows_are_compared_for_repeated_keys_only(spark, odd_dir):
+    plan = executed_plan(describe_repeats(input_star(spark, odd_dir).trips, "trip_id"))
+    assert plan.rindex("HashAggregate") < plan.index("BroadcastHashJoin")
+
+
+def test_the_yearly_report_reads_no_names(spark, odd_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    screened = screen_with_repairs(read_input(spark, odd_dir, STAGING_TRIP))
+    (columns_read,) = re.findall("ReadSchema: (.*)", executed_plan(latest_versions(screened, ["start_time"])))
+    assert not re.search("name|end_time|user_type|model", columns_read)
+
+
 def test_a_hot_station_is_split_when_its_dimension_cannot_be_broadcast(spark, skewed_trips):
     stations = frame(spark, DIM_STATION, [(number, "Alpha") for number in range(103)])
     assert "skew=true" in executed_plan(join_either_endpoint(skewed_trips, stations))
