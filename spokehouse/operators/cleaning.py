@@ -28,7 +28,9 @@ from spokehouse.functions.parsing import (
 )
 from spokehouse.model.staging import TRIP_COLUMNS
 from spokehouse.model.star import DIGIT_LIMITS, NULL_TEXT, UNKNOWN, UNKNOWN_BIKE
+from spokehouse.operators.merge import split_known
 from spokehouse.operators.star import ROUTE
+from spokehouse.runtime.scratch import materialize
 
 Screen = Callable[[DataFrame], DataFrame]
 
@@ -47,7 +49,7 @@ PRECEDENCE = (
     *(name for name in TRIP_COLUMNS if name not in ("trip_id", "start_time")),
 )
 
-# A trip id with more records than this is compared in many tasks rather than one.
+# A trip id with more records than this is compared in many tasks: each input split has its own lanes.
 HOT_TRIP_ROWS = 20_000
 LANES_PER_SPLIT = 16
 
@@ -159,28 +161,34 @@ def _mark_duplicates(screened: DataFrame, group: Sequence[str]) -> DataFrame:
     return screened.withColumn("outcome", F.when(beaten, DUPLICATE).otherwise(F.col("outcome")))
 
 
+def _compete_in_lanes(raw: DataFrame, screen: Screen, group: Sequence[str], spread: Column) -> DataFrame:
+    """Screen the records and mark duplicates. Records to ``spread`` meet only those of their lane."""
+    lane = F.spark_partition_id() * LANES_PER_SPLIT + F.pmod(F.hash(*TRIP_COLUMNS), LANES_PER_SPLIT)
+    gathered = raw.withColumn(_LANE, F.when(spread, lane)).repartition(*group, _LANE)
+    return _mark_duplicates(screen(gathered), [*group, _LANE])
+
+
 def clean(
     raw: DataFrame, screen: Screen, per_load: bool = True, hot_trip_rows: int = HOT_TRIP_ROWS
 ) -> DataFrame:
     """Screen the records, and mark all but the best version of each trip as ``duplicate``.
 
     Versions compete within their ``load_year``, or across all years unless ``per_load``. This takes
-    one shuffle of the text. If some trip id is hot, its records first compete within parts of their
-    input split, and a second shuffle brings together only the winners.
+    one shuffle of the text. The records of a hot trip id, found by counting the ids alone, first
+    compete in many lanes, and only the winners of the lanes then meet in one task.
     """
     group = [_TRIP, "load_year"] if per_load else [_TRIP]
     raw = raw.withColumn(_TRIP, parse_id("trip_id", DIGIT_LIMITS["trip_id"]))
-    sizes = raw.where(F.isnotnull(_TRIP)).groupBy(*group).count()
-    has_hot_trip = not sizes.where(F.col("count") > hot_trip_rows).isEmpty()
-
-    part_of_split = F.spark_partition_id() * LANES_PER_SPLIT + F.pmod(F.hash(*TRIP_COLUMNS), LANES_PER_SPLIT)
-    lane = F.when(F.isnull(_TRIP) | has_hot_trip, part_of_split)
-    gathered = raw.withColumn(_LANE, lane).repartition(*group, _LANE)
-    marked = _mark_duplicates(screen(gathered), [*group, _LANE])
-    if has_hot_trip:
-        finalists_together = marked.withColumn(_LANE, F.when(~is_kept(), F.col(_LANE)))
-        marked = _mark_duplicates(finalists_together, [*group, _LANE])
-    return marked.drop(_TRIP, _LANE)
+    sizes = raw.groupBy(*group).count()
+    hot_trips = materialize(sizes.where(F.col("count") > hot_trip_rows)).dropna()
+    if hot_trips.isEmpty():
+        return _compete_in_lanes(raw, screen, group, spread=F.isnull(_TRIP)).drop(_TRIP, _LANE)
+
+    hot, others = split_known(raw, hot_trips, group)
+    heats = _compete_in_lanes(hot, screen, group, spread=F.lit(True))
+    final = _mark_duplicates(heats.withColumn(_LANE, F.when(~is_kept(), F.col(_LANE))), [*group, _LANE])
+    settled = _compete_in_lanes(others, screen, group, spread=F.isnull(_TRIP))
+    return settled.unionByName(final).drop(_TRIP, _LANE)
 
 
 def latest_versions(screened: DataFrame, columns: Iterable[str] = PRECEDENCE) -> DataFrame:

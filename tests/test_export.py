@@ -43,6 +43,18 @@ def test_each_month_is_one_ordered_file_and_a_new_export_replaces_the_old(spark,
     assert [line[2] for line in february] == ["202002010000", "202002010001", "202002282359", "202002290000"]
 
 
+def test_all_sixty_months_of_a_delivery_are_single_ordered_files(spark, store, medium_dir):
+    trips, years = input_star(spark, medium_dir).trips.repartition(5), range(2019, 2024)
+    export.export_fact(store, trips, years)
+    export.export_time(store, observed_minutes(trips), years)
+    for table in (FACT_EXPORT, TIME_EXPORT):
+        months = files_of(store, table)
+        assert len(months) == 60
+        for ((header, *lines),) in months.values():
+            keys = [line[header.index(table.sort_by[0])] for line in lines]
+            assert keys == sorted(keys) and keys[0][:6] == keys[-1][:6]
+
+
 def test_the_legacy_bounds_lose_the_first_minute_and_the_last_day(spark, store):
     exported = export.export_fact(store, trips_at(spark, EDGES[:4]), [2020], legacy_bounds=True)
     assert rows_of(exported, "start_time_id") == [(202002010001,), (202002282359,)]

@@ -2,6 +2,7 @@
 
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -40,6 +41,15 @@ def test_partitions_are_appended_to_or_superseded_and_no_file_is_removed(spark,
     assert rows_of(earlier, "fact_trip_id") == [(1,), (2,)]
 
 
+def test_each_file_of_the_fact_holds_one_month_in_start_order(spark, store, medium_dir):
+    store.replace(FACT_TRIP, fact_rows(input_star(spark, medium_dir).trips.repartition(5)))
+    for folder in map(local_path, store.folders(FACT_TRIP)):
+        for file in folder.glob("*.parquet"):
+            starts = pq.ParquetFile(file).read()["fact_trip_start_time_id"].to_pylist()
+            months = {(f"start_year={key // 10**8}", f"start_month={key // 10**6 % 100}") for key in starts}
+            assert starts == sorted(starts) and months == {folder.parts[-2:]}
+
+
 def test_only_partitions_with_too_many_appends_are_compacted(spark, store):
     store.replace(FACT_TRIP, facts(spark, (1, 1), (2, 2)))
     for number in (3, 4):
