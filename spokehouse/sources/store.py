@@ -27,6 +27,9 @@ WHOLE_TABLE = ""
 
 MAX_WRITES_PER_PARTITION = 16
 
+# The subfolders of a write that sets some rows aside.
+_KEPT, _ASIDE = "/kept=true", "/kept=false"
+
 
 @dataclass(frozen=True)
 class Draft:
@@ -142,7 +145,8 @@ class TableStore:
 
         writes = {}
         if supersedes is not None:
-            writes = {p: w for p, w in self.current(table).writes.items() if p not in supersedes}
+            current = self.current(table).writes
+            writes = {partition: current[partition] for partition in current if partition not in supersedes}
         for partition in self._partitions_written(table, write):
             writes[partition] = [*writes.get(partition, ()), write]
         return Draft(table, writes)
@@ -151,11 +155,11 @@ class TableStore:
         """In one pass, write the rows to keep as an unpartitioned table and set the others aside."""
         write, location = self.new_write(table)
         rows.withColumn("kept", keep).write.partitionBy("kept").parquet(location)
-        any_kept = self.root.exists(f"{table.name}/{write}/kept=true")
-        draft = Draft(table, {WHOLE_TABLE: [f"{write}/kept=true"]} if any_kept else {})
-        if not self.root.exists(f"{table.name}/{write}/kept=false"):
+        any_kept = self.root.exists(f"{table.name}/{write}{_KEPT}")
+        draft = Draft(table, {WHOLE_TABLE: [write + _KEPT]} if any_kept else {})
+        if not self.root.exists(f"{table.name}/{write}{_ASIDE}"):
             return draft, rows.limit(0)
-        return draft, self.spark.read.schema(rows.schema).parquet(f"{location}/kept=false")
+        return draft, self.spark.read.schema(rows.schema).parquet(location + _ASIDE)
 
     def publish(self, *drafts: Draft, marks: Mapping[str, int] | None = None) -> None:
         """Make the drafts and marks current, all at once."""
@@ -190,7 +194,7 @@ class TableStore:
         """The table's folders that are not current. That includes any that a running job is writing."""
         current = self.folders(table)
         pattern = "/".join([table.name, "write=*", *(f"{name}=*" for name in table.partition_by)])
-        in_use = {*current, *(folder.removesuffix("/kept=true") for folder in current)}
+        in_use = {*current, *(folder.removesuffix(_KEPT) for folder in current)}
         return [self.root / name for name in self.root.glob(pattern) if self.root / name not in in_use]
 
     def _partitions_written(self, table: Table, write: str) -> list[str]:
