@@ -43,11 +43,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Create a small file that readers see whole or not at all. The name must be free."""
         unfinished = f"{name}.{unique_name()}.tmp"
         stream = self._fs.create(self._path(self / unfinished), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         self.move(unfinished, name)

@@ -55,6 +55,12 @@ def _locate(location: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(uri)
 
 
+def open_file(location: str) -> pa.NativeFile:
+    """A stored file that can be read at any place."""
+    files, path = _locate(location)
+    return files.open_input_file(path)
+
+
 def landed_name(name: str) -> str:
     """A file or folder name that cannot leave its parent and that Spark will not skip as hidden.
 
@@ -65,7 +71,7 @@ def landed_name(name: str) -> str:
 
 
 @contextmanager
-def _new_file(location: str) -> Iterator[pa.NativeFile]:
+def new_file(location: str) -> Iterator[pa.NativeFile]:
     """An output stream whose file takes its name only once it is complete."""
     files, path = _locate(location)
     folder = posixpath.dirname(path)
@@ -82,7 +88,7 @@ def write_line_files(root: str, frames: Iterator[pd.DataFrame]) -> Iterator[pd.D
     for (file_path, piece), file_chunks in groupby(chunks, key=itemgetter(0)):
         stem, extension = posixpath.splitext("/".join(map(landed_name, file_path.split("/"))))
         suffix = f"+{piece:05d}" if piece else ""
-        with _new_file(f"{root}/{stem}{suffix}{extension}") as stream:
+        with new_file(f"{root}/{stem}{suffix}{extension}") as stream:
             for index, (_, lines) in enumerate(file_chunks):
                 if index == 0 and lines["line_no"].iloc[0] != 1:
                     stream.write(BLANK_HEADER)
@@ -94,7 +100,7 @@ def write_archives(root: str, frames: Iterator[pd.DataFrame]) -> Iterator[pd.Dat
     """Write each ``zip_bytes`` as a file called after its ``archive_name``."""
     for frame in frames:
         for name, content in zip(frame["archive_name"], frame["zip_bytes"]):
-            with _new_file(f"{root}/{landed_name(name)}") as stream:
+            with new_file(f"{root}/{landed_name(name)}") as stream:
                 stream.write(content)
         yield pd.DataFrame({"name": frame["archive_name"]})
 
@@ -135,8 +141,7 @@ class _ArchiveFile(io.RawIOBase):
 
 @contextmanager
 def _archive_file(location: str) -> Iterator[_ArchiveFile]:
-    files, path = _locate(location)
-    with files.open_input_file(path) as stream:
+    with open_file(location) as stream:
         yield _ArchiveFile(stream)
 
 
