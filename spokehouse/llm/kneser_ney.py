@@ -32,7 +32,7 @@ STEM_BYTES = 4
 MAX_WORDS = 200_000
 MAX_PAIRS = 500_000
 
-# A telling expression is in this many times the share of marked documents, with a G statistic of this.
+# A telling expression is this many times as common in marked documents, with a G statistic of this.
 TELLING_RATIO = 3.0
 TELLING_EVIDENCE = 16.0
 
@@ -125,10 +125,24 @@ def _is_telling(documents: dict[int, int]) -> Column:
     return varied & (evidence >= TELLING_EVIDENCE) & (marked * (1 - share) >= TELLING_RATIO * ordinary * share)
 
 
-def _document_counts(sample: DataFrame, expressions: Callable, telling: Column) -> DataFrame:
-    """Per expression ``key``: the documents of each class that hold it, and whether it is ``telling``.
+def _count_uses(keys: np.ndarray, before: np.ndarray, owners: np.ndarray, labels: np.ndarray) -> Columns:
+    """Distinct keys, their counts by class, and a bit for each word that precedes them in marked text."""
+    order = np.argsort(keys, kind="stable")
+    keys, owners = keys[order], owners[order]
+    uses = np.flatnonzero(np.append(True, (np.diff(keys) != 0) | (np.diff(owners) != 0)))
+    contexts, marked = np.bitwise_or.reduceat(1 << before[order] % 64, uses), labels[owners[uses]]
+    counts = np.frexp(np.bitwise_count(contexts.view(np.uint64)))[1]
+    distinct, starts = np.unique(keys[uses], return_index=True)
+    by_class = (np.add.reduceat(counts * of_class, starts) for of_class in (1 - marked, marked))
+    return distinct, *by_class, np.bitwise_or.reduceat(contexts * marked, starts)
 
-    ``expressions`` turns word keys into pairs of arrays: expressions, and the words before them.
+
+def _expression_counts(sample: DataFrame, expressions: Callable, telling: Column) -> DataFrame:
+    """Per expression ``key``: its count in each class, and whether it is ``telling``.
+
+    A document counts 1, and 1 more each time the number of different words before the expression
+    doubles, so neither a long text nor a repeated line outweighs the others. ``expressions`` turns
+    word keys into pairs of arrays: expressions, and the words before them.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -136,13 +150,7 @@ def _document_counts(sample: DataFrame, expressions: Callable, telling: Column)
             words, offsets = _word_keys(part["text"])
             owners = np.repeat(np.arange(part.num_rows), np.diff(offsets))
             for keys, before in expressions(words):
-                order = np.argsort(keys, kind="stable")
-                distinct, starts = np.unique(keys[order], return_index=True)
-                labels = part["label"].to_numpy()[owners[order]].astype(np.int64)
-                is_first = np.diff(owners[order], prepend=-1) != 0
-                is_first[starts] = True
-                counts = (np.add.reduceat(is_first * of_class, starts) for of_class in (1 - labels, labels))
-                yield distinct, *counts, np.bitwise_or.reduceat(labels << before[order] % 64, starts)
+                yield _count_uses(keys, before, owners, part["label"].to_numpy())
 
     texts = sample.select(utf8("text").alias("text"), "label")
     partial = map_batches(texts, count, "key long, ordinary long, marked long, contexts long")
@@ -154,10 +162,10 @@ def _most_frequent(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarra
     """Keys, counts by class and telling marks of at most ``limit`` expressions seen more than once."""
     total = F.col("ordinary") + F.col("marked")
     least, taken = 2, 0
-    for documents, expressions in sorted(counts.groupBy(total).count().collect(), reverse=True):
+    for count, expressions in sorted(counts.groupBy(total).count().collect(), reverse=True):
         taken += expressions
         if taken > limit:
-            least = max(least, documents + 1)
+            least = max(least, count + 1)
     kept = counts.where(total >= least).toArrow().sort_by("key")
     return kept["key"].to_numpy(), np.array([kept[name].to_numpy() for name in _CLASSES]), kept["telling"].to_numpy()
 
@@ -198,19 +206,22 @@ def _within_groups(counts: np.ndarray, telling: np.ndarray, groups: np.ndarray)
 
 
 def fit_class_models(sample: DataFrame, max_words: int = MAX_WORDS, max_pairs: int = MAX_PAIRS) -> ClassModels:
-    """Estimate both models from ``text`` and ``label``. An expression counts once per document."""
+    """Estimate both models from ``text`` and ``label``."""
     telling = _is_telling(dict(sample.groupBy("label").count().collect()))
-    keys, _, telling_words = _most_frequent(_document_counts(sample, _words_and_stems, telling), max_words)
+    keys, _, telling_words = _most_frequent(_expression_counts(sample, _words_and_stems, telling), max_words)
     vocabulary, telling_words = Vocabulary(keys), np.append(telling_words, False)
 
-    pair_counts = _document_counts(sample, lambda words: [(vocabulary.pairs(words), np.roll(words, 2))], telling)
+    pair_counts = _expression_counts(sample, lambda words: [(vocabulary.pairs(words), np.roll(words, 2))], telling)
     pairs, counts, telling_pairs = _most_frequent(pair_counts, max_pairs)
     started, continued = _word_totals(pair_counts, len(vocabulary))
 
     stem_of = np.append(vocabulary.numbers(_stem_keys(keys)), len(keys))
     stems, groups = np.unique(stem_of, return_inverse=True)
-    of_stems = _within_groups(_sums(continued, groups, len(stems)), telling_words[stems], np.zeros_like(stems))
-    continuation = of_stems[:, groups] * _within_groups(continued, telling_words, groups)
+    stem_counts = _sums(continued, groups, len(stems))
+    of_stems = _within_groups(stem_counts, telling_words[stems], np.zeros_like(stems))
+    # The classes can differ in the forms of a stem only if both use it.
+    telling_forms = telling_words & stem_counts.all(axis=0)[groups]
+    continuation = of_stems[:, groups] * _within_groups(continued, telling_forms, groups)
 
     previous, words = _split_pairs(pairs)
     telling_pairs = telling_pairs | telling_words[words] | telling_words[stem_of[words]]

@@ -82,9 +82,11 @@ class Encoder:
         """The ids of all texts, each closed by ``end_id``, and the offsets of their starts and end."""
         data, offsets = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[offsets] = True
         if self._by_word:
             is_cut[_word_starts(data)] = True
+        # The last byte of a text leads no word, whatever the next text begins with.
+        is_cut[offsets - 1] = False
+        is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_bytes(data, cuts).dictionary_encode()
         ids = self._ids_of(words.dictionary).take(words.indices)

@@ -145,8 +145,8 @@ def _inner_products(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
     return np.clip(queries.astype(object) @ candidates.astype(object).T, 1 - 2**63, 2**63 - 1).astype(np.int64)
 
 
-def _solve_tile(tile: pa.RecordBatch, width: int, k: int) -> Iterator[Columns]:
-    tile = tile.sort_by("vec_id")
+def _solve_tile(tile: pa.RecordBatch, k: int) -> Iterator[Columns]:
+    tile, width = tile.sort_by("vec_id"), tile["vector"].value_lengths().to_numpy().max()
     asks = tile["is_query"].to_numpy(zero_copy_only=False)
     ids, vectors = tile["vec_id"].to_numpy(), _matrix(tile["vector"], width)
     query_ids, queries, ids, candidates = ids[asks], vectors[asks], ids[~asks], vectors[~asks]
@@ -166,9 +166,13 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def route(
-    queries: DataFrame, candidates: DataFrame, sphere: _Sphere, pivots: np.ndarray, k: int, group_size: int
+    queries: DataFrame, candidates: DataFrame, k: int, pivot_count: int, group_size: int
 ) -> tuple[DataFrame, DataFrame]:
     """Each query with its ``group``, and each candidate with every ``group`` that it could serve."""
+    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
+    total, width, longest = candidates.agg(F.count("*"), F.max(F.size("vector")), F.sqrt(F.max(squares))).first()
+    sphere = _Sphere(max(width, *queries.agg(F.max(F.size("vector"))).first()), max(longest, 1.0))
+    pivots = _choose_pivots(candidates, total, sphere, pivot_count)
     queries = _with_cells(queries, sphere.queries, pivots)
     summarized = _with_cells(candidates, sphere.candidates, pivots)
     routing = _Routing.from_summaries(queries, summarized, pivots, k, group_size)
@@ -200,16 +204,11 @@ def top_inner_products(
     stays at the end of that range.
     """
     queries, candidates = _usable(queries), _usable(candidates)
-    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    total, width, longest = candidates.agg(F.count("*"), F.max(F.size("vector")), F.sqrt(F.max(squares))).first()
-    query_width = queries.agg(F.max(F.size("vector"))).first()[0]
-    if width is None or query_width is None:
+    blocks = -(-candidates.count() // block_candidates)
+    if not blocks or queries.isEmpty():
         return queries.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
 
-    sphere = _Sphere(max(width, query_width), max(longest, 1.0))
-    centres = _choose_pivots(candidates, total, sphere, pivots)
-    asking, serving = route(queries, candidates, sphere, centres, k, group_queries)
-    blocks = -(-total // block_candidates)
+    asking, serving = route(queries, candidates, k, pivots, group_queries)
     every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     asking = asking.withColumn("block", every_block).withColumn("is_query", F.lit(True))
     serving = serving.withColumns({"block": F.pmod(F.hash("vec_id"), F.lit(blocks)), "is_query": F.lit(False)})
@@ -218,7 +217,7 @@ def top_inner_products(
 
     def solve(batch: pa.RecordBatch) -> Iterator[Columns]:
         for rows in each_group(batch, "tile"):
-            yield from _solve_tile(rows, sphere.width, k)
+            yield from _solve_tile(rows, k)
 
     found = map_groups(tiles, "tile", solve, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
