@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from spokehouse.analytics.network import is_loop, loops, route_graph, stations_of
 from spokehouse.runtime.scratch import materialize
 
-MIN_MODULARITY_GAIN = 2e-3
+# Two modularities that differ by less than this differ by rounding alone.
+ROUNDING_ERROR = 1e-12
 
 
 def _zone_of(edges: DataFrame, zones: DataFrame, end: str) -> DataFrame:
@@ -50,18 +51,18 @@ def _sweep(links: DataFrame, zones: DataFrame, scale: float, seed: int) -> DataF
 
 
 def _settle(links: DataFrame, total_weight: int, resolution: float) -> DataFrame | None:
-    """Zones for the nodes of one graph, or None if no grouping is clearly better than none."""
+    """Zones for the nodes of one graph, or None if no grouping is better than none."""
     degrees = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
     zones = degrees.withColumn("zone", F.col("node"))
     tried: list[tuple[float, DataFrame]] = []
     for seed in count():
         moved = _sweep(links, zones, resolution / total_weight, seed)
         tried.append((moved.agg(F.sum("fit")).first()[0] / total_weight, zones))
-        if seed and tried[-1][0] < tried[-2][0] + MIN_MODULARITY_GAIN:
+        if seed and tried[-1][0] < tried[-2][0] + ROUNDING_ERROR:
             break
         zones = moved
     modularity, best = max(tried, key=lambda attempt: attempt[0])
-    return best if modularity >= tried[0][0] + MIN_MODULARITY_GAIN else None
+    return best if modularity >= tried[0][0] + ROUNDING_ERROR else None
 
 
 def _between_zones(edges: DataFrame, zones: DataFrame) -> DataFrame:

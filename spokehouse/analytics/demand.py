@@ -17,8 +17,8 @@ from spokehouse.runtime.scratch import materialize
 DAYS_PER_YEAR = 365.25
 SEASON_HARMONICS = 3
 
-# No forecast exceeds this multiple of the busiest day seen, which a few trips could otherwise cause.
-MAX_GROWTH = 10
+# The fit also sees this many trips spread evenly over all days, so that a few real ones make no trend.
+PRIOR_TRIPS = 50
 
 
 def _day_features() -> list[Column]:
@@ -34,13 +34,14 @@ def fit_daily_demand(days: DataFrame) -> Column:
     """Fit a Poisson regression to ``trip_count`` by date and day kind; returns its prediction."""
     features = _day_features()
     training = materialize(days.select("trip_count", array_to_vector(F.array(*features)).alias("features")))
-    least, most = training.agg(F.min("trip_count"), F.max("trip_count")).first()
+    trips = F.col("trip_count")
+    least, most, total, dates = training.agg(F.min(trips), F.max(trips), F.sum(trips), F.count("*")).first()
     if least == most:
         return F.lit(float(most or 0))
+    smoothed = (trips + PRIOR_TRIPS / dates) * (total / (total + PRIOR_TRIPS))
     regression = GeneralizedLinearRegression(family="poisson", labelCol="trip_count", regParam=1e-4, tol=1e-4)
-    model = regression.fit(training)
-    log_rate = model.intercept + weighted_sum(features, model.coefficients)
-    return F.least(F.exp(log_rate), F.lit(float(MAX_GROWTH * most)))
+    model = regression.fit(training.withColumn("trip_count", smoothed))
+    return F.exp(model.intercept + weighted_sum(features, model.coefficients))
 
 
 def forecast_daily_trips(

@@ -1,8 +1,9 @@
 """What is a usual duration on each route, and which trips are far from it."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.operators.ordered import with_total_before
 from spokehouse.operators.star import ROUTE
 from spokehouse.runtime.scratch import materialize
 
@@ -10,16 +11,13 @@ from spokehouse.runtime.scratch import materialize
 def route_medians(trips: DataFrame) -> DataFrame:
     """Per route, ``route_trips`` and the exact ``lower_median`` and ``upper_median`` duration.
 
-    They are read off a histogram, so a busy route costs one row per different duration, not per trip.
+    They are read off a histogram, so a busy route costs one row per different duration, not per
+    trip, and even those rows are shared among tasks.
     """
-    route = Window.partitionBy(*ROUTE)
-    histogram = trips.groupBy(*ROUTE, "trip_duration").count()
-    cumulative = histogram.withColumns(
-        {
-            "up_to": F.sum("count").over(route.orderBy("trip_duration")),
-            "route_trips": F.sum("count").over(route),
-        }
-    )
+    histogram = materialize(trips.groupBy(*ROUTE, "trip_duration").count())
+    totals = materialize(histogram.groupBy(*ROUTE).agg(F.sum("count").alias("route_trips")))
+    ordered = with_total_before(histogram, "count", ["trip_duration"], "shorter", within=ROUTE)
+    cumulative = ordered.join(totals, list(ROUTE)).withColumn("up_to", F.col("shorter") + F.col("count"))
     doubled, total, duration = 2 * F.col("up_to"), F.col("route_trips"), F.col("trip_duration")
     return cumulative.groupBy(*ROUTE, "route_trips").agg(
         F.min(F.when(doubled >= total, duration)).alias("lower_median"),

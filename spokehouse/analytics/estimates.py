@@ -1,10 +1,8 @@
 """Estimates with stated error bounds, from sketches that each task builds and that merge cheaply."""
 
 import math
-from collections.abc import Iterator
+from fractions import Fraction
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from spokehouse.functions.clock import ALL_PERIODS, MONTH, YEAR, calendar_parts,
 from spokehouse.model.star import UNKNOWN_BIKE
 from spokehouse.model.table import BIGINT, BINARY, Field, Table
 from spokehouse.operators.star import ROUTE
+from spokehouse.runtime.scratch import materialize
 
 # The rank of a percentile is off by at most the reciprocal of this.
 PERCENTILE_ACCURACY = 2000
@@ -20,9 +19,6 @@ PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # 2^14 HyperLogLog registers give a standard error of 0.8% in 16 KB.
 SKETCH_BITS = 14
 
-# A task gathers this many rows per route counter before it folds them into the counters.
-ROWS_PER_COUNTER = 25
-
 MONTHLY_FLEET = Table(
     "monthly_fleet",
     "Per start month, the trips and mergeable sketches of the bikes and routes in use",
@@ -68,34 +64,11 @@ def active_fleet(months: DataFrame) -> DataFrame:
     )
 
 
-def frequent_routes(trips: DataFrame, share: float = 0.0002, error: float = 0.0001) -> DataFrame:
-    """Every route with at least ``share`` of all trips, and none with less than ``share - error``.
+def frequent_routes(trips: DataFrame, share: float = 0.0002) -> DataFrame:
+    """Every route with at least ``share`` of all trips.
 
-    Each task keeps Misra-Gries counters for ``1 / error`` routes and shuffles only those, however
-    many routes there are. A count is never too high, and too low by less than ``error`` of all trips.
+    Routes are few beside trips, so counting them exactly in one scan costs less than a sketch would.
     """
-    capacity, keys = math.ceil(1 / error), list(ROUTE)
-
-    def compacted(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        groups = pa.Table.from_batches(batches).group_by(keys, use_threads=False)
-        counts = groups.aggregate([("trips", "sum")]).sort_by([("trips_sum", "descending")])
-        excess = counts["trips_sum"][capacity] if len(counts) > capacity else 0
-        reduced = counts.select(keys).append_column("trips", pc.subtract(counts["trips_sum"], excess))
-        return reduced.filter(pc.greater(reduced["trips"], 0)).cast(batches[0].schema).to_batches()
-
-    def count_heavy_routes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            held.append(batch)
-            if sum(map(len, held)) > ROWS_PER_COUNTER * capacity:
-                held = compacted(held)
-        if held:
-            yield from compacted(held)
-
-    routes = trips.select(*ROUTE, F.lit(1).cast("long").alias("trips"))
-    return (
-        routes.mapInArrow(count_heavy_routes, routes.schema)
-        .groupBy(*ROUTE)
-        .agg(F.sum("trips").alias("estimated_trips"))
-        .where(F.col("estimated_trips") >= (share - error) * trips.count())
-    )
+    counts = materialize(trips.groupBy(*ROUTE).agg(F.count("*").alias("estimated_trips")))
+    total = counts.agg(F.zeroifnull(F.sum("estimated_trips"))).first()[0]
+    return counts.where(F.col("estimated_trips") >= math.ceil(Fraction(str(share)) * total))

@@ -23,9 +23,6 @@ CASUAL, ANNUAL = "Casual Member", "Annual Member"
 # The guess for a trip when there is nothing to learn from.
 DEFAULT_SECONDS = 600
 
-# Durations beyond these are docking faults rather than rides, and are learnt from as if at the limit.
-PLAUSIBLE_SECONDS = (30, 4 * 3600)
-
 # From general to specific, so that a rare route falls back on its reverse and on its stations.
 _ROUTE_TERMS = (
     Term(("is_round_trip",), 0),
@@ -40,8 +37,6 @@ _DAY_HARMONICS = 4
 
 
 def _with_trip_features(trips: DataFrame) -> DataFrame:
-    shortest, longest = PLAUSIBLE_SECONDS
-    seconds = F.least(F.greatest("trip_duration", F.lit(shortest)), F.lit(longest))
     return trips.select(
         "*",
         *calendar_parts("start_time_id", "year", "month", "hour"),
@@ -49,7 +44,7 @@ def _with_trip_features(trips: DataFrame) -> DataFrame:
         (F.col(ROUTE[0]) == F.col(ROUTE[1])).alias("is_round_trip"),
         F.least(*ROUTE).alias("lower_station_id"),
         F.greatest(*ROUTE).alias("upper_station_id"),
-        F.log(seconds).alias("log_seconds"),
+        F.log(F.greatest("trip_duration", F.lit(1))).alias("log_seconds"),
         F.lit(math.log(DEFAULT_SECONDS)).alias("log_usual"),
     )
 

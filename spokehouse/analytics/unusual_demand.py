@@ -5,9 +5,11 @@ from running totals of normal demand, so the work never grows to stations times
 hold one station's dates, or one row per date, so the calendar bounds them.
 """
 
-import math
+from collections.abc import Callable
+from datetime import date
+from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from spokehouse.analytics.demand import fit_daily_demand
@@ -19,8 +21,13 @@ from spokehouse.runtime.scratch import materialize
 # A station's share of one year's weekdays or weekends leans on its overall share by this many trips.
 SHARE_PRIOR_TRIPS = 10
 
-# In a station's usual spread, no day counts for more than three standard deviations.
-MAX_SQUARED_RESIDUAL = 9.0
+# Standard deviations from normal at which a day is reported: by chance, about one in two million.
+THRESHOLD = 5.0
+
+# A station's spread is read from the days on which this many trips are due, as few of those are
+# silent. With too few such days, it is taken to be that of a Poisson count.
+BUSY_DAY_TRIPS = 3
+MIN_BUSY_DAYS = 10
 
 _DAY_TYPES = ("weekday", "weekend")
 
@@ -38,13 +45,17 @@ def _deviation(actual: Column, expected: Column) -> Column:
 
 
 def _network_normal(departures: DataFrame, special_days: DataFrame) -> DataFrame:
-    """Each date's learnt trips as ``normal``, scaled to its year's total, and their running totals."""
+    """Each date's learnt trips as ``normal``, scaled to its year's total, and their running totals.
+
+    An event draws its crowd to a few stations only, so no station is expected to gain from one.
+    """
     network = departures.groupBy("trip_date").agg(F.sum("actual_trips").alias("trip_count"))
     days = materialize(with_day_kinds(fill_date_gaps(network), special_days))
     year, so_far = Window.partitionBy(F.year("trip_date")), Window.orderBy("trip_date")
     level = F.sum("trip_count").over(year) / F.sum("normal").over(year)
     return materialize(
-        days.withColumn("normal", fit_daily_demand(days))
+        days.withColumn("is_event", F.lit(False))
+        .withColumn("normal", fit_daily_demand(days))
         .withColumn("normal", F.col("normal") * level)
         .withColumns({f"{kind}_total": F.sum(_on(kind, "normal")).over(so_far) for kind in _DAY_TYPES})
     )
@@ -79,50 +90,58 @@ def _expected() -> Column:
     return sum(F.col(f"{kind}_share") * _on(kind, "normal") for kind in _DAY_TYPES)
 
 
-def _scored_spells(active_days: DataFrame) -> DataFrame:
-    """Each active day, and the silence before it, as dates ``first`` to ``last`` with a ``score``."""
+def _scored_spells(active_days: DataFrame, final_day: Row) -> DataFrame:
+    """Each active day, the silence before it and any after a station's last, from ``first`` to ``last``."""
     actual, day, station = F.col("actual_trips"), F.col("trip_date"), Window.partitionBy("station_id")
-    missed = sum(F.col(f"{kind}_share") * F.col(f"{kind}_silent") for kind in _DAY_TYPES)
 
-    # Busy stations vary more than a Poisson count would.
-    residual = F.least(F.try_divide((actual - _expected()) ** 2, _expected()), F.lit(MAX_SQUARED_RESIDUAL))
-    days_in_service = F.datediff(F.max(day).over(station), F.min(day).over(station)) + 1
-    spread = F.sqrt(F.greatest(F.sum(residual + missed).over(station) / days_in_service, F.lit(1)))
+    def missed(normal: Callable[[str], Column]) -> Column:
+        return _deviation(F.lit(0), sum(F.col(f"{kind}_share") * normal(kind) for kind in _DAY_TYPES))
 
-    deviations = (_deviation(actual, _expected()), _deviation(F.lit(0), missed))
+    # Busy stations vary more than a Poisson count would. A median is not moved by the unusual days.
+    deviation = _deviation(actual, _expected())
+    on_busy_day = F.when(_expected() >= BUSY_DAY_TRIPS, F.abs(deviation))
+    usual = F.when(F.count(on_busy_day).over(station) >= MIN_BUSY_DAYS, F.median(on_busy_day).over(station))
+    spread = F.greatest(usual / NormalDist().inv_cdf(0.75), F.lit(1))
+
+    deviations = (
+        deviation,
+        missed(lambda kind: F.col(f"{kind}_silent")),
+        missed(lambda kind: final_day[f"{kind}_total"] - F.col(f"{kind}_total")),
+    )
     spells = stack(
-        first=[day, F.col("silent_from")],
-        last=[day, day - 1],
-        trips=[actual, 0],
-        score=[deviation / F.col("spread") for deviation in deviations],
+        first=[day, F.col("silent_from"), F.when(F.col("is_last"), day + 1)],
+        last=[day, day - 1, F.lit(final_day["trip_date"])],
+        trips=[actual, 0, 0],
+        score=[each / F.col("spread") for each in deviations],
     )
-    shares = (f"{kind}_share" for kind in _DAY_TYPES)
-    return active_days.withColumn("spread", spread).select("station_id", *shares, spells)
+    marked = active_days.withColumns({"spread": spread, "is_last": day == F.max(day).over(station)})
+    return marked.select("station_id", *(f"{kind}_share" for kind in _DAY_TYPES), spells)
 
 
-def unusual_demand(trips: DataFrame, special_days: DataFrame, false_alarms: float = 1.0) -> DataFrame:
-    """Station days with far fewer departures than normal (``outage``) or far more (``unlisted_event``).
+def station_departures(trips: DataFrame) -> DataFrame:
+    """``departures`` per ``station_id`` and ``trip_date`` that has any."""
+    totals = daily_totals(trips, "start_station_id")
+    return totals.selectExpr("start_station_id AS station_id", "trip_date", "total_trip AS departures")
+
+
+def unusual_demand(station_days: DataFrame, special_days: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Station days with far fewer ``departures`` than normal (``outage``) or far more (``unlisted_event``).
 
     Normal is the network's learnt demand for that kind of day times the station's share of it, and
-    ``score`` is the distance from it in standard deviations. Days without departures share the score
-    of their whole silent spell, so that an outage shows at a quiet station too. The threshold rises
-    with the data, so that chance alone should raise about ``false_alarms`` findings in all. Dates in
-    the calendar are reported only if a station stayed silent on a holiday or event.
+    ``score`` is the distance from it in standard deviations, reported from ``threshold`` on. Days
+    without departures share the score of their whole silent spell, so that an outage shows at a
+    quiet station too, also if it lasts to the network's last date. A date in the calendar excuses
+    a surge, but no outage.
     """
-    departures = materialize(
-        daily_totals(trips, "start_station_id").selectExpr(
-            "start_station_id AS station_id", "trip_date", "total_trip AS actual_trips"
-        )
-    )
+    departures = materialize(station_days.selectExpr("station_id", "trip_date", "bigint(departures) actual_trips"))
     days = _network_normal(departures, special_days)
-    threshold = math.sqrt(2 * math.log1p(departures.count() / false_alarms))
-    silent_on_open_day = (F.col("trips") == 0) & (F.col("is_holiday") | F.col("is_event"))
+    final_day = days.orderBy(F.desc("trip_date")).first() or Row(trip_date=date.min, weekday_total=0, weekend_total=0)
     return (
-        _scored_spells(_with_shares(departures.join(days, "trip_date")))
+        _scored_spells(_with_shares(departures.join(days, "trip_date")), final_day)
         .where((F.abs("score") >= threshold) & (F.col("first") <= F.col("last")))
         .select("*", each_date("first", "last"))
         .join(days, "trip_date")
-        .where(~F.col("is_listed") | silent_on_open_day)
+        .where((F.col("score") < 0) | ~F.col("is_listed"))
         .select(
             "station_id",
             "trip_date",

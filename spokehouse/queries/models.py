@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.analytics import demand, trip_models
 from spokehouse.analytics.station_profiles import cluster_stations
-from spokehouse.analytics.unusual_demand import unusual_demand
-from spokehouse.sources.inputs import SPECIAL_DAY, input_star, input_trips, read_input
+from spokehouse.analytics.unusual_demand import station_departures, unusual_demand
+from spokehouse.sources.inputs import SPECIAL_DAY, STATION_DAY, input_star, input_trips, read_input
 
 # The feed's first and last day. Models learn from the days before HELD_OUT_FROM.
 FIRST_DAY = date(2019, 1, 1)
@@ -38,4 +38,10 @@ def cluster_station_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_unusual_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station days whose departures suggest an outage or an event that the calendar does not list."""
-    return unusual_demand(input_trips(spark, data_dir), read_input(spark, data_dir, SPECIAL_DAY))
+    departures = station_departures(input_trips(spark, data_dir))
+    return unusual_demand(departures, read_input(spark, data_dir, SPECIAL_DAY))
+
+
+def detect_unusual_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same findings from the docks' own daily counters, which are far denser than the stored trips."""
+    return unusual_demand(read_input(spark, data_dir, STATION_DAY), read_input(spark, data_dir, SPECIAL_DAY))

@@ -5,7 +5,7 @@ from pyspark.sql.types import StructType
 
 from spokehouse.model.staging import ARCHIVE_NAME_FIELD, LOAD_YEAR_FIELD, TRIP_FIELDS
 from spokehouse.model.star import BATCH_NO_FIELD, KEYED_FIELDS, SIGN_FIELD
-from spokehouse.model.table import BIGINT, BINARY, DATE, STRING, Field, Table
+from spokehouse.model.table import BIGINT, BINARY, DATE, INT, STRING, Field, Table
 from spokehouse.operators.star import Star
 
 TRIP_CSV_LINE = Table(
@@ -52,6 +52,16 @@ SPECIAL_DAY = Table(
     ),
 )
 
+STATION_DAY = Table(
+    "station_day",
+    "Daily departures by the docks' own counters; a day without any has no row",
+    (
+        Field("station_id", BIGINT, "The station"),
+        Field("trip_date", DATE, "The date"),
+        Field("departures", INT, "Bikes taken that day"),
+    ),
+)
+
 
 def read_input(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Scan a delivered table with its declared schema. Deliveries have no partition columns."""

@@ -71,7 +71,7 @@ def test_distinct_bikes_and_routes_are_within_five_percent(spark, data_dir):
 def test_no_frequent_route_is_missed_and_no_rare_one_reported(spark, data_dir, share, error, tasks):
     exact = Counter(sql_rows(data_dir, f"WITH {TRIPS} SELECT start_station_id, end_station_id FROM trips"))
     trips = input_trips(spark, data_dir).repartition(tasks)
-    routes = rows_of(estimates.frequent_routes(trips, share, error))
+    routes = rows_of(estimates.frequent_routes(trips, share))
     found = {(start, end): count for start, end, count in routes}
     assert found.keys() >= {route for route, count in exact.items() if count >= share * exact.total()}
     for route, count in found.items():

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from spokehouse.analytics import demand, trip_models
 from spokehouse.analytics.station_profiles import cluster_stations
-from spokehouse.analytics.unusual_demand import unusual_demand
+from spokehouse.analytics.unusual_demand import station_departures, unusual_demand
 from spokehouse.model.star import DIM_USER_TYPE, FACT_TRIP
 from spokehouse.operators.star import Star, fact_rows
 from spokehouse.queries import models
 from spokehouse.queries.common_sql import TRIPS, TYPED_RIDES
-from spokehouse.sources.inputs import SPECIAL_DAY, input_star, read_input
+from spokehouse.sources.inputs import SPECIAL_DAY, STATION_DAY, input_star, read_input
 from tests.support import fact_row, frame, rows_of, sql_rows, trip_frame
 
 
@@ -120,5 +120,29 @@ def test_planted_outages_and_surges_are_flagged_and_listed_days_are_not(spark):
             normal = 150 if (station, day) == (2, festival) else rng.randint(mean - noise, mean + noise)
             rows += [fact_row(0, f"{day} 08:00", route=(station, 1))] * planted.get((station, day), normal)
     calendar = frame(spark, SPECIAL_DAY, [(festival, "event", "Festival")] * 2)
-    flagged = rows_of(unusual_demand(trip_frame(spark, rows), calendar), "station_id", "trip_date", "finding")
+    findings = unusual_demand(station_departures(trip_frame(spark, rows)), calendar)
+    flagged = rows_of(findings, "station_id", "trip_date", "finding")
     assert flagged == [(*place, "unlisted_event" if trips else "outage") for place, trips in planted.items()]
+
+
+@pytest.mark.parametrize("stations", [5, 300])
+def test_unended_outages_and_those_on_listed_days_are_flagged_in_a_network_of_any_size(spark, stations):
+    days, works = [date(2021, 1, 1) + timedelta(number) for number in range(365)], date(2021, 4, 7)
+    planted = {(1, day): 0 for day in days[-30:]} | {(2, works): 0, (3, works): 6}
+    counts = ((station, day, planted.get((station, day), 30)) for station in range(stations) for day in days)
+    station_days = frame(spark, STATION_DAY, [row for row in counts if row[2]])
+    findings = unusual_demand(station_days, frame(spark, SPECIAL_DAY, [(works, "roadworks", None)]))
+    assert rows_of(findings, "station_id", "trip_date", "finding") == [(*place, "outage") for place in planted]
+
+
+def test_a_route_that_takes_six_hours_is_learnt_as_such(spark):
+    rows = [fact_row(number, seconds=6 * 3600) for number in range(50)] + [fact_row(99, "2024-05-01 10:00")]
+    ((_, _, predicted),) = rows_of(trip_models.predict_durations(trip_frame(spark, rows), date(2024, 1, 1)))
+    assert predicted == pytest.approx(6 * 3600, rel=0.01)
+
+
+def test_a_few_late_trips_make_no_runaway_trend(spark):
+    trips = trip_frame(spark, [fact_row(number, "2023-12-31 10:00") for number in range(3)])
+    span = (models.FIRST_DAY, models.HELD_OUT_FROM, models.LAST_DAY)
+    days = demand.forecast_daily_trips(trips, frame(spark, SPECIAL_DAY, []), *span)
+    assert 0 < days.agg(F.max("predicted_trips")).first()[0] < 1
