@@ -8,13 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.model.exports import EXPORTS
 from spokehouse.model.staging import UNREADABLE_ARCHIVE
-from spokehouse.model.star import DIM_TIME, FACT_TRIP, LAST_LOAD_NO
+from spokehouse.model.star import FACT_TRIP, LAST_LOAD_NO
 from spokehouse.model.table import Table
 from spokehouse.operators import kpis, reports
 from spokehouse.operators.constraints import ConstraintViolation, enforce
-from spokehouse.operators.star import Star
+from spokehouse.operators.star import Star, keyed_trips, starting_in
 from spokehouse.plans import audit, elt, export, refresh, setup
 from spokehouse.plans.profiles import PROFILES
 from spokehouse.plans.verify import check_star
@@ -74,6 +73,8 @@ def _run_years(job: Callable[..., TableStore], store: TableStore, arguments: Arg
     profile = PROFILES[arguments.profile]
     loaded = job(store.spark, arguments.source, arguments.years, store.root.location, profile)
     _show_loads_after(store.marks.get(LAST_LOAD_NO, 0), loaded, arguments)
+    if arguments.reclaim:
+        setup.reclaim_storage(loaded)
 
 
 def _load(store: TableStore, arguments: Arguments) -> None:
@@ -82,16 +83,14 @@ def _load(store: TableStore, arguments: Arguments) -> None:
 
 
 def _backfill(store: TableStore, arguments: Arguments) -> None:
-    """Load year folders, clearing staging and rebuilding the totals summaries after each."""
+    """Load year folders, rebuilding the totals summaries after each."""
     _run_years(elt.backfill, store, arguments)
 
 
 def _load_archives(store: TableStore, arguments: Arguments) -> None:
-    """Load one year from a folder of ZIP archives, and list those that cannot be read."""
-    last_load = store.marks.get(LAST_LOAD_NO, 0)
-    elt.load_archives(store, arguments.source, arguments.year, PROFILES[arguments.profile])
-    _show_loads_after(last_load, store, arguments)
-    _show(store.read(UNREADABLE_ARCHIVE), arguments)
+    """Load year folders of ZIP archives, and list those that cannot be read."""
+    _run_years(elt.load_archives, store, arguments)
+    _show(store.reopen().read(UNREADABLE_ARCHIVE), arguments)
 
 
 def _refresh(store: TableStore, arguments: Arguments) -> None:
@@ -112,14 +111,32 @@ def _show_table(store: TableStore, arguments: Arguments) -> None:
     _show(_stored(store, TABLES[arguments.table]), arguments)
 
 
+def _month(store: TableStore, arguments: Arguments) -> None:
+    """List a month's trips in start order, with their names."""
+    _stored(store, FACT_TRIP)
+    _show(reports.trip_detail(Star(store.read), arguments.year, arguments.month), arguments)
+
+
+def _trips(store: TableStore, arguments: Arguments) -> None:
+    """List the trips that start from one minute up to, but not in, another; both as yyyyMMddHHmm."""
+    trips = starting_in(keyed_trips(_stored(store, FACT_TRIP)), arguments.first, arguments.end)
+    _show(trips.orderBy("start_time_id", "fact_trip_id"), arguments)
+
+
+def _sql(store: TableStore, arguments: Arguments) -> None:
+    """Run a SQL statement over the warehouse's tables by name."""
+    if not store.database:
+        raise UsageError(f"{store.root.location} has no catalog database; run register once")
+    store.show(store.database, filter(store.has, setup.ALL_TABLES))
+    store.spark.catalog.setCurrentDatabase(store.database)
+    _show(store.spark.sql(arguments.statement), arguments)
+
+
 def _export(store: TableStore, arguments: Arguments) -> None:
-    """Export the star as CSV files, and print the folders that hold them."""
-    target, star = TableStore(store.spark, arguments.target), Star(store.read)
-    minutes = _stored(store, DIM_TIME).select(F.col("dim_time_id").alias("time_id"))
-    export.export_fact(target, star.trips, arguments.years, arguments.legacy_bounds)
-    export.export_time(target, minutes, arguments.years, arguments.legacy_bounds)
-    export.export_dimensions(target, star)
-    print(*(folder for table in EXPORTS for folder in target.folders(table)), sep="\n")
+    """Export the star as CSV files with fixed names, in place of an earlier export."""
+    _stored(store, FACT_TRIP)
+    location, years = store.root.location, arguments.years
+    export.export_warehouse(store.spark, location, years, arguments.target, arguments.legacy_bounds)
 
 
 def _check(store: TableStore, arguments: Arguments) -> None:
@@ -130,18 +147,18 @@ def _check(store: TableStore, arguments: Arguments) -> None:
 
 
 def _usage(store: TableStore, arguments: Arguments) -> None:
-    """Print rows, files and megabytes per table and partition."""
-    _show(audit.storage_usage(store, setup.ALL_TABLES).orderBy("table_name", "partition_name"), arguments)
+    """Print live rows, rows on disk and megabytes per table and partition."""
+    _show(audit.disk_usage(store, setup.ALL_TABLES).orderBy("table_name", "partition_name"), arguments)
 
 
 def _register(store: TableStore, arguments: Arguments) -> None:
-    """Point the tables of a catalog database at the warehouse's current folders."""
+    """Show the tables in a catalog database, which later loads keep current."""
     setup.register_warehouse(store, arguments.database)
 
 
 def _superseded(store: TableStore, arguments: Arguments) -> None:
     """Print the folders that no table uses any more."""
-    for table in (*setup.ALL_TABLES, *EXPORTS):
+    for table in setup.ALL_TABLES:
         for folder in store.superseded(table):
             print(folder)
 
@@ -163,16 +180,21 @@ def _parser() -> argparse.ArgumentParser:
     creating.add_argument("--database", help="catalog database in which to register the tables")
     creating.add_argument("--replace", action="store_true", help="drop an existing warehouse")
 
-    for name, run, profile in (("load", _load, "repair"), ("backfill", _backfill, "strict")):
+    loads = (("load", _load, "repair"), ("backfill", _backfill, "strict"), ("load-archives", _load_archives, "repair"))
+    for name, run, profile in loads:
         loading = command(name, run)
         loading.add_argument("source", help="folder with one subfolder per year")
         loading.add_argument("years", type=int, nargs="+")
         loading.add_argument("--profile", choices=PROFILES, default=profile)
+        loading.add_argument("--reclaim", action="store_true", help="then free what this run wrote and replaced")
+
+    listing = command("month", _month)
+    listing.add_argument("year", type=int)
+    listing.add_argument("month", type=int, choices=range(1, 13), metavar="month")
 
-    unzipping = command("load-archives", _load_archives)
-    unzipping.add_argument("source", help="folder with the year's ZIP archives")
-    unzipping.add_argument("year", type=int)
-    unzipping.add_argument("--profile", choices=PROFILES, default="repair")
+    ranging = command("trips", _trips)
+    ranging.add_argument("first", type=int)
+    ranging.add_argument("end", type=int)
 
     exporting = command("export", _export)
     exporting.add_argument("target", help="folder for the exported files")
@@ -185,6 +207,7 @@ def _parser() -> argparse.ArgumentParser:
     command("report", _report).add_argument("name", choices=REPORTS)
     command("show", _show_table).add_argument("table", choices=TABLES, metavar="table")
     command("register", _register).add_argument("database")
+    command("sql", _sql).add_argument("statement")
     command("check", _check)
     command("usage", _usage)
     command("superseded", _superseded)

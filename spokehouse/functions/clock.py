@@ -67,6 +67,13 @@ def key_date(key: Column | str) -> Column:
     return F.make_date(key_year(key), key_month(key), key_day(key))
 
 
+def is_real_minute(key: Column | str) -> Column:
+    """Whether the key names a date in the years 1 to 9999 and a time from 00:00 to 23:59."""
+    parts = (part(key) for part in (key_year, key_month, key_day, key_hour, key_minute))
+    exists = F.isnotnull(F.try_make_timestamp_ntz(*parts, F.lit(0)))
+    return F.when(as_column(key).between(YEAR, 10_000 * YEAR - 1), exists).otherwise(False)
+
+
 def key_quarter(key: Column | str) -> Column:
     return F.quarter(key_date(key))
 

@@ -1,4 +1,4 @@
-"""The CSV files handed to outside readers."""
+"""The CSV files handed to outside readers: ``<name>.csv``, or ``<name>_<year>_<month>.csv``."""
 
 from spokehouse.model.star import KEYED_FIELDS
 from spokehouse.model.table import BIGINT, INT, STRING, TIMESTAMP, Field, Table
@@ -21,7 +21,7 @@ _FILE_MONTH_FIELDS = (
 FILE_MONTH = ("file_year", "file_month")
 
 FACT_EXPORT = Table(
-    "fact_trip_csv",
+    "fact_ridership",
     "Trips, one file per start month",
     (*KEYED_FIELDS, *_FILE_MONTH_FIELDS),
     partition_by=FILE_MONTH,
@@ -31,7 +31,7 @@ FACT_EXPORT = Table(
 )
 
 TIME_EXPORT = Table(
-    "dim_time_csv",
+    "dim_time",
     "Observed minutes, one file per month",
     (
         Field("time_id", BIGINT, "The minute as yyyyMMddHHmm"),
@@ -52,7 +52,7 @@ TIME_EXPORT = Table(
 )
 
 STATION_EXPORT = Table(
-    "dim_station_csv",
+    "dim_station",
     "Stations by name",
     (Field("station_id", BIGINT, "The station"), Field("station_name", STRING, "Its name")),
     sort_by=("station_name", "station_id"),
@@ -61,7 +61,7 @@ STATION_EXPORT = Table(
 )
 
 BIKE_EXPORT = Table(
-    "dim_bike_csv",
+    "dim_bike",
     "Bike ids in order",
     (Field("bike_id", BIGINT, "The bike, or -1 if unknown"),),
     sort_by=("bike_id",),
@@ -70,7 +70,7 @@ BIKE_EXPORT = Table(
 )
 
 USER_TYPE_EXPORT = Table(
-    "dim_user_type_csv",
+    "dim_user_type",
     "User types by id",
     (Field("user_type_id", BIGINT, "The user type"), Field("user_type", STRING, "Its name")),
     sort_by=("user_type_id",),

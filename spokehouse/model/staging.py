@@ -74,20 +74,20 @@ STAGING_TRIP = Table(
     (*RAW_FIELDS, LOAD_YEAR_FIELD),
 )
 
+_BAD_LINE_FIELDS = (
+    Field("line_no", BIGINT, "The line's place in its file, from 1"),
+    Field("line_text", STRING, "The line, without its line ending"),
+    Field("reason", STRING, "malformed or too_wide"),
+    Field("field_no", INT, "The first field that is too wide, from 1"),
+    LOAD_YEAR_FIELD,
+)
+
 BAD_RECORD = Table(
     "bad_record",
     "Source lines that could not be loaded into staging",
-    (
-        Field("file_path", STRING, "The file that holds the line"),
-        Field("block_start", BIGINT, "Byte offset of the file block that holds the line"),
-        Field("line_no", BIGINT, "The line's place in that block, from 1"),
-        Field("line_text", STRING, "The line, without its line ending"),
-        Field("reason", STRING, "malformed or too_wide"),
-        Field("field_no", INT, "The first field that is too wide, from 1"),
-        LOAD_YEAR_FIELD,
-    ),
+    (Field("file_path", STRING, "The file that holds the line"), *_BAD_LINE_FIELDS),
     partition_by=("load_year",),
-    sort_by=("file_path", "block_start", "line_no"),
+    sort_by=("file_path", "line_no"),
     file_format="json",
 )
 
@@ -113,9 +113,18 @@ STAGING_ARCHIVED = Table(
     (ARCHIVE_NAME_FIELD, Field("file_name", STRING, "The member, without folders"), *RAW_FIELDS),
 )
 
+BAD_ARCHIVED_RECORD = Table(
+    "bad_archived_record",
+    "Lines in ZIP archives that could not be loaded into staging",
+    (ARCHIVE_NAME_FIELD, Field("member_name", STRING, "The member that holds the line"), *_BAD_LINE_FIELDS),
+    partition_by=("load_year",),
+    sort_by=("archive_name", "member_name", "line_no"),
+    file_format="json",
+)
+
 UNREADABLE_ARCHIVE = Table(
     "unreadable_archive",
     "ZIP archives that could not be read in full",
-    (ARCHIVE_NAME_FIELD, Field("error", STRING, "What went wrong")),
+    (ARCHIVE_NAME_FIELD, Field("error", STRING, "What went wrong"), LOAD_YEAR_FIELD),
     file_format="json",
 )

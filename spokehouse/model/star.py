@@ -19,6 +19,15 @@ DIGIT_LIMITS = {
     "user_type_id": 3,
 }
 
+# Likewise for the key of each table.
+KEY_DIGIT_LIMITS = {
+    "dim_time_id": 12,
+    "dim_station_id": 6,
+    "dim_bike_id": 6,
+    "dim_user_type_id": 3,
+    "fact_trip_id": 10,
+}
+
 # The least and greatest value of each calendar part.
 CALENDAR_RANGES = {
     "quarter": (1, 4),
@@ -144,6 +153,13 @@ FACT_CHANGE = Table(
     partition_by=("load_no",),
 )
 
+QUARANTINED_TRIP = Table(
+    "quarantined_trip",
+    "Keyed trips that a constraint kept out of the fact, as they were offered",
+    (*KEYED_FIELDS, Field("reason", STRING, "The first constraint that the row breaks"), BATCH_NO_FIELD),
+    partition_by=("batch_no",),
+)
+
 STATION_CHANGE = Table(
     "dim_station_change",
     "Old and new names of the stations that each load added or renamed",

@@ -23,6 +23,11 @@ _STATION_COUNTS = (
 _ORIGIN_ID = Field("start_station_id", BIGINT, "Origin")
 _DESTINATION_ID = Field("end_station_id", BIGINT, "Destination")
 
+# Routes are stored in this many groups of origins, so that a refresh rewrites only those that change.
+ORIGIN_GROUPS = 8
+ORIGIN_GROUP = "origin_group"
+_ORIGIN_GROUP = Field(ORIGIN_GROUP, INT, "Remainder of the origin's id, by which routes are stored")
+
 MV_TIME_TRIP = Table(
     "mv_time_trip",
     "Trips per start date and hour",
@@ -54,7 +59,9 @@ MV_STATION_ROUTE = Table(
         _DESTINATION_ID,
         Field("end_station_name", STRING, "Name of the destination"),
         _TRIP_COUNT,
+        _ORIGIN_GROUP,
     ),
+    partition_by=(ORIGIN_GROUP,),
 )
 
 MV_BIKE_TRIP_DURATION = Table(
@@ -114,8 +121,9 @@ MV_USER_SUMMARY = Table(
 HOUR_TALLY = Table(
     "hour_tally",
     "Running trip counts per start hour",
-    (Field("hour_id", BIGINT, "Time key of the hour's first minute"), _TRIP_COUNT),
+    (Field("hour_id", BIGINT, "Time key of the hour's first minute"), _TRIP_COUNT, _START_YEAR),
     key=("hour_id",),
+    partition_by=("dim_year",),
 )
 
 STATION_TALLY = Table(
@@ -128,6 +136,7 @@ STATION_TALLY = Table(
 ROUTE_TALLY = Table(
     "route_tally",
     "Running trip counts per directed pair of station ids, named or not",
-    (_ORIGIN_ID, _DESTINATION_ID, _TRIP_COUNT),
+    (_ORIGIN_ID, _DESTINATION_ID, _TRIP_COUNT, _ORIGIN_GROUP),
     key=("start_station_id", "end_station_id"),
+    partition_by=(ORIGIN_GROUP,),
 )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.arithmetic import quotient
-from spokehouse.functions.clock import add_seconds
+from spokehouse.functions.clock import add_seconds, time_key
 from spokehouse.functions.parsing import (
     DIGITS,
     PADDED,
@@ -191,13 +191,21 @@ def clean(
     return settled.unionByName(final).drop(_TRIP, _LANE)
 
 
-def latest_versions(screened: DataFrame, columns: Iterable[str] = PRECEDENCE) -> DataFrame:
-    """``trip_id`` and ``columns`` of each trip's best kept version over all loads.
+def latest_versions(screened: DataFrame) -> DataFrame:
+    """Each trip's best kept version over all loads.
 
-    For readers that need no quarantine: losers are dropped before the shuffle, and only the columns
-    that can affect the requested ones are computed and moved.
+    For readers that need no quarantine: losers are dropped before the shuffle.
     """
-    columns = list(columns)
-    deciding = PRECEDENCE[: max(PRECEDENCE.index(name) for name in columns) + 1]
-    best = screened.where(is_kept()).groupBy("trip_id").agg(F.max(F.struct(*deciding)).alias("best"))
-    return best.select("trip_id", *(f"best.{name}" for name in columns))
+    best = screened.where(is_kept()).groupBy("trip_id").agg(F.max(F.struct(*PRECEDENCE)).alias("best"))
+    return best.select("trip_id", "best.*")
+
+
+def latest_starts(screened: DataFrame) -> DataFrame:
+    """``trip_id`` and ``start_time_id`` of each trip's best kept version over all loads.
+
+    Load year and time key are compared as one number, which Spark aggregates without sorting.
+    """
+    key_range = 10 ** DIGIT_LIMITS["start_time_id"]
+    version = F.col("load_year").cast("long") * key_range + time_key("start_time")
+    start = F.pmod(F.max(version), F.lit(key_range)).alias("start_time_id")
+    return screened.where(is_kept()).groupBy("trip_id").agg(start)

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.clock import YEAR, key_day, key_hour, key_minute, key_month
+from spokehouse.functions.clock import YEAR, is_real_minute, key_day, key_hour, key_minute, key_month
 from spokehouse.model.star import CALENDAR_RANGES, DIGIT_LIMITS, FOREIGN_KEYS
 from spokehouse.model.table import Table
 from spokehouse.operators.stacking import stack, union_all
@@ -45,6 +45,10 @@ def time_key_rules(keys: Iterable[str] = ("start_time_id", "end_time_id")) -> Ro
     }
 
 
+def real_minute_rules(keys: Iterable[str] = ("start_time_id", "end_time_id")) -> RowRules:
+    return {(key, "calendar"): ~is_real_minute(key) for key in keys}
+
+
 def check_rows(rows: DataFrame, rules: RowRules) -> DataFrame:
     """``column_name``, ``rule`` and ``violations`` for every rule, from a single scan."""
     totals = rows.agg(F.array(*map(F.count_if, rules.values())).alias("counts"))

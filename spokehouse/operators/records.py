@@ -25,10 +25,10 @@ def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
 
     Missing fields, and columns that the layout lacks, are null; surplus fields are ignored. A line
     that cannot be loaded gets a ``reason``, and ``field_no`` names the first field that is too wide.
+    A null line is malformed.
     """
-    trimmed = lines.where(~F.col("line_text").isin("", "\r")).withColumn(
-        "line_text", without_carriage_return("line_text")
-    )
+    filled = lines.where(F.isnull("line_text") | ~F.col("line_text").isin("", "\r"))
+    trimmed = filled.withColumn("line_text", without_carriage_return("line_text"))
     # Behind a generator the line is split once, instead of once per field in every later filter.
     split = trimmed.withColumn("fields", F.explode(F.array(split_fields("line_text"))))
     values = {name: F.lit(None).cast("string") for name in TRIP_COLUMNS}

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.clock import MONTH, YEAR, key_text, key_timestamp
+from spokehouse.model.summaries import ORIGIN_GROUP
 from spokehouse.operators.ordered import with_row_number
 from spokehouse.operators.stacking import union_all
 from spokehouse.operators.star import ROUTE, Star, starting_in, with_all_names
@@ -58,7 +59,7 @@ def top_routes(station_route: DataFrame, count: int = TOP, round_trips: bool = F
     """The busiest routes. Two stations that share a name count as one place for ``round_trips``."""
     if not round_trips:
         station_route = station_route.where(F.col("start_station_name") != F.col("end_station_name"))
-    return _top(station_route, [F.desc("trip_count"), *ROUTE], count)
+    return _top(station_route.drop(ORIGIN_GROUP), [F.desc("trip_count"), *ROUTE], count)
 
 
 def top_route_lists(station_route: DataFrame, count: int = TOP) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.arithmetic import mean_two_places, mean_whole
 from spokehouse.functions.clock import HOUR, calendar_parts, key_year, truncate_key
+from spokehouse.model.summaries import ORIGIN_GROUP, ORIGIN_GROUPS
 from spokehouse.operators.star import (
     ROUTE,
     Star,
@@ -61,11 +62,13 @@ def _start_hour() -> Column:
 
 
 def tally_hours(trips: DataFrame, weight: Column | int = 1) -> DataFrame:
-    return trips.groupBy(_start_hour()).agg(F.sum(F.lit(weight)).alias("trip_count"))
+    counts = trips.groupBy(_start_hour()).agg(F.sum(F.lit(weight)).alias("trip_count"))
+    return counts.withColumn("dim_year", key_year("hour_id"))
 
 
 def tally_routes(trips: DataFrame, weight: Column | int = 1) -> DataFrame:
-    return trips.groupBy(*ROUTE).agg(F.sum(F.lit(weight)).alias("trip_count"))
+    counts = trips.groupBy(*ROUTE).agg(F.sum(F.lit(weight)).alias("trip_count"))
+    return counts.withColumn(ORIGIN_GROUP, F.pmod("start_station_id", ORIGIN_GROUPS).cast("int"))
 
 
 def tally_stations(trips: DataFrame, weight: Column | int = 1) -> DataFrame:

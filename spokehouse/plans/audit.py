@@ -85,14 +85,13 @@ def load_history(store: TableStore) -> DataFrame:
     ).drop("change")
 
 
-def _stored_files(store: TableStore, table: Table) -> DataFrame:
+def _files(store: TableStore, draft: Draft) -> DataFrame:
+    """A row per data file of the draft: its table, partition, ``count`` of rows and ``file_size``."""
+    table, rows = draft.table, store.read(draft)
     label = {0: "all", 1: "%04d", 2: "%04d-%02d"}[len(table.partition_by)]
-    file = ("_metadata.file_path", "_metadata.file_size")
-    if not store.folders(table):
-        file = (F.lit(0).alias("file_size"),)
+    file = ("_metadata.file_path", "_metadata.file_size") if draft.writes else (F.lit(0).alias("file_size"),)
     return (
-        store.read(table)
-        .groupBy(*table.partition_by, *file)
+        rows.groupBy(*table.partition_by, *file)
         .count()
         .select(
             F.lit(table.name).alias("table_name"),
@@ -103,11 +102,27 @@ def _stored_files(store: TableStore, table: Table) -> DataFrame:
     )
 
 
-def storage_usage(store: TableStore, tables: Iterable[Table]) -> DataFrame:
-    """Rows, files and megabytes per table and non-empty partition, from the files themselves."""
-    files = union_all(_stored_files(store, table) for table in tables)
-    return files.groupBy("table_name", "partition_name").agg(
+def _usage(files: Iterable[DataFrame]) -> DataFrame:
+    return union_all(files).groupBy("table_name", "partition_name").agg(
         F.sum("count").alias("row_count"),
         F.count("*").alias("file_count"),
         (F.sum("file_size") / BYTES_PER_MB).alias("size_mb"),
     )
+
+
+def storage_usage(store: TableStore, tables: Iterable[Table]) -> DataFrame:
+    """Rows, files and megabytes per table and non-empty partition, from the current files themselves."""
+    return _usage(_files(store, store.current(table)) for table in tables)
+
+
+def disk_usage(store: TableStore, tables: Sequence[Table]) -> DataFrame:
+    """Per table and partition: ``live_rows``, and ``disk_rows`` and ``size_mb`` of all files, current or not."""
+    live = storage_usage(store, tables).select("table_name", "partition_name", F.col("row_count").alias("live"))
+    found = _usage(_files(store, store.on_disk(table)) for table in tables)
+    return found.join(live, ["table_name", "partition_name"], "left").select(
+        "table_name",
+        "partition_name",
+        F.zeroifnull("live").alias("live_rows"),
+        F.col("row_count").alias("disk_rows"),
+        "size_mb",
+    )

@@ -1,27 +1,21 @@
-"""The whole load: yearly CSV folders, through staging and cleaning, into the star."""
+"""The whole load: yearly folders of CSV files or ZIP archives, through staging and cleaning, into the star."""
 
 from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from spokehouse.model.staging import STAGING_TRIP, STAGING_TYPED
 from spokehouse.plans.load import load_batch
 from spokehouse.plans.profiles import REPAIR, STRICT, Profile
 from spokehouse.plans.refresh import TOTALS_SUMMARIES, Summary, refresh_summaries
-from spokehouse.plans.staging import extract_archives, transform, write_cleaned, write_extract
+from spokehouse.plans.staging import Extract, write_archive_extract, write_cleaned, write_extract
 from spokehouse.runtime.parallel import concurrently
+from spokehouse.runtime.scratch import scratch_scope
 from spokehouse.sources.store import Draft, TableStore
 
 
-def _write_staging(store: TableStore, source: str, year: int, profile: Profile) -> list[Draft]:
-    """Extract and clean one year folder, without publishing anything."""
-    staging, bad = write_extract(store, source, [year], profile.layout)
-    return [staging, bad, *write_cleaned(store, store.read(staging), profile.screen)]
-
-
 def run_elt(
     spark: SparkSession,
     source: str,
@@ -29,22 +23,29 @@ def run_elt(
     location: str,
     profile: Profile = REPAIR,
     after_each: Callable[[TableStore], None] | None = None,
+    extract: Extract = write_extract,
 ) -> TableStore:
     """Load the folders ``source/<year>/``, in the order given, into the warehouse at ``location``.
 
     The warehouse may be new, and a year without records leaves the star alone. While one year loads,
-    the next is already extracted and cleaned. After a stop, run the unfinished years again.
+    the next is already extracted and cleaned. A year's staging files are removed once it is loaded.
+    After a stop, run the unfinished years again.
     """
     store = TableStore(spark, location)
 
+    def stage(year: int) -> list[Draft]:
+        with scratch_scope(spark):
+            staging, *left_out = extract(store, source, [year], profile.layout)
+            return [staging, *left_out, *write_cleaned(store, store.read(staging), profile.screen)]
+
     def load(year: int) -> None:
         if store.folders(STAGING_TRIP):
             load_batch(store, store.read(STAGING_TYPED), year, profile)
+        store.discard(STAGING_TRIP, STAGING_TYPED)
         if after_each:
             after_each(store)
 
     if years:
-        stage = partial(_write_staging, store, source, profile=profile)
         store.publish(*stage(years[0]))
         for year, next_year in pairwise(years):
             _, next_staging = concurrently(spark, [partial(load, year), partial(stage, next_year)])
@@ -61,16 +62,19 @@ def backfill(
     profile: Profile = STRICT,
     summaries: Sequence[Summary] = TOTALS_SUMMARIES,
 ) -> TableStore:
-    """As :func:`run_elt`, but after each year clear staging and rebuild the summaries."""
+    """As :func:`run_elt`, but rebuild the summaries after each year."""
+    rebuild = partial(refresh_summaries, chosen=summaries, incremental=())
+    return run_elt(spark, source, years, location, profile, after_each=rebuild)
 
-    def tidy_up(store: TableStore) -> None:
-        store.clear(STAGING_TRIP, STAGING_TYPED)
-        refresh_summaries(store, summaries, incremental=())
 
-    return run_elt(spark, source, years, location, profile, after_each=tidy_up)
-
-
-def load_archives(store: TableStore, source: str, year: int, profile: Profile = REPAIR) -> None:
-    """Load one year straight from a folder of ZIP archives, without unpacking them first."""
-    raw = store.replace(STAGING_TRIP, extract_archives(store, source).withColumn("load_year", F.lit(year)))
-    load_batch(store, transform(store, raw, profile.screen), year, profile)
+def load_archives(
+    spark: SparkSession,
+    source: str,
+    years: Sequence[int],
+    location: str,
+    profile: Profile = REPAIR,
+    file_pattern: str = "*.zip",
+) -> TableStore:
+    """As :func:`run_elt`, for year folders of ZIP archives, which are not unpacked first."""
+    extract = partial(write_archive_extract, file_pattern=file_pattern)
+    return run_elt(spark, source, years, location, profile, extract=extract)

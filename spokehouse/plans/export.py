@@ -1,40 +1,75 @@
-"""Export the star as ordered CSV files. Publishing an export replaces the earlier one as a whole."""
+"""Export the star to one folder of ordered CSV files with fixed names, for readers outside Spark.
+
+Rows are range-sorted and formatted by many tasks, into parts in scratch space. One task per file
+then joins the parts' bytes under a header and puts the file in place of its earlier version, so a
+reader sees the old file or the new one, at any size. Files of years not asked for are left alone.
+"""
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import product
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spokehouse.functions.clock import DAY, MONTH, YEAR, calendar_parts, key_date, key_timestamp, key_year
-from spokehouse.model.exports import BIKE_EXPORT, FACT_EXPORT, STATION_EXPORT, TIME_EXPORT, USER_TYPE_EXPORT
-from spokehouse.model.star import START_MONTH
+from spokehouse.model.exports import (
+    BIKE_EXPORT,
+    EXPORTS,
+    FACT_EXPORT,
+    STATION_EXPORT,
+    TIME_EXPORT,
+    USER_TYPE_EXPORT,
+)
+from spokehouse.model.star import DIM_TIME, START_MONTH
 from spokehouse.model.table import Table
 from spokehouse.operators.ordered import with_row_number
+from spokehouse.operators.stacking import union_all
 from spokehouse.operators.star import Star, starting_in, user_type_lookup, with_start_month
+from spokehouse.runtime.filesystem import Folder
 from spokehouse.runtime.parallel import concurrently
-from spokehouse.sources.store import Draft, TableStore, partition_name
-
-# One task writes one file, so a month or dimension with more rows is written as ordered parts.
-ROWS_PER_FILE = 20_000_000
-
-
-def _write_ordered(store: TableStore, table: Table, rows: DataFrame, rows_per_file: int) -> Draft:
-    """One sorted file per partition; beyond ``rows_per_file``, parts whose names sort as their rows."""
-    sizes = rows.groupBy(*table.partition_by).count().select(partition_name(table), "count").collect()
-    oversized = [name for name, count in sizes if count > rows_per_file]
-    if oversized:
-        split_by = F.when(partition_name(table).isin(oversized), F.struct(*table.sort_by, "_lane"))
-        parts = sum(-(-count // rows_per_file) for _, count in sizes)
-        rows = rows.withColumn("_lane", F.spark_partition_id())
-        rows = rows.repartitionByRange(parts, *table.partition_by, split_by)
-    elif table.partition_by:
-        tasks = store.spark.sparkContext.defaultParallelism
-        rows = rows.repartition(tasks, *table.partition_by)
-    else:
-        rows = rows.repartition(1)
-    ordered = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
-    return store.write(table, ordered, laid_out=True)
+from spokehouse.runtime.scratch import scratch_path, scratch_scope
+from spokehouse.sources import file_tasks
+from spokehouse.sources.store import TableStore
+
+
+def _file_name(table: Table, month: Sequence[int | str]) -> str:
+    return "_".join([table.name, *map(str, month)]) + ".csv"
+
+
+def _file_pattern(table: Table) -> str:
+    return _file_name(table, ["[0-9]*"] * len(table.partition_by))
+
+
+def _file_schema(table: Table) -> StructType:
+    return StructType([field for field in table.schema if field.name not in table.partition_by])
+
+
+def _write_files(
+    rows: DataFrame, table: Table, folder: str, months: Sequence[tuple] = ((),), empty_files: bool = True
+) -> None:
+    """Write a file for each of ``months``. Unless ``empty_files``, none is begun for a month without rows."""
+    spark, order = rows.sparkSession, [*table.partition_by, *table.sort_by]
+    target = Folder(spark, folder)
+    target.create()
+    with scratch_scope(spark):
+        parts = Folder(spark, scratch_path(spark))
+        ordered = table.conform(rows).repartitionByRange(*order).sortWithinPartitions(*order)
+        writer = ordered.write.options(**table.file_options).partitionBy(*table.partition_by)
+        writer.csv(parts.location, header=False)
+
+        files = {}
+        for month in months:
+            name, subfolder = _file_name(table, month), "/".join(map("{}={}".format, table.partition_by, month))
+            if empty_files or parts.exists(subfolder) or target.exists(name):
+                files[target / name] = parts / subfolder
+        if files:
+            jobs = spark.createDataFrame(pa.table({"target": list(files), "parts": list(files.values())}))
+            tasks = min(len(files), spark.sparkContext.defaultParallelism)
+            join = partial(file_tasks.join_parts, ",".join(_file_schema(table).names) + "\n")
+            jobs.repartition(tasks).mapInPandas(join, "target string").collect()
 
 
 def within_legacy_bounds(key: str) -> Column:
@@ -47,49 +82,35 @@ def _starting_in_years(trips: DataFrame, years: Sequence[int]) -> DataFrame:
 
 
 def _export_months(
-    store: TableStore,
-    table: Table,
-    rows: DataFrame,
-    years: Sequence[int],
-    legacy_bounds: bool,
-    rows_per_file: int,
-) -> DataFrame:
+    rows: DataFrame, table: Table, folder: str, years: Sequence[int], legacy_bounds: bool, empty_files: bool
+) -> None:
     key = table.sort_by[0]
     rows = rows.where(key_year(key).isin(*years))
     if legacy_bounds:
         rows = rows.where(within_legacy_bounds(key))
     rows = rows.select("*", *calendar_parts(key, "year", "month", prefix="file_"))
-    store.publish(_write_ordered(store, table, rows, rows_per_file))
-    return store.read(table)
+    _write_files(rows, table, folder, list(product(years, range(1, 13))), empty_files)
 
 
 def export_fact(
-    store: TableStore,
-    trips: DataFrame,
-    years: Sequence[int],
-    legacy_bounds: bool = False,
-    rows_per_file: int = ROWS_PER_FILE,
-) -> DataFrame:
-    """Export the trips that start in ``years``, a file per month in start order, and read them back."""
-    trips = _starting_in_years(trips, years)
-    return _export_months(store, FACT_EXPORT, trips, years, legacy_bounds, rows_per_file)
+    trips: DataFrame, folder: str, years: Sequence[int], legacy_bounds: bool = False, empty_files: bool = False
+) -> None:
+    """Export the trips that start in ``years``, a file per month in start order.
+
+    A month without trips keeps only its header if it had a file, and gets one only if ``empty_files``.
+    """
+    _export_months(_starting_in_years(trips, years), FACT_EXPORT, folder, years, legacy_bounds, empty_files)
 
 
 def export_time(
-    store: TableStore,
-    minutes: DataFrame,
-    years: Sequence[int],
-    legacy_bounds: bool = False,
-    rows_per_file: int = ROWS_PER_FILE,
-) -> DataFrame:
-    """Export the ``time_id`` values of ``years``, a file per month in order, and read them back."""
-    rows = minutes.select(
-        "time_id", key_timestamp("time_id").alias("full_time"), *calendar_parts("time_id")
-    )
-    return _export_months(store, TIME_EXPORT, rows, years, legacy_bounds, rows_per_file)
+    minutes: DataFrame, folder: str, years: Sequence[int], legacy_bounds: bool = False, empty_files: bool = False
+) -> None:
+    """Export the ``time_id`` values of ``years`` with their calendar values, as :func:`export_fact` does."""
+    rows = minutes.select("time_id", key_timestamp("time_id").alias("full_time"), *calendar_parts("time_id"))
+    _export_months(rows, TIME_EXPORT, folder, years, legacy_bounds, empty_files)
 
 
-def export_dimensions(store: TableStore, star: Star, rows_per_file: int = ROWS_PER_FILE) -> None:
+def export_dimensions(star: Star, folder: str) -> None:
     """Export stations by name, and bikes and user types by id."""
     renamed = {"dim_station_id": "station_id", "dim_station_name": "station_name"}
     contents = {
@@ -97,17 +118,60 @@ def export_dimensions(store: TableStore, star: Star, rows_per_file: int = ROWS_P
         BIKE_EXPORT: star.bikes.withColumnRenamed("dim_bike_id", "bike_id"),
         USER_TYPE_EXPORT: user_type_lookup(star.user_types),
     }
-    jobs = (partial(_write_ordered, store, table, rows, rows_per_file) for table, rows in contents.items())
-    store.publish(*concurrently(store.spark, jobs))
+    jobs = (partial(_write_files, rows, table, folder) for table, rows in contents.items())
+    concurrently(contents[BIKE_EXPORT].sparkSession, jobs)
+
+
+def export_warehouse(
+    spark: SparkSession, location: str, years: Sequence[int], folder: str, legacy_bounds: bool = False
+) -> None:
+    """Export the fact and all four dimensions of a stored warehouse, with a file for every month."""
+    star = Star(TableStore(spark, location).read)
+    minutes = star.read(DIM_TIME).select(F.col("dim_time_id").alias("time_id"))
+    concurrently(
+        spark,
+        [
+            partial(export_fact, star.trips, folder, years, legacy_bounds, empty_files=True),
+            partial(export_time, minutes, folder, years, legacy_bounds, empty_files=True),
+            partial(export_dimensions, star, folder),
+        ],
+    )
 
 
-def read_in_file_order(store: TableStore, table: Table) -> DataFrame:
-    """An export read back with ``row_no``, each record's place in the files."""
-    place = F.struct(
-        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
+def read_export(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """The records in a table's exported files, with their ``file_name`` and a ``place`` that sorts them."""
+    reader = spark.read.schema(_file_schema(table)).options(**table.file_options)
+    records = reader.csv(folder, pathGlobFilter=_file_pattern(table))
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    month = (
+        F.regexp_extract("_metadata.file_name", r"(\d+)_(\d+)\.csv$", group).cast("int").alias(name)
+        for group, name in enumerate(table.partition_by, 1)
     )
-    records = store.read(table).withColumn("_file_place", place)
-    return with_row_number(records, [*table.partition_by, "_file_place"], "row_no").drop("_file_place")
+    return records.select("*", *month, "_metadata.file_name", place)
+
+
+def read_in_file_order(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """An export read back with ``row_no``, each record's place in the files."""
+    numbered = with_row_number(read_export(spark, folder, table), [*table.partition_by, "place"], "row_no")
+    return numbered.drop("file_name", "place")
+
+
+def describe_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Each CSV file at any depth of the folder, with its records, first and last key and total duration."""
+
+    def contents(table: Table) -> DataFrame:
+        key = table.sort_by[0] if table.partition_by else table.columns[0]
+        duration = F.col("trip_duration") if table is FACT_EXPORT else F.lit(None).cast("int")
+        return read_export(spark, folder, table).groupBy("file_name").agg(
+            F.count("*").alias("row_count"),
+            F.min_by(key, "place").alias("first_key"),
+            F.max_by(key, "place").alias("last_key"),
+            F.sum(duration).alias("total_duration"),
+        )
+
+    found = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
+    names = found.select(F.substr("path", F.lit(len(Folder(spark, folder).location) + 2)).alias("file_name"))
+    return names.join(union_all(map(contents, EXPORTS)), "file_name", "left").fillna(0, ["row_count"])
 
 
 def legacy_export_gap(trips: DataFrame, years: Sequence[int]) -> DataFrame:

@@ -4,11 +4,11 @@ A load first works out every change and checks it, then publishes the dimensions
 its change log. Wherever it stops, readers see a consistent star and the load can be run again.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from spokehouse.model.staging import TRIP_COLUMNS
@@ -24,6 +24,7 @@ from spokehouse.model.star import (
     LAST_LOAD_NO,
     LAST_USER_TYPE_ID,
     LOAD_AUDIT,
+    SIGN,
     STATION_CHANGE,
 )
 from spokehouse.model.table import Table
@@ -32,14 +33,16 @@ from spokehouse.operators.dimensions import bike_changes, station_changes, time_
 from spokehouse.operators.facts import fact_changes, resolve_keys, with_time_keys
 from spokehouse.operators.merge import gained
 from spokehouse.operators.stacking import union_all
-from spokehouse.operators.star import fact_rows, keyed_trips
+from spokehouse.operators.star import fact_rows, keyed_trips, with_start_month
 from spokehouse.plans.audit import LoadStamp, utc_now, write_audit, write_dictionary
 from spokehouse.plans.profiles import REPAIR, Profile
-from spokehouse.plans.upsert import Changes, stored_matches, write_changes
+from spokehouse.plans.upsert import Changes, change_counts, stored_matches, write_changes
 from spokehouse.runtime.parallel import concurrently
 from spokehouse.runtime.scratch import scratch_scope, split_by
 from spokehouse.sources.store import Draft, TableStore
 
+_ID_MARKS = {DIM_USER_TYPE: LAST_USER_TYPE_ID, FACT_TRIP: LAST_FACT_ID}
+
 
 @dataclass(frozen=True)
 class Load:
@@ -69,10 +72,27 @@ def _members_after(store: TableStore, changes: Changes) -> DataFrame:
     return store.read(changes.table).unionByName(gained(changes.rows))
 
 
-def _used_ids(store: TableStore, changes: Changes) -> dict[str, int]:
-    """The mark that records the ids which the changes have generated, if any."""
-    mark = {DIM_USER_TYPE: LAST_USER_TYPE_ID, FACT_TRIP: LAST_FACT_ID}.get(changes.table)
-    return {mark: store.marks.get(mark, 0) + changes.inserted} if mark else {}
+def _used_ids(store: TableStore, changes: Iterable[Changes]) -> dict[str, int]:
+    """The marks that record the ids which the changes have generated."""
+    generating = ((_ID_MARKS[entry.table], entry) for entry in changes if entry.table in _ID_MARKS)
+    return {mark: store.marks.get(mark, 0) + entry.inserted for mark, entry in generating}
+
+
+def _check_generated_ids(store: TableStore, changes: Changes, profile: Profile) -> None:
+    """Generated ids are consecutive, so their count tells how many have too many digits."""
+    (key,) = changes.table.key
+    for last_id in _used_ids(store, [changes]).values():
+        if (too_long := min(last_id + 1 - 10 ** profile.key_digit_limits[key], changes.inserted)) > 0:
+            raise constraints.ConstraintViolation(f"{key} digits {too_long}")
+
+
+def _next_stamp(store: TableStore, batch_no: int) -> LoadStamp:
+    return LoadStamp(store.marks.get(LAST_LOAD_NO, 0) + 1, batch_no, utc_now())
+
+
+def _write_log(store: TableStore, log: Table, stamp: LoadStamp, signed_rows: DataFrame) -> Draft:
+    numbers = {"batch_no": F.lit(stamp.batch_no), "load_no": F.lit(stamp.load_no)}
+    return store.write(log, signed_rows.withColumns(numbers), supersedes=(), laid_out=True)
 
 
 def load_dimension(
@@ -80,15 +100,28 @@ def load_dimension(
 ) -> DataFrame:
     """Upsert one dimension by itself, and read it back."""
     changes = dimension_changes(store, table, trips, profile)
-    store.publish(write_changes(store, changes), marks=_used_ids(store, changes))
+    store.publish(write_changes(store, changes), marks=_used_ids(store, [changes]))
     return store.read(table)
 
 
-def _check_batch(trips: DataFrame) -> None:
+def load_stations(store: TableStore, trips: DataFrame, batch_no: int) -> None:
+    """Upsert the stations of one batch and log their changes, without touching the fact."""
+    stamp, changes = _next_stamp(store, batch_no), dimension_changes(store, DIM_STATION, trips)
+    log = _write_log(store, STATION_CHANGE, stamp, changes.rows)
+    store.publish(write_changes(store, changes), log, marks={LAST_LOAD_NO: stamp.load_no})
+
+
+def source_ids(trips: DataFrame) -> DataFrame:
+    return trips.select(F.col("trip_id").alias("fact_trip_source_id"))
+
+
+def _check_batch(trips: DataFrame, profile: Profile) -> None:
     """Enforce the constraints that do not depend on the warehouse."""
-    rules = constraints.not_null_rules(TRIP_COLUMNS) | constraints.time_key_rules()
-    checks = (constraints.check_rows(with_time_keys(trips), rules), constraints.check_key(trips, "trip_id"))
-    constraints.enforce(union_all(checks))
+    keyed = with_time_keys(trips)
+    limits = {name: digits for name, digits in profile.digit_limits.items() if name in keyed.columns}
+    rules = constraints.not_null_rules(TRIP_COLUMNS) | constraints.digit_rules(limits)
+    rows = constraints.check_rows(keyed, rules | constraints.time_key_rules())
+    constraints.enforce(union_all([rows, constraints.check_key(trips, "trip_id")]))
 
 
 def _plan_dimensions(
@@ -97,15 +130,29 @@ def _plan_dimensions(
     """The changes to the dimensions, and the keyed trips, checked against the dimensions to be."""
     jobs = (partial(dimension_changes, store, table, trips, profile) for table in dimensions)
     changed = dict(zip(dimensions, concurrently(store.spark, jobs)))
+    _check_generated_ids(store, changed[DIM_USER_TYPE], profile)
     members = {table: _members_after(store, changes) for table, changes in changed.items()}
     incoming = resolve_keys(trips, members[DIM_USER_TYPE])
     constraints.enforce(constraints.check_references(incoming, members))
     return changed, incoming
 
 
-def _write_log(store: TableStore, log: Table, stamp: LoadStamp, signed_rows: DataFrame) -> Draft:
-    numbers = {"batch_no": F.lit(stamp.batch_no), "load_no": F.lit(stamp.load_no)}
-    return store.write(log, signed_rows.withColumns(numbers), supersedes=(), laid_out=True)
+def plan_fact(
+    store: TableStore,
+    batch_no: int,
+    dimensions: dict[Table, Changes],
+    stored: DataFrame,
+    incoming: DataFrame,
+    profile: Profile = REPAIR,
+) -> Load:
+    """Complete a load with the changes that merge the keyed ``incoming`` trips into their ``stored`` rows."""
+    stamp, last_id, counts = _next_stamp(store, batch_no), store.marks.get(LAST_FACT_ID, 0), Observation()
+    signed = with_start_month(fact_changes(keyed_trips(stored), incoming, last_id, profile.replace_trips))
+    log = _write_log(store, FACT_CHANGE, stamp, signed.observe(counts, *change_counts(FACT_TRIP)))
+    logged = fact_rows(store.read_added(log)).select(*FACT_TRIP.columns, SIGN)
+    changes = Changes(FACT_TRIP, logged, **counts.get)
+    _check_generated_ids(store, changes, profile)
+    return Load(stamp, dimensions, changes, log)
 
 
 def plan_load(
@@ -117,23 +164,18 @@ def plan_load(
 ) -> Load:
     """Check a batch and work out its changes.
 
-    ``dimensions`` are those to maintain, and include the user types. Only the batch's own rows are
-    checked; a violation raises ``ConstraintViolation`` before anything is written to the warehouse.
+    ``dimensions`` are those to maintain, and include the user types. Only the batch's own rows and
+    the ids generated for it are checked; a violation raises ``ConstraintViolation`` and changes no table.
     """
-    stamp = LoadStamp(store.marks.get(LAST_LOAD_NO, 0) + 1, batch_no, utc_now())
-    source_ids = trips.select(F.col("trip_id").alias("fact_trip_source_id"))
     _, stored, (changed, incoming) = concurrently(
         store.spark,
         [
-            partial(_check_batch, trips),
-            partial(stored_matches, store, FACT_TRIP, source_ids),
+            partial(_check_batch, trips, profile),
+            partial(stored_matches, store, FACT_TRIP, source_ids(trips)),
             partial(_plan_dimensions, store, trips, profile, dimensions),
         ],
     )
-    last_id = store.marks.get(LAST_FACT_ID, 0)
-    signed = fact_changes(keyed_trips(stored), incoming, last_id, profile.replace_trips)
-    log = _write_log(store, FACT_CHANGE, stamp, signed)
-    return Load(stamp, changed, Changes.of_written(FACT_TRIP, fact_rows(store.read_added(log))), log)
+    return plan_fact(store, batch_no, changed, stored, incoming, profile)
 
 
 def _writes(store: TableStore, stamp: LoadStamp, changes: Sequence[Changes]) -> list[Callable]:
@@ -151,7 +193,7 @@ def publish_dimensions(store: TableStore, load: Load) -> None:
     if (stations := load.dimensions.get(DIM_STATION)) and not stations.is_empty:
         writes.append(partial(_write_log, store, STATION_CHANGE, load.stamp, stations.rows))
     drafts = concurrently(store.spark, writes)
-    store.publish(*drafts, marks=_used_ids(store, load.dimensions[DIM_USER_TYPE]))
+    store.publish(*drafts, marks=_used_ids(store, load.dimensions.values()))
 
 
 def write_fact(store: TableStore, load: Load) -> list[Draft]:
@@ -159,6 +201,15 @@ def write_fact(store: TableStore, load: Load) -> list[Draft]:
     return [load.fact_log, *concurrently(store.spark, _writes(store, load.stamp, [load.fact]))]
 
 
+def publish_load(store: TableStore, load: Load) -> None:
+    """Publish the dimensions, then the fact with its log."""
+    publish_dimensions(store, load)
+    marks = {LAST_LOAD_NO: load.stamp.load_no, **_used_ids(store, [load.fact])}
+    store.publish(*write_fact(store, load), marks=marks)
+    for table in (*load.dimensions, FACT_TRIP, LOAD_AUDIT):
+        store.compact(table)
+
+
 def load_batch(
     store: TableStore,
     trips: DataFrame,
@@ -168,12 +219,7 @@ def load_batch(
 ) -> None:
     """Load typed trips, one per trip id. They are scanned several times, so pass a stored table."""
     with scratch_scope(store.spark):
-        load = plan_load(store, trips, batch_no, profile, dimensions)
-        publish_dimensions(store, load)
-        marks = {LAST_LOAD_NO: load.stamp.load_no, **_used_ids(store, load.fact)}
-        store.publish(*write_fact(store, load), marks=marks)
-    for table in (*dimensions, FACT_TRIP, LOAD_AUDIT):
-        store.compact(table)
+        publish_load(store, plan_load(store, trips, batch_no, profile, dimensions))
 
 
 def load_batches(

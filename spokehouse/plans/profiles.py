@@ -1,21 +1,28 @@
 """The two ways to run a load. Both fill the same tables."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from spokehouse.model.staging import CURRENT_LAYOUT, LEGACY_LAYOUT, CsvLayout
+from spokehouse.model.star import DIGIT_LIMITS, KEY_DIGIT_LIMITS
 from spokehouse.operators.cleaning import Screen, screen_strictly, screen_with_repairs
 from spokehouse.operators.merge import ReplaceRule, always, if_changed, never
 
 
 @dataclass(frozen=True)
 class Profile:
-    """Which files a load reads, how it cleans them and what it does with rows it already has."""
+    """Which files a load reads, how it cleans them and what it does with rows it already has.
+
+    ``digit_limits`` hold for the numbers of a trip, and ``key_digit_limits`` for generated ids.
+    """
 
     layout: CsvLayout
     screen: Screen
     replace_trips: ReplaceRule
     replace_minutes: ReplaceRule
     update_models: bool
+    digit_limits: Mapping[str, int] = field(default_factory=DIGIT_LIMITS.copy)
+    key_digit_limits: Mapping[str, int] = field(default_factory=KEY_DIGIT_LIMITS.copy)
 
 
 # Repairs what it can, and rewrites a stored row only if a value differs.

@@ -13,7 +13,7 @@ from spokehouse.model.table import Table
 from spokehouse.operators import summaries
 from spokehouse.operators.star import Star
 from spokehouse.runtime.parallel import concurrently
-from spokehouse.sources.store import Draft, TableStore
+from spokehouse.sources.store import Draft, TableStore, partitions_of
 
 
 @dataclass(frozen=True)
@@ -26,12 +26,22 @@ class Tally:
     table: Table
     count: Callable[[DataFrame, Column | int], DataFrame]
     present: Callable[[DataFrame, Star], DataFrame]
+    names_stations: bool = True
 
     @property
     def mark(self) -> str:
         """The store's mark for the last batch that the tally includes."""
         return f"{self.table.name}.last_batch"
 
+    @property
+    def names_mark(self) -> str:
+        """The store's mark for the station names that the summary shows."""
+        return f"{self.table.name}.names"
+
+    @property
+    def marks(self) -> tuple[str, str]:
+        return self.mark, self.names_mark
+
     def delta(self, changes: DataFrame) -> DataFrame:
         """What signed changes add to each count."""
         return self.count(changes, F.col(SIGN))
@@ -47,7 +57,7 @@ class Summary:
 TIME_TRIP = Summary(
     tables.MV_TIME_TRIP,
     summaries.time_trip,
-    Tally(tables.HOUR_TALLY, summaries.tally_hours, summaries.present_hours),
+    Tally(tables.HOUR_TALLY, summaries.tally_hours, summaries.present_hours, names_stations=False),
 )
 STATION_TRIP = Summary(
     tables.MV_STATION_TRIP,
@@ -77,21 +87,46 @@ def rebuild(store: TableStore, summary: Summary, star: Star) -> DataFrame:
     return store.replace(summary.table, summary.build(star))
 
 
-def _write_tally(store: TableStore, summary: Summary, counts: DataFrame, star: Star) -> list[Draft]:
-    tally = store.write(summary.tally.table, counts)
+def _write_tally(store: TableStore, summary: Summary, star: Star) -> list[Draft]:
+    tally = store.write(summary.tally.table, summary.tally.count(star.trips, 1))
     return [tally, store.write(summary.table, summary.tally.present(store.read(tally), star))]
 
 
-def write_delta(store: TableStore, summary: Summary, delta: DataFrame, star: Star) -> list[Draft]:
-    """Draft the tally with ``delta`` added, and the summary that follows from it."""
+def write_delta(
+    store: TableStore, summary: Summary, delta: DataFrame, star: Star, renamed: bool = True
+) -> list[Draft]:
+    """Draft the tally with ``delta`` added, and the summary that follows from it.
+
+    Only the years or groups of origins that the delta touches are read and rewritten. If stations
+    were ``renamed`` or added, the whole summary gets their names anew.
+    """
     table = summary.tally.table
-    return _write_tally(store, summary, summaries.add_tallies(store.read(table), delta, table.key), star)
+    touched = partitions_of(table, delta)
+    counts = summaries.add_tallies(store.read(table, touched), delta, [*table.key, *table.partition_by])
+    tally, stale = store.write(table, counts, supersedes=touched), None if renamed else touched
+    presented = summary.tally.present(store.read(tally, stale), star)
+    return [tally, store.write(summary.table, presented, supersedes=stale)]
+
+
+def _names_mark(tally: Tally, star: Star) -> dict[str, int]:
+    """A checksum of the stations, if the tally's summary shows their names."""
+    if not tally.names_stations:
+        return {}
+    return {tally.names_mark: star.stations.agg(F.bit_xor(F.xxhash64("*"))).first()[0] or 0}
+
+
+def _write_changes(
+    store: TableStore, summary: Summary, changes: DataFrame, star: Star
+) -> tuple[list[Draft], dict[str, int]]:
+    names = _names_mark(summary.tally, star)
+    renamed = not names.items() <= store.marks.items()
+    return write_delta(store, summary, summary.tally.delta(changes), star, renamed), names
 
 
 def start_tally(store: TableStore, summary: Summary, star: Star) -> None:
     """Store the summary and its tally from all trips, unless an earlier run has."""
     if not store.has(summary.tally.table):
-        store.publish(*_write_tally(store, summary, summary.tally.count(star.trips, 1), star))
+        store.publish(*_write_tally(store, summary, star), marks=_names_mark(summary.tally, star))
 
 
 def apply_batch(
@@ -106,21 +141,25 @@ def apply_batch(
     last_batch = store.marks.get(summary.tally.mark)
     if last_batch is not None and batch_no <= last_batch:
         return False
-    drafts = write_delta(store, summary, summary.tally.delta(changes), star)
-    store.publish(*drafts, marks={summary.tally.mark: batch_no})
+    drafts, names = _write_changes(store, summary, changes, star)
+    store.publish(*drafts, marks={summary.tally.mark: batch_no, **names})
     return True
 
 
-def _write_complete(store: TableStore, summary: Summary) -> list[Draft]:
-    return [store.write(summary.table, summary.build(Star(store.read)))]
+def _write_complete(store: TableStore, summary: Summary) -> tuple[list[Draft], dict[str, int]]:
+    star = Star(store.read)
+    names = _names_mark(summary.tally, star) if summary.tally and store.has(summary.tally.table) else {}
+    return [store.write(summary.table, summary.build(star))], names
 
 
-def _write_from_log(store: TableStore, summary: Summary) -> list[Draft]:
+def _write_from_log(store: TableStore, summary: Summary) -> tuple[list[Draft], dict[str, int]]:
     star, tally = Star(store.read), summary.tally
-    if tally.mark not in store.marks:
-        return _write_tally(store, summary, tally.count(star.trips, 1), star)
-    pending = store.read(FACT_CHANGE).where(F.col("load_no") > store.marks[tally.mark])
-    return write_delta(store, summary, tally.delta(pending), star)
+    if tally.mark in store.marks:
+        pending = store.read(FACT_CHANGE).where(F.col("load_no") > store.marks[tally.mark])
+        drafts, names = _write_changes(store, summary, pending, star)
+    else:
+        drafts, names = _write_tally(store, summary, star), _names_mark(tally, star)
+    return drafts, {tally.mark: store.marks.get(LAST_LOAD_NO, 0), **names}
 
 
 def refresh_summaries(
@@ -134,12 +173,7 @@ def refresh_summaries(
     logged since their last refresh. The others are rebuilt.
     """
     incremental = set(incremental)
-    jobs, marks = [], {}
-    for summary in chosen:
-        if summary in incremental:
-            jobs.append(partial(_write_from_log, store, summary))
-            marks[summary.tally.mark] = store.marks.get(LAST_LOAD_NO, 0)
-        else:
-            jobs.append(partial(_write_complete, store, summary))
+    jobs = (partial(_write_from_log if each in incremental else _write_complete, store, each) for each in chosen)
     written = concurrently(store.spark, jobs)
-    store.publish(*(draft for drafts in written for draft in drafts), marks=marks)
+    marks = {name: value for _, marks in written for name, value in marks.items()}
+    store.publish(*(draft for drafts, _ in written for draft in drafts), marks=marks)

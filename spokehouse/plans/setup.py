@@ -1,6 +1,6 @@
 """Create, fill, register and drop a warehouse."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,6 +16,7 @@ from spokehouse.model.star import (
     LAST_LOAD_NO,
     LAST_USER_TYPE_ID,
     LOAD_AUDIT,
+    QUARANTINED_TRIP,
     STAR_TABLES,
     STATION_CHANGE,
     TABLE_DICTIONARY,
@@ -26,7 +27,6 @@ from spokehouse.operators.star import Star, fact_rows
 from spokehouse.plans.audit import new_dictionary, utc_now
 from spokehouse.plans.refresh import ALL_SUMMARIES, CORE_SUMMARIES, refresh_summaries
 from spokehouse.runtime.parallel import concurrently
-from spokehouse.sources import catalog
 from spokehouse.sources.store import Draft, TableStore
 
 # The tables that every warehouse has from the start.
@@ -40,8 +40,10 @@ ALL_TABLES = (
     staging.STAGING_TYPED,
     staging.STAGING_ARCHIVED,
     staging.BAD_RECORD,
+    staging.BAD_ARCHIVED_RECORD,
     staging.REJECTED_TRIP,
     staging.UNREADABLE_ARCHIVE,
+    QUARANTINED_TRIP,
     FACT_CHANGE,
     STATION_CHANGE,
     LOAD_AUDIT,
@@ -83,24 +85,27 @@ def import_star(store: TableStore, star: Star, tables: Sequence[Table] = STAR_TA
     store.publish(*drafts, marks=marks)
 
 
-def register_warehouse(
-    store: TableStore, database: str, tables: Iterable[Table] = ALL_TABLES
-) -> None:
-    """Show the stored tables in a catalog database. Repeat after a load or refresh."""
-    catalog.create_database(store, database)
-    for table in tables:
-        if store.has(table):
-            catalog.register_table(store, database, table)
+def register_warehouse(store: TableStore, database: str) -> None:
+    """Show the stored tables in a catalog database. Every later load and refresh keeps them current."""
+    store.attach(database, ALL_TABLES)
 
 
-def drop_warehouse(store: TableStore, database: str | None = None) -> None:
-    """Drop all tables, whether or not they exist. Their files remain, as superseded folders."""
-    if database:
-        catalog.drop_tables(store.spark, database, ALL_TABLES)
-    tally_marks = (summary.tally.mark for summary in ALL_SUMMARIES if summary.tally)
+def reclaim_storage(store: TableStore) -> list[str]:
+    """Free what this run has written and since replaced or abandoned, and return those folders."""
+    return store.reclaim(ALL_TABLES)
+
+
+def _forget_warehouse(store: TableStore) -> None:
+    tally_marks = (mark for summary in ALL_SUMMARIES if summary.tally for mark in summary.tally.marks)
     store.forget(ALL_TABLES, marks=[LAST_LOAD_NO, LAST_FACT_ID, LAST_USER_TYPE_ID, *tally_marks])
 
 
+def drop_warehouse(store: TableStore) -> None:
+    """Drop all tables, whether or not they exist, and free the files that this run wrote."""
+    _forget_warehouse(store)
+    reclaim_storage(store)
+
+
 def create_warehouse(store: TableStore, star: Star | None = None, database: str | None = None) -> None:
     """Replace any earlier warehouse by a new one: empty, or holding the rows of ``star``.
 
@@ -108,7 +113,7 @@ def create_warehouse(store: TableStore, star: Star | None = None, database: str
     """
     imported, marks = _write_import(store, star, STAR_TABLES) if star else ([], {})
     dictionary = store.write(TABLE_DICTIONARY, new_dictionary(store.spark, utc_now()))
-    drop_warehouse(store, database)
+    _forget_warehouse(store)
     store.clear(*CORE_TABLES)
     store.publish(dictionary, *imported, marks=marks)
     if star:

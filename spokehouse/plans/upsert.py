@@ -1,15 +1,27 @@
 """Apply signed changes to a stored table, touching as little of it as possible."""
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from spokehouse.model.star import SIGN
 from spokehouse.model.table import Table
 from spokehouse.operators.merge import ReplaceRule, apply_changes, if_changed, upsert_changes
 from spokehouse.runtime.scratch import materialize
-from spokehouse.sources.store import Draft, TableStore, partition_name, partitions_of
+from spokehouse.sources.store import Draft, TableStore, partition_name
+
+
+def change_counts(table: Table) -> list[Column]:
+    """The aggregates of signed rows that :class:`Changes` records. They are taken while the rows are written."""
+    is_lost = F.col(SIGN) < 0
+    return [
+        F.zeroifnull(F.sum(SIGN)).alias("inserted"),
+        F.count_if(is_lost).alias("updated"),
+        F.collect_set(F.when(is_lost, partition_name(table))).alias("partitions_losing_rows"),
+    ]
 
 
 @dataclass(frozen=True)
@@ -20,25 +32,13 @@ class Changes:
     rows: DataFrame
     inserted: int
     updated: int
-    partitions_losing_rows: frozenset[str]
+    partitions_losing_rows: list[str]
 
     @classmethod
     def of(cls, table: Table, signed_rows: DataFrame) -> "Changes":
-        return cls.of_written(table, materialize(signed_rows))
-
-    @classmethod
-    def of_written(cls, table: Table, signed_rows: DataFrame) -> "Changes":
-        """For signed rows that are read from files already."""
-        rows = signed_rows.select(*table.columns, SIGN)
-        counts = rows.groupBy(*table.partition_by, SIGN).count()
-        per_partition = counts.select(partition_name(table), SIGN, "count").collect()
-        return cls(
-            table,
-            rows,
-            inserted=sum(sign * count for _, sign, count in per_partition),
-            updated=sum(count for _, sign, count in per_partition if sign < 0),
-            partitions_losing_rows=frozenset(name for name, sign, _ in per_partition if sign < 0),
-        )
+        counts = Observation()
+        rows = materialize(signed_rows.select(*table.columns, SIGN).observe(counts, *change_counts(table)))
+        return cls(table, rows, **counts.get)
 
     @property
     def is_empty(self) -> bool:
@@ -58,21 +58,35 @@ def write_changes(store: TableStore, changes: Changes) -> Draft:
     return store.write(table, rows, supersedes=rewritten)
 
 
+def in_ranges_of(ids: DataFrame) -> Column:
+    """A condition on the one column of ``ids`` that holds for them all, and that a scan can prune by.
+
+    Ids grow with time, so a batch has many recent ones and a few old ones. They are grouped by the
+    power of two by which they lie below the greatest, so there are at most 65 ranges, and an old
+    correction adds a narrow one of its own.
+    """
+    (column,) = ids.columns
+    greatest = ids.agg(F.max(column)).first()[0] or 0
+    age = F.floor(F.log2(F.lit(float(greatest)) - F.col(column) + 1))
+    bounds = ids.groupBy(age).agg(F.min(column), F.max(column)).collect()
+    return reduce(or_, (F.col(column).between(low, high) for _, low, high in bounds), F.lit(False))
+
+
 def stored_matches(store: TableStore, table: Table, ids: DataFrame) -> DataFrame:
     """The stored rows that have one of ``ids``, a single column named as in the table.
 
     A corrected trip may be stored in any month, so all are searched, but by that column alone and
-    only in row groups within the range of the ids. Whole rows are then read from the months with
+    only within the ranges that the ids occupy. Whole rows are then read from the months with
     matches, and joined to the ids found, which are usually few enough for Spark to broadcast.
     """
     (column,) = ids.columns
     stored = store.read(table)
     if not store.folders(table):
         return stored
-    in_range = F.col(column).between(*ids.agg(F.min(column), F.max(column)).first())
-    search = stored.where(in_range).select(column, *table.partition_by)
-    found = materialize(search.join(ids, column, "left_semi"))
-    holders = store.read(table, partitions_of(table, found)).where(in_range)
+    in_range, holding = in_ranges_of(ids), Observation()
+    search = stored.where(in_range).select(column, *table.partition_by).join(ids, column, "left_semi")
+    found = materialize(search.observe(holding, F.collect_set(partition_name(table)).alias("partitions")))
+    holders = store.read(table, holding.get["partitions"]).where(in_range)
     matches = holders.join(found.select(column).distinct(), column, "left_semi")
     return materialize(matches.select(*table.columns))
 

@@ -208,6 +208,10 @@ MERGED = f"""merged AS (
     FROM latest LEFT JOIN (SELECT trip_id, stored_id FROM stored) USING (trip_id)
 )"""
 
+FINAL_MINUTES = """final_minutes AS (
+    SELECT time_id FROM minutes UNION SELECT unnest([start_time_id, end_time_id]) FROM batches
+)"""
+
 # Every name or model that the batches give a station or bike, and each member's latest real one.
 LABELS = """mentions AS (
     SELECT 'station' AS kind, start_station_id AS id, start_station_name AS label, batch_no,

@@ -3,34 +3,39 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.model.exports import DIMENSION_EXPORTS, FILE_MONTH
+from spokehouse.model.exports import DIMENSION_EXPORTS, FACT_EXPORT, FILE_MONTH, TIME_EXPORT
+from spokehouse.model.star import DIM_USER_TYPE, LAST_USER_TYPE_ID
 from spokehouse.model.table import Table
 from spokehouse.operators.dimensions import observed_minutes
 from spokehouse.operators.stacking import union_all
 from spokehouse.plans import export
-from spokehouse.queries.common import LEGACY_YEARS
-from spokehouse.sources.inputs import KEYED_TRIP, input_star, input_trips
-from spokehouse.sources.store import TableStore
+from spokehouse.plans.load import load_batches
+from spokehouse.plans.setup import greatest_id
+from spokehouse.queries.common import LEGACY_YEARS, imported_store
+from spokehouse.runtime.scratch import scratch_path
+from spokehouse.sources.inputs import KEYED_TRIP, TYPED_TRIP, input_star, input_trips, read_input
 
 
 def export_fact_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips of 2019 to 2023 as one ordered CSV file per month."""
-    lines = export.export_fact(TableStore.temporary(spark), input_trips(spark, data_dir), LEGACY_YEARS)
-    return lines.select(*FILE_MONTH, *KEYED_TRIP.columns)
+    folder = scratch_path(spark)
+    export.export_fact(input_trips(spark, data_dir), folder, LEGACY_YEARS)
+    return export.read_export(spark, folder, FACT_EXPORT).select(*FILE_MONTH, *KEYED_TRIP.columns)
 
 
 def export_time_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time dimension of 2019 to 2023 as one ordered CSV file per month."""
-    minutes = observed_minutes(input_trips(spark, data_dir))
-    return export.export_time(TableStore.temporary(spark), minutes, LEGACY_YEARS).drop(*FILE_MONTH)
+    folder = scratch_path(spark)
+    export.export_time(observed_minutes(input_trips(spark, data_dir)), folder, LEGACY_YEARS)
+    return export.read_export(spark, folder, TIME_EXPORT).select(*TIME_EXPORT.columns).drop(*FILE_MONTH)
 
 
-def _exported_members(store: TableStore, table: Table) -> DataFrame:
+def _exported_members(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     member_id, *names = table.columns
     # Stored names are never null, so a null from the CSV reader was an empty name.
     member_name = F.coalesce(*names, F.lit("")) if names else F.lit(None).cast("string")
-    return export.read_in_file_order(store, table).select(
-        F.lit(table.name.removesuffix("_csv")).alias("table_name"),
+    return export.read_in_file_order(spark, folder, table).select(
+        F.lit(table.name).alias("table_name"),
         "row_no",
         F.col(member_id).alias("member_id"),
         member_name.alias("member_name"),
@@ -39,9 +44,22 @@ def _exported_members(store: TableStore, table: Table) -> DataFrame:
 
 def export_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations, bikes and user types as three ordered CSV files, with each record's place in its file."""
-    store = TableStore.temporary(spark)
-    export.export_dimensions(store, input_star(spark, data_dir))
-    return union_all(_exported_members(store, table) for table in DIMENSION_EXPORTS)
+    folder = scratch_path(spark)
+    export.export_dimensions(input_star(spark, data_dir), folder)
+    return union_all(_exported_members(spark, folder, table) for table in DIMENSION_EXPORTS)
+
+
+def export_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the stored star, load the cleaned batches and export again; what each file then holds.
+
+    New user types are numbered on from the dimension's greatest id, whatever ids the trips carry.
+    """
+    store, folder = imported_store(spark, data_dir), scratch_path(spark)
+    store.publish(marks={LAST_USER_TYPE_ID: greatest_id(store.read(DIM_USER_TYPE), "dim_user_type_id")})
+    export.export_warehouse(spark, store.root.location, LEGACY_YEARS, folder)
+    load_batches(store, read_input(spark, data_dir, TYPED_TRIP))
+    export.export_warehouse(spark, store.root.location, LEGACY_YEARS, folder)
+    return export.describe_export(spark, folder)
 
 
 def export_legacy_gap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,17 @@
 """DuckDB SQL for the results of :mod:`spokehouse.queries.exports`."""
 
-from spokehouse.queries.common_sql import MINUTES, TRIP_VALUES, TRIPS
+from spokehouse.queries.common_sql import (
+    FINAL_BIKES,
+    FINAL_MINUTES,
+    FINAL_STATIONS,
+    LABELS,
+    MERGED,
+    MINUTES,
+    STORED,
+    TRIP_VALUES,
+    TRIPS,
+    TYPED_BATCHES,
+)
 
 EXPORT_FACT_MONTHLY = f"""
 WITH {TRIPS}
@@ -39,3 +50,27 @@ SELECT year(opens)::INT AS start_year, month(opens)::INT AS start_month,
     count(start_time) - exported_trips AS lost_trips
 FROM months LEFT JOIN trips ON date_trunc('month', start_time) = opens GROUP BY opens
 """
+
+EXPORT_WAREHOUSE = f"""
+WITH {TRIPS}, {STORED}, {MINUTES}, {TYPED_BATCHES}, {MERGED}, {LABELS}, {FINAL_STATIONS}, {FINAL_BIKES},
+{FINAL_MINUTES}, months AS (
+    SELECT year * 100 + month AS month_id, year || '_' || month || '.csv' AS ending
+    FROM range(2019, 2024) years(year), range(1, 13) months(month)
+), user_types AS (
+    SELECT dim_user_type_id AS id FROM dim_user_type
+    UNION ALL
+    SELECT (SELECT coalesce(max(dim_user_type_id), 0) FROM dim_user_type) + row_number() OVER ()
+    FROM (SELECT user_type FROM batches EXCEPT SELECT dim_user_type_name FROM dim_user_type)
+)
+SELECT 'fact_ridership_' || ending AS file_name, count(trip_id) AS row_count, min(start_time_id) AS first_key,
+    max(start_time_id) AS last_key, sum(trip_duration)::BIGINT AS total_duration
+FROM months LEFT JOIN merged ON month_id = start_time_id // 1000000 GROUP BY ending
+UNION ALL
+SELECT 'dim_time_' || ending, count(time_id), min(time_id), max(time_id), NULL
+FROM months LEFT JOIN final_minutes ON month_id = time_id // 1000000 GROUP BY ending
+UNION ALL
+SELECT 'dim_station.csv', count(*), first(id ORDER BY label, id), last(id ORDER BY label, id), NULL
+FROM final_stations
+UNION ALL SELECT 'dim_bike.csv', count(*), min(id), max(id), NULL FROM final_bikes
+UNION ALL SELECT 'dim_user_type.csv', count(*), min(id), max(id), NULL FROM user_types
+"""

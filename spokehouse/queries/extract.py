@@ -36,5 +36,5 @@ def csv_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bad file: each source line that cannot be loaded, with its place and the reason."""
     lines = data_lines(read_input(spark, data_dir, TRIP_CSV_LINE), CURRENT_LAYOUT, SOURCE_YEARS)
     bad = parse_lines(lines, CURRENT_LAYOUT).where(F.isnotnull("reason"))
-    placed = bad.withColumns({"block_start": F.lit(0), "load_year": F.substring_index("file_path", "/", 1)})
-    return TableStore.temporary(spark).replace(BAD_RECORD, placed).drop("block_start", "load_year")
+    placed = bad.withColumn("load_year", F.substring_index("file_path", "/", 1))
+    return TableStore.temporary(spark).replace(BAD_RECORD, placed).drop("load_year")

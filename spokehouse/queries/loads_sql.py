@@ -3,6 +3,7 @@
 from spokehouse.queries.common_sql import (
     CURRENT_RECORDS,
     FINAL_BIKES,
+    FINAL_MINUTES,
     FINAL_STATIONS,
     LABELS,
     LEGACY_RECORDS,
@@ -176,3 +177,77 @@ ELT_RESTART_AFTER_STOP = f"""
 WITH {TRIPS}, {STORED}, {repaired("staging_trip")}, {YEAR_BATCHES}, {MERGED}
 SELECT * FROM merged
 """
+
+LOAD_UNDER_CONSTRAINTS = f"""
+WITH {TRIPS}, judged AS (
+    SELECT *, CASE
+        WHEN list_count([trip_id, {TRIP_VALUES}, user_type_id]) < 8 THEN 'not_null'
+        WHEN list_bool_or(list_transform([trip_id, {TRIP_VALUES}, user_type_id],
+            lambda value, place: length(ltrim(value::VARCHAR, '-')) > [10, 8, 12, 12, 6, 6, 6, 3][place]))
+            THEN 'digits'
+        WHEN list_bool_or(list_transform([start_time_id, end_time_id],
+            lambda value: value < 100000000 OR value % 10000 >= 2400
+                OR strftime(try_strptime(lpad(value::VARCHAR, 12, '0'), '%Y%m%d%H%M'), '%Y%m%d%H%M')
+                    IS DISTINCT FROM lpad(value::VARCHAR, 12, '0')))
+            THEN 'calendar'
+        WHEN start_station_id NOT IN (SELECT dim_station_id FROM dim_station)
+            OR end_station_id NOT IN (SELECT dim_station_id FROM dim_station)
+            OR bike_id NOT IN (SELECT dim_bike_id FROM dim_bike)
+            OR user_type_id NOT IN (SELECT dim_user_type_id FROM dim_user_type) THEN 'foreign_key'
+    END AS reason
+    FROM keyed_trip
+), offered AS (
+    SELECT * EXCLUDE (reason), coalesce(reason, if(row_number() OVER (
+        PARTITION BY trip_id, reason ORDER BY [start_time_id, {TRIP_VALUES}, user_type_id] DESC
+    ) = 1, 'loaded', 'duplicate')) AS outcome
+    FROM judged
+), winners AS (SELECT * FROM offered WHERE outcome = 'loaded')
+SELECT * FROM offered WHERE outcome <> 'loaded'
+UNION ALL SELECT winners.* FROM winners LEFT JOIN trips USING (trip_id)
+UNION ALL SELECT trip_id, {TRIP_VALUES}, user_type_id, 'stored' FROM trips ANTI JOIN winners USING (trip_id)
+"""
+
+# The star as it stands before all batches (a null step) and after each.
+QUERY_CURRENT_WAREHOUSE = f"""
+WITH {TRIPS}, {STORED}, {TYPED_BATCHES}, {LABELS}, {_LABEL_STEPS},
+steps AS (SELECT NULL::INT AS step UNION SELECT batch_no FROM batches), loaded AS (
+    SELECT step, batches.* FROM steps JOIN batches ON batch_no <= step
+    QUALIFY batch_no = max(batch_no) OVER (PARTITION BY step, trip_id)
+), fact AS (
+    SELECT step, {TRIP_VALUES}, user_type FROM (FROM steps, stored) ANTI JOIN loaded USING (step, trip_id)
+    UNION ALL
+    SELECT step, {TRIP_VALUES}, user_type FROM loaded LEFT JOIN (SELECT trip_id FROM stored) USING (trip_id)
+), members AS (
+    SELECT step, kind, id, first(label ORDER BY batch_no DESC NULLS LAST) AS label
+    FROM steps JOIN (
+        SELECT kind, id, batch_no, new_label AS label FROM label_steps
+        UNION ALL SELECT kind, id, NULL, stored_label FROM stored_labels
+    ) ON batch_no IS NULL OR batch_no <= step
+    GROUP BY step, kind, id
+)
+SELECT fact.step AS batch_no, (start_time_id // 100000000)::INT AS start_year,
+    (start_time_id // 1000000 % 100)::INT AS start_month, user_type, count(*) AS trip_count,
+    sum(trip_duration)::BIGINT AS total_duration, count(DISTINCT origin.label) AS origin_names,
+    count(*) FILTER (bike.label <> 'UNKNOWN') AS known_model_trips
+FROM fact
+JOIN members origin ON origin.step IS NOT DISTINCT FROM fact.step
+    AND origin.kind = 'station' AND origin.id = start_station_id
+JOIN members destination ON destination.step IS NOT DISTINCT FROM fact.step
+    AND destination.kind = 'station' AND destination.id = end_station_id
+JOIN members bike ON bike.step IS NOT DISTINCT FROM fact.step AND bike.kind = 'bike' AND bike.id = bike_id
+WHERE user_type IS NOT NULL GROUP BY ALL
+"""
+
+# The columns of reclaim_storage that do not depend on the file layout.
+ROWS_LEFT_ON_DISK = f"""
+WITH {TRIPS}, {STORED}, {MINUTES}, {TYPED_BATCHES}, {MERGED}, {LABELS}, {FINAL_STATIONS}, {FINAL_BIKES},
+{FINAL_MINUTES}, places(table_name, partition_name) AS (
+    SELECT 'fact_trip', strftime({moment("start_time_id")}, '%Y-%m') FROM merged
+    UNION ALL SELECT 'dim_time', 'all' FROM final_minutes
+    UNION ALL SELECT 'dim_station', 'all' FROM final_stations
+    UNION ALL SELECT 'dim_bike', 'all' FROM final_bikes
+    UNION ALL SELECT 'dim_user_type', 'all'
+    FROM (SELECT user_type FROM batches UNION SELECT dim_user_type_name FROM dim_user_type)
+)
+SELECT table_name, partition_name, count(*) AS live_rows, count(*) AS disk_rows FROM places GROUP BY ALL
+"""

@@ -142,6 +142,8 @@ CHECK_STORED_STAR = f"""
 WITH {TRIPS}, {MINUTES}, {_DIGITS}, ranges(part, low, high) AS (VALUES
     ('quarter', 1, 4), ('month', 1, 12), ('day', 1, 31), ('week', 1, 53), ('weekday', 1, 7),
     ('hour', 0, 23), ('minute', 0, 59)
+), key_digits(column_name, allowed) AS (VALUES
+    ('dim_time_id', 12), ('dim_station_id', 6), ('dim_bike_id', 6), ('dim_user_type_id', 3), ('fact_trip_id', 10)
 ), cells AS (
     {_cells("fact_trip", "(SELECT * EXCLUDE (start_time, end_time) FROM trips)")}
     UNION ALL {_cells("dim_time", f"(SELECT {TIME_COLUMNS} FROM minutes)")}
@@ -153,7 +155,7 @@ SELECT table_name, column_name, 'not_null' AS rule, count(*) - count(value) AS v
 FROM cells GROUP BY 1, 2
 UNION ALL
 SELECT table_name, column_name, 'digits', count(*) FILTER (length(ltrim(value, '-')) > allowed)
-FROM cells JOIN digits USING (column_name) GROUP BY 1, 2
+FROM cells JOIN (FROM digits UNION ALL FROM key_digits) USING (column_name) GROUP BY 1, 2
 UNION ALL
 SELECT table_name, column_name, 'range',
     count(*) FILTER (TRY_CAST(value AS INT) NOT BETWEEN low AND high)

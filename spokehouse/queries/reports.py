@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.functions.clock import time_key
 from spokehouse.model.staging import STAGING_TRIP
 from spokehouse.model.star import DIM_TIME, FACT_TRIP, START_MONTH
 from spokehouse.model.summaries import MV_TIME_TRIP
 from spokehouse.operators import reports
-from spokehouse.operators.cleaning import latest_versions, screen_with_repairs
+from spokehouse.operators.cleaning import latest_starts, screen_with_repairs
 from spokehouse.operators.dimensions import observed_minutes
 from spokehouse.operators.star import Star, in_key_range, join_either_endpoint, starting_in
 from spokehouse.operators.summaries import present_hours, tally_hours
@@ -20,8 +19,7 @@ from spokehouse.sources.store import TableStore
 
 def trips_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline report, end to end: raw staging, cleaned and summarized by hour, as yearly totals."""
-    screened = screen_with_repairs(read_input(spark, data_dir, STAGING_TRIP))
-    starts = latest_versions(screened, ["start_time"]).withColumn("start_time_id", time_key("start_time"))
+    starts = latest_starts(screen_with_repairs(read_input(spark, data_dir, STAGING_TRIP)))
     hourly = TableStore.temporary(spark).replace(MV_TIME_TRIP, present_hours(tally_hours(starts)))
     return reports.trips_per_year(hourly)
 

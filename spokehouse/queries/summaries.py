@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse.model.summaries import ORIGIN_GROUP
 from spokehouse.operators.reports import in_calendar_order, user_segments
 from spokehouse.operators.stacking import union_all
 from spokehouse.operators.star import ROUTE
@@ -31,7 +32,7 @@ def mv_station_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mv_station_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per directed pair of stations."""
-    return stored_summary(spark, data_dir, refresh.STATION_ROUTE)
+    return stored_summary(spark, data_dir, refresh.STATION_ROUTE).drop(ORIGIN_GROUP)
 
 
 def mv_bike_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +75,7 @@ def refresh_time_trip_incremental(spark: SparkSession, data_dir: str) -> DataFra
 
 def refresh_station_route_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The route summary, brought up to date from the change log without reading the fact again."""
-    return _refreshed_from_log(spark, data_dir, refresh.STATION_ROUTE)
+    return _refreshed_from_log(spark, data_dir, refresh.STATION_ROUTE).drop(ORIGIN_GROUP)
 
 
 def refresh_station_trip_incremental(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# The files and folders that this process has made itself. Nothing else is ever removed.
+_made_in_this_run: set[str] = set()
+
 
 def unique_name() -> str:
     """A folder name that no other run will choose."""
@@ -35,6 +38,22 @@ class Folder:
         prefix = len(self.location) + 1
         return sorted(match.getPath().toString()[prefix:] for match in matches)
 
+    def claim(self, name: str) -> str:
+        """The location of a free name, recorded as this run's own so that it may be removed later."""
+        if self.exists(name):
+            raise FileExistsError(self / name)
+        _made_in_this_run.add(self / name)
+        return self / name
+
+    def remove_own(self, name: str) -> bool:
+        """Remove a file or folder if this run made it or a folder around it; returns whether it went."""
+        levels = name.split("/")
+        around = (self / "/".join(levels[:depth]) for depth in range(1, len(levels) + 1))
+        if ".." in levels or _made_in_this_run.isdisjoint(around):
+            return False
+        _made_in_this_run.discard(self / name)
+        return self._fs.delete(self._path(self / name), True)
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(self / name))
         try:
@@ -54,6 +73,7 @@ class Folder:
         finally:
             stream.close()
         self.move(unfinished, name)
+        _made_in_this_run.add(self / name)
 
     def move(self, name: str, new_name: str) -> None:
         """Rename a file or folder, never over an existing one."""

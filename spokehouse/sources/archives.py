@@ -1,62 +1,41 @@
 """Scan ZIP archives of trip CSV files without unpacking them to disk."""
 
-from urllib.parse import unquote
+from functools import partial
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.model.staging import CURRENT_LAYOUT, TRIP_COLUMNS
-from spokehouse.operators.records import MALFORMED, parse_lines
+from spokehouse.model.staging import CURRENT_LAYOUT, CsvLayout
+from spokehouse.operators.records import parse_lines
 from spokehouse.runtime.filesystem import Folder
 from spokehouse.runtime.scratch import materialize
 from spokehouse.sources import file_tasks
 
-ARCHIVES_PER_TASK = 16
-
 _MEMBER = "location string, member_no int, member_name string"
-_MEMBER_LINE = "location string, member_name string, line_text string"
-
-
-def _base_name(path: str) -> Column:
-    return F.substring_index(path, "/", -1)
-
-
-def _archive_locations(spark: SparkSession, folder: str, file_pattern: str) -> list[str]:
-    """Unlike a scan, Spark's listing includes empty files, which are failed downloads worth reporting."""
-    listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=file_pattern)
-    return [unquote(uri) for uri in listing.inputFiles()]
+_MEMBER_LINE = "location string, member_name string, line_no long, line_text string, error string"
 
 
 def read_archives(
-    spark: SparkSession, folder: str, file_pattern: str = "*.zip"
+    spark: SparkSession, folder: str, file_pattern: str = "*.zip", layout: CsvLayout = CURRENT_LAYOUT
 ) -> tuple[DataFrame, DataFrame]:
-    """The records of all CSV members at any depth, and the archives that cannot be read in full.
+    """The parsed lines of all CSV members at any depth, and the archives that cannot be read in full.
 
-    Members are the unit of work, so a large archive is shared among tasks. All are verified first,
-    because a damaged archive must yield no records at all. Malformed lines are left out.
+    Tasks list the archives and their members, and members are the unit of work, so a large archive
+    is shared. Each is inflated once. A damaged archive must yield no lines at all, so its lines are
+    taken out again afterwards. Lines that cannot be loaded are included, with a ``reason``.
     """
-    if not Folder(spark, folder).exists():
-        raise FileNotFoundError(f"no source folder {folder}")
-    locations = _archive_locations(spark, folder, file_pattern)
     # Each small row stands for a file to read, so the size of the rows must not decide the tasks.
-    tasks = max(spark.sparkContext.defaultParallelism, len(locations) // ARCHIVES_PER_TASK)
-    members = materialize(
-        spark.createDataFrame(pa.table({"location": pa.array(locations, pa.string())}))
+    tasks = spark.sparkContext.defaultParallelism
+    list_archives = partial(file_tasks.list_files, Folder(spark, folder).location, file_pattern)
+    read = materialize(
+        spark.range(1, numPartitions=1)
+        .mapInPandas(list_archives, "location string")
         .repartition(tasks, "location")
         .mapInPandas(file_tasks.list_members, _MEMBER)
         .repartition(tasks, "location", "member_no")
-        .mapInPandas(file_tasks.verify_members, f"{_MEMBER}, error string")
-    )
-    damaged = members.where(F.isnotnull("error")).groupBy("location").agg(F.min("error").alias("error"))
-    wanted = members.where(F.col("member_name").endswith(".csv")).join(damaged, "location", "left_anti")
-    spread = wanted.repartition(tasks, "location", "member_no")
-    lines = spread.mapInPandas(file_tasks.read_members, _MEMBER_LINE)
-
-    archive_name = _base_name("location").alias("archive_name")
-    records = (
-        parse_lines(lines, CURRENT_LAYOUT)
-        .where(~F.col("reason").eqNullSafe(MALFORMED))
-        .select(archive_name, _base_name("member_name").alias("file_name"), *TRIP_COLUMNS)
+        .mapInPandas(file_tasks.read_members, _MEMBER_LINE)
     )
-    return records, damaged.select(archive_name, "error")
+    errors = read.where(F.isnotnull("error")).groupBy("location").agg(F.min("error").alias("error"))
+    damaged, archive_name = materialize(errors), F.substring_index("location", "/", -1).alias("archive_name")
+    lines = read.join(damaged, "location", "left_anti").select(archive_name, "member_name", "line_no", "line_text")
+    return parse_lines(lines, layout), damaged.select(archive_name, "error")

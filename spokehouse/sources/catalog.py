@@ -1,17 +1,15 @@
-"""Make stored tables available to SQL users, with their descriptions and layouts.
+"""Show stored tables to SQL users, with their descriptions and layouts.
 
-The catalog entries are external tables that point at the folders current when they are registered,
-so dropping one removes no data.
+The catalog entries are external tables, so repointing or dropping one removes no data.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 from spokehouse.model.table import Table
-from spokehouse.runtime.filesystem import Folder, unique_name
-from spokehouse.sources.store import WHOLE_TABLE, Draft, TableStore
+from spokehouse.runtime.filesystem import unique_name
 
 
 def _quoted(name: str) -> str:
@@ -26,29 +24,26 @@ def qualified_name(database: str, table: Table) -> str:
     return f"{_quoted(database)}.{table.name}"
 
 
-def create_database(store: TableStore, database: str) -> None:
-    location = _literal(store.root / f"_databases/{unique_name()}")
-    store.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION {location}")
+def create_database(spark: SparkSession, database: str, location: str) -> None:
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION {_literal(location)}")
 
 
 @contextmanager
-def temporary_database(store: TableStore) -> Iterator[str]:
-    """The name of a new catalog database that lasts until the end of the block."""
+def temporary_database(spark: SparkSession) -> Iterator[str]:
+    """An unused name for a catalog database, which is dropped at the end of the block."""
     database = f"spokehouse_{unique_name()}"
-    create_database(store, database)
     try:
         yield database
     finally:
-        store.spark.sql(f"DROP DATABASE {database} CASCADE")
+        spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
 
 
-def drop_tables(spark: SparkSession, database: str, tables: Iterable[Table]) -> None:
-    """Take the tables out of the catalog. They, or the whole database, may be missing."""
-    for table in tables:
-        spark.sql(f"DROP TABLE IF EXISTS {qualified_name(database, table)}")
+def drop_table(spark: SparkSession, database: str, table: Table) -> None:
+    """Take the table out of the catalog. It, or the whole database, may be missing."""
+    spark.sql(f"DROP TABLE IF EXISTS {qualified_name(database, table)}")
 
 
-def _create_statement(name: str, table: Table, location: str) -> str:
+def create_table(spark: SparkSession, name: str, table: Table, location: str) -> None:
     columns = ", ".join(
         f"{column} {data_type.simpleString()} COMMENT {_literal(description)}"
         for column, data_type, description in table.fields
@@ -60,37 +55,27 @@ def _create_statement(name: str, table: Table, location: str) -> str:
         key = ", ".join(table.key)
         clauses.append(f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {table.buckets} BUCKETS")
     clauses.append(f"COMMENT {_literal(table.description)} LOCATION {_literal(location)}")
-    return " ".join(clauses)
-
-
-def _register_partitioned(store: TableStore, name: str, table: Table) -> None:
-    store.spark.sql(_create_statement(name, table, store.root / table.name))
-    partitions = [
-        f"PARTITION ({partition.replace('/', ', ')}) LOCATION {_literal(folder)}"
-        for partition, folder in zip(store.current(table).writes, store.folders(table))
-    ]
-    if partitions:
-        store.spark.sql(f"ALTER TABLE {name} ADD {' '.join(partitions)}")
-
-
-def _register_rewritten(store: TableStore, name: str, table: Table) -> None:
-    """Write the table through the catalog, which alone can lay out buckets."""
-    write, location = store.new_write(table)
-    Folder(store.spark, location).create()
-    store.spark.sql(_create_statement(name, table, location))
-    rows = store.read(table)
-    (rows.repartition(table.buckets, *table.key) if table.buckets else rows).write.insertInto(name)
-    store.publish(Draft(table, {WHOLE_TABLE: [write]}))
-
-
-def register_table(store: TableStore, database: str, table: Table) -> None:
-    """Point ``database.<table>`` at the table's current rows."""
-    name = qualified_name(database, table)
-    store.compact(table, max_writes=1)
-    drop_tables(store.spark, database, [table])
-    if table.partition_by:
-        _register_partitioned(store, name, table)
-    elif table.buckets or not store.folders(table):
-        _register_rewritten(store, name, table)
-    else:
-        store.spark.sql(_create_statement(name, table, store.folders(table)[0]))
+    spark.sql(" ".join(clauses))
+
+
+def repoint_table(spark: SparkSession, name: str, location: str) -> None:
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")
+    spark.catalog.refreshTable(name)
+
+
+def repoint_partitions(
+    spark: SparkSession, name: str, before: Mapping[str, str], after: Mapping[str, str]
+) -> None:
+    """Add, move and drop just the partitions whose folders differ between ``before`` and ``after``."""
+
+    def clause(partition: str) -> str:
+        return f"PARTITION ({partition.replace('/', ', ')})"
+
+    if added := [f"{clause(new)} LOCATION {_literal(after[new])}" for new in after if new not in before]:
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
+    for partition, folder in after.items():
+        if before.get(partition, folder) != folder:
+            spark.sql(f"ALTER TABLE {name} {clause(partition)} SET LOCATION {_literal(folder)}")
+    if dropped := [clause(old) for old in before if old not in after]:
+        spark.sql(f"ALTER TABLE {name} DROP {', '.join(dropped)}")
+    spark.catalog.refreshTable(name)

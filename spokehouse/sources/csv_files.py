@@ -2,22 +2,31 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokehouse.model.staging import CURRENT_LAYOUT, CsvLayout
 from spokehouse.operators.records import parse_lines
 from spokehouse.runtime.filesystem import Folder
-from spokehouse.sources import file_tasks
+from spokehouse.runtime.scratch import materialize
+from spokehouse.sources import file_tasks, landing
 
 _NUMBERED_LINE = "file_path string, block_start long, line_text string, line_no long"
 
 
+def source_folder(spark: SparkSession, source: str) -> Folder:
+    root = Folder(spark, source)
+    if not root.exists():
+        raise FileNotFoundError(f"no source folder {root.location}")
+    return root
+
+
 def read_lines(spark: SparkSession, folders: list[str], file_pattern: str) -> DataFrame:
     """The lines of the matching files, without each file's first line.
 
     Large files are read in blocks by many tasks, and ``line_no`` counts within the block that starts
-    at byte ``block_start``. ``file_path`` is the URL-encoded folder and name.
+    at byte ``block_start``. ``file_path`` is the URL-encoded folder and name. A few rows without
+    a ``line_text`` repeat each block's last number, for :func:`place_in_files`.
     """
     if not folders:
         return spark.createDataFrame([], _NUMBERED_LINE).limit(0)
@@ -27,7 +36,7 @@ def read_lines(spark: SparkSession, folders: list[str], file_pattern: str) -> Da
         F.col("_metadata.file_block_start").alias("block_start"),
         F.make_valid_utf8("value").alias("line_text"),
     ).mapInArrow(file_tasks.number_lines, _NUMBERED_LINE)
-    return numbered.where((F.col("block_start") > 0) | (F.col("line_no") > 1))
+    return numbered.where((F.col("block_start") > 0) | (F.col("line_no") > 1) | F.isnull("line_text"))
 
 
 def read_years(
@@ -35,12 +44,27 @@ def read_years(
 ) -> DataFrame:
     """The records of ``source/<year>/`` as text, with their ``load_year``. A year may be missing.
 
-    Lines that cannot be loaded are included, with a ``reason``.
+    Lines that cannot be loaded are included, with a ``reason``, as are the rows without a text.
     """
-    root = Folder(spark, source)
-    if not root.exists():
-        raise FileNotFoundError(f"no source folder {root.location}")
+    root = source_folder(spark, source)
     folders = [root / str(year) for year in years if root.exists(str(year))]
     lines = read_lines(spark, folders, layout.file_pattern)
     year = F.substring_index("file_path", "/", 1).cast("int")
     return parse_lines(lines.withColumn("load_year", year), layout)
+
+
+def place_in_files(unloadable: DataFrame, source: str) -> DataFrame:
+    """Give the lines with a ``reason`` their file's delivered path and their number in that whole file.
+
+    The lines of earlier blocks and pieces are summed from one row per block.
+    """
+    path, piece = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B"))), F.lit(0)
+    if landing.is_landed(Folder(unloadable.sparkSession, source)):
+        path, piece = landing.delivered_name(path), landing.piece_number(path)
+    block, has_text = ["file_path", "block_start"], F.isnotnull("line_text")
+    blocks = unloadable.where(~has_text).groupBy(*block).agg(F.max("line_no").alias("lines"))
+    added_header = ((piece > 0) & (F.col("block_start") == 0)).cast("int")
+    so_far = F.sum(F.col("lines") - added_header).over(Window.partitionBy(path).orderBy(piece, "block_start"))
+    offsets = blocks.select(*block, (so_far - F.col("lines")).alias("earlier"))
+    placed = unloadable.where(has_text).join(materialize(offsets), block)
+    return placed.withColumns({"file_path": path, "line_no": F.col("line_no") + F.col("earlier")})

@@ -6,12 +6,14 @@ module is shipped by value, so executors do not need this package installed.
 
 import io
 import posixpath
+import shutil
 import sys
 import uuid
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
+from fnmatch import fnmatchcase
 from itertools import groupby, islice
 from lzma import LZMAError
 from operator import itemgetter
@@ -31,6 +33,8 @@ BLANK_HEADER = b"\n"
 LINES_PER_BATCH = 10_000
 READ_BYTES = 1 << 20
 
+_NUMBERED_LINE = ["file_path", "block_start", "line_text", "line_no"]
+
 # Hadoop's names for file systems that Arrow knows under others.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -97,16 +101,47 @@ def write_line_files(root: str, frames: Iterator[pd.DataFrame]) -> Iterator[pd.D
 
 
 def write_archives(root: str, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Write each ``zip_bytes`` as a file called after its ``archive_name``."""
+    """Write each ``zip_bytes`` as a file called after its ``archive_name``, in its ``load_year`` folder."""
     for frame in frames:
-        for name, content in zip(frame["archive_name"], frame["zip_bytes"]):
-            with new_file(f"{root}/{landed_name(name)}") as stream:
+        for name, year, content in zip(frame["archive_name"], frame["load_year"], frame["zip_bytes"]):
+            with new_file(f"{root}/{year}/{landed_name(name)}") as stream:
                 stream.write(content)
-        yield pd.DataFrame({"name": frame["archive_name"]})
+        yield frame[["load_year"]].drop_duplicates()
+
+
+def _visible_files(folder: str) -> list[str]:
+    """The relative names of the files at any depth, but for those that Spark treats as hidden."""
+    files, path = _locate(folder)
+    listing = files.get_file_info(arrow_fs.FileSelector(path, allow_not_found=True, recursive=True))
+    names = (posixpath.relpath(entry.path, path) for entry in listing if entry.is_file)
+    return [name for name in names if not any(level[0] in "._" for level in name.split("/"))]
+
+
+def list_files(folder: str, pattern: str, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The ``location`` of each matching file. Unlike a scan, this includes empty ones."""
+    for _ in frames:
+        names = [name for name in _visible_files(folder) if fnmatchcase(posixpath.basename(name), pattern)]
+        yield pd.DataFrame({"location": [f"{folder}/{name}" for name in names]}, dtype=object)
+
+
+def join_parts(header: str, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Write each ``target`` as the header and the files in ``parts``, in the order of their tasks."""
+    for frame in frames:
+        for target, folder in zip(frame["target"], frame["parts"]):
+            with new_file(target) as stream:
+                stream.write(header.encode())
+                for name in sorted(_visible_files(folder), key=lambda name: (int(name.split("-")[1]), name)):
+                    with open_file(posixpath.join(folder, name)) as part:
+                        shutil.copyfileobj(part, stream, READ_BYTES)
+        yield frame[["target"]]
 
 
 def number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add ``line_no``, counting from 1 in each run of equal ``file_path`` and ``block_start``."""
+    """Add ``line_no``, counting from 1 in each run of equal ``file_path`` and ``block_start``.
+
+    The last line of a run in each batch comes a second time without its ``line_text``, so that
+    these few rows tell how many lines each block has.
+    """
     block, lines_seen = None, 0
     for batch in batches:
         paths, starts = batch["file_path"], batch["block_start"]
@@ -117,7 +152,9 @@ def number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 block, lines_seen = run_block, 0
             numbers[first:end] = lines_seen + np.arange(1, end - first + 1)
             lines_seen = numbers[end - 1]
-        yield batch.append_column("line_no", pa.array(numbers))
+        yield pa.record_batch([paths, starts, batch["line_text"], numbers], _NUMBERED_LINE)
+        last, no_texts = run_ends - 1, pa.nulls(len(run_ends), batch["line_text"].type)
+        yield pa.record_batch([paths.take(last), starts.take(last), no_texts, numbers[last]], _NUMBERED_LINE)
 
 
 class StorageFailure(Exception):
@@ -157,37 +194,33 @@ def list_members(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(members, columns=["location", "member_no", "member_name"])
 
 
-def _first_error(location: str, member_numbers: Iterable[int]) -> str | None:
-    with _archive_file(location) as file:
-        try:
-            archive = zipfile.ZipFile(file)
-            for number in member_numbers:
-                with archive.open(archive.infolist()[number]) as member:
-                    while member.read(READ_BYTES):
-                        pass
-        except _ZIP_ERRORS as damage:
-            return repr(damage)
-    return None
-
-
-def verify_members(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Read the listed members to their ends, and fill in ``error`` where that or a checksum fails."""
-    for frame in frames:
-        for location, members in frame.groupby("location"):
-            yield members.assign(error=_first_error(location, members["member_no"]))
+def _line_batches(member: IO[bytes]) -> Iterator[pd.DataFrame]:
+    lines = enumerate(io.TextIOWrapper(member, "utf-8", errors="replace", newline="\n"), start=1)
+    next(lines, None)
+    while batch := [(number, line.removesuffix("\n")) for number, line in islice(lines, LINES_PER_BATCH)]:
+        yield pd.DataFrame(batch, columns=["line_no", "line_text"])
 
 
-def _line_batches(member: IO[bytes]) -> Iterator[list[str]]:
-    lines = io.TextIOWrapper(member, "utf-8", errors="replace", newline="\n")
-    next(lines, None)
-    while batch := [line.removesuffix("\n") for line in islice(lines, LINES_PER_BATCH)]:
-        yield batch
+def _member_lines(file: _ArchiveFile, members: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    archive = zipfile.ZipFile(file)
+    for number, name in zip(members["member_no"], members["member_name"]):
+        with archive.open(archive.infolist()[number]) as member:
+            if name.endswith(".csv"):
+                yield from (lines.assign(member_name=name) for lines in _line_batches(member))
+            else:
+                while member.read(READ_BYTES):
+                    pass
 
 
 def read_members(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The lines below the header of each listed member. Undecodable bytes become U+FFFD."""
+    """The lines below the header of each listed CSV member. Undecodable bytes become U+FFFD.
+
+    Every member is read to its end; where that or a checksum fails, a row has the ``error``.
+    """
     for location, members in (group for frame in frames for group in frame.groupby("location")):
-        with _archive_file(location) as file, zipfile.ZipFile(file) as archive:
-            for number, name in zip(members["member_no"], members["member_name"]):
-                for lines in _line_batches(archive.open(archive.infolist()[number])):
-                    yield pd.DataFrame({"location": location, "member_name": name, "line_text": lines})
+        with _archive_file(location) as file:
+            try:
+                yield from (lines.assign(location=location, error=None) for lines in _member_lines(file, members))
+            except _ZIP_ERRORS as damage:
+                no_line = {"member_name": None, "line_no": 0, "line_text": None}
+                yield pd.DataFrame({"location": [location], "error": repr(damage), **no_line})

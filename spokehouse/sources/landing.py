@@ -9,23 +9,27 @@ from spokehouse.functions.arithmetic import quotient
 from spokehouse.runtime.filesystem import Folder
 from spokehouse.sources import file_tasks
 
-LINES_PER_FILE = 500_000
+# One task writes this many lines. Readers put the pieces together again, so no result depends on it.
+LINES_PER_PIECE = 500_000
+
+_LANDED = "_landed"
 
 
 def _created(spark: SparkSession, location: str) -> str:
     folder = Folder(spark, location)
-    folder.create()
+    if not is_landed(folder):
+        folder.create_text(_LANDED, "")
     return folder.location
 
 
-def land_lines(lines: DataFrame, folder: str, lines_per_file: int = LINES_PER_FILE) -> int:
+def land_lines(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> int:
     """Write a table of ``file_path``, ``line_no`` and ``line_text`` as files; returns their number.
 
     A longer file is shared among tasks: ``a.csv`` goes on in ``a+00001.csv``, under a blank header.
     """
     root = _created(lines.sparkSession, folder)
     return (
-        lines.withColumn("piece", quotient(F.col("line_no") - 1, lines_per_file))
+        lines.withColumn("piece", quotient(F.col("line_no") - 1, lines_per_piece))
         .repartition("file_path", "piece")
         .sortWithinPartitions("file_path", "piece", "line_no")
         .mapInPandas(partial(file_tasks.write_line_files, root), "name string")
@@ -33,13 +37,24 @@ def land_lines(lines: DataFrame, folder: str, lines_per_file: int = LINES_PER_FI
     )
 
 
-def land_archives(archives: DataFrame, folder: str) -> int:
-    """Write a table of ``archive_name`` and ``zip_bytes`` as files; returns their number."""
+def land_archives(archives: DataFrame, folder: str) -> list[int]:
+    """Write each ``zip_bytes`` of a table as ``<load_year>/<archive_name>``; returns the years in order."""
     root = _created(archives.sparkSession, folder)
-    contents = archives.select("archive_name", "zip_bytes")
-    return contents.mapInPandas(partial(file_tasks.write_archives, root), "name string").count()
+    contents = archives.select("archive_name", "load_year", "zip_bytes")
+    years = contents.mapInPandas(partial(file_tasks.write_archives, root), "load_year int").distinct()
+    return sorted(year for (year,) in years.collect())
+
+
+def is_landed(folder: Folder) -> bool:
+    """Whether the files in the folder have the escaped names that landing gives them."""
+    return folder.exists(_LANDED)
+
+
+def delivered_name(landed_name: Column | str) -> Column:
+    """The name or path that a landed file had in its table."""
+    return F.url_decode(F.regexp_replace(landed_name, r"\+\d*", ""))
 
 
-def delivered_name(landed_name: Column) -> Column:
-    """The name that a landed archive had in its table."""
-    return F.url_decode(F.replace(landed_name, F.lit("+")))
+def piece_number(landed_name: Column | str) -> Column:
+    """Which piece of its delivered file a landed file is, from 0."""
+    return F.zeroifnull(F.regexp_extract(landed_name, r"\+(\d+)", 1).try_cast("long"))

@@ -7,12 +7,13 @@ So every write goes to a new folder, and a small JSON index says which folders a
     <root>/_index/000000000042.json
 
 Publishing adds the next index file. Until then a write is invisible, so a job that stops can simply
-be run again. Nothing is ever deleted here; :meth:`TableStore.superseded` lists what may be expired.
-One job may write to a store at a time.
+be run again, and tables that belong together change together. Replaced files stay readable until
+:meth:`TableStore.reclaim` frees them. One job may write to a store at a time.
 """
 
 import json
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,12 +22,16 @@ from pyspark.sql import functions as F
 from spokehouse.model.table import Table
 from spokehouse.runtime.filesystem import Folder, unique_name
 from spokehouse.runtime.scratch import scratch_path
+from spokehouse.sources import catalog
 
 # A table that is not partitioned has one partition, of this name.
 WHOLE_TABLE = ""
 
 MAX_WRITES_PER_PARTITION = 16
 
+# A run keeps this many of its index files, for readers that are just opening the store.
+KEPT_INDEX_FILES = 4
+
 # The subfolders of a write that sets some rows aside.
 _KEPT, _ASIDE = "/kept=true", "/kept=false"
 
@@ -52,26 +57,34 @@ def partitions_of(table: Table, rows: DataFrame) -> list[str]:
 
 
 def lay_out(table: Table, rows: DataFrame) -> DataFrame:
-    """Gather the rows by partition and sort them; a large partition is shared by many tasks."""
+    """Gather the rows by partition or bucket and sort them; a large partition is shared by many tasks."""
     if table.partition_by:
         rows = rows.hint("rebalance", *table.partition_by)
+    if table.buckets:
+        rows = rows.repartition(table.buckets, *table.key)
     if table.sort_by:
         rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
     return rows
 
 
+def _index_name(version: int) -> str:
+    return f"_index/{version:012d}.json"
+
+
 class TableStore:
     """The tables under one folder, as last published.
 
     ``marks`` are numbers published together with the tables, such as the last batch applied to one.
+    Once a store is attached to a catalog ``database``, each publication also repoints its tables there.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.root = Folder(spark, location)
-        self._index = {"version": 0, "tables": {}, "marks": {}}
+        self._index = {"version": 0, "tables": {}, "marks": {}, "database": None}
+        self._shown: dict[str, dict[str, str]] = {}
         if index_files := self.root.glob("_index/*.json"):
-            self._index = json.loads(self.root.read_text(index_files[-1]))
+            self._index |= json.loads(self.root.read_text(index_files[-1]))
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "TableStore":
@@ -86,6 +99,10 @@ class TableStore:
     def marks(self) -> Mapping[str, int]:
         return self._index["marks"]
 
+    @property
+    def database(self) -> str | None:
+        return self._index["database"]
+
     def has(self, table: Table) -> bool:
         return table.name in self._index["tables"]
 
@@ -121,10 +138,10 @@ class TableStore:
         }
         return self.read(Draft(draft.table, added))
 
-    def new_write(self, table: Table) -> tuple[str, str]:
+    def _new_write(self, table: Table) -> tuple[str, str]:
         """The name and the location of an unused folder for the table."""
         write = f"write=v{self._index['version'] + 1}-{unique_name()}"
-        return write, self.root / f"{table.name}/{write}"
+        return write, self.root.claim(f"{table.name}/{write}")
 
     def write(
         self,
@@ -139,9 +156,11 @@ class TableStore:
         appended to any other. ``laid_out`` rows are written in the tasks and order they come in.
         """
         rows = table.conform(rows)
-        write, location = self.new_write(table)
+        write, location = self._new_write(table)
         writer = (rows if laid_out else lay_out(table, rows)).write.options(**table.file_options)
         writer.save(location, table.file_format, partitionBy=list(table.partition_by))
+        if table.buckets:
+            self._name_buckets(f"{table.name}/{write}")
 
         writes = {}
         if supersedes is not None:
@@ -151,20 +170,50 @@ class TableStore:
             writes[partition] = [*writes.get(partition, ()), write]
         return Draft(table, writes)
 
-    def write_where(self, table: Table, rows: DataFrame, keep: Column) -> tuple[Draft, DataFrame]:
-        """In one pass, write the rows to keep as an unpartitioned table and set the others aside."""
-        write, location = self.new_write(table)
+    @contextmanager
+    def write_where(self, table: Table, rows: DataFrame, keep: Column) -> Iterator[tuple[Draft, DataFrame]]:
+        """In one pass, draft the rows to keep as an unpartitioned table, and lend the others to the block."""
+        write, location = self._new_write(table)
         rows.withColumn("kept", keep).write.partitionBy("kept").parquet(location)
-        any_kept = self.root.exists(f"{table.name}/{write}{_KEPT}")
-        draft = Draft(table, {WHOLE_TABLE: [write + _KEPT]} if any_kept else {})
-        if not self.root.exists(f"{table.name}/{write}{_ASIDE}"):
-            return draft, rows.limit(0)
-        return draft, self.spark.read.schema(rows.schema).parquet(location + _ASIDE)
+        folder = f"{table.name}/{write}"
+        draft = Draft(table, {WHOLE_TABLE: [write + _KEPT]} if self.root.exists(folder + _KEPT) else {})
+        any_aside = self.root.exists(folder + _ASIDE)
+        yield draft, self.spark.read.schema(rows.schema).parquet(location + _ASIDE) if any_aside else rows.limit(0)
+        self.root.remove_own(folder + _ASIDE if draft.writes else folder)
 
     def publish(self, *drafts: Draft, marks: Mapping[str, int] | None = None) -> None:
         """Make the drafts and marks current, all at once."""
+        if self.database:
+            # The catalog knows one folder per partition.
+            drafts = [self._gathered(draft, max_writes=1) for draft in drafts]
         tables = {draft.table.name: draft.writes for draft in drafts}
-        self._add_index({**self._index["tables"], **tables}, {**self.marks, **(marks or {})})
+        self._add_index(tables={**self._index["tables"], **tables}, marks={**self.marks, **(marks or {})})
+        if self.database:
+            self.show(self.database, [draft.table for draft in drafts])
+
+    def attach(self, database: str, tables: Iterable[Table]) -> None:
+        """Show the tables in a catalog database, and from now on every table that is published."""
+        self._add_index(database=database)
+        self.publish(*(self.current(table) for table in tables if self.has(table)))
+
+    def show(self, database: str, tables: Iterable[Table]) -> None:
+        """Point the catalog at the current folders, of which each partition must have one."""
+        catalog.create_database(self.spark, database, self.root / f"_databases/{unique_name()}")
+        for table in tables:
+            name = catalog.qualified_name(database, table)
+            folders = dict(zip(self.current(table).writes, self.folders(table), strict=True))
+            location = Folder(self.spark, folders.get(WHOLE_TABLE, self.root / "_empty"))
+            location.create()
+            # Another process may have changed the table, so an entry that this store did not make is renewed.
+            if name not in self._shown or not self.spark.catalog.tableExists(name):
+                catalog.drop_table(self.spark, database, table)
+                catalog.create_table(self.spark, name, table, location.location)
+                self._shown[name] = {}
+            if table.partition_by:
+                catalog.repoint_partitions(self.spark, name, self._shown.pop(name), folders)
+            else:
+                catalog.repoint_table(self.spark, name, location.location)
+            self._shown[name] = folders
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Publish ``rows`` as the whole table and read it back."""
@@ -175,27 +224,78 @@ class TableStore:
         """Publish the tables as empty."""
         self.publish(*(Draft(table, {}) for table in tables))
 
+    def discard(self, *tables: Table) -> None:
+        """Publish the tables as empty, and remove those of their files that this run wrote."""
+        drafts = [self.current(table) for table in tables]
+        self.clear(*tables)
+        for draft in drafts:
+            for write in {write for writes in draft.writes.values() for write in writes}:
+                self.root.remove_own(f"{draft.table.name}/{write.removesuffix(_KEPT)}")
+
     def compact(self, table: Table, max_writes: int = MAX_WRITES_PER_PARTITION) -> None:
         """Rewrite as one sorted folder each partition that appends have spread over too many."""
-        scattered = [name for name, writes in self.current(table).writes.items() if len(writes) > max_writes]
-        if scattered:
-            rows = self.read(table, scattered)
-            self.publish(self.write(table, rows if table.partition_by else rows.hint("rebalance"), scattered))
+        if (gathered := self._gathered(self.current(table), max_writes)) != self.current(table):
+            self.publish(gathered)
 
-    def forget(self, tables: Iterable[Table], marks: Collection[str] = ()) -> None:
+    def forget(self, tables: Collection[Table], marks: Collection[str] = ()) -> None:
         """Publish the store without these tables and marks, whether or not it has them."""
         names = {table.name for table in tables}
+        for table in tables if self.database else ():
+            catalog.drop_table(self.spark, self.database, table)
         self._add_index(
-            {name: writes for name, writes in self._index["tables"].items() if name not in names},
-            {name: value for name, value in self.marks.items() if name not in marks},
+            tables={name: writes for name, writes in self._index["tables"].items() if name not in names},
+            marks={name: value for name, value in self.marks.items() if name not in marks},
         )
 
+    def on_disk(self, table: Table) -> Draft:
+        """A draft of every write found in the table's folder, current or not."""
+        writes = {}
+        for name in self.root.glob(f"{table.name}/write=*"):
+            write = name.removeprefix(f"{table.name}/") + (_KEPT if self.root.exists(name + _KEPT) else "")
+            for partition in self._partitions_written(table, write):
+                writes.setdefault(partition, []).append(write)
+        return Draft(table, writes)
+
     def superseded(self, table: Table) -> list[str]:
         """The table's folders that are not current. That includes any that a running job is writing."""
-        current = self.folders(table)
-        pattern = "/".join([table.name, "write=*", *(f"{name}=*" for name in table.partition_by)])
-        in_use = {*current, *(folder.removesuffix(_KEPT) for folder in current)}
-        return [self.root / name for name in self.root.glob(pattern) if self.root / name not in in_use]
+        return [self.root / name for name in self._unused(table, table.partition_by)]
+
+    def reclaim(self, tables: Iterable[Table]) -> list[str]:
+        """Remove the superseded folders and index files that this run wrote, and return those folders.
+
+        Call it while no job is writing; DataFrames of earlier states can no longer be read. What
+        an earlier run wrote is never removed here, and stays in :meth:`superseded`.
+        """
+        removed = []
+        for table in tables:
+            for levels in dict.fromkeys([(), table.partition_by]):
+                removed += [self.root / name for name in self._unused(table, levels) if self.root.remove_own(name)]
+        for name in self.root.glob("_index/*.json")[:-1]:
+            self.root.remove_own(name)
+        return removed
+
+    def _unused(self, table: Table, levels: Iterable[str]) -> list[str]:
+        """The writes, or their subfolders down to ``levels``, without a row of the last published table."""
+        pattern = "/".join([table.name, "write=*", *(f"{name}=*" for name in levels)])
+        if not (found := self.root.glob(pattern)):
+            return []
+        current = (folder.removeprefix(self.root / "").split("/") for folder in self.reopen().folders(table))
+        in_use = {"/".join(folder[: pattern.count("/") + 1]) for folder in current}
+        return [name for name in found if name not in in_use]
+
+    def _gathered(self, draft: Draft, max_writes: int) -> Draft:
+        table, scattered = draft.table, [name for name, writes in draft.writes.items() if len(writes) > max_writes]
+        if not scattered:
+            return draft
+        rows = self.read(draft, scattered)
+        rewritten = self.write(table, rows if table.partition_by else rows.hint("rebalance"))
+        return Draft(table, {**draft.writes, **rewritten.writes})
+
+    def _name_buckets(self, write: str) -> None:
+        """Task N wrote bucket N, since both use one hash. Spark looks for that number in the file's name."""
+        for name in self.root.glob(f"{write}/part-*"):
+            stem, _, endings = name.rpartition("/")[2].partition(".")
+            self.root.move(name, f"{write}/{stem}_{stem.split('-')[1]}.{endings}")
 
     def _partitions_written(self, table: Table, write: str) -> list[str]:
         if not table.partition_by:
@@ -204,8 +304,12 @@ class TableStore:
         pattern = "/".join(f"{name}=*" for name in table.partition_by)
         return [name.removeprefix(prefix) for name in self.root.glob(prefix + pattern)]
 
-    def _add_index(self, tables: Mapping, marks: Mapping) -> None:
+    def _add_index(self, **changes) -> None:
         """Raises FileExistsError if another writer has published since this store was opened."""
-        index = {"version": self._index["version"] + 1, "tables": tables, "marks": marks}
-        self.root.create_text(f"_index/{index['version']:012d}.json", json.dumps(index))
+        version = self._index["version"] + 1
+        if (latest := max(self.root.glob("_index/*.json"), default="")) >= _index_name(version):
+            raise FileExistsError(self.root / latest)
+        index = {**self._index, **changes, "version": version}
+        self.root.create_text(_index_name(version), json.dumps(index))
         self._index = index
+        self.root.remove_own(_index_name(version - KEPT_INDEX_FILES))

@@ -5,7 +5,7 @@ import shutil
 import pytest
 
 from spokehouse import cli
-from tests.support import local_path, raw_row, write_csv
+from tests.support import raw_row, write_csv
 
 
 @pytest.fixture
@@ -17,7 +17,8 @@ def run(spark, tmp_path, monkeypatch, capsys):
         output = capsys.readouterr()
         return output.err if status else output.out.replace(" ", "")
 
-    return command
+    yield command
+    spark.catalog.setCurrentDatabase("default")
 
 
 def test_a_warehouse_is_loaded_reported_on_and_exported(run, tmp_path):
@@ -28,17 +29,24 @@ def test_a_warehouse_is_loaded_reported_on_and_exported(run, tmp_path):
     assert "|2021|1|" in run("report", "trips_per_year")
     assert "|10|1|600|" in run("report", "hourly_analysis")
     assert "|7000|Alpha|" in run("show", "dim_station")
-    folders = run("export", tmp_path / "export", 2021).split()
-    assert [len(list(local_path(folder).glob("*.csv"))) for folder in folders] == [1] * 5
+    assert "|05/01/202110:00|05/01/202110:10|Alpha|Beta|" in run("month", 2021, 5)
+    assert "|202105011000|" in run("trips", 202105011000, 202105011001)
+    assert "|202105011000|" not in run("trips", 202101010000, 202105011000)
+    assert "|fact_trip|2021-05|1|1|" in run("usage")
+    run("export", tmp_path / "export", 2021)
+    assert len(list((tmp_path / "export").iterdir())) == 2 * 12 + 3
+    run("register", "from_command_line")
+    assert "|600|" in run("sql", "SELECT sum(fact_trip_duration) FROM fact_trip")
     assert "table_dictionary/write=" in run("superseded")
 
 
 def test_a_year_is_loaded_from_archives_and_a_failed_download_is_named(run, tmp_path):
     write_csv(tmp_path / "content" / "nested" / "trips.csv", ",".join(raw_row()[:-1]))
-    shutil.make_archive(str(tmp_path / "downloads" / "whole"), "zip", tmp_path / "content")
-    (tmp_path / "downloads" / "failed.zip").touch()
-    output = run("load-archives", tmp_path / "downloads", 2021)
+    shutil.make_archive(str(tmp_path / "downloads" / "2021" / "whole"), "zip", tmp_path / "content")
+    (tmp_path / "downloads" / "2021" / "failed.zip").touch()
+    output = run("load-archives", tmp_path / "downloads", 2021, 2022, "--reclaim")
     assert "|2021|fact_trip|1|0|" in output and "|failed.zip|" in output
+    assert run("superseded") == ""
 
 
 def test_mistakes_are_refused_with_a_message(run, tmp_path):

@@ -27,6 +27,12 @@ from spokehouse.queries import (
         (loads.warehouse_setup, 11),
         (loads.storage_usage, 0),
         (loads.elt_restart_after_stop, 0),
+        (loads.load_archives_to_star, 0),
+        (loads.load_under_constraints, 0),
+        (loads.query_current_warehouse, 0),
+        (loads.reclaim_storage, 0),
+        (exports.export_fact_monthly, 0),
+        (exports.export_warehouse, 123),
         (quality.check_nulls_and_ranges, 24),
         (quality.check_foreign_keys, 6),
         (reports.trips_per_year, 0),

@@ -9,80 +9,88 @@ from spokehouse.model.exports import FACT_EXPORT, STATION_EXPORT, TIME_EXPORT
 from spokehouse.operators.dimensions import observed_minutes
 from spokehouse.plans import export
 from spokehouse.sources.inputs import KEYED_TRIP, input_star
-from tests.support import fact_row, local_path, rows_of, trip_frame
+from tests.support import fact_row, rows_of, trip_frame
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
 EDGES = ["2020-02-01 00:00", "2020-02-01 00:01", "2020-02-28 23:59", "2020-02-29 00:00", "2020-03-08 02:30"]
 
 
-def files_of(store, table):
-    """For each partition, the records of each of its files, header included."""
+@pytest.fixture
+def target(tmp_path):
+    return tmp_path / "for others"
+
+
+def files_in(folder):
+    """The records of everything in the folder, headers included."""
 
     def records(path):
         with path.open(newline="", encoding="utf-8") as file:
             return list(csv.reader(file))
 
-    return {
-        partition: [records(path) for path in sorted(local_path(folder).glob("*.csv"))]
-        for partition, folder in zip(store.current(table).writes, store.folders(table))
-    }
+    return {str(path.relative_to(folder)): records(path) for path in sorted(folder.rglob("*"))}
 
 
 def trips_at(spark, starts):
     return trip_frame(spark, [fact_row(number, start, seconds=0) for number, start in enumerate(starts)])
 
 
-def test_each_month_is_one_ordered_file_and_a_new_export_replaces_the_old(spark, store):
-    export.export_fact(store, trips_at(spark, ["2019-07-01 12:00"]), [2019, 2020])
-    export.export_fact(store, trips_at(spark, [*reversed(EDGES), "2021-01-01 00:00"]), [2019, 2020])
-    months = files_of(store, FACT_EXPORT)
-    assert list(months) == ["file_year=2020/file_month=2", "file_year=2020/file_month=3"]
-    ((header, *february),) = months["file_year=2020/file_month=2"]
-    assert header == KEYED_TRIP.columns
-    assert [line[2] for line in february] == ["202002010000", "202002010001", "202002282359", "202002290000"]
+def test_each_month_is_one_ordered_file_and_no_line_of_the_old_export_remains(spark, target):
+    export.export_fact(trips_at(spark, ["2019-07-01 12:00", "2020-02-02 12:00"]), str(target), [2019, 2020])
+    (target / "notes.txt").write_text("someone else's")
+    export.export_fact(trips_at(spark, [*reversed(EDGES), "2021-01-01 00:00"]), str(target), [2019, 2020])
+    files = files_in(target)
+    assert files.pop("notes.txt") == [["someone else's"]]
+    assert all(lines[0] == KEYED_TRIP.columns for lines in files.values())
+    assert {name: [line[2] for line in lines[1:]] for name, lines in files.items()} == {
+        "fact_ridership_2019_7.csv": [],
+        "fact_ridership_2020_2.csv": ["202002010000", "202002010001", "202002282359", "202002290000"],
+        "fact_ridership_2020_3.csv": ["202003080230"],
+    }
+    assert rows_of(export.describe_export(spark, str(target))) == [
+        ("fact_ridership_2019_7.csv", 0, None, None, None),
+        ("fact_ridership_2020_2.csv", 4, 202002010000, 202002290000, 0),
+        ("fact_ridership_2020_3.csv", 1, 202003080230, 202003080230, 0),
+    ]
 
 
-def test_all_sixty_months_of_a_delivery_are_single_ordered_files(spark, store, medium_dir):
+def test_all_sixty_months_of_a_delivery_are_single_ordered_files(spark, target, medium_dir):
     trips, years = input_star(spark, medium_dir).trips.repartition(5), range(2019, 2024)
-    export.export_fact(store, trips, years)
-    export.export_time(store, observed_minutes(trips), years)
+    export.export_fact(trips, str(target), years)
+    export.export_time(observed_minutes(trips), str(target), years)
     for table in (FACT_EXPORT, TIME_EXPORT):
-        months = files_of(store, table)
+        months = [lines for name, lines in files_in(target).items() if name.startswith(table.name)]
         assert len(months) == 60
-        for ((header, *lines),) in months.values():
+        for header, *lines in months:
             keys = [line[header.index(table.sort_by[0])] for line in lines]
             assert keys == sorted(keys) and keys[0][:6] == keys[-1][:6]
 
 
-def test_the_legacy_bounds_lose_the_first_minute_and_the_last_day(spark, store):
-    exported = export.export_fact(store, trips_at(spark, EDGES[:4]), [2020], legacy_bounds=True)
+def test_the_legacy_bounds_lose_the_first_minute_and_the_last_day(spark, target):
+    export.export_fact(trips_at(spark, EDGES[:4]), str(target), [2020], legacy_bounds=True)
+    exported = export.read_export(spark, str(target), FACT_EXPORT)
     assert rows_of(exported, "start_time_id") == [(202002010001,), (202002282359,)]
 
 
-def test_only_an_oversized_month_is_split_and_its_parts_stay_in_order(spark, store):
+def test_a_month_that_many_tasks_format_is_still_one_ordered_file(spark, target):
     rng = random.Random(5)
     july = [f"2020-07-{rng.randint(1, 31):02d} 08:00" for _ in range(300)]
-    export.export_fact(store, trips_at(spark, EDGES + july), [2020], rows_per_file=50)
-    february, march, parts = files_of(store, FACT_EXPORT).values()
-    starts = [line[2] for part in parts for line in part[1:]]
-    assert (len(february), len(march), len(starts)) == (1, 1, 300)
-    assert len(parts) >= 6 and starts == sorted(starts)
+    export.export_fact(trips_at(spark, EDGES + july), str(target), [2020])
+    february, march, (_, *lines) = files_in(target).values()
+    starts = [int(line[2]) for line in lines]
+    assert (len(february), len(march), len(starts)) == (5, 2, 300) and starts == sorted(starts)
 
 
-def test_minutes_are_written_as_the_wall_clock_shows_them(spark, store):
-    export.export_time(store, observed_minutes(trips_at(spark, EDGES)), [2020])
-    ((_, line),) = files_of(store, TIME_EXPORT)["file_year=2020/file_month=3"]
+def test_minutes_are_written_as_the_wall_clock_shows_them(spark, target):
+    export.export_time(observed_minutes(trips_at(spark, EDGES)), str(target), [2020])
+    _, line = files_in(target)["dim_time_2020_3.csv"]
     assert line == ["202003080230", "2020-03-08 02:30:00", "2020", "3", "8", "2", "30", "1", "1"]
 
 
-@pytest.mark.parametrize("rows_per_file", [100, 4])
-def test_any_csv_reader_gets_the_station_names_back_in_order(spark, store, odd_dir, rows_per_file):
+def test_any_csv_reader_gets_the_station_names_back_in_order(spark, target, odd_dir):
     star = input_star(spark, odd_dir)
-    export.export_dimensions(store, star, rows_per_file)
+    export.export_dimensions(star, str(target))
     expected = rows_of(star.stations, "dim_station_name", "dim_station_id")
-    (parts,) = files_of(store, STATION_EXPORT).values()
-    assert (len(parts) == 1) == (rows_per_file >= len(expected))
-    assert [(name, int(number)) for part in parts for number, name in part[1:]] == expected
-    read_back = rows_of(export.read_in_file_order(store, STATION_EXPORT), "row_no", "station_id")
+    assert [(name, int(number)) for number, name in files_in(target)["dim_station.csv"][1:]] == expected
+    read_back = rows_of(export.read_in_file_order(spark, str(target), STATION_EXPORT), "row_no", "station_id")
     assert read_back == [(row_no, number) for row_no, (_, number) in enumerate(expected, start=1)]

@@ -60,6 +60,15 @@ def test_a_long_file_lands_in_pieces_and_no_path_leaves_the_folder(spark, store,
     assert sorted(int(trip_id) for (trip_id,) in in_order(staged, "trip_id")) == list(range(2, 26))
 
 
+def test_a_bad_line_of_a_split_file_has_its_delivered_path_and_true_number(spark, store, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "150"})
+    path, bad_numbers = "2021/Ridership é+1%41.csv", [2, 100, 101, 177, 250]
+    lines = [(path, n, 'stray"' if n in bad_numbers else "" if n % 7 == 0 else f"{n},60") for n in range(1, 251)]
+    assert land_lines(frame(spark, TRIP_CSV_LINE, lines), str(tmp_path / "source"), 100) == 3
+    extract_years(store, str(tmp_path / "source"), [2021])
+    assert rows_of(store.read(BAD_RECORD), "file_path", "line_no") == [(path, number) for number in bad_numbers]
+
+
 @pytest.mark.filterwarnings("ignore:Duplicate name")
 def test_archives_are_flattened_whatever_they_are_called(spark, tmp_path):
     content = zipped(

@@ -4,7 +4,7 @@ import shutil
 
 import pytest
 
-from spokehouse.model.staging import REJECTED_TRIP, STAGING_TRIP, STAGING_TYPED
+from spokehouse.model.staging import BAD_ARCHIVED_RECORD, BAD_RECORD, REJECTED_TRIP, STAGING_TRIP, STAGING_TYPED
 from spokehouse.model.star import (
     DIM_BIKE,
     DIM_STATION,
@@ -12,6 +12,9 @@ from spokehouse.model.star import (
     DIM_USER_TYPE,
     FACT_CHANGE,
     FACT_TRIP,
+    LAST_FACT_ID,
+    LAST_USER_TYPE_ID,
+    QUARANTINED_TRIP,
     STAR_TABLES,
     STATION_CHANGE,
     TABLE_DICTIONARY,
@@ -21,11 +24,14 @@ from spokehouse.operators.constraints import ConstraintViolation, enforce
 from spokehouse.operators.star import Star
 from spokehouse.plans import refresh
 from spokehouse.plans.audit import load_history
-from spokehouse.plans.elt import backfill, run_elt
+from spokehouse.plans.elt import backfill, load_archives, run_elt
+from spokehouse.plans.keyed_load import load_keyed, load_with_quarantine
 from spokehouse.plans.load import load_batch
+from spokehouse.plans.upsert import in_ranges_of
 from spokehouse.plans.verify import check_star, verify_loads
+from spokehouse.sources.inputs import KEYED_TRIP
 from spokehouse.sources.store import TableStore
-from tests.support import local_path, rows_of, typed_frame, typed_row, write_csv
+from tests.support import frame, local_path, rows_of, typed_frame, typed_row, write_csv
 
 FIRST_DELIVERY = """\
 1,600,7000,01/01/2019 00:00,Alpha,7001,01/01/2019 00:10,"Beta, West",10,Annual Member
@@ -181,4 +187,66 @@ def test_the_strict_backfill_overwrites_clears_staging_and_can_be_repeated(spark
     assert contents(again, STAR_TABLES) == contents(first, STAR_TABLES)
     assert (2, "fact_trip", 0, 2, 2023) in audited_counts(again)
     assert not again.folders(STAGING_TRIP) and not again.folders(STAGING_TYPED)
+    assert not list(local_path(again.root.location).glob("staging_*/*"))
     assert again.read(TABLE_DICTIONARY).where("updated_at IS NULL").isEmpty()
+
+
+@pytest.mark.parametrize(
+    "row, marks, broken",
+    [
+        (typed_row(10**10, end_station_id=10**6), {}, "end_station_id digits 1; trip_id digits 1"),
+        (typed_row(1), {LAST_USER_TYPE_ID: 999}, "dim_user_type_id digits 1"),
+        (typed_row(1), {LAST_FACT_ID: 10**10 - 1}, "fact_trip_id digits 1"),
+    ],
+)
+def test_an_id_with_too_many_digits_stops_the_load(spark, store, row, marks, broken):
+    store.publish(marks=marks)
+    with pytest.raises(ConstraintViolation, match=broken):
+        load_batch(store, typed_frame(spark, [row]), 1)
+    assert not any(map(store.reopen().has, (*STAR_TABLES, FACT_CHANGE)))
+
+
+def test_the_check_reports_an_overlong_dimension_id(spark, store):
+    store.replace(DIM_STATION, frame(spark, DIM_STATION, [(999_999, "Alpha"), (10**6, "Beta")]))
+    assert rows_of(check_star(store).where("violations > 0")) == [("dim_station", "dim_station_id", "digits", 1)]
+
+
+def test_one_old_correction_does_not_widen_the_search_to_all_stored_ids(spark):
+    incoming = spark.range(99_000, 100_000).union(spark.range(7, 8))
+    assert spark.range(100_000).where(in_ranges_of(incoming)).count() == 1001
+
+
+def test_a_keyed_batch_is_refused_whole_and_then_loaded_without_its_bad_rows(spark, after_first, tmp_path):
+    def keyed(trip_id, seconds=-5, start=202002290230, bike=10):
+        return (trip_id, seconds, start, 202003010000, 7000, 7001, bike, 1)
+
+    rows = [keyed(1), keyed(1), keyed(1, 9, 201901010000), keyed(1, None), keyed(20)]
+    rows += [keyed(21, start=202102290000, bike=99), keyed(22, bike=10**6), keyed(23, bike=99)]
+    store, batch = copy_of(after_first, tmp_path), frame(spark, KEYED_TRIP, rows)
+    with pytest.raises(ConstraintViolation, match="digits 1.*foreign_key 3.*calendar 1.*not_null 1.*unique 3"):
+        load_keyed(store, batch, 1)
+    assert contents(store.reopen()) == contents(after_first)
+
+    load_with_quarantine(store, batch, 1)
+    assert rows_of(store.read(QUARANTINED_TRIP), "trip_id", "trip_duration", "reason") == [
+        (1, None, "not_null"),
+        (1, -5, "duplicate"),
+        (1, 9, "duplicate"),
+        (21, -5, "calendar"),
+        (22, -5, "digits"),
+        (23, -5, "foreign_key"),
+    ]
+    assert rows_of(Star(store.read).trips.where("trip_duration < 0"), "fact_trip_id", "trip_id") == [(1, 1), (6, 20)]
+    enforce(check_star(store))
+
+
+def test_zipped_and_plain_deliveries_give_the_same_star_and_bad_lines(spark, tmp_path):
+    good = FIRST_DELIVERY.splitlines()
+    write_csv(tmp_path / "plain" / "2023" / "Ridership.csv", *good[1:], good[0].replace("Alpha", "é" * 51), 'stray"')
+    shutil.make_archive(str(tmp_path / "zipped" / "2023" / "year"), "zip", tmp_path / "plain")
+    plain = run_elt(spark, str(tmp_path / "plain"), [2023], str(tmp_path / "first"))
+    zipped = load_archives(spark, str(tmp_path / "zipped"), [2023], str(tmp_path / "second"))
+    assert contents(zipped, (*STAR_TABLES, REJECTED_TRIP)) == contents(plain, (*STAR_TABLES, REJECTED_TRIP))
+    bad_lines = rows_of(plain.read(BAD_RECORD))
+    assert [(row[1], row[3]) for row in bad_lines] == [(9, "too_wide"), (10, "malformed")]
+    assert rows_of(zipped.read(BAD_ARCHIVED_RECORD)) == [("year.zip", *row) for row in bad_lines]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spokehouse.analytics.durations import duration_outliers
 from spokehouse.model.staging import STAGING_TRIP
 from spokehouse.model.star import DIM_STATION, FACT_TRIP
-from spokehouse.operators.cleaning import clean, latest_versions, screen_with_repairs
+from spokehouse.operators.cleaning import clean, latest_starts, screen_with_repairs
 from spokehouse.operators.constraints import describe_repeats
 from spokehouse.operators.star import fact_rows, join_either_endpoint
 from spokehouse.operators.summaries import station_route
@@ -84,10 +84,12 @@ def test_whole_rows_are_compared_for_repeated_keys_only(spark, odd_dir):
     assert plan.rindex("HashAggregate") < plan.index("BroadcastHashJoin")
 
 
-def test_the_yearly_report_reads_no_names(spark, odd_dir, configure):
+def test_the_yearly_report_reads_no_names_and_sorts_no_trips(spark, odd_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     screened = screen_with_repairs(read_input(spark, odd_dir, STAGING_TRIP))
-    (columns_read,) = re.findall("ReadSchema: (.*)", executed_plan(latest_versions(screened, ["start_time"])))
+    plan = executed_plan(latest_starts(screened))
+    (columns_read,) = re.findall("ReadSchema: (.*)", plan)
+    assert "Sort" not in plan
     assert not re.search("name|end_time|user_type|model", columns_read)
 
 

@@ -1,6 +1,9 @@
 """Applying delivered batches of changes to a summary."""
 
+import pytest
+
 from spokehouse.model.star import DIM_STATION, FACT_TRIP
+from spokehouse.model.summaries import ORIGIN_GROUP
 from spokehouse.operators.star import Star
 from spokehouse.plans.refresh import STATION_ROUTE, TIME_TRIP, apply_batch, start_tally
 from tests.support import fact_row, frame, rows_of
@@ -28,4 +31,24 @@ def test_a_route_appears_with_all_its_trips_once_its_station_is_known(spark, sto
     assert store.read(STATION_ROUTE.table).isEmpty()
     renamed = star_of(spark, {DIM_STATION: [(1, "Avenue"), (2, "Beta")]})
     apply_batch(store, STATION_ROUTE, frame(spark, CHANGE, [(1, 202101010000, 1, 2)]), 1, renamed)
-    assert rows_of(store.read(STATION_ROUTE.table)) == [(1, "Avenue", 2, "Beta", 2)]
+    assert rows_of(store.read(STATION_ROUTE.table).drop(ORIGIN_GROUP)) == [(1, "Avenue", 2, "Beta", 2)]
+
+
+@pytest.mark.parametrize("summary, untouched", [(TIME_TRIP, "dim_year=2019"), (STATION_ROUTE, "origin_group=2")])
+def test_a_batch_leaves_the_files_of_other_years_and_origins_alone(spark, store, summary, untouched):
+    trips = [fact_row(1), fact_row(2, "2019-05-01 10:00", route=(2, 1))]
+    star = star_of(spark, {FACT_TRIP: trips, DIM_STATION: [(1, "Alpha"), (2, "Beta")]})
+    start_tally(store, summary, star)
+    before = store.reopen()
+    apply_batch(store, summary, frame(spark, CHANGE, [(1, 202105011000, 1, 2)]), 1, star)
+    for table in (summary.table, summary.tally.table):
+        assert set(store.folders(table)) & set(before.folders(table)) == set(before.folders(table, [untouched]))
+    assert rows_of(store.read(summary.table), "trip_count") == [(1,), (2,)]
+
+
+def test_a_rename_reaches_routes_that_the_batch_does_not_touch(spark, store):
+    tables = {FACT_TRIP: [fact_row(1, route=(2, 1))], DIM_STATION: [(1, "Alpha"), (2, "Beta")]}
+    start_tally(store, STATION_ROUTE, star_of(spark, tables))
+    renamed = star_of(spark, {DIM_STATION: [(1, "Avenue"), (2, "Beta")]})
+    apply_batch(store, STATION_ROUTE, frame(spark, CHANGE, []), 1, renamed)
+    assert rows_of(store.read(STATION_ROUTE.table), "start_station_name", "end_station_name") == [("Beta", "Avenue")]

@@ -1,17 +1,26 @@
 """Publishing, scratch space and the SQL catalog."""
 
+import shutil
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from spokehouse.model.star import DIM_BIKE, DIM_STATION, FACT_TRIP, TABLE_DICTIONARY
+from spokehouse.model.star import DIM_BIKE, DIM_STATION, FACT_TRIP, STAR_TABLES, TABLE_DICTIONARY
 from spokehouse.operators.star import fact_rows
-from spokehouse.plans.setup import CORE_TABLES, create_warehouse, drop_warehouse, register_warehouse
+from spokehouse.plans.load import load_batch
+from spokehouse.plans.setup import (
+    CORE_TABLES,
+    create_warehouse,
+    drop_warehouse,
+    reclaim_storage,
+    register_warehouse,
+)
 from spokehouse.runtime.scratch import checkpoint_root, materialize, scratch_scope
 from spokehouse.sources.inputs import input_star
-from tests.support import fact_row, frame, local_path, rows_of, trip_frame
+from spokehouse.sources.store import KEPT_INDEX_FILES, TableStore
+from tests.support import executed_plan, fact_row, frame, local_path, rows_of, trip_frame, typed_frame, typed_row
 
 JANUARY, FEBRUARY = "start_year=2021/start_month=1", "start_year=2021/start_month=2"
 
@@ -62,7 +71,9 @@ def test_only_partitions_with_too_many_appends_are_compacted(spark, store):
 
 def test_a_second_writer_cannot_publish_over_the_first(store):
     rival = store.reopen()
-    store.publish(marks={"writer": 1})
+    for _ in range(KEPT_INDEX_FILES + 2):
+        store.publish(marks={"writer": 1})
+    assert len(store.root.glob("_index/*.json")) == KEPT_INDEX_FILES
     with pytest.raises(FileExistsError):
         rival.publish(marks={"writer": 2})
     assert store.reopen().marks == {"writer": 1}
@@ -82,7 +93,7 @@ def test_a_cluster_must_name_its_checkpoint_folder():
 
 
 def test_the_catalog_shows_descriptions_and_layouts_and_survives_a_second_setup(spark, store, odd_dir):
-    drop_warehouse(store, "never_created")
+    drop_warehouse(store)
     create_warehouse(store, database="trips")
     assert {table.name for table in spark.catalog.listTables("trips")} >= {t.name for t in CORE_TABLES}
     assert spark.table("trips.fact_trip").isEmpty()
@@ -101,8 +112,9 @@ def test_the_catalog_shows_descriptions_and_layouts_and_survives_a_second_setup(
     assert [column.name for column in columns if column.isPartition] == ["start_year", "start_month"]
     assert [column.name for column in columns if column.isBucket] == ["dim_station_id"]
 
-    drop_warehouse(store, "trips")
+    drop_warehouse(store)
     assert not spark.catalog.tableExists("trips.fact_trip") and not store.reopen().has(FACT_TRIP)
+    assert not list(local_path(store.root.location).rglob("*.parquet"))
 
 
 def test_a_setup_that_cannot_read_its_star_leaves_the_old_warehouse(spark, store, tmp_path):
@@ -119,3 +131,35 @@ def test_registering_gathers_a_month_that_was_appended_to(spark, store):
     assert len(store.folders(FACT_TRIP, [JANUARY])) == 1
     registered = spark.table("appended.fact_trip")
     assert rows_of(registered, "fact_trip_id", "start_month") == [(1, 1), (2, 2), (3, 1)]
+
+
+def test_sql_sees_every_load_at_once_and_stations_stay_in_buckets(spark, store):
+    create_warehouse(store, database="live")
+    first = [typed_row(number, f"2021-0{1 + number % 2}-01 00:00", end_station_id=number) for number in range(12)]
+    second = [typed_row(number, "2021-03-01 00:00", start_station_name="Avenue") for number in (0, *range(1, 12, 2))]
+    for writer, rows in ((store, first), (store, second), (None, first)):
+        load_batch(writer or store.reopen(), typed_frame(spark, rows), 1)
+        for table in STAR_TABLES:
+            assert rows_of(spark.table(f"live.{table.name}")) == rows_of(store.reopen().read(table)) != []
+    stations = spark.table("live.dim_station")
+    assert "Exchange" not in executed_plan(stations.groupBy("dim_station_id").count())
+    buckets = stations.selectExpr("pmod(hash(dim_station_id), 4) AS bucket", "_metadata.file_name").collect()
+    assert all(f"_{bucket:05d}." in file_name for bucket, file_name in buckets)
+
+
+def test_reclaiming_frees_only_what_this_run_wrote_and_no_table_uses(spark, store, tmp_path):
+    stale = store.reopen()
+    store.replace(FACT_TRIP, facts(spark, (1, 1), (2, 2)))
+    replaced = store.folders(FACT_TRIP, [FEBRUARY])
+    store.publish(store.write(FACT_TRIP, facts(spark, (3, 2)), supersedes=[FEBRUARY]))
+    abandoned = store.folders(store.write(DIM_BIKE, frame(spark, DIM_BIKE, [(1, "ICONIC")])))
+    foreign = local_path(store.root / "fact_trip/write=foreign/notes.txt")
+    foreign.parent.mkdir()
+    foreign.touch()
+    from_earlier_run = TableStore(spark, str(shutil.copytree(local_path(store.root.location), tmp_path / "copy")))
+
+    assert reclaim_storage(stale) == abandoned + replaced
+    assert not any(local_path(folder).exists() for folder in abandoned + replaced) and foreign.exists()
+    assert reclaim_storage(store) == [] and len(store.root.glob("_index/*.json")) == 1
+    assert rows_of(store.reopen().read(FACT_TRIP), "fact_trip_id") == [(1,), (3,)]
+    assert reclaim_storage(from_earlier_run) == [] and len(from_earlier_run.superseded(FACT_TRIP)) == 1
