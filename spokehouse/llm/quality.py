@@ -136,7 +136,8 @@ def combine_evidence(evidence: DataFrame, levels: list[str], threshold: float =
     count, total, squares = stored.agg(F.count("*"), F.sum(own), F.sum(own * own)).first()
     prior = corpus_prior = F.lit(total / count if count else 0.5)
     parent = F.lit("corpus")
-    parents = stored.sparkSession.range(1).select(parent, F.lit(count or 1), F.lit(total or 0.0)).toDF("site", "n", "total")
+    corpus = {"site": parent, "n": F.lit(count or 1), "total": F.lit(total or 0.0)}
+    parents = stored.sparkSession.range(1).withColumns(corpus)
     for depth, level in enumerate(levels, 1):
         site = F.struct(*levels[:depth])
         sums = stored.groupBy(site.alias("site"), parent.alias("parent"))

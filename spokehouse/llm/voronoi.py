@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.llm.tasks import Columns, each_group, even_slices, from_columns, map_groups, offsets_of, ranges
+from spokehouse.llm.tasks import Columns, each_group, even_slices, from_columns, map_groups, offsets_of
 from spokehouse.runtime.scratch import materialize
 
 PIVOTS = 256

@@ -20,7 +20,8 @@ def compared(spark, pairs):
 def test_roots_are_equal_exactly_for_equal_texts(spark):
     close = ["a\nb", "a\nb\n", "a\n\nb", "b\na", "a\r\nb", "\na\nb", "ab", "\n", "\n\n", "a\n\r\nb", "a\n\rb"]
     docs = documents(spark, [*odd_rows(), *enumerate(close)])
-    pairs = {(text or "", root) for text, root in in_order(docs.select("text", merkle_tree("text")["root"].alias("root")))}
+    roots = in_order(docs.withColumn("root", merkle_tree("text")["root"]), "text", "root")
+    pairs = {(text or "", root) for text, root in roots}
     assert len(pairs) == len(dict(pairs)) == len({root for _, root in pairs}) == 19
     assert docs.limit(0).select(merkle_tree("text")).isEmpty()
 
