@@ -1,18 +1,23 @@
 """Fingerprint a text as a Merkle tree: paragraphs under sections under one root.
 
-A paragraph is a line with the line ends that follow it, so the leaves spell the whole text and two
-roots are equal exactly if the texts are. A section ends at a blank line, or after a paragraph whose
+A paragraph is a line with the line ends that follow it. Its sentences are the leaves, so that an
+edit can be placed even in a text of one long line. The leaves spell the whole text, and two roots
+are equal exactly if the texts are. A section ends at a blank line, or after a paragraph whose
 digest says so; an inserted paragraph therefore changes its own section and shifts no other. Two
-trees are compared from the top, opening only the branches that differ, and without the texts.
+trees are compared from the top, following only the branches that differ, and without the texts.
 
 These are column functions: they keep every row and shuffle nothing. A null text has the tree of
 the empty text, and a null tree counts as that tree.
 """
 
+import math
 import re
+import struct
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import starmap
 
 from pyspark.sql import Column
 
@@ -20,66 +25,71 @@ from spokehouse.llm.tasks import decoded, from_columns, from_texts
 
 MEAN_SECTION_PARAGRAPHS = 8
 
-TREE_TYPE = (
-    "struct<root: string, "
-    "sections: array<struct<digest: binary, paragraphs: array<binary>, lengths: array<int>>>>"
-)
+# Each level holds its nodes in text order, packed as ``_NODE``: digest, start and exclusive end.
+TREE_TYPE = "struct<root: string, length: bigint, sections: binary, paragraphs: binary, sentences: binary>"
+_LEVELS = ("sections", "paragraphs", "sentences")
+_NODE = struct.Struct("<16sII")
+
+_Node = tuple[bytes, int, int]
 
 _PARAGRAPH = re.compile(r"[^\n]*\n(?P<blank>[\r\n]*\n)?|[^\n]+")
+_SENTENCE = re.compile(r"[^.!?]+[.!?]*\s*|[.!?]+\s*")
 
-# Each level is hashed behind its own tag, so that no text can pose as a list of digests.
-_LEAF, _SECTION, _ROOT = b"\0", b"\1", b"\2"
 
+def _digest(level: bytes, content: bytes) -> bytes:
+    """Each level is hashed behind its own letter, so that no text can pose as a list of digests."""
+    return sha256(level + content).digest()[:16]
 
-def _sections(text: str) -> Iterator[dict]:
-    digests, lengths = [], []
-    for paragraph in _PARAGRAPH.finditer(text):
-        digests.append(sha256(_LEAF + paragraph[0].encode()).digest())
-        lengths.append(paragraph.end() - paragraph.start())
-        if paragraph["blank"] or paragraph.end() == len(text) or digests[-1][0] % MEAN_SECTION_PARAGRAPHS == 0:
-            digest = sha256(_SECTION + b"".join(digests)).digest()
-            yield {"digest": digest, "paragraphs": digests, "lengths": lengths}
-            digests, lengths = [], []
+
+def _parent(level: bytes, children: list[_Node]) -> _Node:
+    return _digest(level, b"".join([digest for digest, _, _ in children])), children[0][1], children[-1][2]
 
 
 def _tree(text: str) -> dict:
-    sections = list(_sections(text))
-    root = sha256(_ROOT + b"".join(section["digest"] for section in sections))
-    return {"root": root.hexdigest(), "sections": sections}
+    sections, paragraphs, sentences, opened = [], [], [], 0
+    for paragraph in _PARAGRAPH.finditer(text):
+        found = _SENTENCE.finditer(text, *paragraph.span())
+        leaves = [(_digest(b"l", sentence[0].encode()), *sentence.span()) for sentence in found]
+        sentences += leaves
+        paragraphs.append(node := _parent(b"p", leaves))
+        if paragraph["blank"] or paragraph.end() == len(text) or node[0][0] % MEAN_SECTION_PARAGRAPHS == 0:
+            sections.append(_parent(b"s", paragraphs[opened:]))
+            opened = len(paragraphs)
+    root = _digest(b"r", b"".join(digest for digest, _, _ in sections))
+    packed = (b"".join(starmap(_NODE.pack, nodes)) for nodes in (sections, paragraphs, sentences))
+    return {"root": root.hex(), "length": len(text), **dict(zip(_LEVELS, packed))}
 
 
-def _take(available: Counter, digest: bytes) -> bool:
-    available[digest] -= 1
-    return available[digest] >= 0
+def _children(parents: list[_Node], level: bytes) -> list[_Node]:
+    nodes = list(_NODE.iter_unpack(level)) if parents else []
+    starts = [start for _, start, _ in nodes]
+    return [node for _, start, end in parents for node in nodes[bisect_left(starts, start) : bisect_left(starts, end)]]
 
 
-def _leaves_of_differing_sections(tree: dict, other: dict) -> Iterator[tuple[bytes, int, int]]:
-    """The digest, start and end of each paragraph in the sections that ``other`` has no match for."""
-    available, start = Counter(section["digest"] for section in other["sections"]), 0
-    for section in tree["sections"]:
-        if _take(available, section["digest"]):
-            start += sum(section["lengths"])
-            continue
-        for digest, length in zip(section["paragraphs"], section["lengths"]):
-            yield digest, start, start + length
-            start += length
+def _unmatched(nodes: list[_Node], others: list[_Node]) -> Iterator[_Node]:
+    available = Counter([digest for digest, _, _ in others])
+    for node in nodes:
+        if available.get(node[0]):
+            available[node[0]] -= 1
+        else:
+            yield node
 
 
 def _changed(tree: dict, other: dict) -> list[tuple[int, int]]:
-    if tree["root"] == other["root"]:
-        return []
-    available = Counter(digest for digest, _, _ in _leaves_of_differing_sections(other, tree))
+    own = others = [] if tree["root"] == other["root"] else [(b"", 0, math.inf)]
+    for level in _LEVELS:
+        own, others = _children(own, tree[level]), _children(others, other[level])
+        own, others = list(_unmatched(own, others)), list(_unmatched(others, own))
     spans = []
-    for digest, start, end in _leaves_of_differing_sections(tree, other):
-        if not _take(available, digest):
-            spans.append((spans.pop()[0] if spans and spans[-1][1] == start else start, end))
+    for _, start, end in own:
+        spans.append((spans.pop()[0] if spans and spans[-1][1] == start else start, end))
     return spans
 
 
 def _likeness(tree: dict, other: dict) -> float:
-    own, others = (sum(sum(section["lengths"]) for section in each["sections"]) for each in (tree, other))
-    shared = own - sum(end - start for start, end in _changed(tree, other))
-    return 2 * shared / (own + others) if own + others else 1.0
+    shared = tree["length"] - sum(end - start for start, end in _changed(tree, other))
+    total = tree["length"] + other["length"]
+    return 2 * shared / total if total else 1.0
 
 
 def _compared(compare, result_type: str, tree: Column | str, other: Column | str) -> Column:
@@ -90,18 +100,18 @@ def _compared(compare, result_type: str, tree: Column | str, other: Column | str
 
 
 def merkle_tree(text: Column | str) -> Column:
-    """The text's tree, of ``TREE_TYPE``. Its ``root`` is the fingerprint, as 64 hexadecimal digits."""
+    """The text's tree, of ``TREE_TYPE``. Its ``root`` is the fingerprint, as 32 hexadecimal digits."""
     return from_texts(lambda texts: [_tree(each) for each in decoded(texts)], TREE_TYPE, text)
 
 
 def changed_spans(tree: Column | str, other: Column | str) -> Column:
-    """The runs of paragraphs of ``tree`` that ``other`` lacks, in code points with exclusive ends.
+    """The runs of sentences of ``tree`` that ``other`` lacks, in code points with exclusive ends.
 
-    A moved paragraph is no change. Of repeated paragraphs, the earliest are matched first.
+    Moved text is no change. Of repeated parts, the earliest are matched first.
     """
     return _compared(_changed, "array<struct<start: bigint, end: bigint>>", tree, other)
 
 
 def likeness(tree: Column | str, other: Column | str) -> Column:
-    """The share of both texts that lies in paragraphs they have in common; 1 for two empty texts."""
+    """The share of both texts that lies under nodes they have in common; 1 for two empty texts."""
     return _compared(_likeness, "double", tree, other)

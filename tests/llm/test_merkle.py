@@ -44,3 +44,7 @@ def test_likeness_by_hand(spark):
 def test_a_null_tree_is_that_of_the_empty_text(spark):
     tree = merkle_tree(F.lit(""))
     assert spark.range(1).select(likeness(F.lit(None).cast(TREE_TYPE), tree)).first()[0] == 1
+
+
+def test_an_edit_is_located_within_a_single_line(spark):
+    assert compared(spark, [("One. Two?! ...Six", "One. Ten?! ...Six")]) == [(["Two?! "], pytest.approx(11 / 17))]
