@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences: filter, deduplicate, redact, mix and pack.
 
 Each stage takes ``(spark, docs, sf_dir)``, where the folder holds the delivered tables, and all but
-the last return the columns of ``docs``. This file belongs to :mod:`spokehouse.llm`.
+the last return the columns of ``docs``, extra ones included. Null texts count as empty: they are
+near duplicates of each other, and the mix takes none. A repeated row is kept once, a null source is
+a source of its own, and an empty table stays empty. This file belongs to :mod:`spokehouse.llm`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +35,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a sequence."""
-    return corpus.packed_pieces(docs)
+    """Place every piece of every row in a sequence. Sequence ids follow the order of the stored rows."""
+    stored_order = F.struct(F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id())
+    return corpus.packed_pieces(docs.withColumn("stored_order", stored_order), ["stored_order"])
 
 
 STAGES = [

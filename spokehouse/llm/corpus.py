@@ -1,5 +1,7 @@
 """The delivered corpus tables, and the settings that the ready-made queries and the pipeline share."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,8 +35,8 @@ def curriculum_plan(docs: DataFrame) -> DataFrame:
     return plan_mix(docs, cyclic_schedules(docs, CURRICULUM), budget=1.5, max_epochs=2)
 
 
-def packed_pieces(docs: DataFrame) -> DataFrame:
+def packed_pieces(docs: DataFrame, order: Sequence[str] = ()) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
     capacity = Capacity(tokens=2048)
-    pieces = cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER), capacity.tokens, end_id=0)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+    pieces = cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER), capacity.tokens, end_id=0, carry=["doc_id", *order])
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity, order).drop(*order)

@@ -4,11 +4,11 @@ A sequence has three capacities: tokens, pieces of documents, and attention cost
 squared lengths of its pieces. Pieces are placed longest first, each into the open sequence that
 holds it under all three and has the least weighted norm of room left afterwards.
 
-Pieces are dealt at random into pools that are packed alone. Every pool sees the whole spread of
-lengths and leaves about one sequence unfilled, so the loss is the same at every size.
+Pieces are dealt, at random or in training order, into pools of one size that are packed alone. A
+pool sees the whole spread of lengths and leaves about one sequence unfilled, at any corpus size.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spokehouse.llm.groups import with_part_count
+from spokehouse.functions.arithmetic import quotient
 from spokehouse.llm.tasks import Columns, cut_bytes, each_group, map_batches, map_groups, ranges, text_slices, utf8
 from spokehouse.llm.tokens import ENCODE_BYTES, encoder
+from spokehouse.operators.ordered import with_row_number
 from spokehouse.runtime.scratch import materialize
 
 POOL_PIECES = 4096
@@ -27,6 +28,8 @@ POOL_PIECES = 4096
 # A sequence id is its pool's number followed by this many bits for its number in the pool.
 _SEQUENCE_BITS = 24
 
+_PIECE = "piece int, start long, length long, ids binary"
+
 
 @dataclass(frozen=True)
 class Capacity:
@@ -38,12 +41,14 @@ class Capacity:
     weights: tuple[float, float, float] = (1.0, 0.002, 0.002)
 
 
-def cut_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = 2048, end_id: int = 0) -> DataFrame:
+def cut_pieces(
+    docs: DataFrame, tokenizer_path: str, max_tokens: int = 2048, end_id: int = 0, carry: Sequence[str] = ("doc_id",)
+) -> DataFrame:
     """Tokenize each document, close it with ``end_id``, and cut it after every ``max_tokens`` ids.
 
-    Returns ``doc_id``, ``piece`` from 0, ``start`` in the document, ``length``, and ``ids`` as
-    little-endian 32-bit numbers. A null or empty text is one piece that holds only ``end_id``.
-    Each repeated row or null id gives its own pieces.
+    Returns the columns to ``carry``, ``piece`` from 0, ``start`` in the document, ``length``, and
+    ``ids`` as little-endian 32-bit numbers. A null or empty text is one piece that holds only
+    ``end_id``. Each repeated row or null id gives its own pieces.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -53,10 +58,11 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = 2048, end
             owner, piece = np.repeat(np.arange(len(counts)), counts), ranges(np.zeros_like(counts), counts)
             bounds = np.append(offsets[owner] + piece * max_tokens, len(ids))
             content = cut_bytes(ids.astype("<u4", copy=False), bounds)
-            yield part["doc_id"].take(owner), piece, piece * max_tokens, np.diff(bounds), content
+            carried = part.drop_columns("text").take(owner).columns
+            yield *carried, piece, piece * max_tokens, np.diff(bounds), content
 
-    texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
-    return map_batches(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
+    schema = StructType([*docs.select(*carry).schema, *StructType.fromDDL(_PIECE)])
+    return map_batches(docs.select(*carry, utf8("text").alias("text")), cut, schema)
 
 
 def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.ndarray]:
@@ -76,31 +82,30 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
     return sequences, offsets
 
 
-def pack(pieces: DataFrame, capacity: Capacity = Capacity(), pool_pieces: int = POOL_PIECES) -> DataFrame:
+def pack(
+    pieces: DataFrame, capacity: Capacity = Capacity(), order: Sequence[str] = (), pool_pieces: int = POOL_PIECES
+) -> DataFrame:
     """Add to every row its ``sequence_id`` and the ``offset`` of its ``length`` tokens there.
 
-    Other columns are carried along; any with one of those two names are replaced. A null length
-    counts as 0, and a piece that exceeds a capacity by itself gets a sequence of its own. Equal
-    lengths are ordered by a hash of the row, and repeated rows are each placed.
+    If columns are named as ``order``, pools are stretches of that order and sequence ids follow it.
+    Other columns are carried along; any with one of the two new names are replaced. A null length
+    counts as 0, and a piece that exceeds a capacity by itself gets a sequence of its own. Ties are
+    ordered by a hash of the row, and repeated rows are each placed.
     """
-    pieces = pieces.drop("sequence_id", "offset")
+    keys = [*(F.col(name).alias(f"key_{number}") for number, name in enumerate(order)), F.xxhash64("*")]
     stored = materialize(
-        pieces.select(
+        pieces.drop("sequence_id", "offset").select(
             F.struct("*").alias("row"),
             F.zeroifnull("length").cast("long").alias("length"),
-            F.xxhash64("*").alias("lot"),
-            F.monotonically_increasing_id().alias("place"),
+            F.struct(*keys, F.monotonically_increasing_id()).alias("lot"),
         )
     )
-    pools = max(-(-stored.count() // pool_pieces), 1)
-    # Copies of one row draw the same lot, so those that would crowd a pool draw again.
-    counted = with_part_count(stored, ["lot"], pool_pieces, "parts")
-    draw = F.when(F.col("parts") > 1, F.xxhash64("place")).otherwise(F.col("lot"))
-    pooled = counted.select(F.pmod(draw, F.lit(pools)).alias("pool"), "lot", "length", "row")
+    numbered = with_row_number(stored, ["lot"], "turn", after=-1)
+    pooled = numbered.select(quotient("turn", pool_pieces).alias("pool"), "turn", "length", "row")
 
     def place(groups: pa.RecordBatch) -> Iterator[Columns]:
         for pool in each_group(groups, "pool"):
-            pool = pool.take(np.lexsort([pool["lot"].to_numpy(), -pool["length"].to_numpy()]))
+            pool = pool.take(np.lexsort([pool["turn"].to_numpy(), -pool["length"].to_numpy()]))
             sequences, offsets = best_fit(pool["length"].to_numpy(), capacity)
             yield pool["row"], (pool["pool"].to_numpy() << _SEQUENCE_BITS) + sequences, offsets
 

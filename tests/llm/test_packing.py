@@ -60,7 +60,13 @@ def test_all_capacities_hold_across_pools_when_a_third_of_the_rows_are_one(spark
     assert rows_of(packed, "doc_id", "length") == sorted(rows)
     for lengths in gapless_sequences(packed):
         assert sum(lengths) <= 100 and len(lengths) <= 5 and sum(length**2 for length in lengths) <= 4000
-    assert max(Counter(number >> 24 for (number,) in in_order(packed, "sequence_id")).values()) < 300
+    assert max(Counter(number >> 24 for (number,) in in_order(packed, "sequence_id")).values()) == 200
+
+
+def test_sequence_ids_follow_a_given_order_from_pool_to_pool(spark, many_partitions):
+    pieces = frame(spark, "due long, length long", [(number, 1 + number % 9) for number in range(300)])
+    packed = pack(pieces.repartition(3), Capacity(tokens=20), order=["due"], pool_pieces=100)
+    assert [due // 100 for _, due in rows_of(packed, "sequence_id", "due")] == [0] * 100 + [1] * 100 + [2] * 100
 
 
 def test_odd_rows_come_back_whole_from_the_sequences(spark):
