@@ -33,6 +33,8 @@ def _sliced(rows: DataFrame, order: Order) -> DataFrame:
 
 def _total_of_earlier_slices(sliced: DataFrame, total: Column) -> Column:
     """For each row, the aggregate ``total`` summed over all slices before its own."""
+    if len(sliced.inputFiles()) == 1:
+        return F.lit(0).cast("long")
     totals = dict(sliced.groupBy(_SLICE).agg(F.zeroifnull(total)).collect())
     sums = accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=0)
     return F.expr(f"array({', '.join(f'{value}L' for value in sums)})[{_SLICE}]")

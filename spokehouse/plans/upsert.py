@@ -66,7 +66,7 @@ def in_ranges_of(ids: DataFrame) -> Column:
     correction adds a narrow one of its own.
     """
     (column,) = ids.columns
-    greatest = ids.agg(F.max(column)).first()[0] or 0
+    (greatest,) = ids.dropna().orderBy(F.desc(column)).first() or (0,)
     age = F.floor(F.log2(F.lit(float(greatest)) - F.col(column) + 1))
     bounds = ids.groupBy(age).agg(F.min(column), F.max(column)).collect()
     return reduce(or_, (F.col(column).between(low, high) for _, low, high in bounds), F.lit(False))
