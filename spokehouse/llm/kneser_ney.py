@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.llm.tasks import Columns, decoded, map_batches, offsets_of, text_slices, utf8
+from spokehouse.llm.tasks import Columns, decoded, map_batches, offsets_of, text_parts, utf8
 from spokehouse.runtime.scratch import materialize
 
 DISCOUNT = 0.75
@@ -146,7 +146,7 @@ def _expression_counts(sample: DataFrame, expressions: Callable, telling: Column
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for part in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
+        for part in text_parts(batches):
             words, offsets = _word_keys(part["text"])
             owners = np.repeat(np.arange(part.num_rows), np.diff(offsets))
             for keys, before in expressions(words):

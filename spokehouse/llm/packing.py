@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokehouse.functions.arithmetic import quotient
-from spokehouse.llm.tasks import Columns, cut_bytes, each_group, map_batches, map_groups, ranges, text_slices, utf8
+from spokehouse.llm.tasks import Columns, cut_bytes, each_group, map_batches, map_groups, ranges, text_parts, utf8
 from spokehouse.llm.tokens import ENCODE_BYTES, encoder
 from spokehouse.operators.ordered import with_row_number
 from spokehouse.runtime.scratch import materialize
@@ -52,7 +52,7 @@ def cut_pieces(
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for part in (batch[rows] for batch in batches for rows in text_slices(batch["text"], ENCODE_BYTES)):
+        for part in text_parts(batches, ENCODE_BYTES):
             ids, offsets = encoder(tokenizer_path).encode(part["text"], end_id)
             counts = -(-np.diff(offsets) // max_tokens)
             owner, piece = np.repeat(np.arange(len(counts)), counts), ranges(np.zeros_like(counts), counts)

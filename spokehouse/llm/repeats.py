@@ -8,31 +8,30 @@ one window, and only where suffixes can agree that far. So it is built in shards
    before the shuffle, so a passage costs the same however often it is copied.
 3. Equal phrase suffixes end in the same trigger, so shard by it. In each shard, sort the
    dictionary's suffixes and the parse's, combine both orders and compare neighbours. A trigger
-   with too many different surroundings for one task is split by the windows themselves.
+   with too many different surroundings for one task is sharded by more of the bytes around it.
 4. Every window that was not found to be alone is a repeat, and its bytes go.
 """
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.llm.groups import identity, with_part_count
 from spokehouse.llm.phrases import Parsing
-from spokehouse.llm.tasks import Columns, flat_bytes, map_batches, map_groups, text_slices, utf8
+from spokehouse.llm.tasks import Columns, flat_bytes, map_batches, map_groups, text_parts, utf8
+from spokehouse.operators.stacking import union_all
 from spokehouse.runtime.scratch import materialize, releasing_shuffles
 
 MIN_LENGTH = 200
 SHARD_CONTEXTS = 1024
 
 _DOCUMENT = "doc_id long, content long"
-
-
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
+_CONTEXT = ("shard", "lead", "context")
 
 
 def _documents(part: pa.RecordBatch, rows: np.ndarray) -> list[pa.Array]:
@@ -45,7 +44,7 @@ def _merged(occurrences: DataFrame, *keys: str) -> DataFrame:
     return occurrences.groupBy(*keys).agg(F.sum("copies").alias("copies"), *place)
 
 
-def _per_document(rows: DataFrame, value, name: str) -> DataFrame:
+def _per_document(rows: DataFrame, value: Column | str, name: str) -> DataFrame:
     return rows.groupBy(F.struct("doc_id", "content").alias("identity")).agg(F.collect_list(value).alias(name))
 
 
@@ -53,7 +52,7 @@ def _lone_triggers(texts: DataFrame, parsing: Parsing) -> DataFrame:
     """Per document, where its triggers that occur nowhere else start. Hash collisions only omit some."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for part in _parts(batches):
+        for part in text_parts(batches):
             data, offsets = flat_bytes(part["text"])
             places, owners, keys = parsing.triggers(data, offsets)
             keys, first, copies = np.unique(keys, return_index=True, return_counts=True)
@@ -81,20 +80,49 @@ def _open_contexts(part: pa.RecordBatch, parsing: Parsing) -> Columns:
         copies[context] += 1
         examples[context] = row
     rows = np.fromiter(examples.values(), np.int64)
-    starts = first[rows] - offsets[owners[rows]]
-    return keys[rows], list(copies), list(copies.values()), *_documents(part, owners[rows]), starts
+    leads, starts = places[rows] - first[rows], first[rows] - offsets[owners[rows]]
+    return keys[rows], leads, list(copies), list(copies.values()), *_documents(part, owners[rows]), starts
 
 
 def _distinct_contexts(marked: DataFrame, parsing: Parsing) -> DataFrame:
+    """Each ``context`` with the ``lead`` of bytes before its trigger, which names its ``shard``."""
     contexts = map_batches(
         marked.select("identity.*", "text", "lone"),
-        lambda batches: (_open_contexts(part, parsing) for part in _parts(batches)),
-        f"trigger long, context binary, copies long, {_DOCUMENT}, start int",
+        lambda batches: (_open_contexts(part, parsing) for part in text_parts(batches)),
+        f"shard long, lead int, context binary, copies long, {_DOCUMENT}, start int",
     )
-    return _merged(contexts, "trigger", "context")
-
-
-def _unmatched_runs(contexts: DataFrame, parsing: Parsing, shard_contexts: int) -> DataFrame:
+    return materialize(_merged(contexts, *_CONTEXT))
+
+
+def _narrowed(contexts: DataFrame, parsing: Parsing, width: int) -> DataFrame:
+    """Cut contexts into bands of ``width`` leads, and shard them by the bytes that a band's windows share."""
+    lead, window = F.col("lead"), parsing.window
+    last_lead = lead - (F.length("context") - window)
+    bands = contexts.withColumn("low", F.explode(F.sequence(last_lead - last_lead % width, lead, F.lit(width))))
+    low, high = F.col("low"), F.least(F.col("low") + (width - 1), F.lit(parsing.max_lead))
+    first, last = F.least(high, lead), F.greatest(low, last_lead)
+    narrow = {
+        "shard": F.xxhash64(low, F.substring("context", lead - low + 1, window - (high - low))),
+        "context": F.substring("context", lead - first + 1, window + (first - last)),
+        "start": F.col("start") + (lead - first),
+        "lead": first,
+    }
+    return materialize(_merged(bands.withColumns(narrow), *_CONTEXT))
+
+
+def _bounded_shards(contexts: DataFrame, parsing: Parsing, limit: int) -> DataFrame:
+    """Split shards of over ``limit`` contexts, at worst down to single windows, whose copies all merge."""
+    bounded = []
+    for width in (math.isqrt(parsing.max_lead) + 1, 1):
+        sized = with_part_count(contexts, ["shard"], limit, "parts")
+        bounded.append(sized.where(F.col("parts") == 1).drop("parts"))
+        contexts = _narrowed(sized.where(F.col("parts") > 1), parsing, width)
+        if contexts.isEmpty():
+            break
+    return union_all([*bounded, contexts])
+
+
+def _unmatched_runs(contexts: DataFrame, parsing: Parsing) -> DataFrame:
     """Per document, the runs ``start`` to ``end`` of places whose window the contexts hold only once."""
 
     def compare(shards: pa.RecordBatch) -> Iterator[Columns]:
@@ -103,17 +131,8 @@ def _unmatched_runs(contexts: DataFrame, parsing: Parsing, shard_contexts: int)
         edges = edges + shards["start"].to_numpy()[rows]
         yield *_documents(shards, rows[::2]), edges[::2], edges[1::2]
 
-    sized = with_part_count(contexts, ["trigger"], shard_contexts, "parts")
-    runs = map_groups(sized.where(F.col("parts") == 1), "trigger", compare, f"{_DOCUMENT}, start int, end int")
-
-    skips = F.explode(F.sequence(F.lit(0), F.length("context") - parsing.window))
-    window = F.substring("context", F.col("skip") + 1, parsing.window)
-    crowded = sized.where(F.col("parts") > 1).withColumn("skip", skips)
-    # A 128-bit digest stands for the window in the shuffle.
-    digest = {"high": F.xxhash64(window), "low": F.xxhash64("trigger", window)}
-    windows = crowded.withColumns({**digest, "start": F.col("start") + F.col("skip")})
-    single = _merged(windows, *digest).where(F.col("copies") == 1).withColumn("end", F.col("start") + 1)
-    return _per_document(runs.unionByName(single.select(runs.columns)), F.array("start", "end"), "unmatched")
+    runs = map_groups(contexts.drop("lead"), "shard", compare, f"{_DOCUMENT}, start int, end int")
+    return _per_document(runs, F.array("start", "end"), "unmatched")
 
 
 def _values(row: pa.ListScalar) -> np.ndarray:
@@ -155,10 +174,10 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, shard_contexts
     texts = named.select(identity("text").alias("identity"), "text")
     with releasing_shuffles(docs.sparkSession):
         marked = texts.join(materialize(_lone_triggers(texts, parsing)), "identity", "left")
-        contexts = materialize(_distinct_contexts(marked, parsing))
-    judged = marked.join(_unmatched_runs(contexts, parsing, shard_contexts), "identity", "left")
+        contexts = _bounded_shards(_distinct_contexts(marked, parsing), parsing, shard_contexts)
+    judged = marked.join(_unmatched_runs(contexts, parsing), "identity", "left")
     return map_batches(
         judged.select("identity.doc_id", "text", "lone", "unmatched"),
-        lambda batches: (_cut(part, parsing) for part in _parts(batches)),
+        lambda batches: (_cut(part, parsing) for part in text_parts(batches)),
         "doc_id long, n_bytes long, spans array<struct<start: bigint, end: bigint>>, kept binary",
     )

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.llm.feistel import permuted
-from spokehouse.llm.tasks import Columns, cut_bytes, flat_bytes, map_batches, offsets_of, ranges, text_slices, utf8
+from spokehouse.llm.tasks import Columns, cut_bytes, flat_bytes, map_batches, offsets_of, ranges, text_parts, utf8
 from spokehouse.llm.tokens import ENCODE_BYTES, encoder
 from spokehouse.runtime.filesystem import Folder
 from spokehouse.sources.file_tasks import new_file, open_file
@@ -63,7 +63,7 @@ def shard_name(shard: int) -> str:
 
 def _encoded(batches: Iterator[pa.RecordBatch], tokenizer_path: str, end_id: int) -> Iterator[tuple]:
     """For some documents at a time: their ids, their token ids, and where each of them ends."""
-    for part in (batch[rows] for batch in batches for rows in text_slices(batch["text"], ENCODE_BYTES)):
+    for part in text_parts(batches, ENCODE_BYTES):
         ids, offsets = encoder(tokenizer_path).encode(part["text"], end_id)
         yield part["doc_id"], ids, offsets[1:]
 

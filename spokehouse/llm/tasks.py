@@ -83,10 +83,15 @@ def even_slices(weights: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*cuts.tolist(), len(weights)]))
 
 
-def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
+def _text_slices(texts: pa.Array, limit: int) -> Iterator[slice]:
     return even_slices(pc.binary_length(texts).to_numpy() + 1, limit)
 
 
+def text_parts(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows, about ``limit`` bytes of whole ``text`` values at a time."""
+    return (batch[rows] for batch in batches for rows in _text_slices(batch["text"], limit))
+
+
 def _sliced_udf(function: Callable, result_type: str, slices: Callable[[pa.Array], Iterable[slice]]):
     _prepare_executors()
     spark_type = DataType.fromDDL(result_type)
@@ -107,7 +112,7 @@ def _as_arrow(values, arrow_type: pa.DataType) -> pa.Array:
 
 def from_texts(function: Callable, result_type: str, text: Column | str, limit: int = SLICE_BYTES) -> Column:
     """A column that ``function`` computes from about ``limit`` bytes of whole UTF-8 texts at a time."""
-    return _sliced_udf(function, result_type, lambda texts: text_slices(texts, limit))(utf8(text))
+    return _sliced_udf(function, result_type, lambda texts: _text_slices(texts, limit))(utf8(text))
 
 
 def from_columns(function: Callable, result_type: str, *columns: Column | str) -> Column:
