@@ -5,11 +5,12 @@ merges each node into its least neighbour. A constant share of the nodes goes in
 a long chain needs only logarithmically many. No task sees more than a bounded number of edges.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.llm.tasks import Columns, map_batches
@@ -52,6 +53,11 @@ def _as_stars(edges: DataFrame, limit: int) -> DataFrame:
     return map_batches(edges, shrink, EDGES)
 
 
+def _renamed(node: str) -> Column:
+    """XXH64 maps 64-bit numbers one to one, so renaming never merges two nodes."""
+    return F.xxhash64(node)
+
+
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         moved = edges.join(leaders.withColumnRenamed("node", end), end)
@@ -59,25 +65,29 @@ def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return edges.where(F.col("a") != F.col("b")).distinct()
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """``node`` and an opaque ``component`` for every node that an edge ``a``, ``b`` joins to another."""
-    edges, steps = materialize(edges.select("a", "b").where(F.col("a") != F.col("b"))), []
+def _merges(edges: DataFrame, edges_per_task: int) -> Iterator[DataFrame]:
+    """For each step until no edge is left, every renamed ``node`` with the ``leader`` that it merges into."""
     while count := edges.count():
-        # XXH64 maps 64-bit numbers one to one, so renaming never merges two nodes.
-        renamed = edges.select(*(F.xxhash64(end).alias(end) for end in ("a", "b")))
-        stars = materialize(_as_stars(renamed.coalesce(-(-count // edges_per_task)), edges_per_task))
+        renamed = edges.select(*(_renamed(end).alias(end) for end in ("a", "b")))
+        stars = materialize(_as_stars(renamed.coalesce(math.ceil(count / edges_per_task)), edges_per_task))
         ends = stars.select(F.explode(F.array("a", "b")).alias("node"), "b")
-        steps.append(materialize(ends.groupBy("node").agg(F.min("b").alias("leader"))))
-        if len(steps) == 1:
-            nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-            steps.insert(0, nodes.withColumn("leader", F.col("node")))
-        edges = materialize(_contracted(stars, steps[-1]))
-
-    labels = edges.sparkSession.range(0).select(
-        F.col("id").alias("node"), F.struct(F.lit(0).alias("step"), F.col("id").alias("leader")).alias("component")
-    )
+        leaders = materialize(ends.groupBy("node").agg(F.min("b").alias("leader")))
+        yield leaders
+        edges = materialize(_contracted(stars, leaders))
+
+
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """``node`` and an opaque ``component`` for every node that an edge ``a``, ``b`` joins to another.
+
+    A component is named by its last leader, and that name is handed back from step to step.
+    """
+    edges = materialize(edges.select("a", "b").where(F.col("a") != F.col("b")))
+    nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    steps, labels = [nodes.withColumn("leader", F.col("node")), *_merges(edges, edges_per_task)], None
     for step, leaders in reversed(list(enumerate(steps))):
-        later = leaders.withColumn("next", F.xxhash64("leader")).join(labels.toDF("next", "component"), "next", "left")
-        own = F.struct(F.lit(step).alias("step"), "leader")
-        labels = materialize(later.select("node", F.coalesce("component", own).alias("component")))
+        component = F.struct(F.lit(step).alias("step"), "leader")
+        if labels is not None:
+            leaders = leaders.join(labels.toDF("next", "component"), _renamed("leader") == F.col("next"), "left")
+            component = F.coalesce("component", component)
+        labels = materialize(leaders.select("node", component.alias("component")))
     return labels

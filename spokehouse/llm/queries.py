@@ -14,6 +14,8 @@ from spokehouse.runtime.scratch import scratch_path
 
 SHARD_TOKENIZER, SHARD_END_ID, SHARD_KEY = "byte_bpe_50k.json", 50256, "epoch 1"
 
+_MARKUP = r"(?is)(?:<(script|style)\b.*?(?:</\1>|\z)|<[^<>]*>)++"
+
 
 def site_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality, with its source as the host and its language as the path there."""
@@ -24,6 +26,14 @@ def site_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", "keep", "score", corpus.is_held_out().alias("held_out"), *details)
 
 
+def page_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every web page's text by the documents' classifier, under the host and path of its address."""
+    docs, pages = (corpus.read_table(spark, data_dir, name) for name in ("documents", "pages"))
+    classifier = quality.fit_quality(docs, corpus.training_labels(spark, data_dir, "quality"))
+    texts = pages.select(F.col("page_id").alias("doc_id"), "url", F.regexp_replace("html", _MARKUP, "\n").alias("text"))
+    return quality.score_quality(texts, classifier, quality.url_levels("url")).withColumnRenamed("doc_id", "page_id")
+
+
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the mix takes from every document and when, in the order of first use."""
     plan = corpus.curriculum_plan(corpus.read_table(spark, data_dir, "documents"))

@@ -7,7 +7,7 @@ cells form groups of queries, and a candidate is sent only to the groups that it
 
 Each group is solved against blocks of its candidates with exact integer scores, and the blocks'
 winners are merged. Groups and blocks have a bounded size however many vectors share a cell, and
-the driver sees only the pivots' sample and the summaries.
+only the pivots' sample and the summaries are collected.
 """
 
 from collections.abc import Iterator

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokehouse.llm.quality import combine_evidence, fit_quality, score_quality, url_levels
-from spokehouse.llm.queries import site_quality
+from spokehouse.llm.queries import page_quality, site_quality
 from tests.llm.support import documents, odd_rows, prose
 from tests.support import frame, in_order, rows_of, sql_rows
 
@@ -69,3 +69,9 @@ def test_held_out_documents_of_a_delivery_are_classified_well(spark, medium_dir)
     scored = in_order(site_quality(spark, medium_dir).where("held_out"), "doc_id", "keep")
     right = [truth[doc_id] == keep for doc_id, keep in scored if doc_id in truth]
     assert sum(right) >= 0.97 * len(right) > 0
+
+
+def test_every_page_of_a_delivery_is_scored_under_its_host(spark, medium_dir):
+    page_ids, hosts, kept = zip(*rows_of(page_quality(spark, medium_dir), "page_id", "host", "keep"))
+    assert list(zip(page_ids)) == sql_rows(medium_dir, "SELECT page_id FROM pages ORDER BY page_id")
+    assert all(hosts) and 0.5 < sum(kept) / len(kept) < 1

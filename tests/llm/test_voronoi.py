@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 
 from spokehouse.llm.queries import nearest_embeddings
+from spokehouse.llm.queries_sql import NEAREST_EMBEDDINGS
 from spokehouse.llm.voronoi import route, top_inner_products
-from tests.support import frame, rows_of
+from tests.support import assert_matches_sql, frame, rows_of
 
 VECTORS = "vec_id long, vector array<long>"
 
@@ -73,3 +74,7 @@ def test_the_query_floors_components_and_leaves_out_broken_vectors(spark, tmp_pa
     rows = [(0, [0.5, -0.001]), (1, [0.999, 1.0]), (2, [-0.25, 0.0]), *zip((50, 3, 100, 4), broken)]
     frame(spark, "vec_id long, embedding array<float>", rows).write.parquet(str(tmp_path / "embeddings.parquet"))
     assert rows_of(nearest_embeddings(spark, str(tmp_path))) == [(0, 1, 1, 128 * 255 - 256), (0, 2, 2, -128 * 64)]
+
+
+def test_the_query_matches_its_sql(spark, medium_dir):
+    assert_matches_sql(nearest_embeddings(spark, medium_dir), medium_dir, NEAREST_EMBEDDINGS)
