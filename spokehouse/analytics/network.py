@@ -25,7 +25,7 @@ LEGS_PER_PASS = 4
 
 def route_graph(trips: DataFrame) -> DataFrame:
     """``source``, ``target`` and the number of trips as ``weight``, round trips included."""
-    return materialize(tally_routes(trips).toDF("source", "target", "weight"))
+    return materialize(tally_routes(trips).select(*ROUTE, "trip_count").toDF("source", "target", "weight"))
 
 
 def stations_of(graph: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ hold one station's dates, or one row per date, so the calendar bounds them.
 """
 
 from collections.abc import Callable
-from datetime import date
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -135,7 +134,7 @@ def unusual_demand(station_days: DataFrame, special_days: DataFrame, threshold:
     """
     departures = materialize(station_days.selectExpr("station_id", "trip_date", "bigint(departures) actual_trips"))
     days = _network_normal(departures, special_days)
-    final_day = days.orderBy(F.desc("trip_date")).first() or Row(trip_date=date.min, weekday_total=0, weekend_total=0)
+    final_day = days.orderBy(F.desc("trip_date")).first() or Row(trip_date=None, weekday_total=0, weekend_total=0)
     return (
         _scored_spells(_with_shares(departures.join(days, "trip_date")), final_day)
         .where((F.abs("score") >= threshold) & (F.col("first") <= F.col("last")))

@@ -99,3 +99,10 @@ def test_zones_cut_a_ring_into_arcs(spark):
     sizes = Counter(zone for zone, _ in zones).values()
     modularity = sum(stays for _, stays in zones) / 36 - sum((size / 36) ** 2 for size in sizes)
     assert modularity > 0.6
+
+
+def test_a_light_district_is_merged_beside_heavy_ones(spark):
+    light = trips_on(spark, permutations(range(30, 38), 2))
+    heavy = trips_on(spark, [(10, 11), (20, 21)]).selectExpr("*", "explode(sequence(1, 100000)) AS copy").drop("copy")
+    zones = rows_of(service_zones(light.unionByName(heavy)).select("community_id", "community_size").distinct())
+    assert zones == [(10, 2), (20, 2), (30, 8)]
