@@ -38,6 +38,7 @@ def test_bad_lines_are_set_aside_with_their_place_and_a_rerun_adds_nothing(store
     write_csv(tmp_path / "2021" / "Ridership (1)+.csv", "1,60\r", "", 'stray"quote\r', wide)
     for _ in range(2):
         staged = extract_years(store, str(tmp_path), [2021], LEGACY_LAYOUT)
+    assert len(store.root.glob("staging_trip/*/kept=*")) == 1
     assert rows_of(staged, "trip_id", "trip_duration", "model", "load_year") == [("1", "60", None, 2021)]
     assert rows_of(store.read(BAD_RECORD), "file_path", "line_no", "line_text", "reason", "field_no") == [
         ("2021/Ridership (1)+.csv", 4, 'stray"quote', "malformed", None),
