@@ -10,8 +10,8 @@ from tokenizers import Tokenizer
 
 from spokehouse.llm.tasks import cut_bytes, decoded, flat_bytes
 
-ENCODE_BYTES = 8 << 20
-REMEMBERED_BYTES = 96 << 20
+ENCODE_BYTES = 2 << 20
+REMEMBERED_BYTES = 64 << 20
 
 _IDS = pa.list_(pa.uint32())
 _WORDS_PER_CALL = 8192
@@ -76,6 +76,8 @@ class Encoder:
             parts = (new[start : start + _WORDS_PER_CALL] for start in range(0, len(new), _WORDS_PER_CALL))
             self._ids = pa.concat_arrays([self._ids, *map(self._tokenize, parts)])
             self._words = pa.concat_arrays([self._words, new])
+        # Arrow would keep the memory of every outgrown copy of the remembered words.
+        pa.default_memory_pool().release_unused()
         return self._ids.take(places)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
