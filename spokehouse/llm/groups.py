@@ -22,4 +22,5 @@ def with_part_count(rows: DataFrame, keys: Sequence[str], limit: int, name: str)
 def identity(*columns: str) -> Column:
     """A join key that is never null and tells apart documents that share an id but not ``columns``."""
     content = [part for column in columns for part in (F.isnull(column), column)]
-    return F.struct("doc_id", F.xxhash64(*content).alias("content"))
+    # With nullable fields, as it is read back from Parquet; otherwise a join would cast and reshuffle it.
+    return F.struct("doc_id", F.xxhash64(*content)).cast("struct<doc_id: bigint, content: bigint>")

@@ -5,8 +5,9 @@ from collections import Counter
 
 import pytest
 
-from spokehouse.llm.corpus import curriculum_plan
+from spokehouse.llm.corpus import curriculum_plan, read_table
 from spokehouse.llm.mixing import in_training_order, plan_mix
+from spokehouse.runtime.scratch import materialize
 from tests.llm.support import documents, odd_rows
 from tests.support import executed_plan, frame, in_order, rows_of
 
@@ -50,6 +51,13 @@ def test_odd_rows_and_odd_schedules(spark):
     assert Counter(in_order(mixed, "doc_id", "text")) == Counter(odd_rows()[3:] * 2)
 
 
+def test_texts_are_shuffled_once_to_meet_the_plan_and_once_to_be_sorted(spark, small_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = read_table(spark, small_dir, "documents")
+    mixed = in_training_order(docs, materialize(curriculum_plan(docs)))
+    assert re.findall(r"Exchange (\w+)partitioning", executed_plan(mixed)) == ["range", "hash", "hash"]
+
+
 def test_an_empty_corpus_has_an_empty_mix(spark):
     docs = documents(spark, [], SOURCED)
     assert in_training_order(docs, curriculum_plan(docs)).isEmpty()
