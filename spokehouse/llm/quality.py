@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.llm.supervision import SAMPLE_PER_CLASS, Logistic, fit_logistic, labelled_sample, sigmoid
 from spokehouse.llm.tasks import from_texts
-from spokehouse.runtime.scratch import materialize
+from spokehouse.runtime.scratch import materialize, scratch_scope
 
 THRESHOLD = 0.5
 
@@ -92,8 +92,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_per_class: int = SAMP
 
     Null labels are ignored. Without any label, the odds of every text are even.
     """
-    sample = labelled_sample(docs, labels, sample_per_class)
-    rows = sample.select(from_texts(_features, "array<double>", "text").alias("features"), "label", "weight").toArrow()
+    with scratch_scope(docs.sparkSession):
+        sample = labelled_sample(docs, labels, sample_per_class)
+        rows = sample.withColumn("features", from_texts(_features, "array<double>", "text")).drop("text").toArrow()
     features = rows["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(text_features(b"")))
     knots = np.quantile(features, _KNOT_QUANTILES, axis=0) if len(features) else features
     model = fit_logistic(_with_hinges(features, knots), rows["label"].to_numpy(), rows["weight"].to_numpy())

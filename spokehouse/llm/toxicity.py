@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from spokehouse.llm.kneser_ney import MAX_PAIRS, MAX_WORDS, ClassModels, fit_class_models
 from spokehouse.llm.supervision import SAMPLE_PER_CLASS, Logistic, fit_logistic, labelled_sample, sigmoid
 from spokehouse.llm.tasks import from_texts
+from spokehouse.runtime.scratch import scratch_scope
 
 THRESHOLD = 0.3
 
@@ -50,9 +51,10 @@ def fit_toxicity(
 
     Null labels are ignored. Without a toxic example, every text scores nearly 0.
     """
-    sample = labelled_sample(docs, labels, sample_per_class)
-    models = docs.sparkSession.sparkContext.broadcast(fit_class_models(sample, max_words, max_pairs))
-    scored = sample.select(_log_likelihood_ratio(models, "text").alias("ratio"), "label", "weight").toArrow()
+    with scratch_scope(docs.sparkSession):
+        sample = labelled_sample(docs, labels, sample_per_class)
+        models = docs.sparkSession.sparkContext.broadcast(fit_class_models(sample, max_words, max_pairs))
+        scored = sample.select(_log_likelihood_ratio(models, "text").alias("ratio"), "label", "weight").toArrow()
     ratios, classes, weights = (column.to_numpy() for column in scored.sort_by("ratio"))
     return ToxicityModel(models, fit_logistic(ratios[:, None], classes if len(classes) else np.zeros(1), weights))
 
