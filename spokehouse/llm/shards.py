@@ -177,4 +177,5 @@ def read_shards(spark: SparkSession, location: str, first_slot: int = 0) -> Data
                     slot += len(ids)
 
     first_shard = min(first_slot // layout.shard_sequences, layout.shards)
-    return map_batches(spark.range(first_shard, layout.shards), read, "slot long, ids binary")
+    # Spark takes the rows to be as small as the list of shards, and would broadcast them in a join.
+    return map_batches(spark.range(first_shard, layout.shards), read, "slot long, ids binary").hint("merge")
