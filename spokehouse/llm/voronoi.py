@@ -22,12 +22,15 @@ from spokehouse.llm.tasks import Columns, each_group, even_slices, from_columns,
 from spokehouse.runtime.scratch import materialize
 
 PIVOTS = 256
-GROUP_QUERIES = 4096
-BLOCK_CANDIDATES = 16_384
+
+# A group or block holds about this many numbers, so a task's memory does not depend on the width.
+SIDE_NUMBERS = 1 << 21
 
 _SAMPLE_PER_PIVOT = 16
 _LLOYD_STEPS = 5
 _SCORES_AT_ONCE = 1 << 21
+_STRIPES_PER_WINNER = 16
+_BLOCK_BITS = 32
 
 # Distances on the unit sphere are computed in floating point, so every bound is widened by this.
 _SLACK = 1e-5
@@ -138,25 +141,42 @@ class _Routing:
         return pa.LargeListArray.from_arrays(np.searchsorted(rows[opens], np.arange(len(points) + 1)), stretches)
 
 
-def _inner_products(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-    left, right = queries.astype(float), candidates.astype(float)
-    if np.abs(left).sum(axis=1).max() * np.abs(right).max(initial=0) < 2**53:
-        return (left @ right.T).astype(np.int64)
-    return np.clip(queries.astype(object) @ candidates.astype(object).T, 1 - 2**63, 2**63 - 1).astype(np.int64)
+def _inner_products(queries: np.ndarray, candidates: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Exact scores of some queries at a time, in floats wherever the vectors are too short to be rounded."""
+    query_lengths, lengths = (np.linalg.norm(side, axis=1) for side in (queries, candidates))
+    precision = np.float32 if query_lengths.max() * lengths.max() < 2**23 else np.float64
+    columns = candidates.T.astype(precision)
+    for part in even_slices(np.full(len(queries), len(candidates)), _SCORES_AT_ONCE):
+        scores = queries[part].astype(precision) @ columns
+        if (rounded := query_lengths[part].max() * lengths >= 2**52).any():
+            exact = queries[part].astype(object) @ candidates[rounded].astype(object).T
+            scores = np.where(rounded, 0, scores).astype(np.int64)
+            scores[:, rounded] = np.clip(exact, 1 - 2**63, 2**63 - 1)
+        yield part, scores
+
+
+def _winners(scores: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of each row's ``wanted`` greatest scores, with ties to the earlier column.
+
+    The maxima of some stripes of columns give a score that enough others reach, so few are sorted.
+    """
+    stripes = np.arange(0, scores.shape[1], max(scores.shape[1] // (_STRIPES_PER_WINNER * wanted), 1))
+    least = np.sort(np.maximum.reduceat(scores, stripes, axis=1), axis=1)[:, [-wanted]]
+    rows, columns = np.divmod(np.flatnonzero(scores >= least), scores.shape[1])
+    best = np.lexsort([-scores[rows, columns], rows])[np.arange(len(rows)) - np.searchsorted(rows, rows) < wanted]
+    return rows[best], columns[best]
 
 
 def _solve_tile(tile: pa.RecordBatch, k: int) -> Iterator[Columns]:
     tile, width = tile.sort_by("vec_id"), tile["vector"].value_lengths().to_numpy().max()
     asks = tile["is_query"].to_numpy(zero_copy_only=False)
+    if asks.all() or not asks.any():
+        return
     ids, vectors = tile["vec_id"].to_numpy(), _matrix(tile["vector"], width)
-    query_ids, queries, ids, candidates = ids[asks], vectors[asks], ids[~asks], vectors[~asks]
-    wanted = min(k + 1, len(ids))
-    for part in even_slices(np.full(len(query_ids) if wanted else 0, len(ids)), _SCORES_AT_ONCE):
-        scores = _inner_products(queries[part], candidates)
-        least = np.partition(scores, -wanted, axis=1)[:, [-wanted]]
-        tied = scores == least
-        rows, columns = np.nonzero((scores > least) | (tied & (tied.cumsum(axis=1, dtype=np.int32) <= wanted)))
-        yield query_ids[part][rows], ids[columns], scores[rows, columns]
+    query_ids, ids = ids[asks], ids[~asks]
+    for part, scores in _inner_products(vectors[asks], vectors[~asks]):
+        rows, columns = _winners(scores, min(k + 1, len(ids)))
+        yield query_ids[part][rows], ids[columns], scores[rows, columns].astype(np.int64)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -165,13 +185,17 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return materialize(whole.groupBy("vec_id").agg(F.max("vector").alias("vector")))
 
 
+def _width(vectors: DataFrame) -> int | None:
+    return vectors.agg(F.max(F.size("vector"))).first()[0]
+
+
 def route(
     queries: DataFrame, candidates: DataFrame, k: int, pivot_count: int, group_size: int
 ) -> tuple[DataFrame, DataFrame]:
     """Each query with its ``group``, and each candidate with every ``group`` that it could serve."""
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     total, width, longest = candidates.agg(F.count("*"), F.max(F.size("vector")), F.sqrt(F.max(squares))).first()
-    sphere = _Sphere(max(width, *queries.agg(F.max(F.size("vector"))).first()), max(longest, 1.0))
+    sphere = _Sphere(max(width, _width(queries)), max(longest, 1.0))
     pivots = _choose_pivots(candidates, total, sphere, pivot_count)
     queries = _with_cells(queries, sphere.queries, pivots)
     summarized = _with_cells(candidates, sphere.candidates, pivots)
@@ -188,32 +212,42 @@ def route(
     )
 
 
+def into_tiles(asking: DataFrame, serving: DataFrame, block_size: int) -> DataFrame:
+    """Give each block of a group's candidates a ``tile``, together with that group's queries.
+
+    Blocks are counted per group after pruning, so a query is copied only as often as its group needs.
+    """
+    counts = materialize(serving.groupBy("group").agg(F.ceil(F.count("*") / block_size).alias("blocks")))
+    both = asking.withColumn("is_query", F.lit(True)).unionByName(serving.withColumn("is_query", F.lit(False)))
+    every_block, own_block = F.sequence(F.lit(0), F.col("blocks") - 1), F.array(F.pmod(F.hash("vec_id"), "blocks"))
+    block = F.explode(F.when(F.col("is_query"), every_block).otherwise(own_block))
+    tile = (F.shiftleft("group", _BLOCK_BITS) + F.col("block")).alias("tile")
+    return both.join(counts, "group").withColumn("block", block).select(tile, "is_query", "vec_id", "vector")
+
+
 def top_inner_products(
     queries: DataFrame,
     candidates: DataFrame,
     k: int,
     pivots: int = PIVOTS,
-    group_queries: int = GROUP_QUERIES,
-    block_candidates: int = BLOCK_CANDIDATES,
+    group_queries: int | None = None,
+    block_candidates: int | None = None,
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's best ``k`` candidates.
 
     Both tables have ``vec_id`` and an integer ``vector``. A query never finds its own id, and ties
     go to the smaller id. Rows with a null id, vector or component take no part, and of several rows
     with one id only the greatest vector does. Shorter vectors end in zeros. A score beyond 64 bits
-    stays at the end of that range.
+    stays at the end of that range. The sizes of groups and blocks change no result, and by default
+    follow from the vectors' width.
     """
     queries, candidates = _usable(queries), _usable(candidates)
-    blocks = -(-candidates.count() // block_candidates)
-    if not blocks or queries.isEmpty():
+    widths = _width(queries), _width(candidates)
+    if None in widths:
         return queries.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
 
-    asking, serving = route(queries, candidates, k, pivots, group_queries)
-    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    asking = asking.withColumn("block", every_block).withColumn("is_query", F.lit(True))
-    serving = serving.withColumns({"block": F.pmod(F.hash("vec_id"), F.lit(blocks)), "is_query": F.lit(False)})
-    tile = (F.col("group") * blocks + F.col("block")).alias("tile")
-    tiles = asking.unionByName(serving).select(tile, "is_query", "vec_id", "vector")
+    side = -(-SIDE_NUMBERS // (max(widths) + 1))
+    tiles = into_tiles(*route(queries, candidates, k, pivots, group_queries or side), block_candidates or side)
 
     def solve(batch: pa.RecordBatch) -> Iterator[Columns]:
         for rows in each_group(batch, "tile"):

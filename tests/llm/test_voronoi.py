@@ -7,7 +7,7 @@ import pytest
 
 from spokehouse.llm.queries import nearest_embeddings
 from spokehouse.llm.queries_sql import NEAREST_EMBEDDINGS
-from spokehouse.llm.voronoi import route, top_inner_products
+from spokehouse.llm.voronoi import into_tiles, route, top_inner_products
 from tests.support import assert_matches_sql, frame, rows_of
 
 VECTORS = "vec_id long, vector array<long>"
@@ -59,6 +59,20 @@ def test_candidates_are_not_sent_to_distant_groups(spark):
     assert serving.count() < 0.4 * 12 * len(rows)
 
 
+def test_queries_meet_only_as_many_blocks_as_their_group_fills(spark):
+    rows = numbered(clustered)
+    routed = route(frame(spark, VECTORS, rows[::6]), frame(spark, VECTORS, rows), 5, 36, 10)
+    copies = into_tiles(*routed, block_size=30).where("is_query").count()
+    assert len(rows[::6]) <= copies < 0.5 * len(rows[::6]) * len(rows) / 30
+
+
+@pytest.mark.parametrize("size", [2**11, 2**12, 2**25, 2**27, 2**31])
+def test_scores_that_floats_would_round_together_stay_apart(spark, size):
+    rows = [(number, [size, number % 7]) for number in range(1, 300)]
+    found = top_inner_products(frame(spark, VECTORS, rows[:1]), frame(spark, VECTORS, rows), 3)
+    assert rows_of(found) == brute_force(rows[:1], rows, 3)
+
+
 def test_odd_vectors_have_defined_results(spark):
     usable = [(1, [3, 4]), (2, []), (3, [1, 1, 9]), (4, [2**31, 1])]
     odd = frame(spark, VECTORS, [*usable, (1, [3, 4]), (1, [0]), (None, [9, 9]), (5, None), (6, [9, None])])
