@@ -36,7 +36,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every piece of every row in a sequence. Sequence ids follow the order of the stored rows."""
-    stored_order = F.struct(F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id())
+    file = F.input_file_name()
+    # Spark pads the numbers of its files to five digits only, so longer names come later.
+    stored_order = F.struct(F.length(file), file, F.input_file_block_start(), F.monotonically_increasing_id())
     return corpus.packed_pieces(docs.withColumn("stored_order", stored_order), ["stored_order"])
 
 

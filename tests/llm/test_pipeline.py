@@ -2,9 +2,12 @@
 
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from spokehouse.llm.packing import POOL_PIECES
 from spokehouse.runtime.scratch import materialize
 from tests.llm.support import documents, odd_rows, prose
 from tests.support import frame, in_order
@@ -37,6 +40,14 @@ def test_every_stage_has_its_effect_on_planted_and_odd_rows(spark, tmp_path):
     assert Counter(in_order(results[-1].where("piece = 0"), "doc_id")) == mixed
 
 
+def test_packing_keeps_the_training_order_beyond_a_hundred_thousand_files(spark, tmp_path):
+    for doc_id, number in enumerate([99_999, 100_000]):
+        rows = pa.table({"doc_id": [doc_id] * POOL_PIECES, "text": ["word"] * POOL_PIECES})
+        pq.write_table(rows, tmp_path / f"part-{number:05d}-mix.parquet")
+    packed = corpus_pipeline.pack_sequences(spark, spark.read.parquet(str(tmp_path)), str(tmp_path))
+    assert in_order(packed.orderBy("sequence_id"), "doc_id") == [(0,)] * POOL_PIECES + [(1,)] * POOL_PIECES
+
+
 def test_an_empty_delivery_gives_no_sequences(spark, tmp_path):
     documents(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     frame(spark, LABELS, []).write.parquet(str(tmp_path / "labels.parquet"))
