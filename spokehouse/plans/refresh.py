@@ -87,9 +87,17 @@ def rebuild(store: TableStore, summary: Summary, star: Star) -> DataFrame:
     return store.replace(summary.table, summary.build(star))
 
 
+def _write_presented(
+    store: TableStore, summary: Summary, tally: Draft, star: Star, partitions: list[str] | None = None
+) -> Draft:
+    """Draft the summary, or some of its partitions, from a tally whose files are already laid out alike."""
+    presented = summary.tally.present(store.read(tally, partitions), star)
+    return store.write(summary.table, presented, supersedes=partitions, laid_out=True)
+
+
 def _write_tally(store: TableStore, summary: Summary, star: Star) -> list[Draft]:
     tally = store.write(summary.tally.table, summary.tally.count(star.trips, 1))
-    return [tally, store.write(summary.table, summary.tally.present(store.read(tally), star))]
+    return [tally, _write_presented(store, summary, tally, star)]
 
 
 def write_delta(
@@ -103,9 +111,9 @@ def write_delta(
     table = summary.tally.table
     touched = partitions_of(table, delta)
     counts = summaries.add_tallies(store.read(table, touched), delta, [*table.key, *table.partition_by])
-    tally, stale = store.write(table, counts, supersedes=touched), None if renamed else touched
-    presented = summary.tally.present(store.read(tally, stale), star)
-    return [tally, store.write(summary.table, presented, supersedes=stale)]
+    tally = store.write(table, counts, supersedes=touched)
+    stale = None if renamed and summary.tally.names_stations else touched
+    return [tally, _write_presented(store, summary, tally, star, stale)]
 
 
 def _names_mark(tally: Tally, star: Star) -> dict[str, int]:

@@ -56,15 +56,18 @@ def partitions_of(table: Table, rows: DataFrame) -> list[str]:
     return [name for (name,) in distinct.select(partition_name(table)).collect()]
 
 
+def in_file_order(table: Table, rows: DataFrame) -> DataFrame:
+    """Sort the rows of each task as the table's files hold them."""
+    return rows.sortWithinPartitions(*table.partition_by, *table.sort_by) if table.sort_by else rows
+
+
 def lay_out(table: Table, rows: DataFrame) -> DataFrame:
     """Gather the rows by partition or bucket and sort them; a large partition is shared by many tasks."""
     if table.partition_by:
         rows = rows.hint("rebalance", *table.partition_by)
     if table.buckets:
         rows = rows.repartition(table.buckets, *table.key)
-    if table.sort_by:
-        rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
-    return rows
+    return in_file_order(table, rows)
 
 
 def _index_name(version: int) -> str:
@@ -153,11 +156,11 @@ class TableStore:
         """Write rows to a new folder, without publishing them.
 
         They take the place of the whole table, or only of the partitions in ``supersedes``, and are
-        appended to any other. ``laid_out`` rows are written in the tasks and order they come in.
+        appended to any other. ``laid_out`` rows are written by the tasks they come in, without a shuffle.
         """
         rows = table.conform(rows)
         write, location = self._new_write(table)
-        writer = (rows if laid_out else lay_out(table, rows)).write.options(**table.file_options)
+        writer = (in_file_order if laid_out else lay_out)(table, rows).write.options(**table.file_options)
         writer.save(location, table.file_format, partitionBy=list(table.partition_by))
         if table.buckets:
             self._name_buckets(f"{table.name}/{write}")

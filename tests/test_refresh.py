@@ -5,7 +5,7 @@ import pytest
 from spokehouse.model.star import DIM_STATION, FACT_TRIP
 from spokehouse.model.summaries import ORIGIN_GROUP
 from spokehouse.operators.star import Star
-from spokehouse.plans.refresh import STATION_ROUTE, TIME_TRIP, apply_batch, start_tally
+from spokehouse.plans.refresh import STATION_ROUTE, TIME_TRIP, apply_batch, start_tally, write_delta
 from tests.support import fact_row, frame, rows_of
 
 CHANGE = "change_sign int, start_time_id long, start_station_id long, end_station_id long"
@@ -52,3 +52,11 @@ def test_a_rename_reaches_routes_that_the_batch_does_not_touch(spark, store):
     renamed = star_of(spark, {DIM_STATION: [(1, "Avenue"), (2, "Beta")]})
     apply_batch(store, STATION_ROUTE, frame(spark, CHANGE, []), 1, renamed)
     assert rows_of(store.read(STATION_ROUTE.table), "start_station_name", "end_station_name") == [("Beta", "Avenue")]
+
+
+def test_a_rename_does_not_rewrite_a_summary_without_station_names(spark, store):
+    star = star_of(spark, {FACT_TRIP: [fact_row(1), fact_row(2, "2019-05-01 10:00")]})
+    start_tally(store, TIME_TRIP, star)
+    delta = TIME_TRIP.tally.delta(frame(spark, CHANGE, [(1, 202105011000, 1, 2)]))
+    _, summary = write_delta(store, TIME_TRIP, delta, star, renamed=True)
+    assert store.folders(summary, ["dim_year=2019"]) == store.folders(TIME_TRIP.table, ["dim_year=2019"])
