@@ -126,15 +126,17 @@ def _check_batch(trips: DataFrame, profile: Profile) -> None:
 
 def _plan_dimensions(
     store: TableStore, trips: DataFrame, profile: Profile, dimensions: Sequence[Table]
-) -> tuple[dict[Table, Changes], DataFrame]:
-    """The changes to the dimensions, and the keyed trips, checked against the dimensions to be."""
+) -> dict[Table, Changes]:
     jobs = (partial(dimension_changes, store, table, trips, profile) for table in dimensions)
     changed = dict(zip(dimensions, concurrently(store.spark, jobs)))
     _check_generated_ids(store, changed[DIM_USER_TYPE], profile)
-    members = {table: _members_after(store, changes) for table, changes in changed.items()}
-    incoming = resolve_keys(trips, members[DIM_USER_TYPE])
+    return changed
+
+
+def _check_references(store: TableStore, incoming: DataFrame, dimensions: dict[Table, Changes]) -> None:
+    """Enforce the foreign keys of the keyed trips against the dimensions as they will be."""
+    members = {table: _members_after(store, changes) for table, changes in dimensions.items()}
     constraints.enforce(constraints.check_references(incoming, members))
-    return changed, incoming
 
 
 def plan_fact(
@@ -147,8 +149,9 @@ def plan_fact(
 ) -> Load:
     """Complete a load with the changes that merge the keyed ``incoming`` trips into their ``stored`` rows."""
     stamp, last_id, counts = _next_stamp(store, batch_no), store.marks.get(LAST_FACT_ID, 0), Observation()
-    signed = with_start_month(fact_changes(keyed_trips(stored), incoming, last_id, profile.replace_trips))
-    log = _write_log(store, FACT_CHANGE, stamp, signed.observe(counts, *change_counts(FACT_TRIP)))
+    merge = partial(fact_changes, keyed_trips(stored), incoming, last_id, profile.replace_trips)
+    _, signed = concurrently(store.spark, [partial(_check_references, store, incoming, dimensions), merge])
+    log = _write_log(store, FACT_CHANGE, stamp, with_start_month(signed).observe(counts, *change_counts(FACT_TRIP)))
     logged = fact_rows(store.read_added(log)).select(*FACT_TRIP.columns, SIGN)
     changes = Changes(FACT_TRIP, logged, **counts.get)
     _check_generated_ids(store, changes, profile)
@@ -167,7 +170,7 @@ def plan_load(
     ``dimensions`` are those to maintain, and include the user types. Only the batch's own rows and
     the ids generated for it are checked; a violation raises ``ConstraintViolation`` and changes no table.
     """
-    _, stored, (changed, incoming) = concurrently(
+    _, stored, changed = concurrently(
         store.spark,
         [
             partial(_check_batch, trips, profile),
@@ -175,6 +178,7 @@ def plan_load(
             partial(_plan_dimensions, store, trips, profile, dimensions),
         ],
     )
+    incoming = resolve_keys(trips, _members_after(store, changed[DIM_USER_TYPE]))
     return plan_fact(store, batch_no, changed, stored, incoming, profile)
 
 
