@@ -5,12 +5,13 @@ Nothing is kept on executors, so losing one never loses an intermediate result.
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.runtime.filesystem import Folder, TemporaryFolder, unique_name
+from spokehouse.runtime.session import using_setting
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -47,15 +48,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark free each action's shuffle files when it ends, not at some later garbage collection."""
-    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+    return using_setting(spark, _SHUFFLE_CLEANUP, "true")
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
