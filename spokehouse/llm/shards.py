@@ -25,12 +25,16 @@ from spokehouse.llm.feistel import permuted
 from spokehouse.llm.tasks import Columns, cut_bytes, flat_bytes, map_batches, offsets_of, ranges, text_parts, utf8
 from spokehouse.llm.tokens import ENCODE_BYTES, encoder
 from spokehouse.runtime.filesystem import Folder
+from spokehouse.runtime.session import using_setting
 from spokehouse.sources.file_tasks import new_file, open_file
 
 _LAYOUT, _INDEX = "layout.json", "index.parquet"
 _INDEX_SCHEMA = "slot long, sequence_no long, n_tokens long, doc_ids array<long>"
 _SEQUENCES_PER_READ = 1024
 
+# Left unset, this follows the cores that are alive, so losing an executor would move the input's splits.
+_MIN_SPLITS, _DEFAULT_MIN_SPLITS = "spark.sql.files.minPartitionNum", "16"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -111,6 +115,31 @@ def _write_partitions(slotted: DataFrame, location: str, layout: Layout) -> Data
     return map_batches(ranged.sortWithinPartitions("slot"), write, _INDEX_SCHEMA)
 
 
+def _first_sequences(texts: DataFrame, tokenizer_path: str, end_id: int, sequence_length: int) -> np.ndarray:
+    """The number of each partition's first sequence, and then the count of all."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        tokens = sum(len(ids) for _, ids, _ in _encoded(batches, tokenizer_path, end_id))
+        yield [TaskContext.get().partitionId()], [-(-tokens // sequence_length)]
+
+    counts = dict(map_batches(texts, count, "partition int, sequences long").collect())
+    return offsets_of([counts.get(partition, 0) for partition in range(max(counts, default=0) + 1)])
+
+
+def _slotted(texts: DataFrame, tokenizer_path: str, key: str, layout: Layout, starts: np.ndarray) -> DataFrame:
+    """Every sequence with its slot, its entry in the index and its ``ids``."""
+    first_numbers = texts.sparkSession.sparkContext.broadcast(starts)
+
+    def assign_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        number = first_numbers.value[TaskContext.get().partitionId()]
+        for n_tokens, doc_ids, ids in _sequences(_encoded(batches, tokenizer_path, layout.end_id), layout):
+            numbers = number + np.arange(len(n_tokens))
+            number += len(numbers)
+            yield permuted(numbers, layout.sequences, key), numbers, n_tokens, doc_ids, ids
+
+    return map_batches(texts.sortWithinPartitions("doc_id", "text"), assign_slots, f"{_INDEX_SCHEMA}, ids binary")
+
+
 def write_shards(
     docs: DataFrame,
     location: str,
@@ -124,34 +153,19 @@ def write_shards(
 
     ``end_id`` closes each document and pads the last sequence of each input partition. A null or
     empty text is ``end_id`` alone. Repeated rows are each written; null ids come first, and equal
-    ids are ordered by text. The same partitions and key give the same bytes, so pass
-    ``docs.repartition(n, "doc_id")`` for files that do not depend on how the input is split.
+    ids are ordered by text. The same input files, settings and key give the same bytes on any number
+    of executors. Pass ``docs.repartition(n, "doc_id")`` for shards that do not depend on the files either.
     """
     spark, folder = docs.sparkSession, Folder(docs.sparkSession, location)
     if folder.glob("*"):
         raise FileExistsError(folder.location)
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        tokens = sum(len(ids) for _, ids, _ in _encoded(batches, tokenizer_path, end_id))
-        yield [TaskContext.get().partitionId()], [-(-tokens // sequence_length)]
-
-    counts = dict(map_batches(texts, count, "partition int, sequences long").collect())
-    starts = offsets_of([counts.get(partition, 0) for partition in range(max(counts, default=0) + 1)])
     id_bytes = 2 if max(encoder(tokenizer_path).vocabulary_size, end_id + 1) <= 1 << 16 else 4
-    layout = Layout(int(starts[-1]), sequence_length, shard_sequences, id_bytes, end_id)
-    first_numbers = spark.sparkContext.broadcast(starts)
-
-    def assign_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        number = first_numbers.value[TaskContext.get().partitionId()]
-        for n_tokens, doc_ids, ids in _sequences(_encoded(batches, tokenizer_path, end_id), layout):
-            numbers = number + np.arange(len(n_tokens))
-            number += len(numbers)
-            yield permuted(numbers, layout.sequences, key), numbers, n_tokens, doc_ids, ids
-
-    in_order = texts.sortWithinPartitions("doc_id", "text")
-    slotted = map_batches(in_order, assign_slots, f"{_INDEX_SCHEMA}, ids binary")
-    _write_partitions(slotted, folder.location, layout).write.parquet(folder / _INDEX)
+    with using_setting(spark, _MIN_SPLITS, spark.conf.get(_MIN_SPLITS, _DEFAULT_MIN_SPLITS)):
+        starts = _first_sequences(texts, tokenizer_path, end_id, sequence_length)
+        layout = Layout(int(starts[-1]), sequence_length, shard_sequences, id_bytes, end_id)
+        slotted = _slotted(texts, tokenizer_path, key, layout, starts)
+        _write_partitions(slotted, folder.location, layout).write.parquet(folder / _INDEX)
     folder.create_text(_LAYOUT, json.dumps(asdict(layout)))
     return layout
 
