@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.llm.feistel import permuted
 from spokehouse.llm.tasks import Columns, cut_bytes, flat_bytes, map_batches, offsets_of, ranges, text_parts, utf8
-from spokehouse.llm.tokens import ENCODE_BYTES, encoder
+from spokehouse.llm.tokens import encoder
 from spokehouse.runtime.filesystem import Folder
 from spokehouse.runtime.session import using_setting
 from spokehouse.sources.file_tasks import new_file, open_file
@@ -32,6 +32,9 @@ _LAYOUT, _INDEX = "layout.json", "index.parquet"
 _INDEX_SCHEMA = "slot long, sequence_no long, n_tokens long, doc_ids array<long>"
 _SEQUENCES_PER_READ = 1024
 
+# The encoder looks through its remembered words once per slice, and every text is encoded twice here.
+_ENCODE_BYTES = 6 << 20
+
 # Left unset, this follows the cores that are alive, so losing an executor would move the input's splits.
 _MIN_SPLITS, _DEFAULT_MIN_SPLITS = "spark.sql.files.minPartitionNum", "16"
 
@@ -67,7 +70,7 @@ def shard_name(shard: int) -> str:
 
 def _encoded(batches: Iterator[pa.RecordBatch], tokenizer_path: str, end_id: int) -> Iterator[tuple]:
     """For some documents at a time: their ids, their token ids, and where each of them ends."""
-    for part in text_parts(batches, ENCODE_BYTES):
+    for part in text_parts(batches, _ENCODE_BYTES):
         ids, offsets = encoder(tokenizer_path).encode(part["text"], end_id)
         yield part["doc_id"], ids, offsets[1:]
 

@@ -50,7 +50,7 @@ def utf8(text: Column | str) -> Column:
 
 
 def decoded(texts: pa.Array) -> list[str]:
-    return [text.decode(errors="replace") for text in texts.to_pylist()]
+    return [text.decode(errors="replace") for text in texts.to_numpy(zero_copy_only=False)]
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

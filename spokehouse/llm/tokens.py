@@ -15,6 +15,7 @@ REMEMBERED_BYTES = 64 << 20
 
 _IDS = pa.list_(pa.uint32())
 _WORDS_PER_CALL = 8192
+_MAX_CHUNKS = 256
 
 _PROBE = "It's 12.5,  they'd say... Größe é, ça.\n\n\tNew  line, (x) = y.z \n a,b.\r\nEnd \n"
 
@@ -40,6 +41,14 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     return places[np.where(at <= ord(" "), ~_MAY_END_SPACE[before] | _IS_LETTER[after], _IS_LETTER[before])]
 
 
+def _separator(tokenizer: Tokenizer) -> str | None:
+    """A special token that parts any two texts and leaves both as they are, if there is one."""
+    for _, token in sorted(tokenizer.get_added_tokens_decoder().items()):
+        if token.special and not (token.normalized or token.lstrip or token.rstrip or token.single_word):
+            return token.content
+    return None
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without added special tokens.
 
@@ -53,8 +62,8 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.vocabulary_size = self._tokenizer.get_vocab_size()
-        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], _IDS)
-        self._by_word = True
+        self._known = pa.schema({"word": pa.large_binary(), "ids": _IDS}).empty_table()
+        self._by_word, self._separator = True, _separator(self._tokenizer)
         probe = pa.array([_PROBE.encode()])
         self._by_word = self.encode(probe, 0)[0][:-1].tolist() == self._tokenize(probe)[0].as_py()
 
@@ -62,23 +71,41 @@ class Encoder:
         encodings = self._tokenizer.encode_batch_fast(decoded(words), add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], _IDS)
 
+    def _tokenize_together(self, words: pa.Array) -> pa.Array:
+        """The same as one text with separators, which is cheaper, unless a word holds a separator itself."""
+        if not (self._by_word and self._separator):
+            return self._tokenize(words)
+        joined = self._separator.join([*decoded(words), ""])
+        ids = np.array(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
+        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(self._separator))
+        if len(ends) != len(words):
+            return self._tokenize(words)
+        return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+
+    def _learn(self, words: pa.Array) -> pa.ChunkedArray:
+        """Tokenize and remember new words. They become a chunk of their own, so known ones are not copied."""
+        if self._known.nbytes > REMEMBERED_BYTES:
+            # Frequent words were met early, so the older half is the one worth keeping.
+            self._known = self._known[: len(self._known) // 2]
+        parts = (words[start : start + _WORDS_PER_CALL] for start in range(0, len(words), _WORDS_PER_CALL))
+        learnt = pa.table([words, pa.concat_arrays(list(map(self._tokenize_together, parts)))], ["word", "ids"])
+        self._known = pa.concat_tables([self._known, learnt])
+        return learnt["ids"]
+
     def _ids_of(self, words: pa.Array) -> pa.Array:
         """The ids of each of the distinct ``words``."""
-        if self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
-            # Frequent words were met early, so the older half is the one worth keeping.
-            self._words, self._ids = (column[: len(column) // 2] for column in (self._words, self._ids))
-        wanted_as = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
+        wanted_as = pc.index_in(self._known["word"], value_set=words)
+        known, chunks = wanted_as.drop_null().to_numpy(), self._known["ids"].filter(wanted_as.is_valid()).chunks
         places = np.full(len(words), -1)
-        places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
-        new = words.filter(places < 0)
-        if len(new):
-            places[places < 0] = len(self._words) + np.arange(len(new))
-            parts = (new[start : start + _WORDS_PER_CALL] for start in range(0, len(new), _WORDS_PER_CALL))
-            self._ids = pa.concat_arrays([self._ids, *map(self._tokenize, parts)])
-            self._words = pa.concat_arrays([self._words, new])
-        # Arrow would keep the memory of every outgrown copy of the remembered words.
+        places[known] = np.arange(len(known))
+        if len(known) < len(words):
+            chunks += self._learn(words.filter(places < 0)).chunks
+            places[places < 0] = np.arange(len(known), len(words))
+        if self._known["word"].num_chunks > _MAX_CHUNKS:
+            self._known = self._known.combine_chunks()
+        # Arrow would keep the memory of forgotten words and of earlier slices.
         pa.default_memory_pool().release_unused()
-        return self._ids.take(places)
+        return pa.chunked_array(chunks, _IDS).combine_chunks().take(places)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each closed by ``end_id``, and the offsets of their starts and end."""

@@ -46,3 +46,9 @@ def test_a_tokenizer_that_cuts_would_disturb_gets_whole_texts(tmp_path):
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
     tokenizer.save(path := str(tmp_path / "prefixed.json"))
     assert_same_ids(tokens.Encoder(path), tokenizer, [prose(3, 200), ""])
+
+
+def test_a_special_token_inside_a_text_does_not_shift_other_words():
+    path = tokens.tokenizer_file("byte_bpe_50k.json")
+    texts = ["before<|endoftext|>after and <|endoftext|>", "<|endof", "text|> the rest"]
+    assert_same_ids(tokens.Encoder(path), Tokenizer.from_file(path), texts)
