@@ -41,14 +41,6 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     return places[np.where(at <= ord(" "), ~_MAY_END_SPACE[before] | _IS_LETTER[after], _IS_LETTER[before])]
 
 
-def _separator(tokenizer: Tokenizer) -> str | None:
-    """A special token that parts any two texts and leaves both as they are, if there is one."""
-    for _, token in sorted(tokenizer.get_added_tokens_decoder().items()):
-        if token.special and not (token.normalized or token.lstrip or token.rstrip or token.single_word):
-            return token.content
-    return None
-
-
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without added special tokens.
 
@@ -63,7 +55,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         self._known = pa.schema({"word": pa.large_binary(), "ids": _IDS}).empty_table()
-        self._by_word, self._separator = True, _separator(self._tokenizer)
+        self._by_word = True
         probe = pa.array([_PROBE.encode()])
         self._by_word = self.encode(probe, 0)[0][:-1].tolist() == self._tokenize(probe)[0].as_py()
 
@@ -71,24 +63,13 @@ class Encoder:
         encodings = self._tokenizer.encode_batch_fast(decoded(words), add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], _IDS)
 
-    def _tokenize_together(self, words: pa.Array) -> pa.Array:
-        """The same as one text with separators, which is cheaper, unless a word holds a separator itself."""
-        if not (self._by_word and self._separator):
-            return self._tokenize(words)
-        joined = self._separator.join([*decoded(words), ""])
-        ids = np.array(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
-        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(self._separator))
-        if len(ends) != len(words):
-            return self._tokenize(words)
-        return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
-
     def _learn(self, words: pa.Array) -> pa.ChunkedArray:
         """Tokenize and remember new words. They become a chunk of their own, so known ones are not copied."""
         if self._known.nbytes > REMEMBERED_BYTES:
             # Frequent words were met early, so the older half is the one worth keeping.
             self._known = self._known[: len(self._known) // 2]
         parts = (words[start : start + _WORDS_PER_CALL] for start in range(0, len(words), _WORDS_PER_CALL))
-        learnt = pa.table([words, pa.concat_arrays(list(map(self._tokenize_together, parts)))], ["word", "ids"])
+        learnt = pa.table([words, pa.concat_arrays(list(map(self._tokenize, parts)))], ["word", "ids"])
         self._known = pa.concat_tables([self._known, learnt])
         return learnt["ids"]
 
