@@ -77,8 +77,18 @@ def test_only_secrets_are_masked_and_every_row_and_column_stays(spark):
 def test_the_query_counts_and_lists_spans_in_code_points(spark, tmp_path):
     rows = [(1, f"🚲 token={HEX} {RANDOM}"), (2, None)]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
-    base = "assign:8:40,hex:8:40"
+    base = "assign:2:40,hex:8:40"
     assert rows_of(secret_findings(spark, str(tmp_path))) == [
         (1, 1, 0, 1, sha256(base.encode()).hexdigest(), f"{base},entropy_base64:41:65"),
         (2, 0, 0, 0, sha256(b"").hexdigest(), ""),
     ]
+
+
+def test_the_query_reports_assignments_from_their_keyword_and_measures_only_the_value(spark, tmp_path):
+    rows = [(1, "My_API_Key\" : 'abc.de' password=short"), (2, f"{HEX} secret:{ACCESS}")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    first, second = "assign:3:21", "hex:0:32,assign:33:60,access:40:60"
+    assert rows_of(secret_findings(spark, str(tmp_path))) == [
+        (1, 1, 0, 0, sha256(first.encode()).hexdigest(), first),
+        (2, 1, 1, 1, sha256(second.encode()).hexdigest(), second),
+    ]
