@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.llm.kneser_ney import fit_class_models
 from spokehouse.llm.queries import toxicity_scores
-from spokehouse.llm.supervision import labelled_sample
+from spokehouse.llm.supervision import SAMPLE_PER_CLASS, fit_curve, fit_logistic, labelled_sample
 from spokehouse.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.support import by_value, documents, odd_rows, prose
 from tests.support import frame, in_order, rows_of, sql_rows
@@ -63,6 +63,26 @@ def test_the_sample_is_bounded_and_weighted_back(training):
     assert (ordinary_weight, toxic_weight) == (160 / 20, 41 / 20)
 
 
+def test_every_labelled_document_is_counted(spark):
+    """Each word stands in two documents, and enters the vocabulary only if both are counted."""
+    words = SAMPLE_PER_CLASS
+    word = F.lpad(F.hex(F.col("id") % words), 4, "0")
+    text = F.concat(word, F.when(F.col("id") < words, ".").otherwise("!"))
+    docs = spark.range(2 * words).select(F.col("id").alias("doc_id"), text.alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 10 == 0).cast("int").alias("label"))
+    keys = fit_toxicity(docs, labels).models.value.vocabulary.keys
+    assert np.count_nonzero(keys % (1 << 32)) == words
+
+
+def test_the_curve_from_sums_equals_the_one_fitted_in_memory(spark):
+    rng = np.random.default_rng(0)
+    labels = (rng.random(500) < 0.2).astype(int)
+    ratios = rng.normal(3 * labels - 1)
+    curve = fit_curve(frame(spark, "ratio double, label int", list(zip(ratios.tolist(), labels.tolist()))), "ratio")
+    expected = fit_logistic(ratios[:, None], labels, np.ones(500))
+    assert (curve.intercept, *curve.slopes) == pytest.approx((expected.intercept, *expected.slopes))
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0)]], ids=["none", "ordinary only"])
 def test_nothing_is_toxic_without_a_toxic_example(spark, training, labels):
     docs, _ = training
